@@ -22,15 +22,15 @@ def read_answer(rows: DataFrame, column: str, key: str = "output_feature_1") ->
     parsed = rows.withColumns(
         {
             "_objects": F.expr(f"from_json({framed}, 'array<map<string,string>>', {_STRICT})"),
-            "_typed": F.expr(f"from_json({answer}, {sql.text(f'{sql.quote(key)} double')}, {_STRICT})"),
+            "_typed": F.expr(f"from_json({answer}, {sql.text(f'{sql.quote(key)} variant')}, {_STRICT})"),
         }
     )
-    value = f"_typed.{sql.quote(key)}"
     entries = f"filter(map_entries(_objects[0]), entry -> entry.key = {sql.text(key)})"
+    value = f"""try_cast(trim(BOTH '"' FROM element_at({entries}, -1).value) AS double)"""
     status = f"""CASE
         WHEN NOT (size(_objects) = 2 AND get(_objects, 1)['end'] = md5({answer})) <=> true THEN 'UNREADABLE'
         WHEN size({entries}) = 0 THEN 'NO_KEY'
-        WHEN try_cast(trim(BOTH '"' FROM element_at({entries}, -1).value) AS double) = {value} THEN 'OK'
+        WHEN {value} IS NOT NULL AND schema_of_variant(_typed.{sql.quote(key)}) != 'STRING' THEN 'OK'
         ELSE 'UNREADABLE' END"""
     return (
         parsed.withColumn("status", F.expr(status))

@@ -12,7 +12,7 @@ from riskloom.models.scoring import probability, score_in_sql
 from riskloom.models.training import BoostingParams, train
 from riskloom.monitoring.spec import distinct_days
 from riskloom.operators.performance import classifier_metrics
-from riskloom.operators.records import not_yet_in
+from riskloom.operators.records import first_deliveries
 from riskloom.operators.sampling import labelled
 from riskloom.schema import FEATURES, LABEL
 from riskloom.session import shared_folder
@@ -57,7 +57,7 @@ class Lifecycle:
     def _score(self, submissions: DataFrame) -> None:
         version = self.project.registry.load(self.version_name)
         needed = submissions.selectExpr("submission_id", "applicant_id", *FEATURES, "load_date")
-        unscored = not_yet_in(needed.dropDuplicates(["submission_id"]), self.decisions.read(), "submission_id")
+        unscored = first_deliveries(needed, self.decisions.read(), "submission_id")
         # Stored by delivery, the backlog is read once in all and not once for each delivery.
         path = shared_folder(self.spark, "backlog")
         unscored.write.partitionBy("load_date").parquet(path)

@@ -18,7 +18,7 @@ from riskloom.operators.performance import sums_by_score
 from riskloom.operators.ranking import roc_area
 from riskloom.operators.sampling import labelled
 from riskloom.schema import FEATURES
-from riskloom.session import in_parallel, local_frame
+from riskloom.session import in_parallel, local_frame, reusable
 
 CONTEST = (
     "retrained boolean, train_rows bigint, test_rows bigint, incumbent_auc double, "
@@ -71,7 +71,7 @@ def hold_contest(
         auc = project.registry.load(challenger).metrics["auc"]
     else:
         version = train(training, policy.features, "actual_default", policy.params)
-        _, auc = _measure(holdout.withColumn("prob_default", probability(version)))
+        _, auc = _measure(reusable(holdout.select("actual_default", probability(version).alias("prob_default"))))
         metrics = {"auc": auc, "incumbent_auc": incumbent_auc}
         project.runs.log(EXPERIMENT, Run(challenger, {**asdict(policy.params), **sizes}, metrics))
         project.registry.register(replace(version, metrics=metrics, comment=f"Retrained on {today}"), challenger)

@@ -20,7 +20,7 @@ from riskloom.operators.performance import classification_report
 from riskloom.operators.ranking import roc_curve
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import FEATURES, LABEL
-from riskloom.session import in_parallel, local_frame
+from riskloom.session import in_parallel, local_frame, materialize
 from riskloom.sources.tables import open_table, replace_table
 
 EXPERIMENT = "credit_default"
@@ -62,11 +62,12 @@ def train_and_register(
     def store(result: DataFrame, result_name: str) -> DataFrame:
         return replace_table(result, project.evaluation_table(name, result_name))
 
-    scored = test.withColumn("prob_default", probability(version))
-    predictions = store(scored.withColumn("model_class", predicted_class("prob_default", MODEL_CLASS_ABOVE)), "predictions")
+    model_class = predicted_class("prob_default", MODEL_CLASS_ABOVE)
+    scored = test.withColumn("prob_default", probability(version)).withColumn("model_class", model_class)
+    predictions = store(scored, "predictions")
     facts, *_ = in_parallel(
         project.spark,
-        lambda: _evaluate(training, predictions.withColumn("version_name", F.lit(name)), [name], label)[0],
+        lambda: _evaluate(training, predictions.withColumn("version_name", F.lit(name)), [name], label)[name],
         lambda: store(roc_curve(predictions, "prob_default", label), "roc_curve"),
         lambda: store(classification_report(predictions, "model_class", label), "classification_report"),
     )
@@ -101,17 +102,18 @@ def sweep(
     longest = {replace(c, n_estimators=1): c for c in sorted(candidates, key=lambda c: c.n_estimators)}
     fits = in_parallel(project.spark, *(partial(train, training, features, label, c) for c in longest.values()))
     fit_of = dict(zip(longest, fits))
+    settings = {f"{name}_candidate_{number}": params for number, params in enumerate(candidates, start=1)}
     trials = {}
-    for number, params in enumerate(candidates, start=1):
+    for trial, params in settings.items():
         fit = fit_of[replace(params, n_estimators=1)]
-        trial = replace(fit, name=f"{name}_candidate_{number}", trees=fit.trees[: params.n_estimators])
-        trials[trial.name] = params, trial
+        trials[trial] = replace(fit, name=trial, trees=fit.trees[: params.n_estimators])
 
-    scores = score_with_each(test, [trial for _, trial in trials.values()], [label, "data_split"])
-    results = [{**facts, **asdict(trials[facts["version_name"]][0])} for facts in _evaluate(training, scores, list(trials), label)]
+    scores = materialize(score_with_each(test, list(trials.values()), [label, "data_split"]))
+    facts = _evaluate(training, scores, list(trials), label)
+    results = [{**facts[trial], **asdict(params)} for trial, params in settings.items()]
     best = min(results, key=lambda r: (r["auc"] is None, -(r["auc"] or 0), r["n_estimators"], r["max_depth"]))
-    project.runs.log(EXPERIMENT, *(_run(result, trials[result["version_name"]][0], features) for result in results))
-    project.registry.register(_documented(trials[best["version_name"]][1], best, table), name)
+    project.runs.log(EXPERIMENT, *(_run(facts[trial], params, features) for trial, params in settings.items()))
+    project.registry.register(_documented(trials[best["version_name"]], best, table), name)
     schema = (
         "max_depth int, n_estimators int, learning_rate double, train_rows bigint, test_rows bigint, "
         "auc double, ks_statistic double, is_best boolean"
@@ -123,12 +125,13 @@ def _sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("data_split = 'train'"), split.where("data_split = 'test'")
 
 
-def _evaluate(training: DataFrame, scores: DataFrame, names: Sequence[str], label: str) -> list[dict[str, Any]]:
+def _evaluate(training: DataFrame, scores: DataFrame, names: Sequence[str], label: str) -> dict[str, dict[str, Any]]:
     """One record for each named version: the facts of the split, and the metrics of its test scores."""
     each_version = f"explode(array({', '.join(map(sql.text, names))})) AS version_name"
-    rows = training.selectExpr(sql.quote(label), "data_split", each_version)
-    evaluated = evaluate_splits(rows.unionByName(scores, allowMissingColumns=True), "prob_default", label, "version_name")
-    return sorted((row.asDict() for row in evaluated.collect()), key=lambda r: names.index(r["version_name"]))
+    unscored = training.selectExpr(sql.quote(label), "data_split", each_version)
+    rows = unscored.unionByName(scores, allowMissingColumns=True)
+    evaluated = evaluate_splits(rows, "prob_default", label, "version_name")
+    return {row.version_name: row.asDict() for row in evaluated.collect()}
 
 
 def _run(facts: dict[str, Any], params: BoostingParams, features: Sequence[str]) -> Run:

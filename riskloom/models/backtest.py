@@ -11,6 +11,7 @@ from riskloom.models.version import ModelVersion
 from riskloom.operators.performance import sums_by_score
 from riskloom.operators.ranking import roc_area, score_counts, summarize_ranking
 from riskloom.operators.sampling import labelled
+from riskloom.session import reusable
 
 
 def compare_versions(
@@ -20,7 +21,7 @@ def compare_versions(
     scores = score_with_each(labelled(rows, label), versions, [label]).toDF("label", "version_name", "score")
     approved = f"FILTER (WHERE score <= {sql.number(threshold)})"
     summary = summarize_ranking(
-        score_counts(scores, ["version_name"]),
+        score_counts(reusable(scores), ["version_name"]),
         ["version_name"],
         count_used="sum(pos + neg)",
         approval_rate=f"coalesce(sum(pos + neg) {approved}, 0) / sum(pos + neg)",
@@ -41,13 +42,13 @@ def versions_by_group(
     """Each version's volume, mean score, approval rate and ROC area in every group, such as a day."""
     keys = ["version_name", *by]
     counts = sums_by_score(
-        score_with_each(rows, versions, [*by, label]),
+        reusable(score_with_each(rows, versions, [*by, label])),
         "prob_default",
         label,
         keys,
-        n_rows="count(*)",
-        score_sum="sum(prob_default)",
-        n_approved=f"count_if(prob_default <= {sql.number(threshold)})",
+        n_rows="1",
+        score_sum="prob_default",
+        n_approved=f"int(prob_default <= {sql.number(threshold)})",
     )
     return roc_area(counts, keys).selectExpr(
         *sql.quoted(keys),
@@ -62,6 +63,6 @@ def versions_by_group(
 def learning_curve(rows: DataFrame, version: ModelVersion, label: str, every: int = 10) -> DataFrame:
     """The ROC area after every so many trees, and what those trees added to it."""
     margins = staged_margins(labelled(rows, label), version, every, [label]).toDF("label", "tree_no", "score")
-    return roc_area(score_counts(margins, ["tree_no"]), ["tree_no"]).selectExpr(
+    return roc_area(score_counts(reusable(margins), ["tree_no"]), ["tree_no"]).selectExpr(
         "tree_no", "auc", "auc - lag(auc) OVER (ORDER BY tree_no) AS auc_gain", "n_pos + n_neg AS count_used"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.functions.policy import DECLINE_ABOVE
 from riskloom.models.predictor import prepare
-from riskloom.models.scoring import arguments, as_doubles, as_lists, label_elements, probability
+from riskloom.models.scoring import as_doubles, as_lists, label_elements, probability
 from riskloom.models.version import ModelVersion, Tree
 
 # Up to this many splits, the contributions for every way to answer them are worked out once in a task.
@@ -100,14 +100,14 @@ def contributions(version: ModelVersion) -> Column:
     inputs, infinite_is_missing = version.inputs, version.infinite_is_missing
 
     @F.arrow_udf("array<double>")
-    def shapley_values(features: pa.Array) -> pa.Array:
-        prepared = prepare(inputs, infinite_is_missing, as_doubles(features.flatten()))
+    def shapley_values(*features: pa.Array) -> pa.Array:
+        prepared = prepare(inputs, infinite_is_missing, as_doubles(features))
         shap = np.zeros_like(prepared)
         for branch in branches:
             branch.add_to(shap, prepared, rule)
         return as_lists(shap.T)
 
-    return shapley_values(arguments(version))
+    return shapley_values(*sql.quoted(version.features))
 
 
 def shap_values(rows: DataFrame, version: ModelVersion, keep: Sequence[str] = ()) -> DataFrame:
@@ -124,6 +124,17 @@ def global_ranking(rows: DataFrame, version: ModelVersion) -> DataFrame:
     return shap_values(rows, version).groupBy("feature").agg(*means).selectExpr("*", rank)
 
 
+def shift_by_feature(rows: DataFrame, baseline: DataFrame, version: ModelVersion) -> DataFrame:
+    """Each feature's part in the move of the mean margin from the baseline to ``rows``. The parts add up to it."""
+    features = sql.quoted(version.features)
+    both = rows.selectExpr(*features, "true AS _recent").union(baseline.selectExpr(*features, "false"))
+    means = sql.named(
+        mean_shap="avg(shap_value) FILTER (WHERE _recent)", baseline_shap="avg(shap_value) FILTER (WHERE NOT _recent)"
+    )
+    by_feature = shap_values(both, version, ["_recent"]).groupBy("feature").agg(*means)
+    return by_feature.selectExpr("*", "mean_shap - baseline_shap AS margin_shift")
+
+
 def decline_reasons(
     rows: DataFrame, version: ModelVersion, keep: Sequence[str], count: int = 3, threshold: float = DECLINE_ABOVE
 ) -> DataFrame:

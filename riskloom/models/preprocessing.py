@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
-from riskloom.operators.columns import long_form
+from riskloom.operators.columns import aggregate_columns
 from riskloom.sources.files import Journal
 
 
@@ -31,9 +31,9 @@ class FeatureStatistics:
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> "FeatureStatistics":
-        values = long_form(training, {name: sql.finite(name) for name in features})
-        moments = sql.named(mean="avg(value)", deviation="stddev_pop(value)", share="count(value) / count(*)")
-        found = {name: Moments(*rest) for name, *rest in values.groupBy("column_name").agg(*moments).collect()}
+        values = {name: sql.finite(name) for name in features}
+        moments = {"mean": "avg(value)", "deviation": "stddev_pop(value)", "share": "count(value) / count(*)"}
+        found = {name: Moments(*rest) for name, *rest in aggregate_columns(training, values, [], **moments).collect()}
         return cls({name: found.get(name, Moments()) for name in features})
 
     def save(self, spark: SparkSession, path: str) -> None:

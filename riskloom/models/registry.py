@@ -130,7 +130,7 @@ class ModelRegistry:
         return self._versions.has(_checked(name)) or name.lower() in self._alias_targets()
 
     def require_free(self, name: str) -> None:
-        if self.has(name):
+        if self.has(name) or name.lower() == DEFAULT_ALIAS:
             raise NameTakenError(f"The name {name!r} is taken; choose another, or leave it out to get one")
 
     def next_name(self) -> str:

@@ -28,20 +28,15 @@ def as_doubles(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     return [column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False) for column in exact]
 
 
-def arguments(version: ModelVersion) -> Column:
-    """The version's inputs, bound by name, as one struct in model order."""
-    return F.expr(f"struct({sql.listed(version.features)})")
-
-
 def probability(version: ModelVersion) -> Column:
     """The default probability of each row. It is never null, whichever features are missing."""
     predictor = Predictor(version)
 
     @F.arrow_udf("double")
-    def default_probability(features: pa.Array) -> pa.Array:
-        return pa.array(predictor.probabilities(as_doubles(features.flatten())))
+    def default_probability(*features: pa.Array) -> pa.Array:
+        return pa.array(predictor.probabilities(as_doubles(features)))
 
-    return default_probability(arguments(version))
+    return default_probability(*sql.quoted(version.features))
 
 
 def count_filled(version: ModelVersion) -> Column:
@@ -64,12 +59,12 @@ def score_with_each(rows: DataFrame, versions: Sequence[ModelVersion], keep: Seq
     names = list(dict.fromkeys(feature for version in versions for feature in version.features))
 
     @F.arrow_udf("array<double>")
-    def default_probabilities(features: pa.Array) -> pa.Array:
-        columns = dict(zip(names, as_doubles(features.flatten())))
+    def default_probabilities(*features: pa.Array) -> pa.Array:
+        columns = dict(zip(names, as_doubles(features)))
         scores = [each.probabilities([columns[i.feature] for i in each.inputs]) for each in predictors]
         return as_lists(np.column_stack(scores))
 
-    scores = default_probabilities(F.expr(f"struct({sql.listed(names)})"))
+    scores = default_probabilities(*sql.quoted(names))
     labels = [sql.text(version.name) for version in versions]
     return label_elements(rows, scores, labels, keep, "version_name", "prob_default")
 
@@ -82,11 +77,11 @@ def staged_margins(rows: DataFrame, version: ModelVersion, every: int, keep: Seq
         return rows.selectExpr(*sql.quoted(keep), "0 AS tree_no", "0D AS margin").where("false")
 
     @F.arrow_udf("array<double>")
-    def margins_by_stage(features: pa.Array) -> pa.Array:
-        return as_lists(predictor.margins(as_doubles(features.flatten()), tree_counts))
+    def margins_by_stage(*features: pa.Array) -> pa.Array:
+        return as_lists(predictor.margins(as_doubles(features), tree_counts))
 
     labels = [str(count) for count in tree_counts]
-    return label_elements(rows, margins_by_stage(arguments(version)), labels, keep, "tree_no", "margin")
+    return label_elements(rows, margins_by_stage(*sql.quoted(version.features)), labels, keep, "tree_no", "margin")
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

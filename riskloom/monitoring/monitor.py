@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -150,7 +150,28 @@ class Monitor:
         self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> DataFrame:
         rows, baseline, within = self.drift_sides(windows, segments)
-        return wasserstein(rows, baseline, self.usable_values(columns), "day", within)
+        return wasserstein(rows, baseline, self.usable_values(columns), within)
+
+    def metric(
+        self, name: str, column: str | None = None, windows: Windows = Windows(), segments: Sequence[str] = ()
+    ) -> DataFrame:
+        """One metric as ``METRIC_ROWS``. Drift and statistics need a column. Both names ignore case."""
+        name = name.upper()
+        columns = [known for known in self.roles if known.lower() == (column or "").lower()]
+        binned = self.histogram_drift if self.numeric(columns) else self.category_drift
+        for family, compute, metrics in (
+            ("performance", self.performance, CLASSIFIER_METRICS),
+            ("performance", self.forecast_errors, FORECAST_METRICS),
+            ("statistic", partial(self.statistics, columns), STATISTICS),
+            ("drift", partial(binned, columns), HISTOGRAM_METRICS),
+            ("drift", partial(self.mean_drift, columns), MEAN_METRICS),
+            ("drift", partial(self.wasserstein, columns), WASSERSTEIN_METRICS),
+        ):
+            if name in metrics:
+                if family != "performance" and not columns:
+                    raise ValueError(f"{name} needs a column of the source, not {column!r}")
+                return _metric_rows([(family, compute(windows, segments), {name: metrics[name]})])
+        raise ValueError(f"There is no metric named {name}")
 
     def accuracy_metrics(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
         """Every performance metric that the declared columns allow, as ``METRIC_ROWS``."""
@@ -209,4 +230,4 @@ def _metric_rows(parts: Sequence[tuple[str, DataFrame, Mapping[str, tuple[str, s
         absent = {name: value for name, value in defaults.items() if name not in wide.columns}
         stacked = one_row_per_metric(wide, metrics).select("*", *sql.named(family=sql.text(family), **absent))
         frames.append(stacked.selectExpr(*order))
-    return reduce(lambda left, right: left.union(right), frames)
+    return reduce(DataFrame.union, frames)

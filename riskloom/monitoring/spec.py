@@ -34,6 +34,7 @@ class MonitorSpec:
 
     A classifier has a ``score``, a ``predicted_class`` and an ``actual_class``; a forecast has a
     ``predicted_value`` and an ``actual_value``. A metric whose columns are not declared is null.
+    A column named ``day``, as a table partitioned by day has, is ignored: days come from the timestamp.
     """
 
     timestamp: str
@@ -78,7 +79,7 @@ class MonitorSpec:
         pairs = [(name.lower(), role) for role, names in columns.items() for name in names if name]
         if len(dict(pairs)) < len(pairs):
             raise ValueError("A column can have only one role")
-        return dict(pairs)
+        return {"day": "ignored", **dict(pairs)}
 
 
 CREDIT_MONITOR = MonitorSpec(
@@ -136,12 +137,13 @@ class Windows:
 
 
 def on_days(rows: DataFrame, timestamp: str, days: Sequence[datetime.date]) -> DataFrame:
-    """The rows of the given days. The enclosing range is stated too, so that the scan can skip the rest."""
-    if not days:
-        return rows.where("false")
-    day = f"date({sql.quote(timestamp)})"
-    in_range = f"{day} >= {sql.date(min(days))} AND {day} <= {sql.date(max(days))}"
-    return rows.where(f"{in_range} AND {day} IN ({', '.join(map(sql.date, days))})")
+    """The rows of the given days, selected by ranges of time so that a scan can skip the others."""
+    wanted, one_day = set(days), datetime.timedelta(days=1)
+    firsts = sorted(day for day in wanted if day - one_day not in wanted)
+    ends = sorted(day + one_day for day in wanted if day + one_day not in wanted)
+    time = sql.quote(timestamp)
+    ranges = (f"{time} >= {sql.date(first)} AND {time} < {sql.date(end)}" for first, end in zip(firsts, ends))
+    return rows.where(" OR ".join(ranges) or "false")
 
 
 def distinct_days(rows: DataFrame, timestamp: str) -> list[datetime.date]:

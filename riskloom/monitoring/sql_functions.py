@@ -6,7 +6,7 @@
 
 Each returns ``event_timestamp``, ``metric``, ``column_name``, ``metric_value`` and ``count_used``.
 The functions pool daily counts, so any granularity is exact. With constant arguments Spark drops the
-branches of all other monitors and metrics, and pushes the column and the dates down to the scan.
+branches of all other monitors and metrics, and pushes the dates down to the scan.
 """
 
 import re
@@ -28,10 +28,11 @@ from riskloom.monitoring.monitor import (
 from riskloom.monitoring.spec import FIRST_MONDAY, GRANULARITY, Windows, window_start
 from riskloom.operators import performance
 from riskloom.operators.bins import MAX_BINS
+from riskloom.operators.columns import name_columns
 from riskloom.operators.drift import HISTOGRAM_COUNTS, HISTOGRAM_DISTANCES
 from riskloom.operators.ordered import SLICE, in_slices
 from riskloom.operators.ranking import roc_area_sql
-from riskloom.operators.wasserstein import value_counts, wasserstein_sql
+from riskloom.operators.wasserstein import both_sides, wasserstein_sql
 
 Metrics = Mapping[str, tuple[str, str]]
 
@@ -86,16 +87,18 @@ class _PublishedMonitor:
         spec = self.monitor.spec
         rows = Windows().assign(self.monitor.source, spec.timestamp)
         sums = {
-            **performance.confusion_sums(spec.predicted_class, spec.actual_class),
-            **performance.error_sums(spec.predicted_value, spec.actual_value),
+            **performance.confusion_terms(spec.predicted_class, spec.actual_class),
+            **performance.error_terms(spec.predicted_value, spec.actual_value),
         }
-        daily = self._windows("sums", rows.groupBy("day").agg(*sql.named(**sums)))
+        daily = self._windows("sums", performance.add_up(rows, sums, ["day"]))
         formulas = {"class_rows": performance.CLASS_ROWS, **performance.CLASS_METRICS, **performance.REGRESSION_METRICS}
         from_sums = f"SELECT *, {_aliased(formulas)} FROM (SELECT day, {_pooled(sums)} FROM {daily} GROUP BY day)"
 
-        scores = performance.sums_by_score(rows, spec.score, spec.actual_class, ["day"])
-        sliced = self._windows("scores", in_slices(scores, [], "score"))
-        pooled = f"(SELECT day, {SLICE}, score, {_pooled(['pos', 'neg'])} FROM {sliced} GROUP BY ALL)"
+        # A window may span all days, so values are sliced without regard to their day.
+        scores = rows.select("day", *performance.score_and_label(spec.score, spec.actual_class))
+        pooled = f"""(
+            SELECT day, {SLICE}, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg
+            FROM {self._windows("scores", in_slices(scores, scores, [], "score"))} GROUP BY ALL)"""
         areas = f"SELECT day, auc AS roc_auc, n_pos + n_neg AS auc_rows FROM ({roc_area_sql(pooled, ['day'])})"
 
         others = {**CLASSIFIER_METRICS, **FORECAST_METRICS}
@@ -128,14 +131,15 @@ class _PublishedMonitor:
             SELECT day, column_name, sum(count_used) AS count_used,
                    try_divide(sum(mean * count_used), sum(count_used)) - max(baseline_mean) AS mean_difference
             FROM {self._windows("means", self.monitor.mean_drift(columns))} GROUP BY day, column_name"""
+        sides = both_sides(rows, baseline, values)
+        sliced = name_columns(in_slices(sides, sides, ["column_no"], "value"), columns)
         counts = f"""(
-            SELECT day, column_name, {SLICE}, value, sum(n) AS n
-            FROM {self._windows("values", value_counts(rows, baseline, values, "day"), keep_baseline=True)}
-            GROUP BY ALL)"""
+            SELECT day, column_name, {SLICE}, value, count(value) AS n
+            FROM {self._windows("values", sliced, keep_baseline=True)} GROUP BY ALL)"""
         return [
             self._branch(f"SELECT *, {_aliased(HISTOGRAM_DISTANCES)} FROM ({counted})", HISTOGRAM_METRICS),
             self._branch(means, MEAN_METRICS),
-            self._branch(wasserstein_sql(counts, ["column_name"], "day"), WASSERSTEIN_METRICS),
+            self._branch(wasserstein_sql(rows.sparkSession, counts, ["column_name"]), WASSERSTEIN_METRICS),
             self._refuse_other_columns(columns),
         ]
 

@@ -10,15 +10,17 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.columns import long_form
-from riskloom.operators.ordered import running_totals
-from riskloom.session import local_frame
+from riskloom.operators.columns import aggregate_columns, long_form, name_columns
+from riskloom.operators.ordered import in_slices, running_totals
+from riskloom.session import local_frame, reusable
 
 MAX_DISTINCT_VALUES = 10
 MAX_BINS = MAX_DISTINCT_VALUES + 1
 PROFILE_SCHEMA = "column_name string, bin_no int, bin_kind string, upper_edge double, n bigint, share double"
+_EDGES = [f"edge_{position}" for position in range(MAX_BINS - 1)]
 
 
 @dataclass(frozen=True)
@@ -29,12 +31,6 @@ class ColumnBins:
     edges: tuple[float, ...] = ()
     counts: tuple[int, ...] = (0,)
 
-    def position_of(self, value: str) -> str:
-        """SQL for the bin, from 0, in which an expression's value falls; null for null."""
-        fits = "=" if self.kind == "value" else "<="
-        branches = (f"WHEN {value} {fits} {sql.number(edge)} THEN {i}" for i, edge in enumerate(self.edges))
-        return f"CASE {' '.join(branches)} WHEN {value} IS NOT NULL THEN {len(self.edges)} END"
-
 
 @dataclass(frozen=True)
 class BaselineProfile:
@@ -45,13 +41,14 @@ class BaselineProfile:
     @classmethod
     def fit(cls, baseline: DataFrame, values: Mapping[str, str]) -> "BaselineProfile":
         """Find exact bins in one scan. ``values`` maps each column to the expression of its usable values."""
-        counts = long_form(baseline, values).groupBy("column_name", "value").agg(*sql.named(n="count(value)"))
-        counts = counts.where("n > 0").selectExpr("*", "1L AS distinct_values")
+        usable = long_form(baseline, values).where("value IS NOT NULL")
+        counts = reusable(usable.groupBy("column_no", "value").agg(*sql.named(n="count(*)", distinct_values="1L")))
+        sliced = in_slices(counts, counts, ["column_no"], "value")
         reaches_decile = "least(9, 10 * n_running div n_total) > 10 * (n_running - n) div n_total"
         is_edge = f"distinct_values_total <= {MAX_DISTINCT_VALUES} OR {reaches_decile}"
-        totals = running_totals(counts, ["column_name"], "value", ["n", "distinct_values"])
+        totals = running_totals(sliced, ["column_no"], "value", ["n", "distinct_values"])
         columns = {}
-        for name, edges in _by_column(totals.where(is_edge), "value").items():
+        for name, edges in _by_column(name_columns(totals.where(is_edge), values), "value").items():
             running = [0, *(edge.n_running for edge in edges), edges[0].n_total]
             columns[name] = ColumnBins(
                 "value" if edges[0].distinct_values_total <= MAX_DISTINCT_VALUES else "range",
@@ -88,11 +85,22 @@ class BaselineProfile:
 
     def histograms(self, rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
         """Each group's and column's ``bins``: an array of counts, padded with zeros to one length."""
-        usable = rows.select(*sql.quoted(by), *sql.named(**values))
-        positions = {name: self.bins(name).position_of(sql.quote(name)) for name in values}
-        counts = ", ".join(f"sum(if(value = {position}, 1L, 0L))" for position in range(MAX_BINS))
-        grouped = long_form(usable, positions, by).groupBy(*sql.quoted(by), "column_name")
-        return grouped.agg(*sql.named(bins=f"array({counts})"))
+        branches = (f"WHEN value <= {e} THEN if(is_range OR value = {e}, {i}, rest)" for i, e in enumerate(_EDGES))
+        position = sql.named(bin=f"CASE WHEN value IS NULL THEN -1 {' '.join(branches)} ELSE rest END")
+        counts = ", ".join(f"sum(if(bin = {i}, count, 0))" for i in range(MAX_BINS))
+        group = [*sql.quoted(by), "column_no"]
+        # The edges are joined on, one row for each column. As literals they make code too long for the JIT.
+        edges = F.broadcast(self._edges(rows.sparkSession, list(values)))
+        by_bin = long_form(rows, values, by).join(edges, "column_no").groupBy(*group, *position).count()
+        return name_columns(by_bin.groupBy(*group).agg(*sql.named(bins=f"array({counts})")), values)
+
+    def _edges(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        records = (
+            dict(zip(_EDGES, bins.edges), column_no=number, is_range=bins.kind == "range", rest=len(bins.edges))
+            for number, bins in enumerate(map(self.bins, names))
+        )
+        edges = ", ".join(f"{edge} double" for edge in _EDGES)
+        return local_frame(spark, records, f"column_no int, is_range boolean, rest int, {edges}")
 
     def own_histogram(self, names: Sequence[str]) -> str:
         """SQL for the baseline's ``bins`` of the column that ``column_name`` names."""
@@ -116,9 +124,7 @@ def approximate_deciles(rows: DataFrame, values: Mapping[str, str], rank_error:
     shares = ", ".join(sql.number(decile / 10) for decile in range(1, 10))
     edges = f"percentile_approx(value, array({shares}), {round(2 / rank_error)})"
     return (
-        long_form(rows, values)
-        .groupBy("column_name")
-        .agg(*sql.named(edges=edges, count_used="count(value)"))
+        aggregate_columns(rows, values, [], edges=edges, count_used="count(value)")
         .selectExpr("column_name", "posexplode(edges) AS (position, edge)", "count_used")
         .selectExpr("column_name", "position + 1 AS decile", "edge", "count_used")
     )

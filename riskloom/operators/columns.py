@@ -1,10 +1,10 @@
 """Statistics on many columns at once.
 
-The columns are unpivoted into ``column_name`` and ``value``, so that 500 of them cost one scan and
-one aggregate, just as one does.
+The columns are stacked into ``column_no`` and ``value``, so that 500 of them cost one scan and one
+aggregate, just as one does. Numbers are cheaper to hash and shuffle than names, which come last.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -12,11 +12,25 @@ from pyspark.sql.types import NumericType
 from riskloom.functions import sql
 
 
+def numeric_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
 def long_form(rows: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row for each input row and entry of ``values``, which maps a column name to an expression."""
-    named = (f"{expression} AS {sql.quote(name)}" for name, expression in values.items())
-    wide = rows.selectExpr(*sql.quoted(keep), *named)
-    return wide.unpivot(sql.quoted(keep), None, "column_name", "value")
+    return rows.selectExpr(*sql.quoted(keep), f"posexplode(array({', '.join(values.values())})) AS (column_no, value)")
+
+
+def name_columns(result: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put ``column_name`` in the place of ``column_no``."""
+    named = f"array({', '.join(map(sql.text, names))})[column_no] AS column_name"
+    return result.selectExpr(*(named if name == "column_no" else sql.quote(name) for name in result.columns))
+
+
+def aggregate_columns(rows: DataFrame, values: Mapping[str, str], by: Sequence[str], **aggregates: str) -> DataFrame:
+    """The same aggregates of ``value`` for every group and ``column_name``."""
+    grouped = long_form(rows, values, by).groupBy(*sql.quoted(by), "column_no")
+    return name_columns(grouped.agg(*sql.named(**aggregates)), values)
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +42,10 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     present = "if({} IS NULL, NULL, double('NaN'))"
     values = {name: ("double({})" if name in numeric else present).format(sql.quote(name)) for name in columns}
     finite = sql.finite("value")
-    statistics = sql.named(
+    return aggregate_columns(
+        rows,
+        values,
+        by,
         n_values="count(value)",
         n_null="count(*) - count(value)",
         n_finite=f"count({finite})",
@@ -37,8 +54,3 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
         avg_value=f"try_divide(sum({finite}), count({finite}))",
         sum_value=f"sum({finite})",
     )
-    return long_form(rows, values, by).groupBy(*sql.quoted(by), "column_name").agg(*statistics)
-
-
-def numeric_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import sql
 from riskloom.operators.bins import BaselineProfile
-from riskloom.operators.columns import long_form
+from riskloom.operators.columns import aggregate_columns, long_form, name_columns
 from riskloom.operators.records import join_groups
 
 # PSI takes the logarithm of a ratio of shares, so an empty bin is given this share (Yurdakul 2018).
@@ -77,13 +77,10 @@ def mean_drift(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Both means and their signed ``mean_difference``."""
-    shared = [*within, "column_name"]
-    ours = long_form(rows, values, [*by, *within]).groupBy(*sql.quoted([*by, *shared]))
-    theirs = long_form(baseline, values, within).groupBy(*sql.quoted(shared))
     means = join_groups(
-        ours.agg(*sql.named(mean="avg(value)", count_used="count(value)")),
-        theirs.agg(*sql.named(baseline_mean="avg(value)")),
-        shared,
+        aggregate_columns(rows, values, [*by, *within], mean="avg(value)", count_used="count(value)"),
+        aggregate_columns(baseline, values, within, baseline_mean="avg(value)"),
+        [*within, "column_name"],
     )
     return means.selectExpr("*", "mean - baseline_mean AS mean_difference")
 
@@ -101,7 +98,7 @@ def category_drift(
     sum that it would have if all its bins were empty, and each value that it holds corrects one term.
     """
     values = {name: f"string({sql.quote(name)})" for name in columns}
-    shared = [*within, "column_name"]
+    shared = [*within, "column_no"]
     group = [*by, *shared]
 
     def shares(side: DataFrame, keys: list[str], total: str, share: str) -> DataFrame:
@@ -123,7 +120,7 @@ def category_drift(
         )
     )
     unseen = "n_unseen / count_used"
-    return join_groups(corrections, all_empty, shared).selectExpr(
+    distances = join_groups(corrections, all_empty, shared).selectExpr(
         *sql.quoted(group),
         f"if({_COMPARABLE}, greatest(0, empty_psi + psi + {_psi_term(unseen, '0')}), NULL) AS psi",
         f"if({_COMPARABLE}, sqrt(least(1, greatest(0, 1 + divergence + {unseen}) / 2)), NULL) AS js_distance",
@@ -131,3 +128,4 @@ def category_drift(
         "coalesce(baseline_count, 0) AS baseline_count",
         "n_unseen",
     )
+    return name_columns(distances, columns)

@@ -1,64 +1,75 @@
 """Exact running totals over groups of any size.
 
-ROC curves, deciles and distribution distances all walk a group's values in order. A window over the
+ROC curves, deciles and distribution distances all walk a group's values in order. A window over a
 whole group would do that in one task. Here the rows are first reduced to counts by value, which
-absorbs ties, and the counts are cut into ordered slices of even size. A window then runs inside each
+absorbs ties, and a large group's counts are cut into ordered slices. A window then runs inside each
 slice, starting from the total of the slices before it.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.session import is_small, materialize
+from riskloom.operators.skew import SAMPLED_PER_TASK, find_large_groups
 
 SLICE = "_slice"
+MAX_SLICES = 20_000
 
 
-def in_slices(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Number the rows' slices so that, in a group, a later slice holds only greater values.
+def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add each count's slice: 0 in a group that stays whole, and in a large group from 1 up with the value.
 
-    Slices are range partitions: a large group spans many and a small one is not cut at all. Their
-    bounds come from a sample, so the result is stored to let every reader see the same ones.
+    ``rows`` is what was counted, or the stored counts themselves; it is scanned twice, so it should be
+    cheap to read. The cuts are quantiles of the large groups' values, which keeps slices even however
+    closely the values crowd together.
     """
-    if is_small(counts):
+    present = rows.where(f"{sql.quote(value)} IS NOT NULL")
+    large = find_large_groups(present, by)
+    if large is None:
         return counts.withColumn(SLICE, F.lit(0))
-    ranged = counts.repartitionByRange(*sql.quoted([*by, value]))
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    n_slices = min(MAX_SLICES, math.ceil(large.n_tasks))
+    rate = min(1.0, n_slices * SAMPLED_PER_TASK / large.n_rows)
+    sample = present.where(large.condition).select(sql.quote(value)).sample(rate, seed=0).toArrow()[0]
+    cuts = np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")).tolist()
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=SLICE, handleInvalid="keep")
+    number = F.expr(f"if({large.condition}, 1 + coalesce(int({SLICE}), 0), 0)")
+    return slicer.transform(counts).withColumn(SLICE, number).withMetadata(SLICE, {"cut": True})
 
 
 def running_totals(
-    counts: DataFrame, by: Sequence[str], value: str, weights: Sequence[str], descending: bool = False
+    sliced: DataFrame, by: Sequence[str], value: str, weights: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add ``<weight>_running``, up to and including the row, and the group's ``<weight>_total``.
 
-    ``counts`` has one row for each group and non-null value.
+    ``sliced`` comes from ``in_slices``, with one row for each group and non-null value.
     """
     direction = "DESC" if descending else "ASC"
-    group = sql.partition_by(by)
-    in_order = f"ORDER BY {sql.quote(value)} {direction} NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    totals = [f"sum({weight}) OVER ({group}) AS {weight}_total" for weight in weights]
-    if is_small(counts):
-        running = [f"sum({weight}) OVER ({group} {in_order}) AS {weight}_running" for weight in weights]
-        return counts.selectExpr("*", *running, *totals)
+    in_order = f"{sql.partition_by([SLICE, *by])} ORDER BY {sql.quote(value)} {direction} NULLS FIRST"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    columns = sql.quoted(name for name in sliced.columns if name != SLICE)
+    running = [f"sum({w}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {w}_running" for w in weights]
+    if not sliced.schema[SLICE].metadata.get("cut"):
+        return sliced.selectExpr(*columns, *running, *(f"sum({w}) OVER ({whole}) AS {w}_total" for w in weights))
 
-    # Each slice gets an opening row, without a value, that carries what the earlier slices add up to.
-    sliced = in_slices(counts, by, value)
+    # A slice of a large group opens with a row without a value, which carries the earlier slices' sum.
+    group = sql.partition_by(by)
     earlier = f"{group} ORDER BY {SLICE} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     openings = (
         sliced.groupBy(*sql.quoted(by), SLICE)
-        .agg(*sql.named(**{weight: f"sum({weight})" for weight in weights}))
-        .selectExpr(*sql.quoted(by), SLICE, *totals, *(f"sum({w}) OVER ({earlier}) AS {w}" for w in weights))
-    )
-    in_slice = f"{sql.partition_by([*by, SLICE])} {in_order}"
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        .agg(*sql.named(**{w: f"sum({w})" for w in weights}))
         .selectExpr(
-            *sql.quoted(counts.columns),
-            *(f"sum({weight}) OVER ({in_slice}) AS {weight}_running" for weight in weights),
-            *(f"first({weight}_total) OVER ({in_slice}) AS {weight}_total" for weight in weights),
+            *sql.quoted([*by, SLICE]),
+            f"count(*) OVER ({group}) AS _slices",
+            *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
+            *(f"sum({w}) OVER ({earlier}) AS {w}" for w in weights),
         )
-        .where(f"{sql.quote(value)} IS NOT NULL")
+        .where("_slices > 1")
     )
+    totals = (f"coalesce(max({w}_total) OVER ({whole}), sum({w}) OVER ({whole})) AS {w}_total" for w in weights)
+    opened = sliced.unionByName(openings, allowMissingColumns=True)
+    return opened.selectExpr(*columns, *running, *totals).where(f"{sql.quote(value)} IS NOT NULL")

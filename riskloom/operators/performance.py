@@ -4,12 +4,12 @@ Metrics are formulas over sums. Sums add up across days, so a wide window pools
 averages daily values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from riskloom.functions import sql
-from riskloom.operators.ranking import roc_area, usable_scores
+from riskloom.operators.ranking import roc_area, score_counts, usable_scores
 
 CLASS_ROWS = "tp + fp + fn + tn"
 CLASS_METRICS = {
@@ -26,36 +26,43 @@ REGRESSION_METRICS = {
 }
 
 
-def confusion_sums(predicted: str | None, actual: str | None) -> dict[str, str]:
-    """The four confusion counts, with 1 as the positive class. All are 0 if a column is not given."""
+def confusion_terms(predicted: str | None, actual: str | None) -> dict[str, str]:
+    """What a row adds to the four confusion counts, 1 being positive. Nothing, if a column is not given."""
     cell = f"2 * {sql.binary(predicted)} + {sql.binary(actual)}" if predicted and actual else "int(NULL)"
-    return {name: f"count_if({cell} = {code})" for name, code in (("tp", 3), ("fp", 2), ("fn", 1), ("tn", 0))}
+    return {name: f"if({cell} = {code}, 1, 0)" for name, code in (("tp", 3), ("fp", 2), ("fn", 1), ("tn", 0))}
 
 
-def error_sums(predicted: str | None, actual: str | None) -> dict[str, str]:
-    """The sums behind the regression metrics, over rows where both values are finite."""
+def error_terms(predicted: str | None, actual: str | None) -> dict[str, str]:
+    """What a row adds to the sums behind the regression metrics, if both its values are finite."""
     forecast, realised = (sql.finite(name) if name else "double(NULL)" for name in (predicted, actual))
     error = f"abs({realised} - {forecast})"
     relative = f"try_divide({error}, abs({realised}))"
     return {
-        "error_rows": f"count({error})",
-        "absolute_error": f"sum({error})",
-        "squared_error": f"sum({error} * {error})",
-        "relative_rows": f"count({relative})",
-        "relative_error": f"sum({relative})",
+        "error_rows": f"nvl2({error}, 1, 0)",
+        "absolute_error": error,
+        "squared_error": f"{error} * {error}",
+        "relative_rows": f"nvl2({relative}, 1, 0)",
+        "relative_error": relative,
     }
 
 
-def sums_by_score(
-    rows: DataFrame, score: str | None, actual: str | None, by: Sequence[str], **sums: str
-) -> DataFrame:
-    """Score counts that keep every row, under a null ``score`` if unusable, with further ``sums``."""
+def add_up(rows: DataFrame, terms: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*sql.quoted(by)).agg(*sql.named(**{name: f"sum({term})" for name, term in terms.items()}))
+
+
+def score_and_label(score: str | None, actual: str | None) -> list[Column]:
+    """The columns ``score`` and ``label``, both null in a row that does not count for the ranking."""
     usable = sql.probability(score) if score else "double(NULL)"
     label = f"if({usable} IS NULL, NULL, {sql.binary(actual)})" if actual else "int(NULL)"
-    # Rows without a label do not affect the ranking, so they all collapse into the null score.
-    key = sql.named(score=f"if({label} IS NULL, NULL, {usable})")
-    counts = sql.named(pos=f"count_if({label} = 1)", neg=f"count_if({label} = 0)", **sums)
-    return rows.groupBy(*sql.quoted(by), *key).agg(*counts)
+    return sql.named(score=f"if({label} IS NULL, NULL, {usable})", label=label)
+
+
+def sums_by_score(
+    rows: DataFrame, score: str | None, actual: str | None, by: Sequence[str], **terms: str
+) -> DataFrame:
+    """``score_counts`` that keep every row, the unusable under a null score, and also add up ``terms``."""
+    scores = rows.select(*sql.quoted(by), *score_and_label(score, actual), *sql.named(**terms))
+    return score_counts(scores, by, **{name: f"sum({name})" for name in terms})
 
 
 def classifier_metrics(
@@ -66,8 +73,8 @@ def classifier_metrics(
     A metric whose columns are not given is null.
     """
     usable = sql.probability(score) if score else "double(NULL)"
-    volume = {"n_rows": "count(*)", "n_scores": f"count({usable})", "score_sum": f"sum({usable})"}
-    counts = sums_by_score(rows, score, actual, by, **volume, **confusion_sums(predicted, actual))
+    volume = {"n_rows": "1", "n_scores": f"nvl2({usable}, 1, 0)", "score_sum": usable}
+    counts = sums_by_score(rows, score, actual, by, **volume, **confusion_terms(predicted, actual))
     return roc_area(counts, by).select(
         *sql.quoted([*by, "n_rows", "n_scores", "tp", "fp", "fn", "tn"]),
         *sql.named(avg_prob="try_divide(score_sum, n_scores)", auc_rows="n_pos + n_neg", roc_auc="auc"),
@@ -77,7 +84,7 @@ def classifier_metrics(
 
 def regression_metrics(rows: DataFrame, predicted: str, actual: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's four error metrics. ``mape`` is a fraction and leaves out rows whose actual is 0."""
-    sums = rows.groupBy(*sql.quoted(by)).agg(*sql.named(**error_sums(predicted, actual)))
+    sums = add_up(rows, error_terms(predicted, actual), by)
     return sums.select(*sql.quoted(by), "error_rows", "relative_rows", *sql.named(**REGRESSION_METRICS))
 
 
@@ -107,7 +114,7 @@ def classification_report(
         ["'macro avg'", *plain, CLASS_ROWS],
         ["'weighted avg'", *weighted, CLASS_ROWS],
     ]
-    counts = rows.groupBy(*sql.quoted(by)).agg(*sql.named(**confusion_sums(predicted, actual)))
+    counts = add_up(rows, confusion_terms(predicted, actual), by)
     columns = ("row_label", "precision", "recall", "f1_score", "support")
     return counts.selectExpr(*sql.quoted(by), sql.stack(report, columns))
 

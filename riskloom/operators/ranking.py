@@ -23,10 +23,13 @@ def usable_scores(rows: DataFrame, score: str, label: str, by: Sequence[str] = (
     return rows.select(*sql.quoted(by), *columns).where("score IS NOT NULL AND label IS NOT NULL")
 
 
-def score_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of defaults (``pos``) and of other rows (``neg``) at each distinct ``score``."""
-    counts = sql.named(pos="count_if(label = 1)", neg="count_if(label = 0)")
-    return scores.groupBy(*sql.quoted(by), "score").agg(*counts)
+def score_counts(scores: DataFrame, by: Sequence[str] = (), **sums: str) -> DataFrame:
+    """The defaults (``pos``) and other rows (``neg``) at each distinct ``score``, sliced for ranking.
+
+    Slicing reads ``scores`` again, so make them ``reusable`` if they come from a model or a join.
+    """
+    counts = sql.named(pos="count_if(label = 1)", neg="count_if(label = 0)", **sums)
+    return in_slices(scores.groupBy(*sql.quoted(by), "score").agg(*counts), scores, by, "score")
 
 
 def _roc_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -105,7 +108,7 @@ def roc_area_sql(sliced: str, by: Sequence[str], sums: Sequence[str] = ()) -> st
                     SELECT {keys} {SLICE}, sum(neg * (pos_running - pos / 2)) AS wins,
                            sum(pos) AS pos, sum(neg) AS neg {carried}
                     FROM (
-                        SELECT *, sum(pos) OVER ({sql.partition_by([*by, SLICE])}
+                        SELECT *, sum(pos) OVER ({sql.partition_by([SLICE, *by])}
                                                  ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS pos_running
                         FROM {sliced})
                     GROUP BY ALL))
@@ -117,8 +120,8 @@ def roc_area(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Any further column of ``counts`` is added up, so that other metrics can share the scan.
     """
-    sums = [name for name in counts.columns if name not in (*by, "score", "pos", "neg")]
-    return counts.sparkSession.sql(roc_area_sql("{counts}", by, sums), counts=in_slices(counts, by, "score"))
+    sums = [name for name in counts.columns if name not in (*by, SLICE, "score", "pos", "neg")]
+    return counts.sparkSession.sql(roc_area_sql("{counts}", by, sums), counts=counts)
 
 
 def score_summaries(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
@@ -131,11 +134,8 @@ def score_summaries(rows: DataFrame, score: str, label: str, by: Sequence[str])
 
 def pool_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Estimate ``auc`` and ``ks_statistic`` of the rows behind any set of summaries, pooled by group."""
-    counts = (
-        summaries.selectExpr(*sql.quoted(by), "label", "n", "explode(quantiles) AS score")
-        .groupBy(*sql.quoted(by), "score")
-        .agg(*sql.named(pos="sum(n * label)", neg="sum(n * (1 - label))"))
-    )
-    return summarize_ranking(counts, by).selectExpr(
+    points = summaries.selectExpr(*sql.quoted(by), "label", "n", "explode(quantiles) AS score")
+    counts = points.groupBy(*sql.quoted(by), "score").agg(*sql.named(pos="sum(n * label)", neg="sum(n * (1 - label))"))
+    return summarize_ranking(in_slices(counts, points, by, "score"), by).selectExpr(
         *sql.quoted(by), f"(n_pos + n_neg) div {SUMMARY_POINTS} AS count_used", "auc", "ks_statistic"
     )

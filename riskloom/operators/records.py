@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.session import is_small
-
-# A key is spread over several tasks from this share of the rows on, so at most 1,000 keys are.
-HOT_KEY_SHARE = 0.001
+from riskloom.operators.skew import find_large_groups
 
 
 def latest_per_key(
@@ -30,21 +27,18 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     """Join ``rows`` to a table with few rows for each key, without sending a hot key to one task.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, as
-    it nearly always is here. So the frequent keys are found in one pass, their rows are salted by the
-    partition that they come from, and their matches are repeated for every salt. Null keys match
-    nothing and are salted as well.
+    it nearly always is here. So the rows of hot keys, null among them, are salted by the partition
+    that they come from, and their matches are repeated for every salt. The key column is read twice.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if is_small(rows):
+    hot = find_large_groups(rows, [key])
+    if hot is None:
         return rows.join(per_key, key, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isin(hot_keys)
-    salt = F.when(F.col(key).isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    matches = per_key.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(matches, [key, "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("*", f"if({hot.condition}, spark_partition_id() % {salts}, 0) AS _salt")
+    matches = per_key.selectExpr("*", f"explode(sequence(0, if({hot.condition}, {salts - 1}, 0))) AS _salt")
+    return salted.join(matches, [key, "_salt"], how).drop("_salt")
 
 
 def not_yet_in(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
@@ -52,6 +46,11 @@ def not_yet_in(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     return rows.dropna(subset=[key]).join(seen.select(key).distinct(), key, "left_anti")
 
 
+def first_deliveries(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Of rows that may be delivered again under the same key, one copy of each that was not ``seen`` before."""
+    return not_yet_in(rows.dropDuplicates([key]), seen, key)
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join two aggregates on their grouping columns, null being a group like any other."""
     theirs = {name: f"_right_{name}" for name in by}

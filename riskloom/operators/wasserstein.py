@@ -1,127 +1,154 @@
 """The area between a period's cumulative distribution and the baseline's, in the column's own units.
 
 The usual method merges the baseline into every period, which multiplies it by the number of periods.
-Here all periods and the baseline are sorted together once. Between two of its own values a period's
-distribution is flat, at some level. The area over that step follows from the integral of the
-baseline's distribution at both ends, and at the point where the baseline crosses the level.
+Here the counts of all periods and of the baseline are shuffled together once, by column and slice.
+Between two of its own values a period's distribution is flat, at some level. The area over that step
+follows from the integral of the baseline's distribution at both ends, and where it crosses the level.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.columns import long_form
+from riskloom.operators.columns import long_form, name_columns
 from riskloom.operators.ordered import SLICE, in_slices
+from riskloom.session import reusable
 
 # Cells are this share of a baseline deviation wide, plus this share of their distance from the mean.
 # Moving values to their cell's mean changes the area by under 0.81% of a deviation plus 0.21% of itself.
 CELL_WIDTH = 0.004
+_SLICE_AREAS = "riskloom_slice_areas"
 
 
-def _openings_sql(sliced: str, by: Sequence[str], period: str) -> str:
-    """A row for every period and slice: the period's count before the slice, and its ``total``.
+def _slice_areas(day: pa.Array, value: pa.Array, n: pa.Array, total: pa.Array, high: pa.Array) -> list:
+    """Each period's count and area in one slice. Baseline rows have no day.
 
-    The rows of the periods that have values in a slice also carry its bounds.
+    A slice of a large group has an opening row for the baseline and for every period. It has no value,
+    and carries the count before the slice, the ``total`` count and where the next slice begins.
     """
+    day, value, n, total, high = (
+        column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+        for column in (day.cast(pa.int32()), value, n, total, high)
+    )
+    low, high = np.fmin.reduce(value), np.fmax(np.fmax.reduce(value), np.fmax.reduce(high))
+    value = np.where(np.isnan(value), low, value)
+    order = np.lexsort((value, day))
+    ours, theirs = np.split(order, [np.count_nonzero(~np.isnan(day))])
+    if not len(ours):
+        return []
+    days, starts, sizes = np.unique(day[ours], return_index=True, return_counts=True)
+    counts = np.fmax(np.add.reduceat(n[ours], starts), np.fmax.reduceat(total[ours], starts))
+    areas = np.full(len(days), np.nan)
+    baseline_count = np.fmax.reduce(total[theirs], initial=n[theirs].sum())
+    if baseline_count:
+        running = np.cumsum(n[ours])
+        running -= np.repeat(running[starts] - n[ours][starts], sizes)
+        ends = np.roll(value[ours], -1)
+        ends[starts + sizes - 1] = high
+        levels = running / np.repeat(np.maximum(counts, 1), sizes)
+        # Every period also has a step at level 0, from the start of the slice to its first value.
+        steps = _step_areas(
+            np.insert(value[ours], starts, low),
+            np.insert(ends, starts, value[ours][starts]),
+            np.insert(levels, starts, 0),
+            value[theirs],
+            np.cumsum(n[theirs]) / baseline_count,
+        )
+        areas = np.add.reduceat(steps, starts + np.arange(len(days)))
+    return [
+        {"day": int(each), "n": int(count), "area": area if count and not np.isnan(area) else None}
+        for each, count, area in zip(days, counts, areas)
+    ]
+
+
+def _step_areas(
+    starts: np.ndarray, ends: np.ndarray, levels: np.ndarray, knots: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """The area between each flat step and the distribution that rises to ``shares`` at ``knots``."""
+    integrals = np.concatenate([[0], np.cumsum(shares[:-1] * np.diff(knots))])
+
+    def excess(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The integral of the distribution less the level. End pieces are kept apart, as outliers lie there."""
+        first, last = (np.searchsorted(knots, side, side="right") for side in (left, right))
+        before, after = (np.where(knot > 0, shares[knot - 1], 0) - levels for knot in (first, last))
+        first_knot = np.minimum(first, len(knots) - 1)
+        inner = integrals[last - 1] - integrals[first_knot] - levels * (knots[last - 1] - knots[first_knot])
+        across = before * (knots[first_knot] - left) + inner + after * (right - knots[last - 1])
+        return np.where(first == last, before * (right - left), across)
+
+    crossings = np.clip(np.append(knots, np.inf)[np.searchsorted(shares, levels)], starts, ends)
+    return np.abs(excess(starts, crossings)) + np.abs(excess(crossings, ends))
+
+
+def wasserstein_sql(spark: SparkSession, sliced: str, by: Sequence[str]) -> str:
+    """The statement behind ``wasserstein``, over a relation of sliced counts ``n`` by ``day`` and ``value``.
+
+    It uses an aggregate function that this call registers. Slicing bounds what that function gets at once.
+    """
+    spark.udf.register(_SLICE_AREAS, F.arrow_udf(_slice_areas, "array<struct<day int, n bigint, area double>>"))
     keys, group = sql.listed(by), sql.partition_by(by)
-    return f"""
-        SELECT {keys}, {period}, opened AS {SLICE}, double(NULL) AS value,
-               if(opened > {SLICE}, upto, upto - n) AS n, total,
-               if(opened = {SLICE}, low, NULL) AS low, if(opened = {SLICE}, next_low, NULL) AS high
+    # A period needs an opening also in the slices where only others have values.
+    openings = f"""
+        SELECT {keys}, opened, day, NULL, if(opened > {SLICE}, upto, upto - n), total,
+               if(opened = {SLICE}, next_low, NULL)
         FROM (
-            SELECT *, sum(n) OVER own AS upto, sum(n) OVER ({group}, {period}) AS total,
+            SELECT *, sum(n) OVER own AS upto, sum(n) OVER ({group}, day) AS total,
                    coalesce(lag({SLICE}) OVER own + 1, min({SLICE}) OVER ({group})) AS first_slice,
                    nvl2(lead({SLICE}) OVER own, {SLICE}, max({SLICE}) OVER ({group})) AS last_slice,
-                   coalesce(min(low) OVER ({group} ORDER BY {SLICE} DESC
-                                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                            max(high) OVER ({group})) AS next_low
-            FROM (SELECT {keys}, {period}, {SLICE}, sum(n) AS n, min(value) AS low, max(value) AS high
-                  FROM {sliced} GROUP BY ALL)
-            WINDOW own AS ({group}, {period} ORDER BY {SLICE}))
+                   min(low) OVER ({group} ORDER BY {SLICE} DESC
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_low
+            FROM (SELECT {keys}, day, {SLICE}, sum(n) AS n, min(value) AS low
+                  FROM {sliced} WHERE {SLICE} > 0 GROUP BY ALL)
+            WINDOW own AS ({group}, day ORDER BY {SLICE}))
         LATERAL VIEW explode(sequence(first_slice, last_slice)) AS opened"""
+    return f"""
+        SELECT date_from_unix_date(day) AS day, {keys}, sum(area) AS wasserstein, max(n) AS count_used
+        FROM (SELECT {keys}, {_SLICE_AREAS}(day, value, n, total, high) AS areas
+              FROM (SELECT {keys}, {SLICE}, day, value, n, NULL AS total, NULL AS high FROM {sliced}
+                    UNION ALL {openings})
+              GROUP BY {SLICE}, {keys})
+        LATERAL VIEW OUTER inline(areas) periods
+        GROUP BY ALL HAVING day IS NOT NULL"""
 
 
-def wasserstein_sql(sliced: str, by: Sequence[str], period: str) -> str:
-    """The statement behind ``wasserstein``, over a relation of sliced counts ``n`` by ``value``.
+def both_sides(
+    rows: DataFrame, baseline: DataFrame, values: Mapping[str, str], within: Sequence[str] = ()
+) -> DataFrame:
+    """The values of the periods, each named by its ``day``, and those of the baseline under a null day."""
+    ours = long_form(rows.where("day IS NOT NULL"), values, ["day", *within])
+    return ours.unionByName(long_form(baseline, values, within), allowMissingColumns=True)
 
-    Baseline rows have a null period. A null value has a count of 0 and only keeps its period in the
-    result. All windows over the values share one shuffle, by group and slice.
-    """
-    keys, period = sql.listed(by), sql.quote(period)
-    in_slice = sql.partition_by([*by, SLICE])
-    merged = f"""
-        SELECT {keys}, {period}, {SLICE}, value, n, NULL AS total, NULL AS low, NULL AS high
-        FROM {sliced} WHERE n > 0
-        UNION ALL {_openings_sql(sliced, by, period)}"""
-    bounded = f"""
-        SELECT {keys}, {period}, {SLICE}, n, total, value AS position,
-               coalesce(value, min(low) OVER opening) AS value, max(high) OVER opening AS high,
-               if({period} IS NULL, n, 0) AS baseline_n,
-               nullif(max(if({period} IS NULL, total, 0)) OVER opening, 0) AS baseline_total
-        FROM ({merged})
-        WINDOW opening AS ({in_slice} ORDER BY value)"""
-    integrated = f"""
-        SELECT {keys}, {period}, {SLICE}, n, total, position, value, high,
-               (value * sum(baseline_n) OVER upto - sum(baseline_n * value) OVER upto)
-                   / baseline_total AS integral,
-               sum(baseline_n * (high - value)) OVER ({in_slice}) / baseline_total AS high_integral
-        FROM ({bounded})
-        WINDOW upto AS ({in_slice} ORDER BY position ROWS UNBOUNDED PRECEDING)"""
-    steps = f"""
-        SELECT {keys}, {period}, {SLICE}, value, integral, first(total) OVER upto AS total,
-               try_divide(sum(n) OVER upto, first(total) OVER upto) AS level,
-               coalesce(lead(value) OVER own, high) AS next_value,
-               coalesce(lead(integral) OVER own, high_integral) AS next_integral
-        FROM ({integrated})
-        WINDOW own AS ({in_slice}, {period} ORDER BY position),
-               upto AS ({in_slice}, {period} ORDER BY position ROWS UNBOUNDED PRECEDING)"""
-    crossed = f"""
-        SELECT *,
-               greatest(value, least(next_value, min(if({period} IS NULL, value, NULL)) OVER reached))
-                   AS crossing,
-               greatest(integral, least(next_integral, min(if({period} IS NULL, integral, NULL)) OVER reached))
-                   AS crossing_integral
-        FROM ({steps})
-        WINDOW reached AS ({in_slice} ORDER BY level DESC, {period} NULLS FIRST ROWS UNBOUNDED PRECEDING)"""
-    below = "level * (crossing - value) - (crossing_integral - integral)"
-    above = "if(level = 1, 0, (next_integral - crossing_integral) - level * (next_value - crossing))"
-    return f"""
-        SELECT {period}, {keys}, abs(sum({below} + {above})) AS wasserstein, max(total) AS count_used
-        FROM ({crossed}) WHERE {period} IS NOT NULL GROUP BY ALL"""
 
+def count_values(sides: DataFrame) -> DataFrame:
+    """A null value gets a count of 0, which only keeps its period in the result."""
+    return sides.groupBy(*sql.quoted(sides.columns)).agg(*sql.named(n="count(value)"))
 
-def value_counts(
-    rows: DataFrame, baseline: DataFrame, values: Mapping[str, str], period: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Sliced counts of both sides, as ``wasserstein_sql`` reads them."""
-    shared = [*within, "column_name"]
-    usable = [*sql.quoted(within), *sql.named(**values)]
-    dated = rows.where(f"{sql.quote(period)} IS NOT NULL").select(sql.quote(period), *usable)
-    both = dated.unionByName(baseline.select(*usable), allowMissingColumns=True)
-    counts = long_form(both, {name: sql.quote(name) for name in values}, [period, *within])
-    counts = counts.groupBy(*sql.quoted([period, *shared, "value"])).agg(*sql.named(n="count(value)"))
-    return in_slices(counts, shared, "value")
+
+def _distances(counts: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    spark, by, stored = counts.sparkSession, [*within, "column_no"], reusable(counts)
+    areas = spark.sql(wasserstein_sql(spark, "{counts}", by), counts=in_slices(stored, stored, by, "value"))
+    return name_columns(areas, names)
 
 
 def wasserstein(
-    rows: DataFrame, baseline: DataFrame, values: Mapping[str, str], period: str, within: Sequence[str] = ()
+    rows: DataFrame, baseline: DataFrame, values: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """The exact first Wasserstein distance (Vallender 1974) for each period and column.
+    """The exact first Wasserstein distance (Vallender 1974) for each ``day`` and column.
 
     With ``within``, a period's segment is compared with the same segment of the baseline.
     """
-    statement = wasserstein_sql("{counts}", [*within, "column_name"], period)
-    return rows.sparkSession.sql(statement, counts=value_counts(rows, baseline, values, period, within))
+    return _distances(count_values(both_sides(rows, baseline, values, within)), list(values), within)
 
 
 def _in_cells(long: DataFrame, scales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts and means by cell. ``scales`` has one row for each column, which bounds the broadcast."""
     distance = "(value - center) / spread"
     cell = sql.named(cell=f"floor(signum({distance}) * log1p(abs({distance})) / {CELL_WIDTH}D)")
-    scaled = long.join(F.broadcast(scales), "column_name", "left")
-    grouped = scaled.groupBy(*sql.quoted(by), "column_name", *cell)
+    grouped = long.join(F.broadcast(scales), "column_no", "left").groupBy(*by, "column_no", *cell)
     return grouped.agg(*sql.named(value="avg(value)", n="count(value)")).drop("cell")
 
 
@@ -133,16 +160,15 @@ def summarize_baseline(baseline: DataFrame, values: Mapping[str, str]) -> DataFr
     """
     long = long_form(baseline, values).where("value IS NOT NULL")
     spread = "if(stddev_pop(value) > 0 AND stddev_pop(value) < double('inf'), stddev_pop(value), 1)"
-    scales = long.groupBy("column_name").agg(*sql.named(center="avg(value)", spread=spread))
-    return _in_cells(long, scales, ["center", "spread"])
+    scales = long.groupBy("column_no").agg(*sql.named(center="avg(value)", spread=spread))
+    return name_columns(_in_cells(long, scales, ["center", "spread"]), values)
 
 
-def approximate_wasserstein(
-    rows: DataFrame, summary: DataFrame, values: Mapping[str, str], period: str
-) -> DataFrame:
+def approximate_wasserstein(rows: DataFrame, summary: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Estimate ``wasserstein`` against a baseline summary, shuffling cells in place of distinct values."""
-    dated = long_form(rows.where(f"{sql.quote(period)} IS NOT NULL"), values, [period])
-    cells = _in_cells(dated, summary.select("column_name", "center", "spread").distinct(), [period])
-    counts = cells.unionByName(summary.select("column_name", "value", "n"), allowMissingColumns=True)
-    statement = wasserstein_sql("{counts}", ["column_name"], period)
-    return rows.sparkSession.sql(statement, counts=in_slices(counts, ["column_name"], "value"))
+    number = f"int(array_position(array({', '.join(map(sql.text, values))}), column_name)) - 1 AS column_no"
+    points = summary.selectExpr("*", number).where("column_no >= 0")
+    scales = points.select("column_no", "center", "spread").distinct()
+    cells = _in_cells(long_form(rows.where("day IS NOT NULL"), values, ["day"]), scales, ["day"])
+    counts = cells.unionByName(points.select("column_no", "value", "n"), allowMissingColumns=True)
+    return _distances(counts, list(values))

@@ -4,6 +4,7 @@ import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.answers import read_answer
@@ -50,6 +51,13 @@ def batch_review(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """A quick look at what the model does: the riskiest of all applications, with three key features."""
+    decided = decide(read_table(spark, data_dir, "loan_applications"), stored_version(spark, data_dir))
+    shown = ["applicant_id", "fico_score", "revolving_utilization_pct", "num_delinq_30_12m"]
+    return decided.select(*shown, "prob_default").orderBy(F.desc("prob_default"), *shown).limit(count)
+
+
 def batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default version's approval rate on all applications, and how many of its declines defaulted."""
     decided = decide(read_table(spark, data_dir, "loan_applications"), stored_version(spark, data_dir))
@@ -69,6 +77,13 @@ def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.selectExpr("band AS risk_tier", "n", "n_missing", "mean AS avg_prob").orderBy("risk_tier")
 
 
+def policy_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged decisions that are not what the policy gives for their score, for an audit."""
+    log = read_table(spark, data_dir, "decision_log").where(f"{sql.probability('prob_default')} IS NOT NULL")
+    judged = log.withColumns({"policy_decision": decision("prob_default"), "risk_tier": RISK_TIERS.of("prob_default")})
+    return judged.where("decision IS DISTINCT FROM policy_decision")
+
+
 def applicant_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the intake form shows for the JSON answer that it got: probability, decision and risk tier."""
     answered = read_table(spark, data_dir, "new_applications").dropna(subset="form_prediction")

@@ -7,10 +7,14 @@ from riskloom.schema import FEATURE_DEFINITIONS
 _NAMED = "(SELECT * FROM loan_applications WHERE applicant_id IS NOT NULL)"
 _BACKLOG = f"(SELECT * FROM {_NAMED} ANTI JOIN decision_log USING (applicant_id))"
 _MEAN_SCORE = rounded(f"avg({finite('prob_default')})", 3)
+_KEPT = {
+    name: f"if({finite(name)} BETWEEN {low} AND {high}, {name}, NULL)"
+    for name, _, low, high in FEATURE_DEFINITIONS
+}
 _CLEANED = f"""(
-    SELECT applicant_id,
-           {", ".join(f"if({f.name} BETWEEN {f.low} AND {f.high}, {f.name}, NULL) AS {f.name}" for f in FEATURE_DEFINITIONS)},
-           {" + ".join(f"if({f.name} NOT BETWEEN {f.low} AND {f.high}, 1, 0)" for f in FEATURE_DEFINITIONS)} AS n_cleared
+    SELECT applicant_id, {", ".join(f"{kept} AS {name}" for name, kept in _KEPT.items())},
+           {" + ".join(f"({name} IS NOT NULL AND {kept} IS NULL)::INT" for name, kept in _KEPT.items())}
+               AS n_cleared
     FROM (SELECT DISTINCT * FROM {_NAMED}))"""
 
 DECISION_REPORT = f"""
@@ -24,6 +28,11 @@ BATCH_REVIEW = f"""
            rank() OVER (ORDER BY prob_default DESC) AS risk_rank
     FROM {scored("loan_applications")} ORDER BY risk_rank"""
 
+SCORE_PREVIEW = f"""
+    SELECT applicant_id, fico_score, revolving_utilization_pct, num_delinq_30_12m, p AS prob_default
+    FROM {scored("loan_applications")}
+    ORDER BY p DESC, 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST LIMIT 20"""
+
 BATCH_KPIS = f"""
     SELECT count(*) AS total_scored, count(*) FILTER (p > 0.35) AS n_declined,
            count(*) FILTER (p > 0.35 AND default_18m = 1) AS declined_defaults,
@@ -38,6 +47,11 @@ RISK_TIER_DISTRIBUTION = f"""
            count(*) FILTER (prob_default IS NULL OR isnan(prob_default)) AS n_missing, {_MEAN_SCORE} AS avg_prob
     FROM decision_log GROUP BY ALL"""
 
+POLICY_OVERRIDES = f"""
+    SELECT *, if(prob_default > 0.35, 'DECLINE', 'APPROVE') AS policy_decision,
+           {band("prob_default", RISK_TIERS)} AS risk_tier
+    FROM decision_log WHERE {finite("prob_default")} BETWEEN 0 AND 1 AND decision IS DISTINCT FROM policy_decision"""
+
 APPLICANT_RISK_TIER = f"""
     SELECT submission_id,
            CASE WHEN json_type(answer) IS DISTINCT FROM 'OBJECT' THEN 'UNREADABLE'

@@ -4,6 +4,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.explain import shift_by_feature
+from riskloom.models.registry import PRODUCTION_ALIAS
 from riskloom.monitoring import alerts, reports
 from riskloom.monitoring.monitor import SEGMENT
 from riskloom.monitoring.spec import CREDIT_MONITOR, Windows
@@ -11,7 +13,7 @@ from riskloom.monitoring.store import StoredMonitor
 from riskloom.operators.bins import approximate_deciles
 from riskloom.operators.sampling import snapshot
 from riskloom.operators.wasserstein import approximate_wasserstein, summarize_baseline
-from riskloom.plans.inputs import FEATURES_AND_SCORE, REPORT_DATE, drift_monitor
+from riskloom.plans.inputs import FEATURES_AND_SCORE, REPORT_DATE, drift_monitor, stored_version
 from riskloom.session import shared_folder
 from riskloom.sources.tables import read_table, replace_table, table_path
 
@@ -77,7 +79,7 @@ def drift_wasserstein_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     values = monitor.usable_values(FEATURES_AND_SCORE)
     rows, baseline, _ = monitor.drift_sides()
     summary = replace_table(summarize_baseline(baseline, values), shared_folder(spark, "baseline-summary"))
-    return approximate_wasserstein(rows, summary, values, "day")
+    return approximate_wasserstein(rows, summary, values)
 
 
 def drift_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +115,12 @@ def metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.calibrated_alerts(daily, "psi", *NORMAL_PERIOD)
 
 
+def score_shift_by_feature(spark: SparkSession, data_dir: str, today: datetime.date = REPORT_DATE) -> DataFrame:
+    """Which features moved the production version's log-odds in the last week, to read beside an alert."""
+    rows, baseline, _ = drift_monitor(spark, data_dir).drift_sides(Windows.last_days(7, today))
+    return shift_by_feature(rows, baseline, stored_version(spark, data_dir, PRODUCTION_ALIAS))
+
+
 def approval_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product's approval rate is over ten points away from its baseline's."""
     return alerts.approval_rate_alerts(drift_monitor(spark, data_dir), "product_type")

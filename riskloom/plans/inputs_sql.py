@@ -44,8 +44,11 @@ def long_form(relation: str, values: Mapping[str, str], keep: str = "") -> str:
 
 
 def in_segments(relation: str, overall: bool = False) -> str:
-    pairs = [(name, name) for name in ("product_type", "channel", "originator_id")] + [("overall", "NULL")] * overall
-    selects = (f"SELECT *, '{name}' AS segment_column, {value} AS segment_value FROM {relation}" for name, value in pairs)
+    values = {name: name for name in ("product_type", "channel", "originator_id")}
+    selects = (
+        f"SELECT *, '{name}' AS segment_column, {value} AS segment_value FROM {relation}"
+        for name, value in (values | {"overall": "NULL"} if overall else values).items()
+    )
     return f"({' UNION ALL '.join(selects)})"
 
 

@@ -3,8 +3,9 @@
 from riskloom.schema import BUREAU_SCORES
 
 _COLUMNS = ("applicant_id", *BUREAU_SCORES, "remark")
-_FIELDS = """(
-    SELECT *, [nullif(if(field ^@ '"', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\\1'), '""', '"'), field), '')
+_UNQUOTED = """if(field ^@ '"', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\\1'), '""', '"'), field)"""
+_FIELDS = f"""(
+    SELECT *, [nullif({_UNQUOTED}, '')
                FOR field IN regexp_extract_all(',' || raw_line, ',((?:"(?:[^"]|"")*)?[^,]*)', 1)] AS fields
     FROM bureau_extract_lines)"""
 

@@ -78,6 +78,13 @@ def window_roc_auc(spark: SparkSession, data_dir: str, today: datetime.date = RE
     return areas.orderBy("day", ascending=False)
 
 
+def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nine classification and regression metrics for each week, from the week's pooled rows."""
+    monitor = Monitor(read_table(spark, data_dir, "scored_applications"), LOSS_MONITOR)
+    weekly = monitor.accuracy_metrics(Windows("7 DAY"))
+    return weekly.selectExpr("day AS week_start", "metric", "metric_value", "count_used")
+
+
 def window_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss forecast's four error metrics for each day."""
     monitor = Monitor(read_table(spark, data_dir, "scored_applications"), LOSS_MONITOR)
@@ -96,6 +103,12 @@ def performance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("day", *SEGMENT, "n_rows", "auc_rows", "roc_auc", "class_rows", *CLASS_METRICS)
 
 
+def stats_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics of the credit score and the prediction by segment, to trace a gap to its source."""
+    monitor = source_monitor(spark, data_dir)
+    return monitor.statistics(["fico_score", "prob_default"], segments=CREDIT_MONITOR.segments).drop("n_finite")
+
+
 def monitor_by_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against real default rates in each risk tier, day by day."""
     return reports.calibration_report(source_monitor(spark, data_dir))

@@ -19,6 +19,7 @@ from riskloom.plans.inputs_sql import (
 from riskloom.schema import FEATURES
 
 _WATCHED = (*FEATURES, "prob_default", "predicted_default", "actual_default")
+_WEEKS = f"(SELECT * REPLACE (date_trunc('week', day)::DATE AS day) FROM {DATED})"
 _ROLES = [
     ("applicant_id", "id", "applicant_id"),
     ("prob_default", "prediction_score", probability("prob_default")),
@@ -29,6 +30,32 @@ _ROLES = [
 ]
 
 
+def _class_metrics(rows: str) -> str:
+    return f"""
+        SELECT day, unnest(['ROC_AUC', 'PRECISION', 'RECALL', 'F1_SCORE', 'CLASSIFICATION_ACCURACY']) AS metric,
+               unnest([roc_auc, precision, recall, f1_score, accuracy]) AS value,
+               unnest([auc_rows, class_rows, class_rows, class_rows, class_rows]) AS rows_used
+        FROM {performance(rows)}"""
+
+
+def _forecast_errors(rows: str) -> str:
+    return f"""
+        SELECT day, unnest(['MSE', 'RMSE', 'MAE', 'MAPE']) AS metric,
+               unnest([avg(miss ** 2), sqrt(avg(miss ** 2)), avg(abs(miss)), avg(abs(ratio))]) AS metric_value,
+               unnest([count(miss), count(miss), count(miss), count(ratio)]) AS count_used
+        FROM (SELECT day, {finite("actual_loss")} - {finite("predicted_loss")} AS miss,
+                     miss / nullif(actual_loss, 0) AS ratio
+              FROM {rows})
+        GROUP BY day"""
+
+
+def _statistics(rows: str, columns: tuple[str, ...], by: str) -> str:
+    return f"""
+        SELECT {by}, column_name, count(value) AS n_values, count(*) - count(value) AS n_null,
+               {", ".join(f"{name}({finite('value')}) AS {name}_value" for name in ("min", "max", "avg", "sum"))}
+        FROM {long_form(rows, {name: name for name in columns}, by)} GROUP BY ALL"""
+
+
 def _dashboard(days: int) -> str:
     rows = f"""(
         SELECT * REPLACE ((DATE '2024-01-01' + ((day - DATE '2024-01-01') // {days} * {days})::INT)::TIMESTAMP AS day)
@@ -82,10 +109,7 @@ MONITOR_SETUP = " UNION ALL ".join(
 )
 
 PERFORMANCE_REPORT = f"""
-    SELECT day, metric, {rounded("value", 4)} AS value, if(metric = 'ROC_AUC', auc_rows, class_rows) AS rows_used
-    FROM (SELECT day, auc_rows, class_rows, unnest([roc_auc, precision, recall, f1_score, accuracy]) AS value,
-                 unnest(['ROC_AUC', 'PRECISION', 'RECALL', 'F1_SCORE', 'CLASSIFICATION_ACCURACY']) AS metric
-          FROM {performance(DATED)})
+    SELECT day, metric, {rounded("value", 4)} AS value, rows_used FROM ({_class_metrics(DATED)})
     WHERE day BETWEEN '2024-02-03' AND '2024-02-09' ORDER BY day DESC, metric"""
 
 STAT_REPORT = f"""
@@ -98,19 +122,15 @@ WINDOW_ROC_AUC = f"""
     SELECT day, {rounded("roc_auc", 4)} AS roc_auc, auc_rows AS count_used
     FROM {performance(DATED)} WHERE day BETWEEN '2024-01-11' AND '2024-02-09' ORDER BY day DESC"""
 
-WINDOW_REGRESSION_METRICS = f"""
-    SELECT day, unnest(['MSE', 'RMSE', 'MAE', 'MAPE']) AS metric,
-           unnest([avg(miss ** 2), sqrt(avg(miss ** 2)), avg(abs(miss)), avg(abs(ratio))]) AS metric_value,
-           unnest([count(miss), count(miss), count(miss), count(ratio)]) AS count_used
-    FROM (SELECT day, {finite("actual_loss")} - {finite("predicted_loss")} AS miss,
-                 miss / nullif(actual_loss, 0) AS ratio
-          FROM {DATED})
-    GROUP BY day"""
-
-WINDOW_COLUMN_STATS = f"""
-    SELECT day, column_name, count(value) AS n_values, count(*) - count(value) AS n_null,
-           {", ".join(f"{name}({finite('value')}) AS {name}_value" for name in ("min", "max", "avg", "sum"))}
-    FROM {long_form(DATED, {name: name for name in _WATCHED}, "day")} GROUP BY ALL"""
+WINDOW_REGRESSION_METRICS = _forecast_errors(DATED)
+
+WEEKLY_PERFORMANCE = f"""
+    SELECT day AS week_start, metric, value AS metric_value, rows_used AS count_used FROM ({_class_metrics(_WEEKS)})
+    UNION ALL {_forecast_errors(_WEEKS)}"""
+
+WINDOW_COLUMN_STATS = _statistics(DATED, _WATCHED, "day")
+
+STATS_BY_SEGMENT = _statistics(in_segments(DATED), ("fico_score", "prob_default"), "day, segment_column, segment_value")
 
 PERFORMANCE_BY_SEGMENT = f"""
     SELECT day, segment_column, segment_value, n_rows, auc_rows, roc_auc, class_rows,

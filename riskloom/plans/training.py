@@ -53,9 +53,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, data_dir: str, params: BoostingParams = HOUSE_SETTINGS) -> DataFrame:
     """Out-of-time validation: a model trained on all labelled applications predicts the baseline period."""
     version = train(read_table(spark, data_dir, "loan_applications"), FEATURES, LABEL, params)
-    other_period = read_table(spark, data_dir, "monitor_baseline")
-    scored = other_period.select("applicant_id", "fico_score", "actual_default", probability(version).alias("model_prob"))
-    return scored.withColumn("model_class", predicted_class("model_prob", MODEL_CLASS_ABOVE))
+    scored = read_table(spark, data_dir, "monitor_baseline").withColumn("model_prob", probability(version))
+    model_class = predicted_class("model_prob", MODEL_CLASS_ABOVE).alias("model_class")
+    return scored.select("applicant_id", "fico_score", "actual_default", "model_prob", model_class)
 
 
 def train_evaluate_register(spark: SparkSession, data_dir: str, params: BoostingParams = HOUSE_SETTINGS) -> DataFrame:

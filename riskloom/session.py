@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_INPUT_SETTING = "spark.riskloom.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,6 +59,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) < limit
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: stored, unless they come from so little that it does not pay."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A frame of a few records, such as fitted statistics, that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

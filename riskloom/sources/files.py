@@ -29,7 +29,8 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
-        self._system.mkdirs(self._child(""))
+        if not self.has():
+            self._system.mkdirs(self._child(""))
 
     def publish(self, finished: str, name: str) -> None:
         """Move a finished file or folder in under ``name``, so that readers see all of it or nothing."""

@@ -6,7 +6,7 @@ Each table has one writer at a time. A table that has not been written yet reads
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
@@ -50,19 +50,27 @@ def replace_table(rows: DataFrame, location: str, namespace_path: str | None = N
 class _DeclaredTable:
     """A Parquet folder with a declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partitions: Sequence[str] = ()):
         self.spark = spark
+        self.partitions = list(partitions)
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:
         if not self.folder.has():
             return local_frame(self.spark, [], self.schema.toDDL())
-        stored = self.spark.read.schema(self.schema).parquet(self.folder.path)
+        return self._read(self.folder.path)
+
+    def _read(self, *paths: str) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
         return stored.selectExpr(*sql.quoted(self.schema.names))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*sql.quoted(self.schema.names)).to(self.schema.toNullable())
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        declared = rows.selectExpr(*sql.quoted(self.schema.names)).to(self.schema.toNullable())
+        if not self.partitions:
+            return declared.write
+        # Rebalancing gives a small partition one file and a large one as many tasks as it needs.
+        return declared.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
 
 
 class AppendLog(_DeclaredTable):
@@ -77,18 +85,26 @@ class AppendLog(_DeclaredTable):
         if self.has(entry):
             return False
         draft = self.folder.draft()
-        self._conform(rows).write.parquet(draft)
-        self.folder.publish(draft, f"entry={entry}")
+        self._writer(rows).parquet(draft)
+        self.adopt(draft, entry)
         return True
 
+    def adopt(self, finished: str, entry: str) -> None:
+        """Move in a finished folder of Parquet files as a new entry."""
+        self.folder.create()
+        self.folder.publish(finished, f"entry={entry}")
+
     def entries(self) -> list[str]:
         return [name.removeprefix("entry=") for name in self.folder.names()]
 
+    def partition_values(self, entry: str) -> list[str]:
+        """The values of the first partition column in an entry, from the names of its folders."""
+        return [name.partition("=")[2] for name in Folder(self.spark, f"{self.folder.path}/entry={entry}").names()]
+
     def read_entries(self, *entries: str) -> DataFrame:
         if not entries:
             return self.read().limit(0)
-        paths = (f"{self.folder.path}/entry={entry}" for entry in entries)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(*(f"{self.folder.path}/entry={entry}" for entry in entries))
 
 
 class KeyedTable:
@@ -118,11 +134,6 @@ class KeyedTable:
 class PartitionedTable(_DeclaredTable):
     """A table, typically of daily metrics, that is refreshed one whole partition at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitions: Sequence[str] = ("day",)):
-        super().__init__(spark, path, schema)
-        self.partitions = list(partitions)
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others."""
-        writer = self._conform(rows).hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)

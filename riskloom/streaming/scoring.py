@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from riskloom.functions import sql
 from riskloom.models.scoring import decide
 from riskloom.models.version import ModelVersion
 from riskloom.monitoring.spec import on_days
-from riskloom.operators.records import latest_per_key, lookup, not_yet_in
+from riskloom.operators.records import first_deliveries, latest_per_key, lookup, not_yet_in
 from riskloom.schema import BUREAU_PULLS, BUREAU_SCORES, PULL_ORDER, SUBMISSION_ORDER, SUBMISSIONS
 from riskloom.session import in_parallel
 from riskloom.sources.files import Journal
@@ -29,7 +30,7 @@ class ScoreEachSubmission(ArrivalJob):
         self.decisions = AppendLog(spark, f"{path}/decisions", _DECISION.format("load_date date"))
 
     def process(self, batch: DataFrame, entry: str) -> None:
-        new = not_yet_in(batch.dropDuplicates(["submission_id"]), self.decisions.read(), "submission_id")
+        new = first_deliveries(batch, self.decisions.read(), "submission_id")
         self.decisions.append(decide(new, self.version), entry)
 
 
@@ -75,12 +76,16 @@ class ScoreWhenEitherArrives(_TwoFeedJob):
         self.decisions = KeyedTable(spark, f"{path}/decisions", decision, key, SUBMISSION_ORDER + PULL_ORDER)
 
     def process(self, batch: DataFrame, entry: str) -> None:
-        submissions, pulls = (rows_of(batch, feed).dropna(subset="applicant_id") for feed in ("submission", "pull"))
-        in_parallel(self.spark, lambda: self.submissions.upsert(submissions, entry), lambda: self.pulls.upsert(pulls, entry))
-        arrived = (table.history.read_entries(entry).select("applicant_id") for table in (self.submissions, self.pulls))
-        touched = DataFrame.union(*arrived)
+        def take_in(feed: str, table: KeyedTable) -> DataFrame:
+            table.upsert(rows_of(batch, feed).dropna(subset="applicant_id"), entry)
+            return table.history.read_entries(entry).select("applicant_id")
+
+        feeds = partial(take_in, "submission", self.submissions), partial(take_in, "pull", self.pulls)
+        with_submission, with_pull = in_parallel(self.spark, *feeds)
+        touched = with_submission.union(with_pull)
         latest_pulls = self.pulls.read(touched).selectExpr("applicant_id", "pulled_at", "struct(*) AS pull")
-        self.decisions.upsert(self._decide(self.submissions.read(touched).join(latest_pulls, "applicant_id", "left")), entry)
+        current = self.submissions.read(touched).join(latest_pulls, "applicant_id", "left")
+        self.decisions.upsert(self._decide(current), entry)
 
 
 def run_dates(first: Collection[datetime.date], second: Collection[datetime.date]) -> list[datetime.date]:
@@ -107,8 +112,8 @@ class ScoreWhenBothArrive(_TwoFeedJob):
         self.ledger = Journal(spark, f"{path}/ledger")
 
     def process(self, batch: DataFrame, entry: str) -> None:
-        before = self.ledger.latest() or {"entry": None, "consumed_through": None, "waiting": {"submission": [], "pull": []}}
-        if before["entry"] == entry:
+        before = self.ledger.latest() or {"waiting": {"submission": [], "pull": []}}
+        if before.get("entry") == entry:
             return
         dates = batch.selectExpr("submission.load_date AS submission", "pull.load_date AS pull").distinct()
         arrived, *_ = in_parallel(
@@ -126,20 +131,21 @@ class ScoreWhenBothArrive(_TwoFeedJob):
         if runs:
             due = [day for day in unconsumed["submission"] if day <= runs[-1]]
             self.decisions.append(self._score(due, runs), entry)
-        through = runs[-1] if runs else before["consumed_through"]
+        through = runs[-1] if runs else before.get("consumed_through")
         self.ledger.add({"entry": entry, "runs": runs, "consumed_through": through, "waiting": waiting})
 
     def _score(self, due: list[datetime.date], runs: list[datetime.date]) -> DataFrame:
         next_run = f"get(filter(array({', '.join(map(sql.date, runs))}), run -> run >= load_date), 0) AS run_date"
         delivered = on_days(self.submissions.read(), "load_date", due)
-        new = not_yet_in(delivered.dropDuplicates(["submission_id"]), self.decisions.read(), "submission_id")
         pulls = self.pulls.read().where(f"load_date <= {sql.date(runs[-1])}").selectExpr("*", next_run)
         # An applicant keeps one bureau row for each of these runs at most, however often they were pulled.
         candidate = f"struct({sql.listed([*PULL_ORDER, *BUREAU_SCORES])}, run_date)"
         histories = (
-            latest_per_key(pulls.join(delivered, "applicant_id", "left_semi"), ["applicant_id", "run_date"], PULL_ORDER)
+            latest_per_key(pulls, ["applicant_id", "run_date"], PULL_ORDER)
             .groupBy("applicant_id")
             .agg(*sql.named(pulls=f"collect_list({candidate})"))
         )
-        matched = lookup(new.selectExpr("*", next_run), histories, "applicant_id")
-        return self._decide(matched.selectExpr("*", "array_max(filter(pulls, p -> p.run_date <= run_date)) AS pull"))
+        matched = lookup(delivered.selectExpr("*", next_run), histories, "applicant_id").selectExpr(
+            "* EXCEPT (pulls)", "array_max(filter(pulls, pull -> pull.run_date <= run_date)) AS pull"
+        )
+        return self._decide(first_deliveries(matched, self.decisions.read(), "submission_id"))

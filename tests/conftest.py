@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.session import SMALL_INPUT_SETTING, build_session
 from tests.helpers import connect, settings
 
@@ -37,6 +38,7 @@ def as_if_large(spark):
     """Make a few rows take the paths of a large table: cut into slices, salted and never broadcast."""
     large = {
         SMALL_INPUT_SETTING: "0",
+        ROWS_PER_TASK_SETTING: "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

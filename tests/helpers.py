@@ -4,12 +4,16 @@ import datetime
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from riskloom.models.version import Input, ModelVersion, Node
 from riskloom.session import local_frame
+from riskloom.sources.tables import AppendLog
 
 NAN = float("nan")
 INF = float("inf")
@@ -35,10 +39,36 @@ def logistic(margin):
 
 def stump(name="v1", threshold=650.0, low=1.0, high=-2.0):
     """A model of one split: the margin is ``low`` up to the threshold or without a score, else ``high``."""
-    tree = (Node("fico_score", threshold, True, 1, 2, None, 10, 5.0), Node(leaf_value=low, cover=4), Node(leaf_value=high, cover=6))
+    split = Node("fico_score", threshold, missing_left=True, left_child=1, right_child=2, cover=10, gain=5.0)
+    tree = (split, Node(leaf_value=low, cover=4), Node(leaf_value=high, cover=6))
     return ModelVersion(name, (Input("fico_score", "bigint"),), (tree,))
 
 
+class Feed:
+    """A landing folder in which each delivery appears whole."""
+
+    def __init__(self, spark, folder, schema):
+        folder.mkdir()
+        self.path = str(folder)
+        self._log = AppendLog(spark, self.path, schema)
+
+    def deliver(self, *rows):
+        self._log.append(frame(self._log.spark, self._log.schema.toDDL(), rows).coalesce(1))
+
+
+def drain_with_a_stop(job):
+    """Stop a job after it has done a run's work but before its checkpoint says so, and start it again."""
+    process = job.process
+
+    def process_and_stop(batch, entry):
+        process(batch, entry)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(job, "process", process_and_stop), pytest.raises(StreamingQueryException, match="by the test"):
+        job.drain()
+    job.drain()
+
+
 def connect(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -69,8 +99,9 @@ def final_plan(result):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), round(value, 7) if value == value else 0) for value in row if isinstance(value, float)]
+    numbers = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    exact = ["" if isinstance(value, float) and not math.isnan(value) else repr(value) for value in row]
+    return exact, [round(number, 7) for number in numbers]
 
 
 def _same(left, right):
