@@ -6,7 +6,7 @@ value into null, which aggregates skip, so a dirty value never costs a row its o
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,8 +50,8 @@ def finite(name: str) -> str:
 
 
 def probability(name: str) -> str:
-    """The column as a double, or null where it is outside 0 to 1."""
-    return f"if({quote(name)} >= 0 AND {quote(name)} <= 1, double({quote(name)}), NULL)"
+    """The column as a double, or null where it is outside 0 to 1. A negative zero becomes 0."""
+    return f"if({quote(name)} >= 0 AND {quote(name)} <= 1, abs(double({quote(name)})), NULL)"
 
 
 def binary(name: str) -> str:
@@ -78,6 +78,10 @@ def stack(rows: Sequence[Sequence[str]], columns: Sequence[str]) -> str:
     return f"stack({len(rows)}, {', '.join(cell for row in rows for cell in row)}) AS ({listed(columns)})"
 
 
+def aliased(expressions: Mapping[str, str]) -> str:
+    return ", ".join(f"{expression} AS {quote(name)}" for name, expression in expressions.items())
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns named after their keywords, for ``agg`` and ``select``."""
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]

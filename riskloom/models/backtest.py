@@ -11,14 +11,15 @@ from riskloom.models.version import ModelVersion
 from riskloom.operators.performance import sums_by_score
 from riskloom.operators.ranking import roc_area, score_counts, summarize_ranking
 from riskloom.operators.sampling import labelled
-from riskloom.session import reusable
+from riskloom.session import on_all_cores, reusable
 
 
 def compare_versions(
     rows: DataFrame, versions: Sequence[ModelVersion], label: str, threshold: float = DECLINE_ABOVE
 ) -> DataFrame:
     """Each version's ranking quality on the labelled rows, and the book that it would have approved."""
-    scores = score_with_each(labelled(rows, label), versions, [label]).toDF("label", "version_name", "score")
+    known = on_all_cores(labelled(rows, label))
+    scores = score_with_each(known, versions, [label]).toDF("label", "version_name", "score")
     approved = f"FILTER (WHERE score <= {sql.number(threshold)})"
     summary = summarize_ranking(
         score_counts(reusable(scores), ["version_name"]),
@@ -42,7 +43,7 @@ def versions_by_group(
     """Each version's volume, mean score, approval rate and ROC area in every group, such as a day."""
     keys = ["version_name", *by]
     counts = sums_by_score(
-        reusable(score_with_each(rows, versions, [*by, label])),
+        reusable(score_with_each(on_all_cores(rows), versions, [*by, label])),
         "prob_default",
         label,
         keys,
@@ -62,7 +63,8 @@ def versions_by_group(
 
 def learning_curve(rows: DataFrame, version: ModelVersion, label: str, every: int = 10) -> DataFrame:
     """The ROC area after every so many trees, and what those trees added to it."""
-    margins = staged_margins(labelled(rows, label), version, every, [label]).toDF("label", "tree_no", "score")
+    known = on_all_cores(labelled(rows, label))
+    margins = staged_margins(known, version, every, [label]).toDF("label", "tree_no", "score")
     return roc_area(score_counts(reusable(margins), ["tree_no"]), ["tree_no"]).selectExpr(
         "tree_no", "auc", "auc - lag(auc) OVER (ORDER BY tree_no) AS auc_gain", "n_pos + n_neg AS count_used"
     )

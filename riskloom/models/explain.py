@@ -18,6 +18,7 @@ from riskloom.functions.policy import DECLINE_ABOVE
 from riskloom.models.predictor import prepare
 from riskloom.models.scoring import as_doubles, as_lists, label_elements, probability
 from riskloom.models.version import ModelVersion, Tree
+from riskloom.session import on_all_cores
 
 # Up to this many splits, the contributions for every way to answer them are worked out once in a task.
 _TABULATED_DEPTH = 6
@@ -131,7 +132,7 @@ def shift_by_feature(rows: DataFrame, baseline: DataFrame, version: ModelVersion
     means = sql.named(
         mean_shap="avg(shap_value) FILTER (WHERE _recent)", baseline_shap="avg(shap_value) FILTER (WHERE NOT _recent)"
     )
-    by_feature = shap_values(both, version, ["_recent"]).groupBy("feature").agg(*means)
+    by_feature = shap_values(on_all_cores(both), version, ["_recent"]).groupBy("feature").agg(*means)
     return by_feature.selectExpr("*", "mean_shap - baseline_shap AS margin_shift")
 
 

@@ -1,11 +1,11 @@
 """Model versions as tables, found by name or alias in any letter case."""
 
 import datetime
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import cached_property, partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -127,14 +127,14 @@ class ModelRegistry:
 
     def has(self, name: str) -> bool:
         """Whether a version or an alias has this name."""
-        return self._versions.has(_checked(name)) or name.lower() in self._alias_targets()
+        return self._versions.has(_entry(name)) or name.lower() in self._alias_targets()
 
     def require_free(self, name: str) -> None:
         if self.has(name) or name.lower() == DEFAULT_ALIAS:
             raise NameTakenError(f"The name {name!r} is taken; choose another, or leave it out to get one")
 
     def next_name(self) -> str:
-        number = len(self._versions.folder.names()) + 1
+        number = len(self._versions.entries()) + 1
         while self.has(f"v{number}"):
             number += 1
         return f"v{number}"
@@ -150,14 +150,14 @@ class ModelRegistry:
             "metrics": list(named.metrics.items()),
         }
         row = local_frame(self.spark, [record], self._versions.schema.toDDL())
-        self._versions.append(row, named.name.lower())
+        self._versions.append(row, _entry(named.name))
         return named
 
     def set_alias(self, alias: str, version_name: str) -> None:
         """Point an alias at a version in one step. Pointing it back is a rollback."""
-        if self._versions.has(_checked(alias)):
+        if self._versions.has(_entry(alias)):
             raise NameTakenError(f"{alias!r} is the name of a version")
-        if not self._versions.has(_checked(version_name)):
+        if not self._versions.has(_entry(version_name)):
             raise UnknownVersionError(f"No model version {version_name!r}")
         targets = {**self._alias_targets(), alias.lower(): version_name.lower()}
         self._aliases.add({"moved_at": datetime.datetime.now(datetime.UTC), "aliases": targets})
@@ -193,8 +193,6 @@ def register_all_functions(tables: ModelTables, model_name: str = MODEL_NAME) ->
     return [f for prefix, name in prefixes.items() for f in register_functions(spark, versions[name], prefix)]
 
 
-def _checked(name: str) -> str:
-    """Names become parts of paths and of SQL function names, so they must be plain."""
-    if not re.fullmatch(r"[A-Za-z0-9_]+", name):
-        raise ValueError(f"{name!r} must consist of letters, digits and underscores")
-    return name.lower()
+def _entry(name: str) -> str:
+    """A version's folder name, which is the same for every letter case and safe in a path."""
+    return quote(name.lower(), safe="")

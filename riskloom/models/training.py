@@ -13,7 +13,7 @@ from riskloom.functions import sql
 from riskloom.models.preprocessing import FeatureStatistics
 from riskloom.models.version import MAX_NODES, Input, ModelVersion, Node, Tree
 from riskloom.operators.sampling import labelled
-from riskloom.session import materialize, shared_folder
+from riskloom.session import checkpoint, shared_folder
 
 # Spark's trees take no missing values. They train on this stand-in, which lies below every real value,
 # so a split can set missing values apart and they go left at every other split.
@@ -87,9 +87,9 @@ def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bo
 
 
 def _examples(training: DataFrame, inputs: Sequence[Input], label: str) -> DataFrame:
-    """The prepared rows as vectors, read from evenly sized files.
+    """The prepared rows as vectors, in partitions of even size.
 
-    Boosting pairs rows with their residuals by position. Stored files give a partition that is
+    Boosting pairs rows with their residuals by position. The checkpoint gives a partition that is
     recomputed after an executor's loss the same rows in the same order.
     """
     n_rows = training.count()
@@ -103,8 +103,9 @@ def _examples(training: DataFrame, inputs: Sequence[Input], label: str) -> DataF
         scaled = f"({filled} - {sql.number(center)}) / {sql.number(spread)}"
         prepared[f"x{position}"] = f"greatest({scaled}, {sql.number(_MISSING)})"
     table = training.select(*sql.named(**prepared, label=f"double({sql.quote(label)})"))
-    stored = materialize(table.repartition(tasks).sortWithinPartitions(*table.columns))
-    return VectorAssembler(inputCols=list(prepared), outputCol="features").transform(stored)
+    ordered = table.repartition(tasks).sortWithinPartitions(*table.columns)
+    vectors = VectorAssembler(inputCols=list(prepared), outputCol="features").transform(ordered)
+    return checkpoint(vectors.select("features", "label"))
 
 
 def _export_trees(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> tuple[Tree, ...]:

@@ -138,11 +138,11 @@ class Windows:
 
 def on_days(rows: DataFrame, timestamp: str, days: Sequence[datetime.date]) -> DataFrame:
     """The rows of the given days, selected by ranges of time so that a scan can skip the others."""
-    wanted, one_day = set(days), datetime.timedelta(days=1)
-    firsts = sorted(day for day in wanted if day - one_day not in wanted)
-    ends = sorted(day + one_day for day in wanted if day + one_day not in wanted)
-    time = sql.quote(timestamp)
-    ranges = (f"{time} >= {sql.date(first)} AND {time} < {sql.date(end)}" for first, end in zip(firsts, ends))
+    ordinals = {day.toordinal() for day in days}
+    firsts = sorted({day for day in days if day.toordinal() - 1 not in ordinals})
+    lasts = sorted({day for day in days if day.toordinal() + 1 not in ordinals})
+    day = f"date({sql.quote(timestamp)})"
+    ranges = (f"{day} >= {sql.date(first)} AND {day} <= {sql.date(last)}" for first, last in zip(firsts, lasts))
     return rows.where(" OR ".join(ranges) or "false")
 
 

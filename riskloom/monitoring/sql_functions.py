@@ -10,7 +10,7 @@ branches of all other monitors and metrics, and pushes the dates down to the sca
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,7 +92,7 @@ class _PublishedMonitor:
         }
         daily = self._windows("sums", performance.add_up(rows, sums, ["day"]))
         formulas = {"class_rows": performance.CLASS_ROWS, **performance.CLASS_METRICS, **performance.REGRESSION_METRICS}
-        from_sums = f"SELECT *, {_aliased(formulas)} FROM (SELECT day, {_pooled(sums)} FROM {daily} GROUP BY day)"
+        from_sums = f"SELECT *, {sql.aliased(formulas)} FROM (SELECT day, {_pooled(sums)} FROM {daily} GROUP BY day)"
 
         # A window may span all days, so values are sliced without regard to their day.
         scores = rows.select("day", *performance.score_and_label(spec.score, spec.actual_class))
@@ -118,6 +118,8 @@ class _PublishedMonitor:
         if self.monitor.baseline is None:
             return [_refuse(self.is_asked, str(BaselineNotSetError()))]
         columns = self.monitor.numeric(self.columns)
+        if not columns:
+            return [_refuse(self.is_asked, f"Monitor {self.name} has no numeric column")]
         values, profile = self.monitor.usable_values(columns), self.monitor.profile(columns)
         rows, baseline, _ = self.monitor.drift_sides()
 
@@ -126,7 +128,7 @@ class _PublishedMonitor:
                    array({", ".join(f"sum(bins[{position}])" for position in range(MAX_BINS))}) AS bins
             FROM {self._windows("histograms", profile.histograms(rows, values, ["day"]))}
             GROUP BY day, column_name"""
-        counted = f"SELECT *, {_aliased(HISTOGRAM_COUNTS)} FROM ({histograms})"
+        counted = f"SELECT *, {sql.aliased(HISTOGRAM_COUNTS)} FROM ({histograms})"
         means = f"""
             SELECT day, column_name, sum(count_used) AS count_used,
                    try_divide(sum(mean * count_used), sum(count_used)) - max(baseline_mean) AS mean_difference
@@ -137,7 +139,7 @@ class _PublishedMonitor:
             SELECT day, column_name, {SLICE}, value, count(value) AS n
             FROM {self._windows("values", sliced, keep_baseline=True)} GROUP BY ALL)"""
         return [
-            self._branch(f"SELECT *, {_aliased(HISTOGRAM_DISTANCES)} FROM ({counted})", HISTOGRAM_METRICS),
+            self._branch(f"SELECT *, {sql.aliased(HISTOGRAM_DISTANCES)} FROM ({counted})", HISTOGRAM_METRICS),
             self._branch(means, MEAN_METRICS),
             self._branch(wasserstein_sql(rows.sparkSession, counts, ["column_name"]), WASSERSTEIN_METRICS),
             self._refuse_other_columns(columns),
@@ -171,7 +173,7 @@ class _PublishedMonitor:
         return _refuse(f"{self.is_asked} AND NOT {_one_of('for_column', columns)}", message)
 
 
-def _one_of(argument: str, names: Sequence[str] | Mapping[str, object]) -> str:
+def _one_of(argument: str, names: Iterable[str]) -> str:
     return f"lower({argument}) IN ({', '.join(sql.text(name.lower()) for name in names)})"
 
 
@@ -181,9 +183,5 @@ def _refuse(condition: str, message: str) -> str:
     return f"SELECT {nothing} WHERE if({condition}, raise_error({sql.text(message)}), false)"
 
 
-def _pooled(names: Sequence[str] | Mapping[str, str]) -> str:
+def _pooled(names: Iterable[str]) -> str:
     return ", ".join(f"sum({name}) AS {name}" for name in names)
-
-
-def _aliased(formulas: Mapping[str, str]) -> str:
-    return ", ".join(f"{formula} AS {sql.quote(name)}" for name, formula in formulas.items())

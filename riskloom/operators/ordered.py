@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.skew import SAMPLED_PER_TASK, find_large_groups
+from riskloom.operators.skew import find_large_groups
 
 SLICE = "_slice"
-MAX_SLICES = 20_000
+MAX_SLICES = 100_000
+SAMPLED_PER_SLICE = 50
 
 
 def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -33,7 +34,7 @@ def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str)
     if large is None:
         return counts.withColumn(SLICE, F.lit(0))
     n_slices = min(MAX_SLICES, math.ceil(large.n_tasks))
-    rate = min(1.0, n_slices * SAMPLED_PER_TASK / large.n_rows)
+    rate = min(1.0, n_slices * SAMPLED_PER_SLICE / large.n_rows)
     sample = present.where(large.condition).select(sql.quote(value)).sample(rate, seed=0).toArrow()[0]
     cuts = np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")).tolist()
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=SLICE, handleInvalid="keep")

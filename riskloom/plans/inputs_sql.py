@@ -139,8 +139,8 @@ def histogram_drift(
         side = long_form(in_segments(relation) if segmented else relation, values, keep)
         return f"""
             SELECT * EXCLUDE (value, by_value, edges),
-                   if(by_value, coalesce(list_position(edges, value), 0),
-                      len(list_filter(edges, lambda edge: edge < value))) AS bin,
+                   coalesce(if(by_value, list_position(edges, value),
+                               len(list_filter(edges, lambda edge: edge < value))), 0) AS bin,
                    count(value) AS n
             FROM {side} LEFT JOIN cuts USING (column_name) GROUP BY ALL"""
 

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Arrival jobs run the same few hundred generated classes again and again; Spark keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,10 +32,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_checkpoint_root(spark).rstrip('/')}/riskloom/{purpose}-{uuid.uuid4().hex}"
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -42,7 +46,13 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
         root = tempfile.mkdtemp(prefix="riskloom-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/riskloom/{purpose}-{uuid.uuid4().hex}"
+    return root
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of their rows exactly."""
+    _checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,6 +74,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small table, which is read by one task or two, before a step that costs much for each row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A frame of a few records, such as fitted statistics, that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -18,6 +18,9 @@ class Folder:
     def _child(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        return self._system.makeQualified(self._child("")).toUri().getPath()
+
     def has(self, name: str = "") -> bool:
         """Whether the named child exists or, without a name, the folder itself."""
         return self._system.exists(self._child(name))

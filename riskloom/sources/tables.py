@@ -5,13 +5,14 @@ Each table has one writer at a time. A table that has not been written yet reads
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
 from riskloom.operators.records import latest_per_key
-from riskloom.session import local_frame
+from riskloom.session import is_small, local_frame
 from riskloom.sources.files import Folder
 
 
@@ -37,6 +38,7 @@ def replace_table(rows: DataFrame, location: str, namespace_path: str | None = N
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").format("parquet")
     if "/" in location:
+        _require_replaceable(rows, Folder(spark, location))
         writer.save(location)
         return spark.read.schema(rows.schema).parquet(location)
     namespace = ".".join(sql.quoted(location.split(".")[:-1]))
@@ -47,6 +49,17 @@ def replace_table(rows: DataFrame, location: str, namespace_path: str | None = N
     return spark.table(location)
 
 
+def _require_replaceable(rows: DataFrame, target: Folder) -> None:
+    """Spark clears a path before it writes, so a mistyped one must not cost a source or unrelated files."""
+    if not target.has():
+        return
+    if any(not name.startswith("part-") for name in target.names()):
+        raise FileExistsError(f"{target.path} holds something other than one table's files")
+    inside = f"{target.absolute_path()}/"
+    if any(unquote(urlparse(file).path).startswith(inside) for file in rows.inputFiles()):
+        raise ValueError(f"{target.path} cannot be replaced by rows that are read from it")
+
+
 class _DeclaredTable:
     """A Parquet folder with a declared schema."""
 
@@ -62,19 +75,27 @@ class _DeclaredTable:
         return self._read(self.folder.path)
 
     def _read(self, *paths: str) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+        layout = {"basePath": self.folder.path} if self.partitions else {"recursiveFileLookup": "true"}
+        stored = self.spark.read.schema(self.schema).options(**layout).parquet(*paths)
         return stored.selectExpr(*sql.quoted(self.schema.names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.selectExpr(*sql.quoted(self.schema.names)).to(self.schema.toNullable())
         if not self.partitions:
             return declared.write
-        # Rebalancing gives a small partition one file and a large one as many tasks as it needs.
-        return declared.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
+        # Rebalancing gives a large partition many tasks, but would leave all of a small table's files to one.
+        if is_small(declared):
+            spread = declared.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
+        else:
+            spread = declared.hint("rebalance", *self.partitions)
+        return spread.write.partitionBy(*self.partitions)
 
 
 class AppendLog(_DeclaredTable):
-    """A table that grows by whole entries, each a subfolder that appears in one step."""
+    """A table that grows by whole entries, each a subfolder that appears in one step.
+
+    Parquet files that the folder held before its first entry belong to the table as well.
+    """
 
     def has(self, entry: str) -> bool:
         return self.folder.has(f"entry={entry}")

@@ -9,10 +9,13 @@ from tests.helpers import connect, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": warehouse, "spark.driver.memory": "6g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "6g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

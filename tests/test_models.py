@@ -168,8 +168,13 @@ def test_registry_round_trip_names_and_rollback(spark, tmp_path):
         registry.load("v9")
     with pytest.raises(UnknownVersionError):
         registry.set_alias("production", "v9")
-    with pytest.raises(ValueError):
-        registry.register(stump(), "../elsewhere")
+
+
+def test_an_odd_version_name_stays_inside_the_registry(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.register(stump(), "../../2024:Q1 βeta")
+    assert registry.tables().names == ["../../2024:Q1 βeta"]
+    assert [path.name for path in tmp_path.iterdir()] == ["registry"]
 
 
 def test_all_versions_are_callable_side_by_side(spark, tmp_path):

@@ -25,6 +25,24 @@ def test_a_failed_append_leaves_nothing_visible(spark, tmp_path):
     assert log.read().isEmpty() and not log.has("first")
 
 
+def test_a_log_keeps_the_rows_that_its_folder_held_before(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "log"))
+    log = AppendLog(spark, str(tmp_path / "log"), "id bigint")
+    log.append(spark.range(1, 2))
+    assert_rows(log.read(), [(0,), (1,)])
+
+
+def test_replacing_spares_a_source_and_unrelated_files(spark, tmp_path):
+    path = str(tmp_path / "a table")
+    replace_table(spark.range(3), path)
+    stored = replace_table(spark.range(1), path)
+    with pytest.raises(ValueError, match="read from it"):
+        replace_table(stored, path)
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert_rows(open_table(spark, path), [(0,)])
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     schema = "key string, time int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["time"])
