@@ -11,7 +11,8 @@ from riskloom.functions.policy import DECLINE_ABOVE
 from riskloom.jobs.retraining import retrain_if_drifted
 from riskloom.jobs.scoring import decision_log, score_new_applicants, score_table
 from riskloom.jobs.training import ModelProject, train_and_register
-from riskloom.models.registry import DEFAULT_ALIAS, ModelTables
+from riskloom.models.registry import DEFAULT_ALIAS, ModelTables, NameTakenError, UnknownVersionError
+from riskloom.models.signature import MissingInputsError
 from riskloom.models.training import BoostingParams
 from riskloom.monitoring.health import describe_columns
 from riskloom.monitoring.spec import CREDIT_MONITOR, MonitorSpec
@@ -155,4 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (UnknownVersionError, NameTakenError, MissingInputsError, FileExistsError) as refusal:
+        raise SystemExit(f"riskloom: {refusal}") from refusal

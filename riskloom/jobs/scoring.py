@@ -10,6 +10,7 @@ from riskloom.functions import sql
 from riskloom.functions.policy import DECLINE_ABOVE, predicted_class
 from riskloom.models.registry import DEFAULT_ALIAS, ModelTables
 from riskloom.models.scoring import CLASS_FIELDS, decide, probability
+from riskloom.models.signature import require_inputs
 from riskloom.models.version import ModelVersion
 from riskloom.monitoring.health import validate_source
 from riskloom.monitoring.spec import CREDIT_MONITOR
@@ -41,6 +42,7 @@ def score_new_applicants(
 
     The run's decisions appear all at once, so after a stop it either did everything or nothing.
     """
+    require_inputs(applications, version.inputs)
     known = log.read().select("applicant_id").distinct()
     named = applications.dropna(subset="applicant_id").selectExpr("applicant_id", *sql.quoted(version.features))
     backlog = lookup(named, known, "applicant_id", "left_anti")
@@ -60,10 +62,11 @@ def score_table(
 
     An unknown version or an absent feature fails the run before the output is touched.
     """
-    version = models.load(version_name)
+    version, rows = models.load(version_name), open_table(spark, source)
+    require_inputs(rows, version.inputs)
     no_default, default = CLASS_FIELDS
     kept = ["applicant_id", *sql.quoted(version.features)]
-    scored = open_table(spark, source).where(condition).withColumn(default, probability(version))
+    scored = rows.where(condition).withColumn(default, probability(version))
     replace_table(scored.selectExpr(*kept, f"1 - {default} AS {no_default}", default), output, namespace_path)
     return "OK"
 

@@ -6,7 +6,8 @@ factor for each feature on its path, so a Shapley value is the integral of a pol
 which Gauss-Legendre quadrature gives exactly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,16 @@ from riskloom.session import on_all_cores
 _TABULATED_DEPTH = 6
 
 
+class _Split(NamedTuple):
+    feature: int
+    threshold: float
+    missing_left: bool
+
+    def answers(self, prepared: np.ndarray) -> np.ndarray:
+        values = prepared[self.feature]
+        return (~(values > self.threshold) if self.missing_left else values <= self.threshold).view(np.uint8)
+
+
 def _leaf_paths(tree: Tree, path: tuple[int, ...] = (0,)) -> Iterator[tuple[int, ...]]:
     node = tree[path[-1]]
     if node.feature is None:
@@ -37,8 +48,8 @@ class _Branch:
     """A chain of splits down from a root, with leaves that hang off it and depend on no other split."""
 
     def __init__(self, tree: Tree, splits: tuple[int, ...], paths: list[tuple[int, ...]], names: list[str]):
-        self.splits = [(names.index(tree[s].feature), tree[s].threshold, tree[s].missing_left) for s in splits]
-        self.features = sorted({feature for feature, _, _ in self.splits})
+        self.splits = [_Split(names.index(tree[s].feature), tree[s].threshold, tree[s].missing_left) for s in splits]
+        self.features = sorted({split.feature for split in self.splits})
         self.leaf_values = np.array([tree[path[-1]].leaf_value for path in paths])
         # By leaf and feature: which splits ask about it, their answers on the way, and the cover they keep.
         self.asked = np.zeros((len(paths), len(self.features)), dtype=np.int64)
@@ -46,18 +57,19 @@ class _Branch:
         self.shares = np.ones(self.asked.shape)
         for leaf, path in enumerate(paths):
             for depth, (parent, child) in enumerate(zip(path, path[1:])):
-                slot = leaf, self.features.index(self.splits[depth][0])
+                slot = leaf, self.features.index(self.splits[depth].feature)
                 self.asked[slot] |= 1 << depth
                 self.wanted[slot] |= (child == tree[parent].left_child) << depth
                 self.shares[slot] *= tree[child].cover / tree[parent].cover
         self.table = None
 
-    def add_to(self, shap: np.ndarray, prepared: np.ndarray, rule: tuple[np.ndarray, np.ndarray]) -> None:
+    def add_to(self, shap: np.ndarray, goes_left: Mapping[_Split, np.ndarray], rule: Sequence[np.ndarray]) -> None:
+        """Add these leaves' share to every row's values. A row's answers to the splits are the bits of a number."""
         tabulated = len(self.splits) <= _TABULATED_DEPTH
-        answers = np.zeros(prepared.shape[1], dtype=np.uint8 if tabulated else np.int64)
-        for feature, threshold, missing_left in reversed(self.splits):
+        answers = np.zeros(shap.shape[1], dtype=np.uint8 if tabulated else np.int64)
+        for split in reversed(self.splits):
             answers += answers
-            answers += ~(prepared[feature] > threshold) if missing_left else prepared[feature] <= threshold
+            answers += goes_left[split]
         if tabulated:
             if self.table is None:
                 self.table = self._contributions(np.arange(1 << len(self.splits)), *rule)
@@ -65,8 +77,8 @@ class _Branch:
         else:
             distinct, entries = np.unique(answers, return_inverse=True)
             table = self._contributions(distinct, *rule)
-        for feature, contributions in zip(self.features, table):
-            shap[feature] += contributions.take(entries)
+        for feature, by_answers in zip(self.features, table):
+            shap[feature] += by_answers.take(entries, mode="clip")
 
     def _contributions(self, answers: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         follows = (answers[:, None, None] & self.asked) == self.wanted
@@ -95,6 +107,7 @@ def base_value(version: ModelVersion) -> float:
 def contributions(version: ModelVersion) -> Column:
     """Each row's Shapley values in log-odds, as an array in model order."""
     branches = [branch for tree in version.trees for branch in _branches(tree, version.features)]
+    splits = {split for branch in branches for split in branch.splits}
     degree = max((len(branch.features) for branch in branches), default=1)
     points, weights = np.polynomial.legendre.leggauss((degree + 1) // 2)
     rule = (points + 1) / 2, weights / 2
@@ -104,8 +117,9 @@ def contributions(version: ModelVersion) -> Column:
     def shapley_values(*features: pa.Array) -> pa.Array:
         prepared = prepare(inputs, infinite_is_missing, as_doubles(features))
         shap = np.zeros_like(prepared)
+        goes_left = {split: split.answers(prepared) for split in splits}
         for branch in branches:
-            branch.add_to(shap, prepared, rule)
+            branch.add_to(shap, goes_left, rule)
         return as_lists(shap.T)
 
     return shapley_values(*sql.quoted(version.features))

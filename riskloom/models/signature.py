@@ -24,10 +24,14 @@ def absent_inputs(rows: DataFrame, inputs: Sequence[Input]) -> list[str]:
     return [model_input.feature for model_input in inputs if model_input.feature.lower() not in present]
 
 
-def conform(rows: DataFrame, inputs: Sequence[Input]) -> DataFrame:
-    """The table's other columns, followed by the inputs in the signature's order, spelling and types."""
+def require_inputs(rows: DataFrame, inputs: Sequence[Input]) -> None:
     if absent := absent_inputs(rows, inputs):
         raise MissingInputsError(absent)
+
+
+def conform(rows: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+    """The table's other columns, followed by the inputs in the signature's order, spelling and types."""
+    require_inputs(rows, inputs)
     casts = {i.feature: f"CAST({sql.quote(i.feature)} AS {i.data_type})" for i in inputs}
     features = {name.lower() for name in casts}
     others = [name for name in rows.columns if name.lower() not in features]

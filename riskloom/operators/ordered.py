@@ -35,7 +35,7 @@ def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str)
         return counts.withColumn(SLICE, F.lit(0))
     n_slices = min(MAX_SLICES, math.ceil(large.n_tasks))
     rate = min(1.0, n_slices * SAMPLED_PER_SLICE / large.n_rows)
-    sample = present.where(large.condition).select(sql.quote(value)).sample(rate, seed=0).toArrow()[0]
+    sample = present.sample(rate, seed=0).where(large.condition).select(sql.quote(value)).toArrow()[0]
     cuts = np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")).tolist()
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=SLICE, handleInvalid="keep")
     number = F.expr(f"if({large.condition}, 1 + coalesce(int({SLICE}), 0), 0)")

@@ -56,12 +56,14 @@ def summarize_ranking(counts: DataFrame, by: Sequence[str] = (), **extra: str) -
     KS is one-sided, and its threshold is the highest score that reaches it. The metrics are null
     without both classes. ``extra`` adds aggregates over ``score``, ``pos`` and ``neg``.
     """
-    gap = f"{sql.exact_product('tp', 'neg_total')} - {sql.exact_product('fp', 'pos_total')}"
+    # Only the threshold needs ties told exactly, and Spark drops that aggregate when it is not selected.
+    exact_gap = f"{sql.exact_product('tp', 'neg_total')} - {sql.exact_product('fp', 'pos_total')}"
     sums = sql.named(
         n_pos="coalesce(sum(pos), 0)",
         n_neg="coalesce(sum(neg), 0)",
         wins="sum(neg * (tp - pos / 2))",
-        best=f"max(struct({gap} AS gap, score))",
+        gap="max(double(tp) * neg_total - double(fp) * pos_total)",
+        best=f"max(struct({exact_gap}, score))",
         **extra,
     )
     pairs = "nullif(double(n_pos) * n_neg, 0)"
@@ -73,7 +75,7 @@ def summarize_ranking(counts: DataFrame, by: Sequence[str] = (), **extra: str) -
             *sql.quoted([*by, "n_pos", "n_neg"]),
             f"wins / {pairs} AS auc",
             f"(2 * wins - {pairs}) / {pairs} AS gini",
-            f"double(best.gap) / {pairs} AS ks_statistic",
+            f"gap / {pairs} AS ks_statistic",
             f"if({pairs} IS NULL, NULL, best.score) AS ks_threshold",
             *sql.quoted(extra),
         )

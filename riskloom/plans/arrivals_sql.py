@@ -1,13 +1,21 @@
 """The final tables of ``arrivals`` in DuckDB SQL, computed in one batch over all deliveries."""
 
 from riskloom.plans.inputs_sql import (
+    CLASS_VALUES,
     DATED,
     FEATURE_VALUES,
+    SCORE_VALUES,
+    SEGMENT,
     SUBMISSIONS,
     TRAINING,
+    class_metrics,
     histogram_drift,
+    in_segments,
+    mean_drift,
     performance,
     scored,
+    statistics,
+    wasserstein,
     with_outcomes,
 )
 from riskloom.schema import BUREAU_SCORES
@@ -15,6 +23,10 @@ from riskloom.schema import BUREAU_SCORES
 _FRESH_SCORES = ", ".join(f"coalesce(pull.{name}, form.{name}) AS {name}" for name in BUREAU_SCORES)
 _LATEST_PULL_FIRST = "pulled_at DESC NULLS LAST, pull_id DESC"
 
+_WATCHED = FEATURE_VALUES | SCORE_VALUES | CLASS_VALUES
+_FINAL_SEGMENTS = in_segments(with_outcomes(DATED), overall=True)
+_DRIFT_SIDES = _WATCHED, _FINAL_SEGMENTS, in_segments("monitor_baseline", overall=True), SEGMENT
+
 _FIRST_OF_NEW_APPLICANTS = """(
     SELECT DISTINCT ON (applicant_id) * FROM new_applications ANTI JOIN decision_log USING (applicant_id)
     WHERE applicant_id IS NOT NULL ORDER BY load_date, submission_id)"""
@@ -64,3 +76,22 @@ LATE_LABEL_BACKFILL = f"""
 TRAINING_DRIFT_ON_ARRIVAL = f"""
     SELECT day AS load_date, column_name, psi, count_used
     FROM {histogram_drift(FEATURE_VALUES, f"(SELECT *, load_date AS day FROM {SUBMISSIONS})", TRAINING)}"""
+
+ALL_METRICS_BY_SEGMENT = f"""
+    SELECT day, {SEGMENT}, 'performance' AS family, metric, NULL AS column_name, metric_value, count_used
+    FROM {class_metrics(_FINAL_SEGMENTS, f"day, {SEGMENT}")}
+    UNION ALL
+    SELECT day, {SEGMENT}, 'statistic', unnest(['COUNT', 'COUNT_NULL', 'MIN', 'MAX', 'AVG', 'SUM']), column_name,
+           unnest([n_values, n_null, min_value, max_value, avg_value, sum_value]),
+           unnest([n_values, n_values + n_null, n_finite, n_finite, n_finite, n_finite])
+    FROM {statistics(_FINAL_SEGMENTS, _WATCHED, f"day, {SEGMENT}")}
+    UNION ALL
+    SELECT day, {SEGMENT}, 'drift', unnest(['POPULATION_STABILITY_INDEX', 'JENSEN_SHANNON']), column_name,
+           unnest([psi, js_distance]), count_used
+    FROM {histogram_drift(*_DRIFT_SIDES)}
+    UNION ALL
+    SELECT day, {SEGMENT}, 'drift', 'WASSERSTEIN', column_name, wasserstein, count_used
+    FROM {wasserstein(*_DRIFT_SIDES)}
+    UNION ALL
+    SELECT day, {SEGMENT}, 'drift', 'DIFFERENCE_OF_MEANS', column_name, mean_difference, count_used
+    FROM {mean_drift(*_DRIFT_SIDES)}"""

@@ -1,10 +1,11 @@
 """The results of ``drift`` in DuckDB SQL, where they are exact."""
 
 from riskloom.plans.inputs_sql import (
+    CLASS_VALUES,
     DATED,
     FEATURE_VALUES,
     SCORE_VALUES,
-    binary,
+    SEGMENT,
     histogram_drift,
     in_segments,
     long_form,
@@ -15,7 +16,6 @@ from riskloom.plans.inputs_sql import (
 
 _ALL_VALUES = {**FEATURE_VALUES, **SCORE_VALUES}
 _FICO = {"fico_score": "fico_score"}
-_CLASSES = {name: binary(name) for name in ("predicted_default", "actual_default")}
 _YESTERDAY = f"(FROM {DATED} WHERE day = '2024-02-09')"
 _FIRST_DAYS = f"(FROM {DATED} WHERE day BETWEEN '2024-01-01' AND '2024-01-12')"
 
@@ -55,7 +55,7 @@ DRIFT_FEATURE_PSI = f"""
 
 MONITOR_ALL_FEATURES = f"SELECT day, column_name, psi, count_used FROM {histogram_drift(FEATURE_VALUES)}"
 
-DRIFT_PREDICTION_PSI = f"SELECT day, column_name, psi, count_used FROM {histogram_drift(SCORE_VALUES | _CLASSES)}"
+DRIFT_PREDICTION_PSI = f"SELECT day, column_name, psi, count_used FROM {histogram_drift(SCORE_VALUES | CLASS_VALUES)}"
 
 DRIFT_JENSEN_SHANNON = f"SELECT day, column_name, js_distance, count_used FROM {histogram_drift(_ALL_VALUES)}"
 
@@ -65,7 +65,7 @@ DRIFT_MEAN_DIFFERENCE = f"SELECT * FROM {mean_drift(_ALL_VALUES)}"
 
 DRIFT_BY_SEGMENT = f"""
     SELECT day, segment_column, segment_value, psi, count_used, baseline_count
-    FROM {histogram_drift(SCORE_VALUES, segmented=True)}"""
+    FROM {histogram_drift(SCORE_VALUES, in_segments(DATED), in_segments("monitor_baseline"), SEGMENT)}"""
 
 DRIFT_TEXT_COLUMNS = f"""
     WITH theirs AS (

@@ -1,6 +1,6 @@
 """DuckDB SQL that the other ``*_sql`` modules share. It takes the plainest route, not the fastest."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from riskloom.functions.policy import Bands
 from riskloom.schema import FEATURES
@@ -35,6 +35,8 @@ def rounded(value: str, places: int) -> str:
 
 FEATURE_VALUES = {name: finite(name) for name in FEATURES}
 SCORE_VALUES = {"prob_default": probability("prob_default")}
+CLASS_VALUES = {name: binary(name) for name in ("predicted_default", "actual_default")}
+SEGMENT = "segment_column, segment_value"
 
 
 def long_form(relation: str, values: Mapping[str, str], keep: str = "") -> str:
@@ -128,15 +130,37 @@ def performance(relation: str, by: str = "day") -> str:
         LEFT JOIN {ranking(relation, score, "actual_default", by)} areas ON {same_group("counts", "areas", by)})"""
 
 
+def class_metrics(relation: str, by: str = "day") -> str:
+    return f"""(
+        SELECT {by}, unnest(['ROC_AUC', 'PRECISION', 'RECALL', 'F1_SCORE', 'CLASSIFICATION_ACCURACY']) AS metric,
+               unnest([roc_auc, precision, recall, f1_score, accuracy]) AS metric_value,
+               unnest([auc_rows, class_rows, class_rows, class_rows, class_rows]) AS count_used
+        FROM {performance(relation, by)})"""
+
+
+def statistics(relation: str, columns: Iterable[str], by: str = "day") -> str:
+    return f"""(
+        SELECT {by}, column_name, count(value) AS n_values, count(*) - count(value) AS n_null,
+               {", ".join(f"{name}({finite('value')}) AS {name}_value" for name in ("min", "max", "avg", "sum"))},
+               count({finite("value")}) AS n_finite
+        FROM {long_form(relation, {name: name for name in columns}, by)} GROUP BY ALL)"""
+
+
+def _shared(within: str) -> str:
+    return f"{within}, column_name" if within else "column_name"
+
+
 def histogram_drift(
-    values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline", segmented: bool = False
+    values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline", within: str = ""
 ) -> str:
-    """PSI and Jensen-Shannon distance for each ``day`` and column, on the full grid of days and bins."""
-    shared = "column_name, segment_column, segment_value" if segmented else "column_name"
-    segment = shared.removeprefix("column_name").lstrip(",")
+    """PSI and Jensen-Shannon distance for each ``day`` and column, on the full grid of days and bins.
+
+    Here and below, ``within`` lists further columns on which the rows and the baseline are matched.
+    """
+    shared = _shared(within)
 
     def binned(relation: str, keep: str) -> str:
-        side = long_form(in_segments(relation) if segmented else relation, values, keep)
+        side = long_form(relation, values, keep)
         return f"""
             SELECT * EXCLUDE (value, by_value, edges),
                    coalesce(if(by_value, list_position(edges, value),
@@ -151,8 +175,8 @@ def histogram_drift(
                        sorted, [(decile * n + 9) // 10 FOR decile IN range(1, 10)])))) AS edges
             FROM (SELECT column_name, list(value ORDER BY value) AS sorted, count(*) AS n
                   FROM {long_form(baseline, values)} WHERE value IS NOT NULL GROUP BY column_name)),
-        ours AS ({binned(rows, f"day, {segment}")}),
-        theirs AS ({binned(baseline, segment)}),
+        ours AS ({binned(rows, f"day, {within}")}),
+        theirs AS ({binned(baseline, within)}),
         grid AS (
             SELECT day, {shared}, unnest(range(coalesce(len(edges), 0) + 1)) AS bin
             FROM (SELECT DISTINCT day, {shared} FROM ours) LEFT JOIN cuts USING (column_name)),
@@ -172,37 +196,43 @@ def histogram_drift(
         FROM shares GROUP BY ALL)"""
 
 
-def wasserstein(values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline") -> str:
+def wasserstein(
+    values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline", within: str = ""
+) -> str:
     """The area between the cumulative distributions, with the baseline merged into every day."""
+    shared = _shared(within)
     return f"""(
-        WITH ours AS (FROM {long_form(rows, values, "day")}),
+        WITH ours AS (FROM {long_form(rows, values, f"day, {within}")}),
+        counts AS (SELECT day, {shared}, count(value) AS count_used FROM ours GROUP BY ALL),
         merged AS (
-            SELECT day, column_name, value, sum(ours) AS ours, sum(theirs) AS theirs
-            FROM (SELECT day, column_name, value, 1 AS ours, 0 AS theirs FROM ours
+            SELECT day, {shared}, value, sum(ours) AS ours, sum(theirs) AS theirs
+            FROM (SELECT day, {shared}, value, 1 AS ours, 0 AS theirs FROM ours
                   UNION ALL
-                  SELECT day, column_name, value, 0, 1
-                  FROM (SELECT DISTINCT day FROM ours), {long_form(baseline, values)})
+                  SELECT day, {shared}, value, 0, 1
+                  FROM (SELECT DISTINCT day FROM ours), {long_form(baseline, values, within)})
             WHERE value IS NOT NULL GROUP BY ALL),
         strips AS (
-            SELECT day, column_name,
+            SELECT day, {shared},
                    coalesce(lead(value) OVER upto - value, 0)
                    * abs(sum(ours) OVER upto / nullif(sum(ours) OVER whole, 0)
                          - sum(theirs) OVER upto / nullif(sum(theirs) OVER whole, 0)) AS area
             FROM merged
-            WINDOW whole AS (PARTITION BY day, column_name), upto AS (PARTITION BY day, column_name ORDER BY value))
-        SELECT day, column_name, wasserstein, count_used
-        FROM (SELECT day, column_name, count(value) AS count_used FROM ours GROUP BY ALL)
-        LEFT JOIN (SELECT day, column_name, sum(area) AS wasserstein FROM strips GROUP BY ALL)
-        USING (day, column_name))"""
+            WINDOW whole AS (PARTITION BY day, {shared}), upto AS (PARTITION BY day, {shared} ORDER BY value))
+        SELECT counts.* EXCLUDE (count_used), sum(area) AS wasserstein, count_used
+        FROM counts LEFT JOIN strips ON {same_group("counts", "strips", f"day, {shared}")} GROUP BY ALL)"""
 
 
-def mean_drift(values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline") -> str:
+def mean_drift(
+    values: Mapping[str, str], rows: str = DATED, baseline: str = "monitor_baseline", within: str = ""
+) -> str:
+    shared = _shared(within)
     return f"""(
-        SELECT day, column_name, day_mean, baseline_mean, day_mean - baseline_mean AS mean_difference, count_used
-        FROM (SELECT day, column_name, avg(value) AS day_mean, count(value) AS count_used
-              FROM {long_form(rows, values, "day")} GROUP BY ALL)
-        LEFT JOIN (SELECT column_name, avg(value) AS baseline_mean FROM {long_form(baseline, values)} GROUP BY ALL)
-        USING (column_name))"""
+        SELECT ours.* EXCLUDE (count_used), baseline_mean, day_mean - baseline_mean AS mean_difference, count_used
+        FROM (SELECT day, {shared}, avg(value) AS day_mean, count(value) AS count_used
+              FROM {long_form(rows, values, f"day, {within}")} GROUP BY ALL) ours
+        LEFT JOIN (SELECT {shared}, avg(value) AS baseline_mean
+                   FROM {long_form(baseline, values, within)} GROUP BY ALL) theirs
+        ON {same_group("ours", "theirs", shared)})"""
 
 
 def with_outcomes(relation: str) -> str:

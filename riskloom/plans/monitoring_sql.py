@@ -4,16 +4,18 @@ from riskloom.functions.policy import RISK_TIERS
 from riskloom.plans.inputs_sql import (
     DATED,
     FEATURE_VALUES,
+    SEGMENT,
     band,
     binary,
+    class_metrics,
     finite,
     in_segments,
-    long_form,
     performance,
     probability,
     ranking,
     rounded,
     scored,
+    statistics,
     with_outcomes,
 )
 from riskloom.schema import FEATURES
@@ -30,14 +32,6 @@ _ROLES = [
 ]
 
 
-def _class_metrics(rows: str) -> str:
-    return f"""
-        SELECT day, unnest(['ROC_AUC', 'PRECISION', 'RECALL', 'F1_SCORE', 'CLASSIFICATION_ACCURACY']) AS metric,
-               unnest([roc_auc, precision, recall, f1_score, accuracy]) AS value,
-               unnest([auc_rows, class_rows, class_rows, class_rows, class_rows]) AS rows_used
-        FROM {performance(rows)}"""
-
-
 def _forecast_errors(rows: str) -> str:
     return f"""
         SELECT day, unnest(['MSE', 'RMSE', 'MAE', 'MAPE']) AS metric,
@@ -49,13 +43,6 @@ def _forecast_errors(rows: str) -> str:
         GROUP BY day"""
 
 
-def _statistics(rows: str, columns: tuple[str, ...], by: str) -> str:
-    return f"""
-        SELECT {by}, column_name, count(value) AS n_values, count(*) - count(value) AS n_null,
-               {", ".join(f"{name}({finite('value')}) AS {name}_value" for name in ("min", "max", "avg", "sum"))}
-        FROM {long_form(rows, {name: name for name in columns}, by)} GROUP BY ALL"""
-
-
 def _dashboard(days: int) -> str:
     rows = f"""(
         SELECT * REPLACE ((DATE '2024-01-01' + ((day - DATE '2024-01-01') // {days} * {days})::INT)::TIMESTAMP AS day)
@@ -109,7 +96,7 @@ MONITOR_SETUP = " UNION ALL ".join(
 )
 
 PERFORMANCE_REPORT = f"""
-    SELECT day, metric, {rounded("value", 4)} AS value, rows_used FROM ({_class_metrics(DATED)})
+    SELECT day, metric, {rounded("metric_value", 4)} AS value, count_used AS rows_used FROM {class_metrics(DATED)}
     WHERE day BETWEEN '2024-02-03' AND '2024-02-09' ORDER BY day DESC, metric"""
 
 STAT_REPORT = f"""
@@ -125,17 +112,19 @@ WINDOW_ROC_AUC = f"""
 WINDOW_REGRESSION_METRICS = _forecast_errors(DATED)
 
 WEEKLY_PERFORMANCE = f"""
-    SELECT day AS week_start, metric, value AS metric_value, rows_used AS count_used FROM ({_class_metrics(_WEEKS)})
+    SELECT day AS week_start, metric, metric_value, count_used FROM {class_metrics(_WEEKS)}
     UNION ALL {_forecast_errors(_WEEKS)}"""
 
-WINDOW_COLUMN_STATS = _statistics(DATED, _WATCHED, "day")
+WINDOW_COLUMN_STATS = f"SELECT * EXCLUDE (n_finite) FROM {statistics(DATED, _WATCHED)}"
 
-STATS_BY_SEGMENT = _statistics(in_segments(DATED), ("fico_score", "prob_default"), "day, segment_column, segment_value")
+STATS_BY_SEGMENT = f"""
+    SELECT * EXCLUDE (n_finite)
+    FROM {statistics(in_segments(DATED), ("fico_score", "prob_default"), f"day, {SEGMENT}")}"""
 
 PERFORMANCE_BY_SEGMENT = f"""
     SELECT day, segment_column, segment_value, n_rows, auc_rows, roc_auc, class_rows,
            precision, recall, f1_score, accuracy
-    FROM {performance(in_segments(DATED, overall=True), "day, segment_column, segment_value")}"""
+    FROM {performance(in_segments(DATED, overall=True), f"day, {SEGMENT}")}"""
 
 MONITOR_BY_RISK_TIER = f"""
     SELECT day, {band("prob_default", RISK_TIERS)} AS risk_tier, count(*) AS n,

@@ -1,3 +1,5 @@
+import pytest
+
 from riskloom.cli import main
 
 
@@ -13,6 +15,13 @@ def test_from_made_up_data_to_decisions(spark, tmp_path, capsys):
     assert spark.read.parquet(output).count() == spark.read.parquet(log).count() == 400
 
 
+def test_a_table_without_the_models_inputs_is_refused_in_one_line(spark, tmp_path, tiny_dir):
+    main(["import-versions", str(tmp_path), tiny_dir])
+    with pytest.raises(SystemExit, match="lacks these model inputs: num_open_trades"):
+        main(["score", str(tmp_path), f"{tiny_dir}/bureau_feed.parquet", str(tmp_path / "output")])
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_query_by_name(spark, tiny_dir, capsys):
     main(["query", "default_rate_by_band", tiny_dir])
     assert "4: 670-739 (Prime)" in capsys.readouterr().out

@@ -4,9 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.jobs.scoring import decision_log
-from riskloom.monitoring.monitor import OVERALL, Monitor
-from riskloom.monitoring.spec import CREDIT_MONITOR
-from riskloom.operators.outcomes import attach_actuals
 from riskloom.plans import arrivals, arrivals_sql
 from riskloom.schema import BUREAU_PULLS, OUTCOMES, SCORED_APPLICATIONS, SUBMISSIONS
 from riskloom.sources.files import Journal
@@ -154,15 +151,12 @@ def test_the_metric_store_equals_one_batch_over_the_final_labels(spark, tmp_path
     names = ("scored_applications", "loan_outcomes", "monitor_baseline")
     source, outcomes, baseline = (read_table(spark, tiny_dir, name) for name in names)
     replay = Replay(spark)
-    job = metrics.MetricStore(spark, str(tmp_path), *replay.add_tables(a=source, b=outcomes), baseline, ["channel"])
+    job = metrics.MetricStore(spark, str(tmp_path), *replay.add_tables(a=source, b=outcomes), baseline)
     scoring_deliveries = source.select("load_date").distinct().count()
     for count in (20, scoring_deliveries - 20, len(replay.pending())):
         replay.land(count)
         job.drain()
-    final = Monitor(attach_actuals(source, outcomes).select(source.columns), CREDIT_MONITOR, baseline)
-    segments = [OVERALL, "channel"]
-    expected = final.accuracy_metrics(segments=segments).union(final.column_metrics(final.watched, segments=segments))
-    assert_rows(job.monitor.metrics(), expected)
+    assert_matches_sql(job.monitor.metrics(), connect(tiny_dir), arrivals_sql.ALL_METRICS_BY_SEGMENT)
 
 
 @pytest.mark.slow
