@@ -118,8 +118,8 @@ def build_monitor_source(
     output: str,
     scored_at: Column | None = None,
     label: str = LABEL,
-) -> Row:
-    """Replace the table that a monitor reads, and return its counts of faulty rows.
+) -> tuple[DataFrame, Row]:
+    """Replace the table that a monitor reads, partitioned by day, and return it with its counts of faulty rows.
 
     Rows are stamped with the time of the run unless ``scored_at`` says otherwise.
     """
@@ -130,5 +130,7 @@ def build_monitor_source(
             "scored_at": time_of_run() if scored_at is None else scored_at,
         }
     )
-    source = scored.drop(label).withColumn("predicted_default", predicted_class("prob_default"))
-    return validate_source(replace_table(source, output), CREDIT_MONITOR).first()
+    partition = CREDIT_MONITOR.partition
+    derived = {"predicted_default": predicted_class("prob_default"), partition: F.col("scored_at").cast("date")}
+    stored = replace_table(scored.drop(label).withColumns(derived), output, partitions=[partition])
+    return stored, validate_source(stored, CREDIT_MONITOR).first()

@@ -96,6 +96,14 @@ class Monitor:
         """The features, predictions and actuals."""
         return [name for name, role in self.roles.items() if role not in ("id", "timestamp", "segment", "ignored")]
 
+    @property
+    def date_column(self) -> str:
+        """The column by which to select days: the source's partition if it has one, else the timestamp."""
+        return self.spec.partition if self.spec.partition in self.source.columns else self.spec.timestamp
+
+    def rows_in(self, windows: Windows) -> DataFrame:
+        return windows.assign(windows.restrict(self.source, self.date_column), self.spec.timestamp)
+
     def numeric(self, columns: Sequence[str]) -> list[str]:
         numeric = numeric_columns(self.source)
         return [name for name in columns if name in numeric]
@@ -111,18 +119,18 @@ class Monitor:
         return self._profile or BaselineProfile.fit(self._required_baseline(), self.usable_values(columns))
 
     def performance(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
-        rows, within = self._in_segments(windows.assign(self.source, self.spec.timestamp), segments)
+        rows, within = self._in_segments(self.rows_in(windows), segments)
         columns = self.spec.score, self.spec.predicted_class, self.spec.actual_class
         return classifier_metrics(rows, *columns, ["day", *within])
 
     def forecast_errors(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
-        rows, within = self._in_segments(windows.assign(self.source, self.spec.timestamp), segments)
+        rows, within = self._in_segments(self.rows_in(windows), segments)
         return regression_metrics(rows, self.spec.predicted_value, self.spec.actual_value, ["day", *within])
 
     def statistics(
         self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> DataFrame:
-        rows, within = self._in_segments(windows.assign(self.source, self.spec.timestamp), segments)
+        rows, within = self._in_segments(self.rows_in(windows), segments)
         return column_statistics(rows, columns, ["day", *within])
 
     def histogram_drift(
@@ -202,7 +210,7 @@ class Monitor:
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """The source rows that have drift, the baseline, and the columns on which they are matched."""
         baseline, within = self._in_segments(self._required_baseline(), segments)
-        rows = windows.assign(self.source, self.spec.timestamp)
+        rows = self.rows_in(windows)
         if self.baseline_since:
             rows = rows.where(f"{sql.quote(self.spec.timestamp)} >= {sql.date(self.baseline_since)}")
         return self._in_segments(rows, segments)[0], baseline, within

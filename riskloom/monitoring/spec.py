@@ -34,7 +34,8 @@ class MonitorSpec:
 
     A classifier has a ``score``, a ``predicted_class`` and an ``actual_class``; a forecast has a
     ``predicted_value`` and an ``actual_value``. A metric whose columns are not declared is null.
-    A column named ``day``, as a table partitioned by day has, is ignored: days come from the timestamp.
+    If the source has the column ``partition``, it must hold the timestamp's date; a range of days then
+    reads only its own partitions. Results have a column ``day``, so one in the source is ignored.
     """
 
     timestamp: str
@@ -46,6 +47,7 @@ class MonitorSpec:
     actual_value: str | None = None
     segments: Sequence[str] = ()
     ignored: Sequence[str] = ()
+    partition: str | None = None
 
     def roles(self, schema: StructType) -> dict[str, str]:
         """The role of every source column. Raises if a declared one is absent or of the wrong type."""
@@ -74,7 +76,7 @@ class MonitorSpec:
             "prediction_value": [self.predicted_value],
             "actual_value": [self.actual_value],
             "segment": self.segments,
-            "ignored": self.ignored,
+            "ignored": [*self.ignored, self.partition],
         }
         pairs = [(name.lower(), role) for role, names in columns.items() for name in names if name]
         if len(dict(pairs)) < len(pairs):
@@ -90,6 +92,7 @@ CREDIT_MONITOR = MonitorSpec(
     actual_class="actual_default",
     segments=("product_type", "channel", "originator_id"),
     ignored=("predicted_loss", "actual_loss", "load_date"),
+    partition="scored_on",
 )
 
 GRANULARITY = r"(?i)\A\s*([1-9][0-9]*)\s+DAYS?\s*\Z"
@@ -122,18 +125,22 @@ class Windows:
         today = today or datetime.date.today()
         return cls(start=today - datetime.timedelta(days=count), end=today)
 
-    def assign(self, rows: DataFrame, timestamp: str) -> DataFrame:
-        """The rows in range, with the first ``day`` of their window. The range is pushed to the scan."""
+    def restrict(self, rows: DataFrame, timestamp: str) -> DataFrame:
+        """The rows whose date or timestamp is in range."""
         time = sql.quote(timestamp)
         conditions = [f"{time} IS NOT NULL"]
         if self.start:
             conditions.append(f"{time} >= {sql.date(self.start)}")
         if self.end:
             conditions.append(f"{time} < {sql.date(self.end)}")
+        return rows.where(" AND ".join(conditions))
+
+    def assign(self, rows: DataFrame, timestamp: str) -> DataFrame:
+        """The rows in range, with the first ``day`` of their window."""
         length = re.match(GRANULARITY, self.granularity)[1]
-        day = f"date({time})"
+        day = f"date({sql.quote(timestamp)})"
         first_day = day if length == "1" else window_start(day, length, sql.date(self.start or FIRST_MONDAY))
-        return rows.where(" AND ".join(conditions)).withColumn("day", F.expr(first_day))
+        return self.restrict(rows, timestamp).withColumn("day", F.expr(first_day))
 
 
 def on_days(rows: DataFrame, timestamp: str, days: Sequence[datetime.date]) -> DataFrame:

@@ -18,7 +18,7 @@ from riskloom.operators import outcomes
 from riskloom.operators.performance import CLASS_METRICS
 from riskloom.plans.inputs import REPORT_DATE, drift_monitor, source_monitor, stored_version
 from riskloom.session import shared_folder
-from riskloom.sources.tables import open_table, read_table, table_path
+from riskloom.sources.tables import read_table, table_path
 
 LOSS_MONITOR = replace(
     CREDIT_MONITOR, predicted_value="predicted_loss", actual_value="actual_loss", ignored=("load_date",)
@@ -30,9 +30,9 @@ def build_monitor_source(spark: SparkSession, data_dir: str) -> DataFrame:
     table = shared_folder(spark, "monitor-source")
     applications, version = read_table(spark, data_dir, "loan_applications"), stored_version(spark, data_dir)
     scored_at = scoring.spread_over_days(REPORT_DATE - datetime.timedelta(days=1))
-    faults = scoring.build_monitor_source(applications, version, table, scored_at)
+    source, faults = scoring.build_monitor_source(applications, version, table, scored_at)
     logging.getLogger(__name__).info("Checked the monitor source: %s", faults.asDict())
-    return open_table(spark, table)
+    return source.drop(CREDIT_MONITOR.partition)
 
 
 def validate_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,15 +30,17 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location) if "/" in location else spark.table(location)
 
 
-def replace_table(rows: DataFrame, location: str, namespace_path: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, location: str, namespace_path: str | None = None, partitions: Sequence[str] = ()
+) -> DataFrame:
     """Store ``rows`` in place of whatever the table held, and return the stored table.
 
     A catalog table's namespace is created if absent: at ``namespace_path``, or else in the warehouse.
     """
     spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").format("parquet")
+    writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partitions)
     if "/" in location:
-        _require_replaceable(rows, Folder(spark, location))
+        _require_replaceable(rows, Folder(spark, location), partitions)
         writer.save(location)
         return spark.read.schema(rows.schema).parquet(location)
     namespace = ".".join(sql.quoted(location.split(".")[:-1]))
@@ -49,11 +51,12 @@ def replace_table(rows: DataFrame, location: str, namespace_path: str | None = N
     return spark.table(location)
 
 
-def _require_replaceable(rows: DataFrame, target: Folder) -> None:
+def _require_replaceable(rows: DataFrame, target: Folder, partitions: Sequence[str]) -> None:
     """Spark clears a path before it writes, so a mistyped one must not cost a source or unrelated files."""
     if not target.has():
         return
-    if any(not name.startswith("part-") for name in target.names()):
+    expected = ("part-", *(f"{column}=" for column in partitions))
+    if not all(name.startswith(expected) for name in target.names()):
         raise FileExistsError(f"{target.path} holds something other than one table's files")
     inside = f"{target.absolute_path()}/"
     if any(unquote(urlparse(file).path).startswith(inside) for file in rows.inputFiles()):

@@ -1,17 +1,27 @@
 """Properties of the plans that decide how the queries behave on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from riskloom.jobs.scoring import build_monitor_source, spread_over_days
+from riskloom.monitoring.monitor import Monitor
+from riskloom.monitoring.spec import CREDIT_MONITOR, Windows
 from riskloom.plans import all_queries
-from tests.helpers import final_plan, settings
+from riskloom.sources.tables import read_table
+from tests.helpers import day, final_plan, settings, stump
+
+
+@pytest.fixture(autouse=True)
+def full_plan_text(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield
 
 
 @pytest.fixture
 def plan_of(spark, tiny_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-        yield lambda name: final_plan(all_queries()[name](spark, tiny_dir))
+    return lambda name: final_plan(all_queries()[name](spark, tiny_dir))
 
 
 @pytest.mark.parametrize(
@@ -43,6 +53,15 @@ def test_a_report_scans_once_and_only_its_columns_and_days(plan_of):
     assert "GreaterThanOrEqual(scored_at,2024-02-03" in scan and "fico_score" not in scan
 
 
+def test_a_range_of_days_reads_only_its_partitions_of_the_monitor_source(spark, tiny_dir, tmp_path):
+    applications = read_table(spark, tiny_dir, "loan_applications")
+    for _ in range(2):
+        source, _ = build_monitor_source(applications, stump(), str(tmp_path), spread_over_days(day(3), days=3))
+    yesterday = Monitor(source, replace(CREDIT_MONITOR, segments=())).performance(Windows.last_days(1, day(4)))
+    assert re.search(r"PartitionFilters: [^]]*scored_on#\d+ >= 2024-01-03", final_plan(yesterday))
+    assert [row.day for row in yesterday.collect()] == [day(3)]
+
+
 @pytest.mark.parametrize("name", ["monitor_all_features", "window_column_stats", "performance_by_segment"])
 def test_all_columns_and_segments_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1

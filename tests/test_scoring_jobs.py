@@ -10,7 +10,7 @@ from riskloom.models.version import Input, ModelVersion
 from riskloom.plans import monitoring
 from riskloom.plans.inputs_sql import scored
 from riskloom.schema import FEATURE_DEFINITIONS, FEATURES
-from riskloom.sources.tables import open_table, replace_table
+from riskloom.sources.tables import replace_table
 from tests.helpers import assert_matches_sql, assert_rows, at, connect, frame, logistic, stump
 
 
@@ -55,9 +55,9 @@ def test_a_failed_step_is_retried_without_the_finished_one(spark, tmp_path, appl
 
 def test_the_monitor_source_is_stamped_with_the_time_of_the_run(spark, tmp_path, applications):
     before = datetime.datetime.now()
-    faults = build_monitor_source(applications, stump(), str(tmp_path / "source"))
+    source, faults = build_monitor_source(applications, stump(), str(tmp_path / "source"))
     assert (faults.n, faults.null_prob, faults.out_of_range, faults.distinct_days) == (5, 0, 0, 1)
-    assert before <= open_table(spark, str(tmp_path / "source")).first().scored_at <= datetime.datetime.now()
+    assert before <= source.first().scored_at <= datetime.datetime.now()
 
 
 def test_a_trial_monitor_source_is_scored_and_spread_evenly(spark, tiny_dir):
