@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.functions.policy import MODEL_CLASS_ABOVE, predicted_class
 from riskloom.models.explain import feature_importance
-from riskloom.models.registry import ModelRegistry, register_all_functions
+from riskloom.models.registry import ModelRegistry, folder_name
 from riskloom.models.runs import HOLDOUT_METRICS, SPLIT_FACTS, Run, RunLog, evaluate_splits
-from riskloom.models.scoring import probability, score_with_each
+from riskloom.models.scoring import MODEL_NAME, probability, register_functions, score_with_each
 from riskloom.models.training import BoostingParams, train
 from riskloom.models.version import ModelVersion
 from riskloom.operators.performance import classification_report
@@ -36,7 +36,7 @@ class ModelProject:
         self.runs = RunLog(spark, f"{path}/runs")
 
     def evaluation_table(self, version_name: str, table: str) -> str:
-        return f"{self.path}/evaluations/{version_name.lower()}/{table}"
+        return f"{self.path}/evaluations/{folder_name(version_name)}/{table}"
 
 
 def train_and_register(
@@ -51,7 +51,8 @@ def train_and_register(
     """Train on 70 percent of a table, evaluate on the rest, log the run and register the version.
 
     The test predictions, ROC points, classification report and feature importances are stored with the
-    version, and it becomes callable from SQL. Returns one row with the split's sizes and the metrics.
+    version, which SQL can then call as ``credit_default_model_<name>_predict_proba``. Returns one row
+    with the split's sizes and the metrics.
     """
     name = version_name or project.registry.next_name()
     project.registry.require_free(name)
@@ -75,7 +76,7 @@ def train_and_register(
     project.registry.register(_documented(version, facts, table), name)
     tables = project.registry.tables()
     store(feature_importance(tables.versions.where(F.col("version_name") == name), tables.trees), "importance")
-    register_all_functions(tables)
+    register_functions(project.spark, tables.load(name), f"{MODEL_NAME}_{name}")
     schema = (
         "version_name string, train_rows bigint, test_rows bigint, num_features int, "
         "target_default_rate double, auc double, ks_statistic double, gini double"

@@ -71,12 +71,9 @@ class ModelTables:
     def aliases(self) -> dict[str, str]:
         return {alias.lower(): name for name, row in self._headers.items() for alias in row.aliases}
 
-    def find(self, requested: str) -> str | None:
-        """The stored name of the version with this name or alias, if there is one."""
-        return {**self.aliases, **{name.lower(): name for name in self.names}}.get(requested.lower())
-
     def resolve(self, requested: str) -> str:
-        name = self.find(requested)
+        """The stored name of the version with this name or alias."""
+        name = {**self.aliases, **{name.lower(): name for name in self.names}}.get(requested.lower())
         if name is None:
             known = ", ".join([*self.names, *self.aliases]) or "none"
             raise UnknownVersionError(f"No model version or alias {requested!r}; known are: {known}")
@@ -127,7 +124,7 @@ class ModelRegistry:
 
     def has(self, name: str) -> bool:
         """Whether a version or an alias has this name."""
-        return self._versions.has(_entry(name)) or name.lower() in self._alias_targets()
+        return self._versions.has(folder_name(name)) or name.lower() in self._alias_targets()
 
     def require_free(self, name: str) -> None:
         if self.has(name) or name.lower() == DEFAULT_ALIAS:
@@ -150,14 +147,14 @@ class ModelRegistry:
             "metrics": list(named.metrics.items()),
         }
         row = local_frame(self.spark, [record], self._versions.schema.toDDL())
-        self._versions.append(row, _entry(named.name))
+        self._versions.append(row, folder_name(named.name))
         return named
 
     def set_alias(self, alias: str, version_name: str) -> None:
         """Point an alias at a version in one step. Pointing it back is a rollback."""
-        if self._versions.has(_entry(alias)):
+        if self._versions.has(folder_name(alias)):
             raise NameTakenError(f"{alias!r} is the name of a version")
-        if not self._versions.has(_entry(version_name)):
+        if not self._versions.has(folder_name(version_name)):
             raise UnknownVersionError(f"No model version {version_name!r}")
         targets = {**self._alias_targets(), alias.lower(): version_name.lower()}
         self._aliases.add({"moved_at": datetime.datetime.now(datetime.UTC), "aliases": targets})
@@ -193,6 +190,6 @@ def register_all_functions(tables: ModelTables, model_name: str = MODEL_NAME) ->
     return [f for prefix, name in prefixes.items() for f in register_functions(spark, versions[name], prefix)]
 
 
-def _entry(name: str) -> str:
+def folder_name(name: str) -> str:
     """A version's folder name, which is the same for every letter case and safe in a path."""
     return quote(name.lower(), safe="")

@@ -102,7 +102,7 @@ class Monitor:
         return self.spec.partition if self.spec.partition in self.source.columns else self.spec.timestamp
 
     def rows_in(self, windows: Windows) -> DataFrame:
-        return windows.assign(windows.restrict(self.source, self.date_column), self.spec.timestamp)
+        return windows.assign(self.source, self.date_column)
 
     def numeric(self, columns: Sequence[str]) -> list[str]:
         numeric = numeric_columns(self.source)
@@ -212,7 +212,7 @@ class Monitor:
         baseline, within = self._in_segments(self._required_baseline(), segments)
         rows = self.rows_in(windows)
         if self.baseline_since:
-            rows = rows.where(f"{sql.quote(self.spec.timestamp)} >= {sql.date(self.baseline_since)}")
+            rows = rows.where(f"{sql.quote(self.date_column)} >= {sql.date(self.baseline_since)}")
         return self._in_segments(rows, segments)[0], baseline, within
 
     def _required_baseline(self) -> DataFrame:

@@ -125,22 +125,18 @@ class Windows:
         today = today or datetime.date.today()
         return cls(start=today - datetime.timedelta(days=count), end=today)
 
-    def restrict(self, rows: DataFrame, timestamp: str) -> DataFrame:
-        """The rows whose date or timestamp is in range."""
+    def assign(self, rows: DataFrame, timestamp: str) -> DataFrame:
+        """The rows whose date or timestamp is in range, with the first ``day`` of their window."""
         time = sql.quote(timestamp)
         conditions = [f"{time} IS NOT NULL"]
         if self.start:
             conditions.append(f"{time} >= {sql.date(self.start)}")
         if self.end:
             conditions.append(f"{time} < {sql.date(self.end)}")
-        return rows.where(" AND ".join(conditions))
-
-    def assign(self, rows: DataFrame, timestamp: str) -> DataFrame:
-        """The rows in range, with the first ``day`` of their window."""
         length = re.match(GRANULARITY, self.granularity)[1]
-        day = f"date({sql.quote(timestamp)})"
+        day = f"date({time})"
         first_day = day if length == "1" else window_start(day, length, sql.date(self.start or FIRST_MONDAY))
-        return self.restrict(rows, timestamp).withColumn("day", F.expr(first_day))
+        return rows.where(" AND ".join(conditions)).withColumn("day", F.expr(first_day))
 
 
 def on_days(rows: DataFrame, timestamp: str, days: Sequence[datetime.date]) -> DataFrame:

@@ -1,18 +1,22 @@
 """Monitor metrics as SQL table functions, for dashboards.
 
     SELECT * FROM monitor_performance_metric('credit', 'ROC_AUC', '7 DAY', DATE '2024-01-01', current_date())
-    SELECT * FROM monitor_drift_metric('credit', 'WASSERSTEIN', 'fico_score', '1 DAY', start, end)
-    SELECT * FROM monitor_stat_metric('credit', 'AVG', 'prob_default', '1 DAY', start, end)
+    SELECT * FROM monitor_drift_metric('credit', 'WASSERSTEIN', 'fico_score', '1 DAY', NULL, current_date())
+    SELECT * FROM monitor_stat_metric('credit', 'AVG', 'prob_default', '1 DAY', NULL, NULL)
 
-Each returns ``event_timestamp``, ``metric``, ``column_name``, ``metric_value`` and ``count_used``.
-The functions pool daily counts, so any granularity is exact. With constant arguments Spark drops the
-branches of all other monitors and metrics, and pushes the dates down to the scan.
+Each returns ``event_timestamp``, ``metric``, ``column_name``, ``metric_value`` and ``count_used`` for
+the windows from the start date up to the end date. A function is a union with a branch for each
+monitor and kind of metric. Spark folds constant arguments into it, which leaves one branch that scans
+only the columns and days that the call asks for.
 """
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.monitoring.monitor import (
@@ -28,16 +32,20 @@ from riskloom.monitoring.monitor import (
 from riskloom.monitoring.spec import FIRST_MONDAY, GRANULARITY, Windows, window_start
 from riskloom.operators import performance
 from riskloom.operators.bins import MAX_BINS
-from riskloom.operators.columns import name_columns
+from riskloom.operators.columns import STATISTIC_AGGREGATES, statistic_values
 from riskloom.operators.drift import HISTOGRAM_COUNTS, HISTOGRAM_DISTANCES
-from riskloom.operators.ordered import SLICE, in_slices
+from riskloom.operators.ordered import SLICE, find_cuts
 from riskloom.operators.ranking import roc_area_sql
 from riskloom.operators.wasserstein import both_sides, wasserstein_sql
 
 Metrics = Mapping[str, tuple[str, str]]
 
-_LENGTH = f"try_cast(regexp_extract(granularity, {sql.text(GRANULARITY)}) AS int)"
-_DRIFT_METRICS = {**HISTOGRAM_METRICS, **WASSERSTEIN_METRICS, **MEAN_METRICS}
+_WINDOW_DAYS = f"try_cast(regexp_extract(granularity, {sql.text(GRANULARITY)}) AS int)"
+_FAMILIES = {
+    "performance": {**CLASSIFIER_METRICS, **FORECAST_METRICS},
+    "drift": {**HISTOGRAM_METRICS, **WASSERSTEIN_METRICS, **MEAN_METRICS},
+    "stat": STATISTICS,
+}
 
 
 def register_metric_functions(
@@ -45,21 +53,20 @@ def register_metric_functions(
 ) -> None:
     """Define the three functions for these monitors, by name. Call it again after their sources change.
 
-    ``columns`` narrows drift and statistics to the columns that dashboards need. Drift from SQL covers
-    numeric columns.
+    ``columns`` narrows drift and statistics to the columns that dashboards need, which saves fitting
+    bins for the others. Drift from SQL covers numeric columns.
     """
-    branches: dict[str, list[str]] = {"performance": [], "drift": [], "stat": []}
+    branches: dict[str, list[str]] = {family: [] for family in _FAMILIES}
     for name, monitor in monitors.items():
         published = _PublishedMonitor(name, monitor, columns or monitor.watched)
         branches["performance"] += published.performance()
         branches["drift"] += published.drift()
         branches["stat"] += published.statistics()
-    offered = {"performance": {**CLASSIFIER_METRICS, **FORECAST_METRICS}, "drift": _DRIFT_METRICS, "stat": STATISTICS}
-    for family, metrics in offered.items():
+    for family, metrics in _FAMILIES.items():
         checks = [
             _refuse(f"NOT {_one_of('monitor_name', monitors)}", f"Known monitors are {', '.join(monitors)}"),
             _refuse(f"NOT {_one_of('metric_name', metrics)}", f"Known {family} metrics are {', '.join(metrics)}"),
-            _refuse(f"{_LENGTH} IS NULL", "The granularity must be whole days, such as '7 DAY'"),
+            _refuse(f"{_WINDOW_DAYS} IS NULL", "The granularity must be whole days, such as '7 DAY'"),
         ]
         column = "" if family == "performance" else "for_column string, "
         spark.sql(
@@ -73,7 +80,7 @@ def register_metric_functions(
 
 
 class _PublishedMonitor:
-    """Publishes one monitor's daily counts as views, and writes the branches that pool them."""
+    """Publishes one monitor's usable values as views, and writes the branches that aggregate them."""
 
     def __init__(self, name: str, monitor: Monitor, columns: Sequence[str]):
         if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -81,38 +88,34 @@ class _PublishedMonitor:
         self.name = name
         self.monitor = monitor
         self.columns = columns
+        self.rows = monitor.rows_in(Windows())
         self.is_asked = _one_of("monitor_name", [name])
 
     def performance(self) -> list[str]:
         spec = self.monitor.spec
-        rows = Windows().assign(self.monitor.source, spec.timestamp)
-        sums = {
+        terms = {
             **performance.confusion_terms(spec.predicted_class, spec.actual_class),
             **performance.error_terms(spec.predicted_value, spec.actual_value),
         }
-        daily = self._windows("sums", performance.add_up(rows, sums, ["day"]))
-        formulas = {"class_rows": performance.CLASS_ROWS, **performance.CLASS_METRICS, **performance.REGRESSION_METRICS}
-        from_sums = f"SELECT *, {sql.aliased(formulas)} FROM (SELECT day, {_pooled(sums)} FROM {daily} GROUP BY day)"
+        rows = self.rows.select("day", *performance.score_and_label(spec.score, spec.actual_class), *sql.named(**terms))
+        asked = self._in_windows("predictions", rows, "* EXCEPT (day)")
 
-        # A window may span all days, so values are sliced without regard to their day.
-        scores = rows.select("day", *performance.score_and_label(spec.score, spec.actual_class))
-        pooled = f"""(
-            SELECT day, {SLICE}, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg
-            FROM {self._windows("scores", in_slices(scores, scores, [], "score"))} GROUP BY ALL)"""
-        areas = f"SELECT day, auc AS roc_auc, n_pos + n_neg AS auc_rows FROM ({roc_area_sql(pooled, ['day'])})"
+        sums = f"SELECT day, {sql.aliased({name: f'sum({name})' for name in terms})} FROM {asked} GROUP BY day"
+        formulas = {"class_rows": performance.CLASS_ROWS, **performance.CLASS_METRICS, **performance.REGRESSION_METRICS}
+        counts = f"SELECT day, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM {asked} GROUP BY ALL"
+        areas = roc_area_sql(self._sliced(counts, "score", rows, []), ["day"])
 
-        others = {**CLASSIFIER_METRICS, **FORECAST_METRICS}
+        others = dict(_FAMILIES["performance"])
         ranking = {"ROC_AUC": others.pop("ROC_AUC")}
-        return [self._branch(areas, ranking, "string(NULL)"), self._branch(from_sums, others, "string(NULL)")]
+        return [
+            self._branch(f"SELECT day, auc AS roc_auc, n_pos + n_neg AS auc_rows FROM ({areas})", ranking),
+            self._branch(f"SELECT *, {sql.aliased(formulas)} FROM ({sums})", others),
+        ]
 
     def statistics(self) -> list[str]:
-        daily = self._windows("statistics", self.monitor.statistics(self.columns))
-        pooled = f"""
-            SELECT day, column_name, min(min_value) AS min_value, max(max_value) AS max_value,
-                   try_divide(sum(sum_value), sum(n_finite)) AS avg_value,
-                   {_pooled(["n_values", "n_null", "n_finite", "sum_value"])}
-            FROM {daily} GROUP BY day, column_name"""
-        return [self._branch(pooled, STATISTICS), self._refuse_other_columns(self.columns)]
+        asked = self._values_in_windows("statistics", statistic_values(self.rows, self.columns), self.rows)
+        results = f"SELECT day, {sql.aliased(STATISTIC_AGGREGATES)} FROM {asked} GROUP BY day"
+        return [self._branch(results, STATISTICS, self.columns), self._refuse_other_columns(self.columns)]
 
     def drift(self) -> list[str]:
         if self.monitor.baseline is None:
@@ -122,57 +125,84 @@ class _PublishedMonitor:
             return [_refuse(self.is_asked, f"Monitor {self.name} has no numeric column")]
         values, profile = self.monitor.usable_values(columns), self.monitor.profile(columns)
         rows, baseline, _ = self.monitor.drift_sides()
+        asked = self._values_in_windows("drift", values, rows, baseline)
 
+        position = _for_asked_column({name: profile.bins(name).position_sql() for name in columns})
+        baseline_bins = _for_asked_column({name: profile.bins(name).histogram_sql() for name in columns})
         histograms = f"""
-            SELECT day, column_name, {profile.own_histogram(columns)} AS baseline_bins,
-                   array({", ".join(f"sum(bins[{position}])" for position in range(MAX_BINS))}) AS bins
-            FROM {self._windows("histograms", profile.histograms(rows, values, ["day"]))}
-            GROUP BY day, column_name"""
-        counted = f"SELECT *, {sql.aliased(HISTOGRAM_COUNTS)} FROM ({histograms})"
+            SELECT *, {sql.aliased(HISTOGRAM_COUNTS)}
+            FROM (SELECT day, {baseline_bins} AS baseline_bins,
+                         array({", ".join(f"count_if(bin = {i})" for i in range(MAX_BINS))}) AS bins
+                  FROM (SELECT day, {position} AS bin FROM {asked} WHERE day IS NOT NULL) GROUP BY day)"""
         means = f"""
-            SELECT day, column_name, sum(count_used) AS count_used,
-                   try_divide(sum(mean * count_used), sum(count_used)) - max(baseline_mean) AS mean_difference
-            FROM {self._windows("means", self.monitor.mean_drift(columns))} GROUP BY day, column_name"""
-        sides = both_sides(rows, baseline, values)
-        sliced = name_columns(in_slices(sides, sides, ["column_no"], "value"), columns)
-        counts = f"""(
-            SELECT day, column_name, {SLICE}, value, count(value) AS n
-            FROM {self._windows("values", sliced, keep_baseline=True)} GROUP BY ALL)"""
+            SELECT day, mean - max(if(day IS NULL, mean, NULL)) OVER () AS mean_difference, count_used
+            FROM (SELECT day, avg(value) AS mean, count(value) AS count_used FROM {asked} GROUP BY day)"""
+        counts = f"SELECT 0 AS column_no, day, value, count(value) AS n FROM {asked} GROUP BY day, value"
+        sliced = self._sliced(counts, "value", both_sides(rows, baseline, values), ["column_no"])
+        distances = f"SELECT *, {sql.aliased(HISTOGRAM_DISTANCES)} FROM ({histograms})"
         return [
-            self._branch(f"SELECT *, {sql.aliased(HISTOGRAM_DISTANCES)} FROM ({counted})", HISTOGRAM_METRICS),
-            self._branch(means, MEAN_METRICS),
-            self._branch(wasserstein_sql(rows.sparkSession, counts, ["column_name"]), WASSERSTEIN_METRICS),
+            self._branch(distances, HISTOGRAM_METRICS, columns),
+            self._branch(means, MEAN_METRICS, columns),
+            self._branch(wasserstein_sql(rows.sparkSession, sliced, ["column_no"]), WASSERSTEIN_METRICS, columns),
             self._refuse_other_columns(columns),
         ]
 
-    def _windows(self, kind: str, daily: DataFrame, keep_baseline: bool = False) -> str:
-        """Publish daily rows, and select those that a call asks for with ``day`` moved to its window."""
+    def _in_windows(self, kind: str, rows: DataFrame, columns: str) -> str:
+        """Publish rows as a view, and select those in a call's range with ``day`` moved to its window's start."""
         view = f"monitor_{self.name}_{kind}"
-        daily.createOrReplaceTempView(view)
-        asked = "(start_date IS NULL OR day >= start_date) AND (end_date IS NULL OR day < end_date)"
-        if keep_baseline:
-            asked = f"(day IS NULL OR {asked})"
-        if "column_name" in daily.columns:
-            spellings = ", ".join(f"{sql.text(name.lower())}, {sql.text(name)}" for name in self.columns)
-            asked += f" AND column_name = map({spellings})[lower(for_column)]"
-        first_day = window_start("day", _LENGTH, f"coalesce(start_date, {sql.date(FIRST_MONDAY)})")
-        return f"(SELECT * EXCEPT (day), {first_day} AS day FROM {view} WHERE {asked})"
-
-    def _branch(self, results: str, metrics: Metrics, column: str = "column_name") -> str:
+        rows.createOrReplaceTempView(view)
+        first_day = window_start("day", _WINDOW_DAYS, f"coalesce(start_date, {sql.date(FIRST_MONDAY)})")
+        in_range = "(start_date IS NULL OR day >= start_date) AND (end_date IS NULL OR day < end_date)"
+        kept = f"in_baseline OR {in_range}" if "in_baseline" in rows.columns else in_range
+        return f"(SELECT {first_day} AS day, {columns} FROM {view} WHERE {kept})"
+
+    def _values_in_windows(
+        self, kind: str, values: Mapping[str, str], rows: DataFrame, baseline: DataFrame | None = None
+    ) -> str:
+        """The ``value`` of the column that a call names. The baseline's values have a null ``day``."""
+        # Numbered columns cannot be mistaken for the functions' parameters, whatever the source calls them.
+        numbered = {name: f"value_{number}" for number, name in enumerate(values)}
+        columns = [f"{values[name]} AS {alias}" for name, alias in numbered.items()]
+        published = rows.selectExpr("day", "false AS in_baseline", *columns)
+        if baseline is not None:
+            published = published.union(baseline.selectExpr("NULL", "true", *columns))
+        return self._in_windows(kind, published, f"{_for_asked_column(numbered)} AS value")
+
+    def _sliced(self, counts: str, value: str, rows: DataFrame, by: Sequence[str]) -> str:
+        """Add slices to a statement of counts. A window may span all days, so the cuts ignore the day."""
+        found = find_cuts(rows, by, value)
+        if found is None:
+            return f"(SELECT *, 0 AS {SLICE} FROM ({counts}))"
+        function, cuts = f"monitor_{self.name}_{value}_slice", found.cuts
+
+        @F.arrow_udf("int")
+        def slice_number(values: pa.Array) -> pa.Array:
+            return pa.array(1 + np.searchsorted(cuts, values.to_numpy(zero_copy_only=False)), pa.int32())
+
+        rows.sparkSession.udf.register(function, slice_number)
+        return f"(SELECT *, {function}({value}) AS {SLICE} FROM ({counts}))"
+
+    def _branch(self, results: str, metrics: Metrics, columns: Sequence[str] = ()) -> str:
         value, count = (
-            " ".join(f"WHEN {sql.text(name)} THEN {columns[part]}" for name, columns in metrics.items())
+            " ".join(f"WHEN {sql.text(name)} THEN {result[part]}" for name, result in metrics.items())
             for part in (0, 1)
         )
+        column = _for_asked_column({name: sql.text(name) for name in columns}) if columns else "string(NULL)"
         return f"""
             SELECT CAST(day AS timestamp_ntz), upper(metric_name), {column},
                    double(CASE upper(metric_name) {value} END), CASE upper(metric_name) {count} END
-            FROM ({results}) WHERE {self.is_asked} AND {_one_of("metric_name", metrics)}"""
+            FROM ({results}) WHERE day IS NOT NULL AND {self.is_asked} AND {_one_of("metric_name", metrics)}"""
 
     def _refuse_other_columns(self, columns: Sequence[str]) -> str:
         message = f"Monitor {self.name} offers this for {', '.join(columns)}"
         return _refuse(f"{self.is_asked} AND NOT {_one_of('for_column', columns)}", message)
 
 
+def _for_asked_column(expressions: Mapping[str, str]) -> str:
+    branches = (f"WHEN {sql.text(name.lower())} THEN {expression}" for name, expression in expressions.items())
+    return f"CASE lower(for_column) {' '.join(branches)} END"
+
+
 def _one_of(argument: str, names: Iterable[str]) -> str:
     return f"lower({argument}) IN ({', '.join(sql.text(name.lower()) for name in names)})"
 
@@ -181,7 +211,3 @@ def _refuse(condition: str, message: str) -> str:
     """A branch without rows that fails the call when the condition holds."""
     nothing = "CAST(NULL AS timestamp_ntz), string(NULL), string(NULL), double(NULL), bigint(NULL)"
     return f"SELECT {nothing} WHERE if({condition}, raise_error({sql.text(message)}), false)"
-
-
-def _pooled(names: Iterable[str]) -> str:
-    return ", ".join(f"sum({name}) AS {name}" for name in names)

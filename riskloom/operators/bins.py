@@ -23,6 +23,12 @@ PROFILE_SCHEMA = "column_name string, bin_no int, bin_kind string, upper_edge do
 _EDGES = [f"edge_{position}" for position in range(MAX_BINS - 1)]
 
 
+def _position_sql(edges: Sequence[str], is_range: str, rest: str) -> str:
+    """The bin of ``value``, from 0, or -1 for null. The arguments are columns or literals."""
+    branches = (f"WHEN value <= {e} THEN if({is_range} OR value = {e}, {i}, {rest})" for i, e in enumerate(edges))
+    return f"CASE WHEN value IS NULL THEN -1 {' '.join(branches)} ELSE {rest} END"
+
+
 @dataclass(frozen=True)
 class ColumnBins:
     """One column's bins. ``counts`` is the baseline's, with a last entry for the bin without an edge."""
@@ -31,6 +37,13 @@ class ColumnBins:
     edges: tuple[float, ...] = ()
     counts: tuple[int, ...] = (0,)
 
+    def position_sql(self) -> str:
+        return _position_sql([sql.number(edge) for edge in self.edges], str(self.kind == "range"), str(len(self.edges)))
+
+    def histogram_sql(self) -> str:
+        padded = (*self.counts, *[0] * MAX_BINS)[:MAX_BINS]
+        return f"array({', '.join(f'{n}L' for n in padded)})"
+
 
 @dataclass(frozen=True)
 class BaselineProfile:
@@ -85,8 +98,7 @@ class BaselineProfile:
 
     def histograms(self, rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
         """Each group's and column's ``bins``: an array of counts, padded with zeros to one length."""
-        branches = (f"WHEN value <= {e} THEN if(is_range OR value = {e}, {i}, rest)" for i, e in enumerate(_EDGES))
-        position = sql.named(bin=f"CASE WHEN value IS NULL THEN -1 {' '.join(branches)} ELSE rest END")
+        position = sql.named(bin=_position_sql(_EDGES, "is_range", "rest"))
         counts = ", ".join(f"sum(if(bin = {i}, count, 0))" for i in range(MAX_BINS))
         group = [*sql.quoted(by), "column_no"]
         # The edges are joined on, one row for each column. As literals they make code too long for the JIT.
@@ -104,10 +116,7 @@ class BaselineProfile:
 
     def own_histogram(self, names: Sequence[str]) -> str:
         """SQL for the baseline's ``bins`` of the column that ``column_name`` names."""
-        entries = []
-        for name in names:
-            padded = (*self.bins(name).counts, *[0] * MAX_BINS)[:MAX_BINS]
-            entries.append(f"{sql.text(name)}, array({', '.join(f'{n}L' for n in padded)})")
+        entries = (f"{sql.text(name)}, {self.bins(name).histogram_sql()}" for name in names)
         return f"map({', '.join(entries)})[column_name]"
 
 

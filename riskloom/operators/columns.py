@@ -11,6 +11,17 @@ from pyspark.sql.types import NumericType
 
 from riskloom.functions import sql
 
+_FINITE = sql.finite("value")
+STATISTIC_AGGREGATES = {
+    "n_values": "count(value)",
+    "n_null": "count(*) - count(value)",
+    "n_finite": f"count({_FINITE})",
+    "min_value": f"min({_FINITE})",
+    "max_value": f"max({_FINITE})",
+    "avg_value": f"try_divide(sum({_FINITE}), count({_FINITE}))",
+    "sum_value": f"sum({_FINITE})",
+}
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -33,24 +44,13 @@ def aggregate_columns(rows: DataFrame, values: Mapping[str, str], by: Sequence[s
     return name_columns(grouped.agg(*sql.named(**aggregates)), values)
 
 
-def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Counts of each column's values and nulls, and the extremes, mean and sum of its finite values.
-
-    A column that is not numeric has counts only.
-    """
+def statistic_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The columns as doubles. Any value that is not numeric becomes NaN, so that it is only counted."""
     numeric = set(numeric_columns(rows))
     present = "if({} IS NULL, NULL, double('NaN'))"
-    values = {name: ("double({})" if name in numeric else present).format(sql.quote(name)) for name in columns}
-    finite = sql.finite("value")
-    return aggregate_columns(
-        rows,
-        values,
-        by,
-        n_values="count(value)",
-        n_null="count(*) - count(value)",
-        n_finite=f"count({finite})",
-        min_value=f"min({finite})",
-        max_value=f"max({finite})",
-        avg_value=f"try_divide(sum({finite}), count({finite}))",
-        sum_value=f"sum({finite})",
-    )
+    return {name: ("double({})" if name in numeric else present).format(sql.quote(name)) for name in columns}
+
+
+def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Counts of each column's values and nulls, and the extremes, mean and sum of its finite values."""
+    return aggregate_columns(rows, statistic_values(rows, columns), by, **STATISTIC_AGGREGATES)

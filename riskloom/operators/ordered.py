@@ -8,6 +8,7 @@ slice, starting from the total of the slices before it.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -22,23 +23,39 @@ MAX_SLICES = 100_000
 SAMPLED_PER_SLICE = 50
 
 
-def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add each count's slice: 0 in a group that stays whole, and in a large group from 1 up with the value.
+class Cuts(NamedTuple):
+    """The values at which large groups are cut, and the SQL condition that those groups' rows meet."""
+
+    cuts: np.ndarray
+    condition: str
+
 
-    ``rows`` is what was counted, or the stored counts themselves; it is scanned twice, so it should be
-    cheap to read. The cuts are quantiles of the large groups' values, which keeps slices even however
-    closely the values crowd together.
+def find_cuts(rows: DataFrame, by: Sequence[str], value: str) -> Cuts | None:
+    """Quantiles of the large groups' values, which keep slices even however closely the values crowd.
+
+    Returns None if no group is large. ``rows`` is scanned up to twice, so it should be cheap to read.
     """
     present = rows.where(f"{sql.quote(value)} IS NOT NULL")
     large = find_large_groups(present, by)
     if large is None:
-        return counts.withColumn(SLICE, F.lit(0))
+        return None
     n_slices = min(MAX_SLICES, math.ceil(large.n_tasks))
     rate = min(1.0, n_slices * SAMPLED_PER_SLICE / large.n_rows)
     sample = present.sample(rate, seed=0).where(large.condition).select(sql.quote(value)).toArrow()[0]
-    cuts = np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")).tolist()
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=SLICE, handleInvalid="keep")
-    number = F.expr(f"if({large.condition}, 1 + coalesce(int({SLICE}), 0), 0)")
+    return Cuts(np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")), large.condition)
+
+
+def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add each count's slice: 0 in a group that stays whole, and in a large group from 1 up with the value.
+
+    ``rows`` is what was counted, or the stored counts themselves.
+    """
+    found = find_cuts(rows, by, value)
+    if found is None:
+        return counts.withColumn(SLICE, F.lit(0))
+    splits = [-math.inf, *found.cuts.tolist(), math.inf]
+    slicer = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE, handleInvalid="keep")
+    number = F.expr(f"if({found.condition}, 1 + coalesce(int({SLICE}), 0), 0)")
     return slicer.transform(counts).withColumn(SLICE, number).withMetadata(SLICE, {"cut": True})
 
 

@@ -82,9 +82,7 @@ def summarize_ranking(counts: DataFrame, by: Sequence[str] = (), **extra: str) -
     )
 
 
-def ranking_metrics(
-    rows: DataFrame, score: str, label: str, by: Sequence[str] = (), **extra: str
-) -> DataFrame:
+def ranking_metrics(rows: DataFrame, score: str, label: str, by: Sequence[str] = (), **extra: str) -> DataFrame:
     """``summarize_ranking`` straight from scored rows."""
     return summarize_ranking(score_counts(usable_scores(rows, score, label, by), by), by, **extra)
 

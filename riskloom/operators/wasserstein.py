@@ -36,35 +36,36 @@ def _slice_areas(day: pa.Array, value: pa.Array, n: pa.Array, total: pa.Array, h
     )
     low, high = np.fmin.reduce(value), np.fmax(np.fmax.reduce(value), np.fmax.reduce(high))
     value = np.where(np.isnan(value), low, value)
-    order = np.lexsort((value, day))
-    ours, theirs = np.split(order, [np.count_nonzero(~np.isnan(day))])
+    # Sorted by day and then value, the periods come one after another and the baseline comes last.
+    ours, theirs = np.split(np.lexsort((value, day)), [np.count_nonzero(~np.isnan(day))])
     if not len(ours):
         return []
-    days, starts, sizes = np.unique(day[ours], return_index=True, return_counts=True)
-    counts = np.fmax(np.add.reduceat(n[ours], starts), np.fmax.reduceat(total[ours], starts))
-    areas = np.full(len(days), np.nan)
+    days, firsts = np.unique(day[ours], return_index=True)
+    # Without opening rows the slice is the whole group, and its own counts are the totals.
+    counts = np.fmax(np.add.reduceat(n[ours], firsts), np.fmax.reduceat(total[ours], firsts))
     baseline_count = np.fmax.reduce(total[theirs], initial=n[theirs].sum())
+    areas = np.full(len(days), np.nan)
     if baseline_count:
-        running = np.cumsum(n[ours])
-        running -= np.repeat(running[starts] - n[ours][starts], sizes)
-        ends = np.roll(value[ours], -1)
-        ends[starts + sizes - 1] = high
-        levels = running / np.repeat(np.maximum(counts, 1), sizes)
-        # Every period also has a step at level 0, from the start of the slice to its first value.
-        steps = _step_areas(
-            np.insert(value[ours], starts, low),
-            np.insert(ends, starts, value[ours][starts]),
-            np.insert(levels, starts, 0),
-            value[theirs],
-            np.cumsum(n[theirs]) / baseline_count,
-        )
-        areas = np.add.reduceat(steps, starts + np.arange(len(days)))
+        periods, *steps = _steps(value[ours], n[ours], firsts, counts, low, high)
+        areas = np.bincount(periods, _step_areas(*steps, value[theirs], np.cumsum(n[theirs]) / baseline_count))
     return [
         {"day": int(each), "n": int(count), "area": area if count and not np.isnan(area) else None}
         for each, count, area in zip(days, counts, areas)
     ]
 
 
+def _steps(
+    values: np.ndarray, n: np.ndarray, firsts: np.ndarray, counts: np.ndarray, low: float, high: float
+) -> tuple[np.ndarray, ...]:
+    """The period, start, end and level of every flat step. Each period begins with one at level 0."""
+    sizes = np.diff(firsts, append=len(values)) + 1
+    periods = np.repeat(np.arange(len(firsts)), sizes)
+    starts, running = np.insert(values, firsts, low), np.cumsum(np.insert(n, firsts, 0))
+    ends = np.where(periods == np.append(periods[1:], -1), np.append(starts[1:], high), high)
+    before_period = running[np.cumsum(sizes) - sizes]
+    return periods, starts, ends, (running - before_period[periods]) / np.maximum(counts, 1)[periods]
+
+
 def _step_areas(
     starts: np.ndarray, ends: np.ndarray, levels: np.ndarray, knots: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
@@ -123,11 +124,6 @@ def both_sides(
     return ours.unionByName(long_form(baseline, values, within), allowMissingColumns=True)
 
 
-def count_values(sides: DataFrame) -> DataFrame:
-    """A null value gets a count of 0, which only keeps its period in the result."""
-    return sides.groupBy(*sql.quoted(sides.columns)).agg(*sql.named(n="count(value)"))
-
-
 def _distances(counts: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     spark, by, stored = counts.sparkSession, [*within, "column_no"], reusable(counts)
     areas = spark.sql(wasserstein_sql(spark, "{counts}", by), counts=in_slices(stored, stored, by, "value"))
@@ -141,7 +137,10 @@ def wasserstein(
 
     With ``within``, a period's segment is compared with the same segment of the baseline.
     """
-    return _distances(count_values(both_sides(rows, baseline, values, within)), list(values), within)
+    sides = both_sides(rows, baseline, values, within)
+    # A null value gets a count of 0, which only keeps its period in the result.
+    counts = sides.groupBy(*sql.quoted(sides.columns)).agg(*sql.named(n="count(value)"))
+    return _distances(counts, list(values), within)
 
 
 def _in_cells(long: DataFrame, scales: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SMALL_INPUT_SETTING = "spark.riskloom.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
+SMALL_INPUT_SETTING = "spark.riskloom.smallInputRows"
+SMALL_INPUT_ROWS = 400_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -63,10 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is known to be small enough for one task to sort."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) < limit
+    """Whether all that ``rows`` reads is too little to be worth spreading. This runs no job and changes no result.
+
+    Rows are estimated from the inputs' sizes at one byte for each value, which only values that repeat
+    a lot undercut. An input of unknown size is not small.
+    """
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = map(leaves.apply, range(leaves.size()))
+    return sum(int(each.stats().sizeInBytes()) / max(1, each.output().size()) for each in inputs) < limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ class ScoreWhenBothArrive(_TwoFeedJob):
     def _score(self, due: list[datetime.date], runs: list[datetime.date]) -> DataFrame:
         next_run = f"get(filter(array({', '.join(map(sql.date, runs))}), run -> run >= load_date), 0) AS run_date"
         delivered = on_days(self.submissions.read(), "load_date", due)
-        pulls = self.pulls.read().where(f"load_date <= {sql.date(runs[-1])}").selectExpr("*", next_run)
+        known = self.pulls.read().where(f"load_date <= {sql.date(runs[-1])}")
+        applicants = delivered.select("applicant_id").distinct()
+        pulls = lookup(known, applicants, "applicant_id", "left_semi").selectExpr("*", next_run)
         # An applicant keeps one bureau row for each of these runs at most, however often they were pulled.
         candidate = f"struct({sql.listed([*PULL_ORDER, *BUREAU_SCORES])}, run_date)"
         histories = (

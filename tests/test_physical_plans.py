@@ -72,6 +72,12 @@ def test_no_join_pairs_all_rows(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
+def test_each_sql_metric_call_reads_only_its_own_columns_and_days(plan_of):
+    scans = [scan for scan in re.findall("FileScan.*", plan_of("sql_metric_functions")) if "scored_at" in scan]
+    assert scans and all("LessThan(scored_at,2024-02-10" in scan for scan in scans)
+    assert not any("fico_score" in scan and "prob_default" in scan for scan in scans)
+
+
 def test_slices_and_their_openings_share_one_aggregation(plan_of, as_if_large):
     plan = plan_of("ks_statistic")
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
