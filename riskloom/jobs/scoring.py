@@ -44,7 +44,7 @@ def score_new_applicants(
     """
     require_inputs(applications, version.inputs)
     known = log.read().select("applicant_id").distinct()
-    named = applications.dropna(subset="applicant_id").selectExpr("applicant_id", *sql.quoted(version.features))
+    named = applications.where("applicant_id IS NOT NULL").selectExpr("applicant_id", *sql.quoted(version.features))
     backlog = lookup(named, known, "applicant_id", "left_anti")
     log.append(decide(backlog, version, threshold).withColumn("scored_at", time_of_run(run_time)))
 
@@ -84,7 +84,7 @@ class CleanThenScore:
         self, applications: DataFrame, version: ModelVersion, features: Sequence[Feature] = FEATURE_DEFINITIONS
     ) -> DataFrame:
         def clean() -> None:
-            distinct = applications.dropna(subset="applicant_id").distinct()
+            distinct = applications.where("applicant_id IS NOT NULL").distinct()
             replace_table(clear_out_of_range(distinct, features), self.cleaned_table)
 
         def score() -> None:

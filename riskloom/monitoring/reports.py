@@ -49,7 +49,7 @@ def stat_report(monitor: Monitor, feature: str, today: datetime.date | None = No
 def calibration_report(monitor: Monitor, tiers: Bands = RISK_TIERS, windows: Windows = Windows()) -> DataFrame:
     """Each risk tier's share of a window, with its predicted and its real default rate."""
     columns = sql.named(score=sql.probability(monitor.spec.score), label=sql.binary(monitor.spec.actual_class))
-    rows = monitor.rows_in(windows).select("day", *columns).dropna(subset="score")
+    rows = monitor.rows_in(windows).select("day", *columns).where("score IS NOT NULL")
     sums = sql.named(n="count(*)", avg_prob="avg(score)", n_labelled="count(label)", default_rate="avg(label)")
     by_tier = rows.groupBy("day", tiers.of("score").alias("risk_tier")).agg(*sums)
     share = "n / sum(n) OVER (PARTITION BY day) AS share"

@@ -13,6 +13,7 @@ from riskloom.functions import sql
 from riskloom.operators.bins import BaselineProfile
 from riskloom.operators.columns import aggregate_columns, long_form, name_columns
 from riskloom.operators.records import join_groups
+from riskloom.session import reusable
 
 # PSI takes the logarithm of a ratio of shares, so an empty bin is given this share (Yurdakul 2018).
 SMALLEST_SHARE = 1e-6
@@ -102,9 +103,10 @@ def category_drift(
     group = [*by, *shared]
 
     def shares(side: DataFrame, keys: list[str], total: str, share: str) -> DataFrame:
-        counts = long_form(side, values, keys[:-1]).groupBy(*sql.quoted(keys), "value")
-        counts = counts.agg(*sql.named(n="count(value)"))
-        totals = counts.groupBy(*sql.quoted(keys)).agg(*sql.named(**{total: "sum(n)"}))
+        by_value = long_form(side, values, keys[:-1]).groupBy(*sql.quoted(keys), "value")
+        counts = reusable(by_value.agg(*sql.named(n="count(value)")))
+        # Stored totals have a known size, so Spark broadcasts them if it can and leaves the values in place.
+        totals = reusable(counts.groupBy(*sql.quoted(keys)).agg(*sql.named(**{total: "sum(n)"})))
         return join_groups(counts, totals, keys).selectExpr("*", f"try_divide(n, {total}) AS {share}")
 
     theirs = shares(baseline, shared, "baseline_count", "b").where("n > 0").drop("n")

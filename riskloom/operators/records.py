@@ -43,7 +43,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
 
 def not_yet_in(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """Of rows with one row for each key, those whose key is not null and does not occur in ``seen``."""
-    return rows.dropna(subset=[key]).join(seen.select(key).distinct(), key, "left_anti")
+    return rows.where(F.col(key).isNotNull()).join(seen.select(key).distinct(), key, "left_anti")
 
 
 def first_deliveries(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

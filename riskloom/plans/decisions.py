@@ -86,7 +86,7 @@ def policy_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the intake form shows for the JSON answer that it got: probability, decision and risk tier."""
-    answered = read_table(spark, data_dir, "new_applications").dropna(subset="form_prediction")
+    answered = read_table(spark, data_dir, "new_applications").where("form_prediction IS NOT NULL")
     # Copies are dropped after parsing, so that the long texts are never shuffled.
     answers = read_answer(answered, "form_prediction").select("submission_id", "status", "prob_default").distinct()
     return answers.withColumns({"decision": decision("prob_default"), "risk_tier": APPLICANT_TIERS.of("prob_default")})

@@ -115,7 +115,7 @@ class RetrainingLoop(ArrivalJob):
     def _known_rows(self, incumbent: ModelVersion) -> DataFrame:
         """All applications that have a label by now, scored by the incumbent."""
         rows = self.scored.read().selectExpr("applicant_id", "scored_at", "actual_default", *self.policy.features)
-        known = attach_actuals(rows, self.labels.history.read()).dropna(subset="actual_default")
+        known = attach_actuals(rows, self.labels.history.read()).where("actual_default IS NOT NULL")
         return materialize(known.withColumn("prob_default", probability(incumbent)))
 
     def _signal_is_open(self) -> bool:

@@ -77,7 +77,7 @@ class ScoreWhenEitherArrives(_TwoFeedJob):
 
     def process(self, batch: DataFrame, entry: str) -> None:
         def take_in(feed: str, table: KeyedTable) -> DataFrame:
-            table.upsert(rows_of(batch, feed).dropna(subset="applicant_id"), entry)
+            table.upsert(rows_of(batch, feed).where("applicant_id IS NOT NULL"), entry)
             return table.history.read_entries(entry).select("applicant_id")
 
         feeds = partial(take_in, "submission", self.submissions), partial(take_in, "pull", self.pulls)

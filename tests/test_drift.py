@@ -103,7 +103,7 @@ def test_segments_are_compared_with_their_own_baseline(spark, any_size):
     assert_rows(distances, [("a", 2.0), (None, 6.0), ("new", None)])
 
 
-def test_category_drift_equals_the_sum_over_all_bins(spark):
+def test_category_drift_equals_the_sum_over_all_bins(spark, any_size):
     baseline = ["card"] * 5 + ["auto"] * 3 + ["", "Card"]
     days = [["card", "card", "solar", "auto ", ""], baseline, ["solar"]]
 
