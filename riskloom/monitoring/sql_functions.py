@@ -37,6 +37,7 @@ from riskloom.operators.drift import HISTOGRAM_COUNTS, HISTOGRAM_DISTANCES
 from riskloom.operators.ordered import SLICE, find_cuts
 from riskloom.operators.ranking import roc_area_sql
 from riskloom.operators.wasserstein import both_sides, wasserstein_sql
+from riskloom.session import in_parallel
 
 Metrics = Mapping[str, tuple[str, str]]
 
@@ -59,9 +60,9 @@ def register_metric_functions(
     branches: dict[str, list[str]] = {family: [] for family in _FAMILIES}
     for name, monitor in monitors.items():
         published = _PublishedMonitor(name, monitor, columns or monitor.watched)
-        branches["performance"] += published.performance()
-        branches["drift"] += published.drift()
-        branches["stat"] += published.statistics()
+        written = in_parallel(spark, published.performance, published.drift, published.statistics)
+        for family, statements in zip(("performance", "drift", "stat"), written):
+            branches[family] += statements
     for family, metrics in _FAMILIES.items():
         checks = [
             _refuse(f"NOT {_one_of('monitor_name', monitors)}", f"Known monitors are {', '.join(monitors)}"),
