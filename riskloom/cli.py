@@ -21,7 +21,6 @@ from riskloom.plans import all_queries
 from riskloom.schema import BUREAU_EXTRACT, FEATURES, LABEL
 from riskloom.session import build_session
 from riskloom.sources.csv_files import CsvTable
-from riskloom.sources.stand_in import generate_applications
 from riskloom.sources.tables import open_table, replace_table
 from riskloom.streaming.scoring import DecideEachApplicantOnce
 
@@ -37,11 +36,6 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(50, truncate=False)
 
 
-def generate(spark: SparkSession, args: Arguments) -> None:
-    """Write a table of made-up applications."""
-    replace_table(generate_applications(spark, args.rows), args.output)
-
-
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files of a stage folder, and count the rejected lines."""
     table = CsvTable(spark, args.table, args.schema)
@@ -124,7 +118,6 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
     option("data_dir")
     option("--output", help="store the result in this table instead of showing it")
-    add(generate, "output")("--rows", type=int, default=20_000)
     option = add(load_csv, "stage", "table")
     option("--schema", default=BUREAU_EXTRACT)
     option("--by-name", action="store_true", help="bind fields by header name, not by position")

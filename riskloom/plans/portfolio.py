@@ -6,7 +6,6 @@ from riskloom.functions import sql
 from riskloom.functions.policy import COARSE_CREDIT_BANDS, CREDIT_BANDS
 from riskloom.operators.profile import correlation, mean_by_band, range_violations, sanity_checks
 from riskloom.schema import FEATURE_DEFINITIONS, LABEL
-from riskloom.sources.stand_in import stand_in_applications
 from riskloom.sources.tables import read_table
 
 
@@ -59,8 +58,3 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read_table(spark, data_dir, "new_applications")
     # Redelivered copies are dropped from the few violations, not from the whole table.
     return range_violations(delivered, FEATURE_DEFINITIONS, ["submission_id", "applicant_id"]).distinct()
-
-
-def generate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the training table, for load tests: the real applicants with made-up features and labels."""
-    return stand_in_applications(read_table(spark, data_dir, "loan_applications"))

@@ -1,11 +1,12 @@
 import pytest
 
 from riskloom.cli import main
+from riskloom.sources.tables import read_table
 
 
-def test_from_made_up_data_to_decisions(spark, tmp_path, capsys):
+def test_from_applications_to_decisions(spark, tmp_path, tiny_dir, capsys):
     table, project, output, log = (str(tmp_path / name) for name in ("table", "project", "output", "log"))
-    main(["generate", table, "--rows", "400"])
+    read_table(spark, tiny_dir, "loan_applications").dropna(subset="applicant_id").limit(400).write.parquet(table)
     main(["train", project, table, "--trees", "2", "--depth", "2", "--fill-and-scale"])
     main(["set-alias", project, "production", "v1"])
     main(["score", project, table, output, "--version", "production"])
