@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import boxed, whole_text
+from riskloom.operators.records import probably_among
 from riskloom.session import materialize
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
@@ -34,8 +35,6 @@ SENTENCE_OPENERS = """
     then so but and or in on at for from to of with by as is are was were do does did can will how what which who
     why where find calculate compute determine given let suppose
 """.split()
-# The Bloom filter has at most this many 64-bit words, which bounds its broadcast for a benchmark of any size.
-FILTER_WORDS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -65,8 +64,8 @@ def with_template(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-case ``words`` and by the ``template``, which is just as long."""
     written = rows.withColumn("written", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
     lowered = F.slice(F.split(F.lower(F.array_join("written", " ")), " "), 1, F.size("written"))
-    templated = written.withColumn("words", lowered).withColumn("template", F.zip_with("written", "words", _placeholder))
-    return templated.drop("written")
+    template = F.zip_with("written", "words", _placeholder)
+    return written.withColumn("words", lowered).withColumn("template", template).drop("written")
 
 
 def _with_windows(rows: DataFrame) -> DataFrame:
@@ -92,21 +91,11 @@ def _item_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame
     return materialize(windows.distinct())
 
 
-def _filter_word() -> Column:
-    return F.pmod("window", F.lit(FILTER_WORDS))
-
-
-def _filter_bits() -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window, {start}) & 63))" for start in (32, 38, 44)))
-
-
 def _suspect_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The corpus windows that pass a Bloom filter of the benchmark's, so that hardly any others are shuffled."""
     widths = F.lit(sorted(items.agg(F.collect_set("width")).first()[0])).cast("array<int>")
-    bloom = items.groupBy(_filter_word().alias("word")).agg(F.bit_or(_filter_bits()).alias("bits"))
     windows = _with_windows(with_template(docs).withColumn("width", F.explode(widths)))
-    passes = (_filter_word() == F.col("word")) & (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
-    suspects = windows.join(F.broadcast(bloom), passes, "left_semi")
+    suspects = probably_among(windows, items, "window")
     return suspects.select("document", "at", "window", F.slice("words", "at", "width").alias("words"))
 
 
@@ -137,7 +126,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching)
     # One item stands for all that share a window, so a window of the corpus never has more than one match.
     origin = F.struct("item_id", "item_at", "item_words", "kinds")
     by_template = materialize(items.groupBy("window").agg(F.min(origin).alias("similar")))
-    by_wording = materialize(items.groupBy("window", F.col("item_words").alias("words")).agg(F.min(origin).alias("same")))
+    wordings = items.groupBy("window", F.col("item_words").alias("words"))
+    by_wording = materialize(wordings.agg(F.min(origin).alias("same")))
     suspects = _suspect_windows(_keyed(docs).drop("row"), items)
     matches = (
         materialize(suspects.join(by_template, "window"))
@@ -148,7 +138,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching)
     verbatim = F.col("words") == F.col("item_words")
     n_literals = F.size(F.filter("kinds", lambda kind: ~kind.startswith("<")))
     places = F.sequence("at", F.col("at") + F.size("words") - 1).alias("place")
-    slots = F.filter(F.arrays_zip(places, "kinds", "item_words", "words"), lambda slot: slot.kinds.isin(NUMBER, NAME, UNIT))
+    tokens = F.arrays_zip(places, "kinds", "item_words", "words")
+    slots = F.filter(tokens, lambda token: token.kinds.isin(NUMBER, NAME, UNIT))
     # Windows of one item at one displacement make up a passage, which is thus no longer than the item.
     passages = (
         matches.where(verbatim | (n_literals >= F.size("kinds") * matching.min_literal_share))
@@ -187,7 +178,8 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatc
         F.when(wholly, "verbatim").otherwise("reparameterised").alias("leak_kind"),
     )
     flagged = _keyed(docs).join(found, "document", "left").fillna({"n_leaked_tokens": 0})
-    return flagged.selectExpr("document.doc_id", "leak_kind IS NOT NULL AS contaminated", "n_leaked_tokens", "leak_kind")
+    contaminated = F.col("leak_kind").isNotNull().alias("contaminated")
+    return flagged.select("document.doc_id", contaminated, "n_leaked_tokens", "leak_kind")
 
 
 def drop_contaminated(

@@ -185,7 +185,8 @@ def _prefix_tiles(sets: DataFrame, roots: DataFrame, join: JaccardJoin) -> DataF
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     prefixes = _entries(placed).where(f"100 * rest >= {percent} * size")
     reach = f"{100 + percent} * rest div {percent} - size AS reach"
-    entries = materialize(prefixes.selectExpr("token", "set_id", "size", "load", reach, "nvl(root, set_id) AS component"))
+    component = "coalesce(root, set_id) AS component"
+    entries = materialize(prefixes.selectExpr("token", "set_id", "size", "load", reach, component))
 
     sums = named(load="sum(load)", stored="sum(if(reach >= size, load, 0))", size="min(size)", reach="max(reach)")
     parts = materialize(entries.groupBy("token", "component").agg(*sums))

@@ -136,9 +136,9 @@ class QualityRanker:
 
     def best_reject_share(self, features: DataFrame, labels: DataFrame) -> float:
         """The quantile of all rows at which a cut contradicts the fewest labels; of several, the most central."""
-        label = F.col("label")
+        by_label = (F.count_if(F.col("label") == label) for label in (1, 0))
         known = features.join(unanimous_labels(labels), "doc_id", "left")
-        steps, (counts, good, bad) = self._histogram(known, F.count("*"), F.count_if(label == 1), F.count_if(label == 0))
+        steps, (counts, good, bad) = self._histogram(known, F.count("*"), *by_label)
         if not (good.any() and bad.any()):
             return 0.0
         cuts, errors = _cuts_between(steps), np.r_[0, np.cumsum(good - bad)]
@@ -147,7 +147,8 @@ class QualityRanker:
         return float(counts[:n_below].sum() / counts.sum())
 
     def _histogram(self, features: DataFrame, *counts: Column) -> tuple[np.ndarray, list[np.ndarray]]:
-        step = F.greatest(F.least(F.floor(self.strength(F.col("features")) / STEP), F.lit(MAX_STEPS)), F.lit(-MAX_STEPS))
+        unclipped = F.floor(self.strength(F.col("features")) / STEP)
+        step = F.greatest(F.least(unclipped, F.lit(MAX_STEPS)), F.lit(-MAX_STEPS))
         steps, *columns = features.groupBy(step.alias("step")).agg(*counts).toArrow().sort_by("step").columns
         return steps.to_numpy(), [column.to_numpy() for column in columns]
 

@@ -76,7 +76,8 @@ def pairwise_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a ranker that has not seen the labels of the ``held_out`` ones."""
     features = quality_ranking.featurize(read_table(spark, data_dir, "documents"))
     ranker = quality_ranking.train_ranker(features, training_labels(spark, data_dir, "quality"))
-    return quality_ranking.score_documents(features, ranker).select("doc_id", _held_out("quality"), "score", "predicted")
+    scores = quality_ranking.score_documents(features, ranker)
+    return scores.select("doc_id", _held_out("quality"), "score", "predicted")
 
 
 def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,9 @@ class FrameReader:
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
-        end = file.size() - struct.calcsize(FOOTER)
-        n_frames, flags, magic = struct.unpack(FOOTER, file.read_at(struct.calcsize(FOOTER), end)) if end >= 0 else (0, 0, 0)
+        footer_bytes = struct.calcsize(FOOTER)
+        end = file.size() - footer_bytes
+        n_frames, flags, magic = struct.unpack(FOOTER, file.read_at(footer_bytes, end)) if end >= 0 else (0, 0, 0)
         table_bytes = n_frames * ENTRY.itemsize
         if (flags, magic) != (HAS_CHECKSUMS, SEEKABLE_MAGIC) or not 0 < table_bytes <= end:
             raise DamagedFile("The file does not end in a seek table")

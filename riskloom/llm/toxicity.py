@@ -8,7 +8,7 @@ from trees that were grown without it.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -71,7 +71,9 @@ class ToxicityModel:
         return self._scored(docs).where(F.col("score") < threshold).select("row.*")
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, ``label``), in which 1 is toxic.
 
     Labels that are null, not 0 or 1, contradictory or for unknown documents are ignored, and copies of a text
@@ -80,13 +82,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicityTrainin
     spark = docs.sparkSession
     sample = _labelled_sample(docs, labels, settings)
     evidence = _mine_terms(sample, settings.max_mined_terms)
-    folds = (
-        sample.where(F.col("fold") == fold).withColumn("features", _features(spark, _lexicons(evidence, fold, settings)))
-        for fold in range(LEXICON_FOLDS)
-    )
-    measured = next(folds)
-    for rows in folds:
-        measured = measured.unionByName(rows)
+
+    def measure(fold: int) -> DataFrame:
+        features = _features(spark, _lexicons(evidence, fold, settings))
+        return sample.where(F.col("fold") == fold).withColumn("features", features)
+
+    measured = reduce(DataFrame.union, map(measure, range(LEXICON_FOLDS)))
     # The sample is bounded, and one sorted partition makes the trees independent of the cluster.
     examples = materialize(measured.drop("text").repartition(1).sortWithinPartitions("text_hash"))
 

@@ -37,7 +37,8 @@ def plain_terms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     terms = pc.utf8_trim(pc.utf8_lower(words), EDGE_PUNCTUATION)
     irregular = pc.or_(pc.invert(pc.utf8_is_alpha(terms)), pc.match_substring_regex(terms, _STRETCHED))
     suspect = pc.and_(irregular, pc.utf8_is_lower(terms))
-    restored = [re.sub(r"([a-z])\1{2,}", r"\1", term.translate(DISGUISES)) for term in terms.filter(suspect).to_pylist()]
+    spelled = terms.filter(suspect).to_pylist()
+    restored = [re.sub(r"([a-z])\1{2,}", r"\1", term.translate(DISGUISES)) for term in spelled]
     plain = pc.replace_with_mask(terms, suspect, pa.array(restored, terms.type))
     return plain, as_numpy(pc.and_(pc.not_equal(plain, terms), pc.utf8_is_alpha(plain)))
 

@@ -31,6 +31,10 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 2)
 
 
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
 def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, path), 256))
 
@@ -65,7 +69,7 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     shapes = compiled.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     label_counts, path_lengths = (F.lit(sorted(values)).cast("array<int>") for values in shapes)
     host, path = F.col("host"), F.col("path")
-    suffixes = F.array_distinct(F.transform(label_counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+    suffixes = F.array_distinct(F.transform(label_counts, lambda n: _last_labels(host, n)))
     prefixes = F.array_distinct(F.transform(path_lengths, lambda n: F.left(path, n)))
 
     # The id only spreads the rows of a very common URL over many tasks.

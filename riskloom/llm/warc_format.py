@@ -32,7 +32,8 @@ class Record(NamedTuple):
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int = 6) -> bytes:
     """One record as a gzip member of its own. Fields without a value are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    sized = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in sized.items() if value is not None]
     return zlib.compress(VERSIONS[-1] + "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE, level, _GZIP)
 
 
