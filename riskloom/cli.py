@@ -11,7 +11,7 @@ from riskloom.functions.policy import DECLINE_ABOVE
 from riskloom.jobs.retraining import retrain_if_drifted
 from riskloom.jobs.scoring import decision_log, score_new_applicants, score_table
 from riskloom.jobs.training import ModelProject, train_and_register
-from riskloom.models.registry import DEFAULT_ALIAS, ModelTables, NameTakenError, UnknownVersionError
+from riskloom.models.registry import DEFAULT_ALIAS, ModelTables, NameTakenError, UnknownVersionError, list_versions
 from riskloom.models.signature import MissingInputsError
 from riskloom.models.training import BoostingParams
 from riskloom.monitoring.health import describe_columns
@@ -39,7 +39,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files of a stage folder, and count the rejected lines."""
     table = CsvTable(spark, args.table, args.schema)
-    table.rejected(table.load(args.stage, args.by_name)).groupBy("file_name", "reason").count().show(truncate=False)
+    load_id = table.load(args.stage, args.by_name, archive=args.archive)
+    table.rejected(load_id).groupBy("file_name", "reason").count().show(truncate=False)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -54,6 +55,12 @@ def import_versions(spark: SparkSession, args: Arguments) -> None:
     ModelProject(spark, args.project).registry.add_all(ModelTables.read(spark, args.data_dir))
 
 
+def versions(spark: SparkSession, args: Arguments) -> None:
+    """List a project's versions with their aliases, metrics, source and SQL functions."""
+    listing = list_versions(ModelProject(spark, args.project).registry.tables())
+    listing.select("version_name", "aliases", "sql_name", "metrics", "source_table").show(1000, truncate=False)
+
+
 def set_alias(spark: SparkSession, args: Arguments) -> None:
     """Point an alias at a version, to promote it or to roll back."""
     ModelProject(spark, args.project).registry.set_alias(args.alias, args.version)
@@ -81,6 +88,11 @@ def decide_on_arrival(spark: SparkSession, args: Arguments) -> None:
         job.drain()
 
 
+def compact_log(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a decision log as few files in the order of its applicants."""
+    decision_log(spark, args.log).compact(["applicant_id"])
+
+
 def declare_monitor(spark: SparkSession, args: Arguments) -> None:
     """Declare a monitor over a scored table, and describe its columns."""
     monitor = StoredMonitor(spark, args.monitor)
@@ -121,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(load_csv, "stage", "table")
     option("--schema", default=BUREAU_EXTRACT)
     option("--by-name", action="store_true", help="bind fields by header name, not by position")
+    option("--archive", help="purge the stage: move its files to this folder once they are loaded")
     option = add(train, "project", "table")
     option("--features", nargs="+", default=FEATURES)
     option("--label", default=LABEL)
@@ -129,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--depth", type=int, default=BoostingParams.max_depth)
     option("--fill-and-scale", action="store_true", help="package mean filling and scaling with the trees")
     add(import_versions, "project", "data_dir")
+    add(versions, "project")
     add(set_alias, "project", "alias", "version")
     option = add(score, "project", "table", "output")
     option("--version", default=DEFAULT_ALIAS)
@@ -139,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(decide_on_arrival, "project", "landing", "log", "state")
     option("--version", default=DEFAULT_ALIAS)
     option("--every", help="keep running, and look for files at this interval, such as '30 seconds'")
+    add(compact_log, "log")
     option = add(declare_monitor, "monitor", "table")
     option("--baseline")
     option("--roles", type=json.loads, help="a MonitorSpec as JSON; by default the credit monitor's")

@@ -29,6 +29,11 @@ def partition_by(names: Iterable[str]) -> str:
     return f"PARTITION BY {columns}" if columns else ""
 
 
+def same_group(left: str, right: str, names: Iterable[str]) -> str:
+    """A join condition on grouping columns, null being a group like any other."""
+    return " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in quoted(names)) or "true"
+
+
 def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

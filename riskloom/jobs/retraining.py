@@ -18,7 +18,7 @@ from riskloom.operators.performance import sums_by_score
 from riskloom.operators.ranking import roc_area
 from riskloom.operators.sampling import labelled
 from riskloom.schema import FEATURES
-from riskloom.session import in_parallel, local_frame, reusable
+from riskloom.session import in_parallel, local_frame
 
 CONTEST = (
     "retrained boolean, train_rows bigint, test_rows bigint, incumbent_auc double, "
@@ -31,17 +31,24 @@ class RetrainPolicy:
     """Retrain when the mean score of the last ``signal_days`` is over ``max_shift`` from the baseline's.
 
     The last ``holdout_days`` are kept out of training and decide between incumbent and challenger.
+    A loop whose challenger lost tries again once it has been given ``retry_label_growth`` more labels.
     """
 
     signal_days: int = 7
     max_shift: float = 0.05
     holdout_days: int = 5
+    retry_label_growth: float = 0.25
     params: BoostingParams = BoostingParams()
     features: Sequence[str] = FEATURES
 
     def signals(self, shift: float | None) -> bool:
         return shift is not None and abs(shift) > self.max_shift
 
+    def split(self, known: DataFrame, today: datetime.date) -> tuple[DataFrame, DataFrame]:
+        """The rows to train on, and the holdout."""
+        cutoff = sql.date(today - datetime.timedelta(days=self.holdout_days))
+        return known.where(f"scored_at < {cutoff}"), known.where(f"scored_at >= {cutoff}")
+
 
 def score_shift(recent: DataFrame, baseline: DataFrame) -> float | None:
     """The recent rows' mean ``prob_default`` less the baseline's, or None if either has no score."""
@@ -51,16 +58,13 @@ def score_shift(recent: DataFrame, baseline: DataFrame) -> float | None:
 
 
 def hold_contest(
-    project: ModelProject, scored: DataFrame, today: datetime.date, policy: RetrainPolicy, challenger: str | None
+    project: ModelProject, training: DataFrame, holdout: DataFrame, policy: RetrainPolicy, challenger: str | None
 ) -> dict[str, Any]:
     """Measure the incumbent's scores on the holdout and, given a name for one, against a challenger.
 
     Nothing is trained without labelled rows. A challenger that is registered already is not trained
     again, so a contest that was cut short can be repeated. Returns a ``CONTEST`` record.
     """
-    known = labelled(scored, "actual_default").where(f"{sql.probability('prob_default')} IS NOT NULL")
-    cutoff = sql.date(today - datetime.timedelta(days=policy.holdout_days))
-    training, holdout = known.where(f"scored_at < {cutoff}"), known.where(f"scored_at >= {cutoff}")
     train_rows, (test_rows, incumbent_auc) = in_parallel(project.spark, training.count, lambda: _measure(holdout))
     sizes = {"train_rows": train_rows, "test_rows": test_rows}
     result = {**sizes, "incumbent_auc": incumbent_auc, "retrained": False, "challenger_auc": None, "promoted": False}
@@ -71,10 +75,10 @@ def hold_contest(
         auc = project.registry.load(challenger).metrics["auc"]
     else:
         version = train(training, policy.features, "actual_default", policy.params)
-        _, auc = _measure(reusable(holdout.select("actual_default", probability(version).alias("prob_default"))))
+        _, auc = _measure(holdout.select("actual_default", probability(version).alias("prob_default")))
         metrics = {"auc": auc, "incumbent_auc": incumbent_auc}
         project.runs.log(EXPERIMENT, Run(challenger, {**asdict(policy.params), **sizes}, metrics))
-        project.registry.register(replace(version, metrics=metrics, comment=f"Retrained on {today}"), challenger)
+        project.registry.register(replace(version, metrics=metrics, comment="Retrained after drift"), challenger)
     promoted = auc is not None and incumbent_auc is not None and auc > incumbent_auc
     if promoted:
         project.registry.set_alias(PRODUCTION_ALIAS, challenger)
@@ -92,7 +96,8 @@ def retrain_if_drifted(
     today = today or datetime.date.today()
     shift = score_shift(Windows.last_days(policy.signal_days, today).assign(scored, "scored_at"), baseline)
     challenger = project.registry.next_name() if policy.signals(shift) else None
-    contest = hold_contest(project, scored, today, policy, challenger)
+    known = labelled(scored, "actual_default").where(f"{sql.probability('prob_default')} IS NOT NULL")
+    contest = hold_contest(project, *policy.split(known, today), policy, challenger)
     return local_frame(project.spark, [{"score_shift": shift, **contest}], f"score_shift double, {CONTEST}")
 
 

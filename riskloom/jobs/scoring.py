@@ -16,6 +16,7 @@ from riskloom.monitoring.health import validate_source
 from riskloom.monitoring.spec import CREDIT_MONITOR
 from riskloom.operators.profile import clear_out_of_range
 from riskloom.operators.records import lookup
+from riskloom.operators.sampling import with_draws
 from riskloom.schema import DECISION_LOG, FEATURE_DEFINITIONS, LABEL, Feature
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog, open_table, replace_table
@@ -107,9 +108,13 @@ class CleanThenScore:
         self.steps.add({**attempt, "status": "SUCCEEDED", "error": None})
 
 
-def spread_over_days(last_day: datetime.date, days: int = 40, seed: int = 42) -> Column:
-    """A random midnight among the last days, which gives a trial monitor some history to show."""
-    return F.expr(f"CAST(date_sub({sql.date(last_day)}, int(rand({seed}) * {days})) AS timestamp_ntz)")
+def spread_over_days(rows: DataFrame, last_day: datetime.date, days: int = 40, seed: int = 42) -> DataFrame:
+    """Add as ``scored_at`` a midnight among the last days, which gives a trial monitor some history to show.
+
+    Each row's day depends on the rows and the seed alone, and copies of a row get days of their own.
+    """
+    midnight = f"CAST(date_sub({sql.date(last_day)}, int(_draw % {days})) AS timestamp_ntz)"
+    return with_draws(rows, seed).withColumn("scored_at", F.expr(midnight)).drop("_draw")
 
 
 def build_monitor_source(
@@ -118,19 +123,20 @@ def build_monitor_source(
     output: str,
     scored_at: Column | None = None,
     label: str = LABEL,
+    segments: Sequence[str] = (),
 ) -> tuple[DataFrame, Row]:
     """Replace the table that a monitor reads, partitioned by day, and return it with its counts of faulty rows.
 
-    Rows are stamped with the time of the run unless ``scored_at`` says otherwise.
+    Rows keep their ``segments``, and are stamped with the time of the run unless ``scored_at`` says otherwise.
     """
-    scored = applications.selectExpr("applicant_id", *sql.quoted([*version.features, label])).withColumns(
-        {
-            "prob_default": probability(version),
-            "actual_default": F.col(sql.quote(label)),
-            "scored_at": time_of_run() if scored_at is None else scored_at,
-        }
+    require_inputs(applications, version.inputs)
+    scored = applications.select(
+        *sql.quoted(["applicant_id", *version.features, *segments]),
+        probability(version).alias("prob_default"),
+        F.col(sql.quote(label)).alias("actual_default"),
+        (time_of_run() if scored_at is None else scored_at).alias("scored_at"),
     )
     partition = CREDIT_MONITOR.partition
     derived = {"predicted_default": predicted_class("prob_default"), partition: F.col("scored_at").cast("date")}
-    stored = replace_table(scored.drop(label).withColumns(derived), output, partitions=[partition])
+    stored = replace_table(scored.withColumns(derived), output, partitions=[partition])
     return stored, validate_source(stored, CREDIT_MONITOR).first()

@@ -1,6 +1,7 @@
 """Model versions measured on the same rows, to choose among them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +12,16 @@ from riskloom.models.version import ModelVersion
 from riskloom.operators.performance import sums_by_score
 from riskloom.operators.ranking import roc_area, score_counts, summarize_ranking
 from riskloom.operators.sampling import labelled
-from riskloom.session import on_all_cores, reusable
 
 
 def compare_versions(
     rows: DataFrame, versions: Sequence[ModelVersion], label: str, threshold: float = DECLINE_ABOVE
 ) -> DataFrame:
     """Each version's ranking quality on the labelled rows, and the book that it would have approved."""
-    known = on_all_cores(labelled(rows, label))
-    scores = score_with_each(known, versions, [label]).toDF("label", "version_name", "score")
+    scores = score_with_each(labelled(rows, label), versions, [label]).toDF("label", "version_name", "score")
     approved = f"FILTER (WHERE score <= {sql.number(threshold)})"
     summary = summarize_ranking(
-        score_counts(reusable(scores), ["version_name"]),
+        score_counts(scores, ["version_name"]),
         ["version_name"],
         count_used="sum(pos + neg)",
         approval_rate=f"coalesce(sum(pos + neg) {approved}, 0) / sum(pos + neg)",
@@ -33,6 +32,20 @@ def compare_versions(
     )
 
 
+def with_evidence(rows: DataFrame, table: str, versions: Sequence[ModelVersion], label: str) -> list[ModelVersion]:
+    """The versions with their metrics on a table's labelled rows, and with that table and its columns as lineage."""
+    measured = {row.version_name: row for row in compare_versions(rows, versions, label).collect()}
+    documented = []
+    for version in versions:
+        metrics = {"n_rows": 0.0, "auc": None, "ks_statistic": None}
+        if row := measured.get(version.name):
+            metrics = {"n_rows": float(row.count_used), "auc": row.auc, "ks_statistic": row.ks_statistic}
+        comment = version.comment or f"{len(version.trees)} boosted trees, measured on {table}"
+        lineage = {"source_table": table, "source_columns": tuple(version.features)}
+        documented.append(replace(version, metrics=metrics, comment=comment, **lineage))
+    return documented
+
+
 def versions_by_group(
     rows: DataFrame,
     versions: Sequence[ModelVersion],
@@ -43,7 +56,7 @@ def versions_by_group(
     """Each version's volume, mean score, approval rate and ROC area in every group, such as a day."""
     keys = ["version_name", *by]
     counts = sums_by_score(
-        reusable(score_with_each(on_all_cores(rows), versions, [*by, label])),
+        score_with_each(rows, versions, [*by, label]),
         "prob_default",
         label,
         keys,
@@ -63,8 +76,7 @@ def versions_by_group(
 
 def learning_curve(rows: DataFrame, version: ModelVersion, label: str, every: int = 10) -> DataFrame:
     """The ROC area after every so many trees, and what those trees added to it."""
-    known = on_all_cores(labelled(rows, label))
-    margins = staged_margins(known, version, every, [label]).toDF("label", "tree_no", "score")
-    return roc_area(score_counts(reusable(margins), ["tree_no"]), ["tree_no"]).selectExpr(
+    margins = staged_margins(labelled(rows, label), version, every, [label]).toDF("label", "tree_no", "score")
+    return roc_area(score_counts(margins, ["tree_no"]), ["tree_no"]).selectExpr(
         "tree_no", "auc", "auc - lag(auc) OVER (ORDER BY tree_no) AS auc_gain", "n_pos + n_neg AS count_used"
     )

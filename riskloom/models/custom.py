@@ -1,7 +1,11 @@
 """Models written by the user, for what one version cannot do: chains, rules or several outputs."""
 
+import io
+import uuid
+import zipfile
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from pathlib import Path
 from typing import Any
 
 import pandas as pd
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.models.predictor import Predictor
 from riskloom.models.version import ModelVersion
+from riskloom.schema import FEATURE_DEFINITIONS, Feature
+from riskloom.sources.files import Folder
 
 MAX_ARTIFACT_BYTES = 1024 * 1024 * 1024
 
@@ -30,6 +36,33 @@ class CustomModel:
     outputs: str
     artifacts: Mapping[str, Any] = field(default_factory=dict)
     code_paths: Sequence[str] = ()
+    name: str = ""
+    metrics: Mapping[str, float | None] = field(default_factory=dict)
+    comment: str | None = None
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the code, the artifacts and a copy of the helper modules in a new folder."""
+        folder = Folder(spark, path)
+        for helper in map(Path, self.code_paths):
+            packed = io.BytesIO(helper.read_bytes() if helper.suffix == ".zip" else b"")
+            if helper.suffix != ".zip":
+                with zipfile.ZipFile(packed, "w") as archive:
+                    archive.writestr(helper.name, helper.read_bytes())
+            # Spark knows the files that it ships by their names alone.
+            folder.write(f"helpers-{uuid.uuid4().hex}.zip", packed.getvalue())
+        folder.write("model.pickle", cloudpickle.dumps(vars(replace(self, code_paths=()))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CustomModel":
+        """Read a saved model, and ship its helpers. This runs the stored code, so the folder must be trusted.
+
+        A session imports each module name once, so versions with different helpers need different module names.
+        """
+        folder = Folder(spark, path)
+        for name in folder.names():
+            if name.endswith(".zip"):
+                spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        return cls(**cloudpickle.loads(folder.read("model.pickle")))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the output columns to ``rows``."""
@@ -75,3 +108,30 @@ def screened_model(screen: ModelVersion, full: ModelVersion, low: float, high: f
         outputs="screen_prob double, decided_by string, prob_default double",
         artifacts={"screen": screen, "full": full},
     )
+
+
+@dataclass(frozen=True)
+class RangeGuard:
+    """A preprocessor that makes values outside their range missing or, with ``clamp``, the nearest end."""
+
+    clamp: bool = False
+    features: Sequence[Feature] = FEATURE_DEFINITIONS
+
+    def transform(self, batch: pd.DataFrame) -> tuple[pd.DataFrame, pd.Series]:
+        """The guarded features, and how many of each row's values changed. Missing values pass unchanged."""
+        limits = pd.DataFrame(self.features, columns=Feature._fields).set_index("name")
+        values = batch[limits.index].astype("float64")
+        outside = values.lt(limits.low) | values.gt(limits.high)
+        guarded = values.clip(limits.low, limits.high, axis=1) if self.clamp else values.mask(outside)
+        return guarded, outside.sum(axis=1)
+
+
+def guarded_model(preprocessor: RangeGuard, version: ModelVersion) -> CustomModel:
+    """A version behind a preprocessor, which also reports how many values it changed."""
+
+    def predict(batch: pd.DataFrame, artifacts: Mapping[str, Any]) -> pd.DataFrame:
+        guarded, n_changed = artifacts["preprocessor"].transform(batch)
+        return pd.DataFrame({"prob_default": artifacts["model"].predict_proba(guarded), "n_changed": n_changed})
+
+    artifacts = {"preprocessor": preprocessor, "model": version}
+    return CustomModel(predict, version.features, "prob_default double, n_changed int", artifacts)

@@ -1,6 +1,7 @@
 """Model versions as tables, found by name or alias in any letter case."""
 
 import datetime
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.models.scoring import MODEL_NAME, register_functions
+from riskloom.models.custom import CustomModel
+from riskloom.models.scoring import MODEL_NAME, register_functions, versioned_name
 from riskloom.models.version import Input, ModelVersion, Node
 from riskloom.session import in_parallel, local_frame
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog, table_path
 
+AnyVersion = ModelVersion | CustomModel
+
 DEFAULT_ALIAS = "default"
 PRODUCTION_ALIAS = "production"
 
@@ -28,7 +32,7 @@ _NODES = (
 _VERSION = (
     f"version_name string, created_at timestamp_ntz, base_margin double, inputs {_INPUTS}, "
     "infinite_is_missing boolean, metrics map<string,double>, comment string, source_table string, "
-    "source_columns array<string>"
+    "source_columns array<string>, outputs string, custom_folder string"
 )
 
 
@@ -82,10 +86,10 @@ class ModelTables:
     def signature(self, requested: str) -> tuple[Input, ...]:
         return tuple(Input(*model_input) for model_input in self._headers[self.resolve(requested)].inputs)
 
-    def load(self, requested: str = DEFAULT_ALIAS) -> ModelVersion:
+    def load(self, requested: str = DEFAULT_ALIAS) -> AnyVersion:
         return self.load_all([requested])[0]
 
-    def load_all(self, requested: Iterable[str] | None = None) -> list[ModelVersion]:
+    def load_all(self, requested: Iterable[str] | None = None) -> list[AnyVersion]:
         """The requested versions, or all of them, in one read of the trees."""
         names = self.names if requested is None else [self.resolve(name) for name in requested]
         stored = self.trees.where(F.col("version_name").isin(names)).toArrow().sort_by("tree_no")
@@ -93,7 +97,9 @@ class ModelTables:
         for name, nodes in zip(stored["version_name"].to_pylist(), stored["nodes"]):
             trees[name].append(tuple(map(Node, *(field.to_pylist() for field in nodes.values.flatten()))))
         return [
-            ModelVersion(
+            CustomModel.load(self.versions.sparkSession, header.custom_folder)
+            if header.custom_folder
+            else ModelVersion(
                 name=header.version_name,
                 inputs=self.signature(header.version_name),
                 trees=tuple(trees[header.version_name]),
@@ -109,16 +115,17 @@ class ModelTables:
 
 
 class ModelRegistry:
-    """A folder of versions that never change once stored, and of aliases that can be moved among them."""
+    """One model: a folder of versions that never change once stored, and of aliases that can be moved among them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._versions = AppendLog(spark, f"{path}/versions", f"{_VERSION}, trees array<{_NODES}>")
         self._aliases = Journal(spark, f"{path}/aliases")
 
-    def add_all(self, source: ModelTables) -> None:
-        """Take over the versions and aliases of a set of tables."""
-        in_parallel(self.spark, *(partial(self.register, each, each.name) for each in source.load_all()))
+    def add_all(self, source: ModelTables, annotated: Iterable[AnyVersion] | None = None) -> None:
+        """Take over the aliases of a set of tables, and its versions either as they are or as ``annotated``."""
+        in_parallel(self.spark, *(partial(self.register, each, each.name) for each in annotated or source.load_all()))
         for alias, name in source.aliases.items():
             self.set_alias(alias, name)
 
@@ -136,8 +143,8 @@ class ModelRegistry:
             number += 1
         return f"v{number}"
 
-    def register(self, version: ModelVersion, name: str | None = None) -> ModelVersion:
-        """Store a version under an unused name, made up if none is given, and return it so named."""
+    def register(self, version: AnyVersion, name: str | None = None) -> AnyVersion:
+        """Store trees or a custom model under an unused name, made up if none is given, and return it so named."""
         named = replace(version, name=name or self.next_name())
         self.require_free(named.name)
         record = {
@@ -146,6 +153,10 @@ class ModelRegistry:
             "created_at": datetime.datetime.now(datetime.UTC).replace(tzinfo=None),
             "metrics": list(named.metrics.items()),
         }
+        if isinstance(named, CustomModel):
+            record["inputs"] = [Input(feature, "any") for feature in named.inputs]
+            record["custom_folder"] = f"custom/{uuid.uuid4().hex}"
+            named.save(self.spark, f"{self.path}/{record['custom_folder']}")
         row = local_frame(self.spark, [record], self._versions.schema.toDDL())
         self._versions.append(row, folder_name(named.name))
         return named
@@ -159,9 +170,15 @@ class ModelRegistry:
         targets = {**self._alias_targets(), alias.lower(): version_name.lower()}
         self._aliases.add({"moved_at": datetime.datetime.now(datetime.UTC), "aliases": targets})
 
+    def target_of(self, alias: str) -> str:
+        """The lower-case name of the version on which an alias has been set. This runs no Spark job."""
+        if alias.lower() not in (targets := self._alias_targets()):
+            raise UnknownVersionError(f"The alias {alias!r} has not been set")
+        return targets[alias.lower()]
+
     def tables(self) -> ModelTables:
         """The registry as it is now. Until ``default`` is set, it names the oldest version."""
-        stored = self._versions.read()
+        stored = self._versions.read().withColumn("custom_folder", F.concat(F.lit(f"{self.path}/"), "custom_folder"))
         targets = {alias: sql.text(name) for alias, name in self._alias_targets().items()}
         targets.setdefault(DEFAULT_ALIAS, "first(lower(version_name)) OVER (ORDER BY created_at)")
         matches = (f"if(lower(version_name) = {name}, {sql.text(alias)}, NULL)" for alias, name in targets.items())
@@ -171,7 +188,7 @@ class ModelRegistry:
             trees.selectExpr("version_name", "position + 1 AS tree_no", "nodes"),
         )
 
-    def load(self, requested: str = DEFAULT_ALIAS) -> ModelVersion:
+    def load(self, requested: str = DEFAULT_ALIAS) -> AnyVersion:
         return self.tables().load(requested)
 
     def _alias_targets(self) -> Mapping[str, str]:
@@ -181,13 +198,39 @@ class ModelRegistry:
 def register_all_functions(tables: ModelTables, model_name: str = MODEL_NAME) -> list[str]:
     """Make every version and alias callable from SQL as ``<model>_<name>_predict_proba`` and ``_predict``.
 
-    The model's name alone calls the default version. Call this again after moving an alias.
+    A custom model has only ``_predict``. The model's name alone calls the default version.
+    Call this again after moving an alias.
     """
     versions = {version.name: version for version in tables.load_all()}
-    prefixes = {f"{model_name}_{name}": tables.resolve(name) for name in (*tables.names, *tables.aliases)}
+    prefixes = {versioned_name(model_name, name): tables.resolve(name) for name in (*tables.names, *tables.aliases)}
     prefixes[model_name] = tables.resolve(DEFAULT_ALIAS)
-    spark = tables.versions.sparkSession
-    return [f for prefix, name in prefixes.items() for f in register_functions(spark, versions[name], prefix)]
+    spark, registered = tables.versions.sparkSession, []
+    for prefix, name in prefixes.items():
+        if isinstance(versions[name], CustomModel):
+            registered.append(f"{prefix}_predict")
+            versions[name].register(spark, registered[-1])
+        else:
+            registered += register_functions(spark, versions[name], prefix)
+    return registered
+
+
+def list_versions(tables: ModelTables, model_name: str = MODEL_NAME) -> DataFrame:
+    """One row for each version and function, with aliases, signature, metrics and lineage, from the records alone.
+
+    ``sql_name`` is what ``register_all_functions`` calls the function.
+    """
+    prefixes = (f"{sql.text(name)}, {sql.text(versioned_name(model_name, name))}" for name in ["", *tables.names])
+    functions = "explode(nvl2(custom_folder, array('PREDICT'), array('PREDICT', 'PREDICT_PROBA'))) AS function_name"
+    return tables.versions.selectExpr("*", functions).selectExpr(
+        f"{sql.text(model_name)} AS model_name",
+        "version_name",
+        "function_name",
+        f"map({', '.join(prefixes)})[version_name] || '_' || lower(function_name) AS sql_name",
+        "sort_array(transform(aliases, alias -> lower(alias))) AS aliases",
+        "inputs.feature AS input_names",
+        "inputs.data_type AS input_types",
+        *("outputs", "metrics", "comment", "source_table", "source_columns", "created_at"),
+    )
 
 
 def folder_name(name: str) -> str:

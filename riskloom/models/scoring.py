@@ -4,6 +4,7 @@ Only the feature columns cross to Python, as Arrow batches, and nothing is shuff
 a Python function again for a filter on its result, so store scores before filtering on them.
 """
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -97,6 +98,11 @@ def label_elements(
     return exploded.selectExpr(*sql.quoted(keep), f"array({', '.join(labels)})[_position] AS {label}", value)
 
 
+def versioned_name(model_name: str, version_name: str) -> str:
+    """How the SQL functions of a version or an alias begin. Other characters are spelled by their code points."""
+    return re.sub(r"[^a-z0-9_]", lambda odd: f"_{ord(odd[0]):x}_", f"{model_name}_{version_name}".lower())
+
+
 def register_functions(spark: SparkSession, version: ModelVersion, name: str = MODEL_NAME) -> list[str]:
     """Make a version callable from SQL with its inputs by position, and return the functions' names.
 
@@ -125,7 +131,7 @@ def register_functions(spark: SparkSession, version: ModelVersion, name: str = M
 
 
 def score_in_sql(rows: DataFrame, version: ModelVersion, name: str = MODEL_NAME) -> DataFrame:
-    """Register a version under ``name``, and add ``prob_default`` as an analyst would: with a SQL call."""
-    register_functions(rows.sparkSession, version, name)
-    call = f"{name}_predict_proba({sql.listed(version.features)}).{CLASS_FIELDS[1]}"
+    """Add ``prob_default`` as an analyst would: with a SQL call. The model's bare name keeps its meaning."""
+    predict_proba, _ = register_functions(rows.sparkSession, version, versioned_name(name, version.name))
+    call = f"{predict_proba}({sql.listed(version.features)}).{CLASS_FIELDS[1]}"
     return rows.sparkSession.sql(f"SELECT *, {call} AS prob_default FROM {{rows}}", rows=rows)

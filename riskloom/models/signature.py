@@ -29,10 +29,24 @@ def require_inputs(rows: DataFrame, inputs: Sequence[Input]) -> None:
         raise MissingInputsError(absent)
 
 
+def _exact_cast(model_input: Input, given_type: str) -> str:
+    column = sql.quote(model_input.feature)
+    if given_type == model_input.data_type.lower():
+        return column
+    cast = f"try_cast({column} AS {model_input.data_type})"
+    complaint = sql.text(f"{model_input.feature} must be {model_input.data_type}, but holds ")
+    return f"""CASE WHEN {column} IS NULL OR isnan(try_cast({column} AS double)) THEN NULL
+                    WHEN {cast} = {column} THEN {cast} ELSE raise_error({complaint} || string({column})) END"""
+
+
 def conform(rows: DataFrame, inputs: Sequence[Input]) -> DataFrame:
-    """The table's other columns, followed by the inputs in the signature's order, spelling and types."""
+    """The table's other columns, followed by the inputs in the signature's order, spelling and types.
+
+    Where a type changes, NaN becomes null, and a value that would change fails the job with its column's name.
+    """
     require_inputs(rows, inputs)
-    casts = {i.feature: f"CAST({sql.quote(i.feature)} AS {i.data_type})" for i in inputs}
+    given = {name.lower(): data_type for name, data_type in rows.dtypes}
+    casts = {i.feature: _exact_cast(i, given[i.feature.lower()]) for i in inputs}
     features = {name.lower() for name in casts}
     others = [name for name in rows.columns if name.lower() not in features]
     return rows.select(*sql.quoted(others), *sql.named(**casts))

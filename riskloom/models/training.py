@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions import sql
 from riskloom.models.preprocessing import FeatureStatistics
 from riskloom.models.version import MAX_NODES, Input, ModelVersion, Node, Tree
-from riskloom.operators.sampling import labelled
+from riskloom.operators.sampling import labelled, with_draws
 from riskloom.session import checkpoint, shared_folder
 
 # Spark's trees take no missing values. They train on this stand-in, which lies below every real value,
 # so a split can set missing values apart and they go left at every other split.
 _MISSING = -1e300
-_MIN_ROWS_PER_TASK = 10_000
+# The number of tasks and their size grow alike with the rows, from the first size up to the second.
+_ROWS_FOR_ONE_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -87,23 +88,22 @@ def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bo
 
 
 def _examples(training: DataFrame, inputs: Sequence[Input], label: str) -> DataFrame:
-    """The prepared rows as vectors, in partitions of even size.
+    """The prepared rows as vectors, in partitions that depend on the rows alone.
 
-    Boosting pairs rows with their residuals by position. The checkpoint gives a partition that is
-    recomputed after an executor's loss the same rows in the same order.
+    Spark samples rows by their place in a partition, so the same rows and seed then give the same trees on
+    any cluster. The checkpoint keeps those places when a partition is recomputed after an executor's loss.
     """
     n_rows = training.count()
     if not n_rows:
         raise ValueError(f"No row has a {label} of 0 or 1 to learn from")
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
     prepared = {}
     for position, (feature, _, fill_value, center, spread) in enumerate(inputs):
         filled = f"coalesce({sql.finite(feature)}, {sql.number(fill_value)})"
         scaled = f"({filled} - {sql.number(center)}) / {sql.number(spread)}"
         prepared[f"x{position}"] = f"greatest({scaled}, {sql.number(_MISSING)})"
     table = training.select(*sql.named(**prepared, label=f"double({sql.quote(label)})"))
-    ordered = table.repartition(tasks).sortWithinPartitions(*table.columns)
+    ordered = with_draws(table, seed=0).repartition(tasks, "_draw").sortWithinPartitions("_draw")
     vectors = VectorAssembler(inputCols=list(prepared), outputCol="features").transform(ordered)
     return checkpoint(vectors.select("features", "label"))
 

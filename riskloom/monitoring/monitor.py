@@ -1,7 +1,7 @@
 """A monitor: metrics over a scored table, computed when they are asked for."""
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -96,6 +96,17 @@ class Monitor:
         """The features, predictions and actuals."""
         return [name for name, role in self.roles.items() if role not in ("id", "timestamp", "segment", "ignored")]
 
+    @property
+    def actuals(self) -> list[str]:
+        return [name for name, role in self.roles.items() if role.startswith("actual")]
+
+    @property
+    def undeclared_metrics(self) -> list[str]:
+        """The performance metrics of the kind of model that this one is not."""
+        if not self.spec.predicted_value:
+            return list(FORECAST_METRICS)
+        return [] if self.spec.score or self.spec.predicted_class else list(CLASSIFIER_METRICS)
+
     @property
     def date_column(self) -> str:
         """The column by which to select days: the source's partition if it has one, else the timestamp."""
@@ -108,29 +119,32 @@ class Monitor:
         numeric = numeric_columns(self.source)
         return [name for name in columns if name in numeric]
 
+    def usable_rule(self, column: str) -> Callable[[str], str]:
+        rules = {"prediction_score": sql.probability, "prediction_class": sql.binary, "actual_class": sql.binary}
+        return rules.get(self.roles[column], sql.finite)
+
     def usable_values(self, columns: Sequence[str]) -> dict[str, str]:
         """For each numeric column, the expression of the values that drift may use, given its role."""
-        rules = {"prediction_score": sql.probability, "prediction_class": sql.binary, "actual_class": sql.binary}
         if unfit := [name for name in columns if name not in self.numeric(columns)]:
             raise ValueError(f"The source has no numeric column named {', '.join(unfit)}")
-        return {name: rules.get(self.roles[name], sql.finite)(name) for name in columns}
+        return {name: self.usable_rule(name)(name) for name in columns}
 
     def profile(self, columns: Sequence[str]) -> BaselineProfile:
         return self._profile or BaselineProfile.fit(self._required_baseline(), self.usable_values(columns))
 
     def performance(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
-        rows, within = self._in_segments(self.rows_in(windows), segments)
+        rows, within = self.in_segments(self.rows_in(windows), segments)
         columns = self.spec.score, self.spec.predicted_class, self.spec.actual_class
         return classifier_metrics(rows, *columns, ["day", *within])
 
     def forecast_errors(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
-        rows, within = self._in_segments(self.rows_in(windows), segments)
+        rows, within = self.in_segments(self.rows_in(windows), segments)
         return regression_metrics(rows, self.spec.predicted_value, self.spec.actual_value, ["day", *within])
 
     def statistics(
         self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> DataFrame:
-        rows, within = self._in_segments(self.rows_in(windows), segments)
+        rows, within = self.in_segments(self.rows_in(windows), segments)
         return column_statistics(rows, columns, ["day", *within])
 
     def histogram_drift(
@@ -148,6 +162,16 @@ class Monitor:
         rows, baseline, within = self.drift_sides(windows, segments)
         return drift.category_drift(rows, baseline, columns, ["day"], within)
 
+    def binned_drift(
+        self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
+    ) -> DataFrame:
+        """``psi`` and ``js_distance`` of any columns: numbers by ``histogram_drift``, text by ``category_drift``."""
+        numeric = self.numeric(columns)
+        text = [name for name in columns if name not in numeric]
+        kinds = (self.histogram_drift, numeric), (self.category_drift, text)
+        parts = (measure(names, windows, segments).drop("n_unseen") for measure, names in kinds if names)
+        return reduce(DataFrame.unionByName, parts)
+
     def mean_drift(
         self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> DataFrame:
@@ -166,19 +190,18 @@ class Monitor:
         """One metric as ``METRIC_ROWS``. Drift and statistics need a column. Both names ignore case."""
         name = name.upper()
         columns = [known for known in self.roles if known.lower() == (column or "").lower()]
-        binned = self.histogram_drift if self.numeric(columns) else self.category_drift
         for family, compute, metrics in (
             ("performance", self.performance, CLASSIFIER_METRICS),
             ("performance", self.forecast_errors, FORECAST_METRICS),
             ("statistic", partial(self.statistics, columns), STATISTICS),
-            ("drift", partial(binned, columns), HISTOGRAM_METRICS),
+            ("drift", partial(self.binned_drift, columns), HISTOGRAM_METRICS),
             ("drift", partial(self.mean_drift, columns), MEAN_METRICS),
             ("drift", partial(self.wasserstein, columns), WASSERSTEIN_METRICS),
         ):
             if name in metrics:
                 if family != "performance" and not columns:
                     raise ValueError(f"{name} needs a column of the source, not {column!r}")
-                return _metric_rows([(family, compute(windows, segments), {name: metrics[name]})])
+                return metric_rows([(family, compute(windows, segments), {name: metrics[name]})])
         raise ValueError(f"There is no metric named {name}")
 
     def accuracy_metrics(self, windows: Windows = Windows(), segments: Sequence[str] = ()) -> DataFrame:
@@ -188,39 +211,36 @@ class Monitor:
             parts.append(("performance", self.forecast_errors(windows, segments), FORECAST_METRICS))
         if self.spec.score or self.spec.predicted_class or not parts:
             parts.append(("performance", self.performance(windows, segments), CLASSIFIER_METRICS))
-        return _metric_rows(parts)
+        return metric_rows(parts)
 
     def column_metrics(
         self, columns: Sequence[str], windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> DataFrame:
         """Every statistic of the columns and, if there is a baseline, every drift metric, as ``METRIC_ROWS``."""
         parts = [("statistic", self.statistics(columns, windows, segments), STATISTICS)]
-        numeric = self.numeric(columns)
-        text = [name for name in columns if name not in numeric]
-        if self.baseline is not None and numeric:
-            parts.append(("drift", self.histogram_drift(numeric, windows, segments), HISTOGRAM_METRICS))
+        if self.baseline is not None:
+            parts.append(("drift", self.binned_drift(columns, windows, segments), HISTOGRAM_METRICS))
+        if self.baseline is not None and (numeric := self.numeric(columns)):
             parts.append(("drift", self.mean_drift(numeric, windows, segments), MEAN_METRICS))
             parts.append(("drift", self.wasserstein(numeric, windows, segments), WASSERSTEIN_METRICS))
-        if self.baseline is not None and text:
-            parts.append(("drift", self.category_drift(text, windows, segments), HISTOGRAM_METRICS))
-        return _metric_rows(parts)
+        return metric_rows(parts)
 
     def drift_sides(
         self, windows: Windows = Windows(), segments: Sequence[str] = ()
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """The source rows that have drift, the baseline, and the columns on which they are matched."""
-        baseline, within = self._in_segments(self._required_baseline(), segments)
+        baseline, within = self.in_segments(self._required_baseline(), segments)
         rows = self.rows_in(windows)
         if self.baseline_since:
             rows = rows.where(f"{sql.quote(self.date_column)} >= {sql.date(self.baseline_since)}")
-        return self._in_segments(rows, segments)[0], baseline, within
+        return self.in_segments(rows, segments)[0], baseline, within
 
     def _required_baseline(self) -> DataFrame:
         if self.baseline is None:
             raise BaselineNotSetError
         return self.baseline
 
-    def _in_segments(self, rows: DataFrame, segments: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    def in_segments(self, rows: DataFrame, segments: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """Repeat each row once for every segment column, so that one aggregate serves them all."""
         if not segments:
             return rows, []
@@ -230,7 +250,7 @@ class Monitor:
         return rows.selectExpr("*", sql.stack(cells, SEGMENT)), SEGMENT
 
 
-def _metric_rows(parts: Sequence[tuple[str, DataFrame, Mapping[str, tuple[str, str]]]]) -> DataFrame:
+def metric_rows(parts: Sequence[tuple[str, DataFrame, Mapping[str, tuple[str, str]]]]) -> DataFrame:
     defaults = {"segment_column": sql.text(OVERALL), "segment_value": "string(NULL)", "column_name": "string(NULL)"}
     order = [column.split()[0] for column in METRIC_ROWS.split(", ")]
     frames = []

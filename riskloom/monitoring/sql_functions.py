@@ -1,214 +1,136 @@
 """Monitor metrics as SQL table functions, for dashboards.
 
     SELECT * FROM monitor_performance_metric('credit', 'ROC_AUC', '7 DAY', DATE '2024-01-01', current_date())
-    SELECT * FROM monitor_drift_metric('credit', 'WASSERSTEIN', 'fico_score', '1 DAY', NULL, current_date())
+    SELECT * FROM monitor_drift_metric('credit', 'JENSEN_SHANNON', 'channel', '1 DAY', NULL, NULL, 'product_type')
     SELECT * FROM monitor_stat_metric('credit', 'AVG', 'prob_default', '1 DAY', NULL, NULL)
 
-Each returns ``event_timestamp``, ``metric``, ``column_name``, ``metric_value`` and ``count_used`` for
-the windows from the start date up to the end date. A function is a union with a branch for each
-monitor and kind of metric. Spark folds constant arguments into it, which leaves one branch that scans
-only the columns and days that the call asks for.
+Each returns a row for every window from the start date up to the end date and, if a last argument names a
+segment column, for each of its values. Calls read only the aggregates that the monitor has stored. A function
+is a union with a branch for each monitor and kind of metric. Spark folds constant arguments into it, which
+leaves one branch that scans only the level, column and days that the call asks for.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from riskloom.functions import sql
+from riskloom.monitoring.aggregates import Pooled, pooled_statements
 from riskloom.monitoring.monitor import (
     CLASSIFIER_METRICS,
     FORECAST_METRICS,
     HISTOGRAM_METRICS,
     MEAN_METRICS,
+    OVERALL,
     STATISTICS,
     WASSERSTEIN_METRICS,
     BaselineNotSetError,
-    Monitor,
 )
-from riskloom.monitoring.spec import FIRST_MONDAY, GRANULARITY, Windows, window_start
-from riskloom.operators import performance
-from riskloom.operators.bins import MAX_BINS
-from riskloom.operators.columns import STATISTIC_AGGREGATES, statistic_values
-from riskloom.operators.drift import HISTOGRAM_COUNTS, HISTOGRAM_DISTANCES
-from riskloom.operators.ordered import SLICE, find_cuts
-from riskloom.operators.ranking import roc_area_sql
-from riskloom.operators.wasserstein import both_sides, wasserstein_sql
-from riskloom.session import in_parallel
-
-Metrics = Mapping[str, tuple[str, str]]
+from riskloom.monitoring.spec import FIRST_MONDAY, GRANULARITY, window_start
+from riskloom.monitoring.store import StoredMonitor
 
 _WINDOW_DAYS = f"try_cast(regexp_extract(granularity, {sql.text(GRANULARITY)}) AS int)"
-_FAMILIES = {
-    "performance": {**CLASSIFIER_METRICS, **FORECAST_METRICS},
-    "drift": {**HISTOGRAM_METRICS, **WASSERSTEIN_METRICS, **MEAN_METRICS},
-    "stat": STATISTICS,
+_SEGMENT = f"coalesce(segment, {sql.text(OVERALL)})"
+_RESULT = {
+    "event_timestamp": "timestamp_ntz",
+    "segment_column": "string",
+    "segment_value": "string",
+    "metric": "string",
+    "column_name": "string",
+    "metric_value": "double",
+    "count_used": "bigint",
+}
+_FUNCTIONS = {
+    "performance": ("monitor_performance_metric", [*CLASSIFIER_METRICS, *FORECAST_METRICS]),
+    "drift": ("monitor_drift_metric", [*HISTOGRAM_METRICS, *WASSERSTEIN_METRICS, *MEAN_METRICS]),
+    "statistic": ("monitor_stat_metric", [*STATISTICS]),
 }
 
 
-def register_metric_functions(
-    spark: SparkSession, monitors: Mapping[str, Monitor], columns: Sequence[str] | None = None
-) -> None:
-    """Define the three functions for these monitors, by name. Call it again after their sources change.
-
-    ``columns`` narrows drift and statistics to the columns that dashboards need, which saves fitting
-    bins for the others. Drift from SQL covers numeric columns.
-    """
-    branches: dict[str, list[str]] = {family: [] for family in _FAMILIES}
-    for name, monitor in monitors.items():
-        published = _PublishedMonitor(name, monitor, columns or monitor.watched)
-        written = in_parallel(spark, published.performance, published.drift, published.statistics)
-        for family, statements in zip(("performance", "drift", "stat"), written):
-            branches[family] += statements
-    for family, metrics in _FAMILIES.items():
-        checks = [
+def register_metric_functions(spark: SparkSession, monitors: Mapping[str, StoredMonitor]) -> None:
+    """Define the three functions for these monitors, by name. Call it again after refreshing one."""
+    branches = [branch for name, monitor in monitors.items() for branch in _publish(name, monitor)]
+    for family, (function, metrics) in _FUNCTIONS.items():
+        body = [
+            *(statement for of_family, statement in branches if of_family == family),
             _refuse(f"NOT {_one_of('monitor_name', monitors)}", f"Known monitors are {', '.join(monitors)}"),
             _refuse(f"NOT {_one_of('metric_name', metrics)}", f"Known {family} metrics are {', '.join(metrics)}"),
             _refuse(f"{_WINDOW_DAYS} IS NULL", "The granularity must be whole days, such as '7 DAY'"),
         ]
         column = "" if family == "performance" else "for_column string, "
         spark.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION monitor_{family}_metric(
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(
                     monitor_name string, metric_name string, {column}granularity string,
-                    start_date date, end_date date)
-                RETURNS TABLE (event_timestamp timestamp_ntz, metric string, column_name string,
-                               metric_value double, count_used bigint)
-                RETURN {" UNION ALL ".join([*branches[family], *checks])}"""
+                    start_date date, end_date date, segment string DEFAULT NULL)
+                RETURNS TABLE ({", ".join(f"{name} {data_type}" for name, data_type in _RESULT.items())})
+                RETURN {" UNION ALL ".join(body)}"""
         )
 
 
-class _PublishedMonitor:
-    """Publishes one monitor's usable values as views, and writes the branches that aggregate them."""
-
-    def __init__(self, name: str, monitor: Monitor, columns: Sequence[str]):
-        if not re.fullmatch(r"\w+", name, re.ASCII):
-            raise ValueError(f"{name!r} must consist of letters, digits and underscores")
-        self.name = name
-        self.monitor = monitor
-        self.columns = columns
-        self.rows = monitor.rows_in(Windows())
-        self.is_asked = _one_of("monitor_name", [name])
-
-    def performance(self) -> list[str]:
-        spec = self.monitor.spec
-        terms = {
-            **performance.confusion_terms(spec.predicted_class, spec.actual_class),
-            **performance.error_terms(spec.predicted_value, spec.actual_value),
-        }
-        rows = self.rows.select("day", *performance.score_and_label(spec.score, spec.actual_class), *sql.named(**terms))
-        asked = self._in_windows("predictions", rows, "* EXCEPT (day)")
-
-        sums = f"SELECT day, {sql.aliased({name: f'sum({name})' for name in terms})} FROM {asked} GROUP BY day"
-        formulas = {"class_rows": performance.CLASS_ROWS, **performance.CLASS_METRICS, **performance.REGRESSION_METRICS}
-        counts = f"SELECT day, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM {asked} GROUP BY ALL"
-        areas = roc_area_sql(self._sliced(counts, "score", rows, []), ["day"])
-
-        others = dict(_FAMILIES["performance"])
-        ranking = {"ROC_AUC": others.pop("ROC_AUC")}
-        return [
-            self._branch(f"SELECT day, auc AS roc_auc, n_pos + n_neg AS auc_rows FROM ({areas})", ranking),
-            self._branch(f"SELECT *, {sql.aliased(formulas)} FROM ({sums})", others),
-        ]
-
-    def statistics(self) -> list[str]:
-        asked = self._values_in_windows("statistics", statistic_values(self.rows, self.columns), self.rows)
-        results = f"SELECT day, {sql.aliased(STATISTIC_AGGREGATES)} FROM {asked} GROUP BY day"
-        return [self._branch(results, STATISTICS, self.columns), self._refuse_other_columns(self.columns)]
-
-    def drift(self) -> list[str]:
-        if self.monitor.baseline is None:
-            return [_refuse(self.is_asked, str(BaselineNotSetError()))]
-        columns = self.monitor.numeric(self.columns)
-        if not columns:
-            return [_refuse(self.is_asked, f"Monitor {self.name} has no numeric column")]
-        values, profile = self.monitor.usable_values(columns), self.monitor.profile(columns)
-        rows, baseline, _ = self.monitor.drift_sides()
-        asked = self._values_in_windows("drift", values, rows, baseline)
-
-        position = _for_asked_column({name: profile.bins(name).position_sql() for name in columns})
-        baseline_bins = _for_asked_column({name: profile.bins(name).histogram_sql() for name in columns})
-        histograms = f"""
-            SELECT *, {sql.aliased(HISTOGRAM_COUNTS)}
-            FROM (SELECT day, {baseline_bins} AS baseline_bins,
-                         array({", ".join(f"count_if(bin = {i})" for i in range(MAX_BINS))}) AS bins
-                  FROM (SELECT day, {position} AS bin FROM {asked} WHERE day IS NOT NULL) GROUP BY day)"""
-        means = f"""
-            SELECT day, mean - max(if(day IS NULL, mean, NULL)) OVER () AS mean_difference, count_used
-            FROM (SELECT day, avg(value) AS mean, count(value) AS count_used FROM {asked} GROUP BY day)"""
-        counts = f"SELECT 0 AS column_no, day, value, count(value) AS n FROM {asked} GROUP BY day, value"
-        sliced = self._sliced(counts, "value", both_sides(rows, baseline, values), ["column_no"])
-        distances = f"SELECT *, {sql.aliased(HISTOGRAM_DISTANCES)} FROM ({histograms})"
-        return [
-            self._branch(distances, HISTOGRAM_METRICS, columns),
-            self._branch(means, MEAN_METRICS, columns),
-            self._branch(wasserstein_sql(rows.sparkSession, sliced, ["column_no"]), WASSERSTEIN_METRICS, columns),
-            self._refuse_other_columns(columns),
-        ]
-
-    def _in_windows(self, kind: str, rows: DataFrame, columns: str) -> str:
-        """Publish rows as a view, and select those in a call's range with ``day`` moved to its window's start."""
-        view = f"monitor_{self.name}_{kind}"
-        rows.createOrReplaceTempView(view)
-        first_day = window_start("day", _WINDOW_DAYS, f"coalesce(start_date, {sql.date(FIRST_MONDAY)})")
-        in_range = "(start_date IS NULL OR day >= start_date) AND (end_date IS NULL OR day < end_date)"
-        kept = f"in_baseline OR {in_range}" if "in_baseline" in rows.columns else in_range
-        return f"(SELECT {first_day} AS day, {columns} FROM {view} WHERE {kept})"
-
-    def _values_in_windows(
-        self, kind: str, values: Mapping[str, str], rows: DataFrame, baseline: DataFrame | None = None
-    ) -> str:
-        """The ``value`` of the column that a call names. The baseline's values have a null ``day``."""
-        # Numbered columns cannot be mistaken for the functions' parameters, whatever the source calls them.
-        numbered = {name: f"value_{number}" for number, name in enumerate(values)}
-        columns = [f"{values[name]} AS {alias}" for name, alias in numbered.items()]
-        published = rows.selectExpr("day", "false AS in_baseline", *columns)
-        if baseline is not None:
-            published = published.union(baseline.selectExpr("NULL", "true", *columns))
-        return self._in_windows(kind, published, f"{_for_asked_column(numbered)} AS value")
-
-    def _sliced(self, counts: str, value: str, rows: DataFrame, by: Sequence[str]) -> str:
-        """Add slices to a statement of counts. A window may span all days, so the cuts ignore the day."""
-        found = find_cuts(rows, by, value)
-        if found is None:
-            return f"(SELECT *, 0 AS {SLICE} FROM ({counts}))"
-        function, cuts = f"monitor_{self.name}_{value}_slice", found.cuts
-
-        @F.arrow_udf("int")
-        def slice_number(values: pa.Array) -> pa.Array:
-            return pa.array(1 + np.searchsorted(cuts, values.to_numpy(zero_copy_only=False)), pa.int32())
-
-        rows.sparkSession.udf.register(function, slice_number)
-        return f"(SELECT *, {function}({value}) AS {SLICE} FROM ({counts}))"
-
-    def _branch(self, results: str, metrics: Metrics, columns: Sequence[str] = ()) -> str:
-        value, count = (
-            " ".join(f"WHEN {sql.text(name)} THEN {result[part]}" for name, result in metrics.items())
-            for part in (0, 1)
-        )
-        column = _for_asked_column({name: sql.text(name) for name in columns}) if columns else "string(NULL)"
-        return f"""
-            SELECT CAST(day AS timestamp_ntz), upper(metric_name), {column},
-                   double(CASE upper(metric_name) {value} END), CASE upper(metric_name) {count} END
-            FROM ({results}) WHERE day IS NOT NULL AND {self.is_asked} AND {_one_of("metric_name", metrics)}"""
-
-    def _refuse_other_columns(self, columns: Sequence[str]) -> str:
-        message = f"Monitor {self.name} offers this for {', '.join(columns)}"
-        return _refuse(f"{self.is_asked} AND NOT {_one_of('for_column', columns)}", message)
-
-
-def _for_asked_column(expressions: Mapping[str, str]) -> str:
-    branches = (f"WHEN {sql.text(name.lower())} THEN {expression}" for name, expression in expressions.items())
-    return f"CASE lower(for_column) {' '.join(branches)} END"
+def _publish(name: str, monitor: StoredMonitor) -> Iterator[tuple[str, str]]:
+    """Make views of one monitor's aggregates, and yield each branch over them with its family."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} must consist of letters, digits and underscores")
+    stored, view = monitor.aggregates(), f"monitor_{name}_{{}}".format
+    for role, table in stored.tables().items():
+        table.createOrReplaceTempView(view(role))
+    declared, is_asked = monitor.declared(), _one_of("monitor_name", [name])
+    numeric = declared.numeric(declared.watched)
+    columns = {"numeric": numeric, "text": [column for column in declared.watched if column not in numeric]}
+
+    relations = _in_windows(view("source")), _in_windows(view("drifting")), stored.baseline and view("baseline")
+    for pooled in pooled_statements(monitor.spark, *relations, stored.cuts, view("cuts")):
+        served = [column for kind in pooled.kinds for column in columns[kind]]
+        if not pooled.kinds:
+            yield pooled.family, _branch(pooled, is_asked)
+        elif served:
+            yield pooled.family, _branch(pooled, f"{is_asked} AND column_name = {_spelled('for_column', served)}")
+
+    segments = monitor.definition["stored_segments"]
+    unknown_segment = f"{is_asked} AND NOT {_one_of(_SEGMENT, segments)}"
+    unknown_column = f"{is_asked} AND NOT {_one_of('for_column', declared.watched)}"
+    for family in _FUNCTIONS:
+        yield family, _refuse(unknown_segment, f"Monitor {name} stores the segments {', '.join(segments)}")
+        if family != "performance":
+            yield family, _refuse(unknown_column, f"Monitor {name} offers this for {', '.join(declared.watched)}")
+    needs_numbers = f"{_one_of('for_column', columns['text'])} AND NOT {_one_of('metric_name', HISTOGRAM_METRICS)}"
+    yield "drift", _refuse(f"{is_asked} AND {needs_numbers}", f"Drift on text is {' or '.join(HISTOGRAM_METRICS)}")
+    if stored.baseline is None:
+        yield "drift", _refuse(is_asked, str(BaselineNotSetError()))
+
+
+def _in_windows(view: str) -> str:
+    """The aggregates in a call's range, with ``day`` moved to the start of its window."""
+    first_day = window_start("day", _WINDOW_DAYS, f"coalesce(start_date, {sql.date(FIRST_MONDAY)})")
+    in_range = "(start_date IS NULL OR day >= start_date) AND (end_date IS NULL OR day < end_date)"
+    return f"(SELECT {first_day} AS day, * EXCEPT (day) FROM {view} WHERE {in_range})"
+
+
+def _branch(pooled: Pooled, condition: str) -> str:
+    value, count = (
+        " ".join(f"WHEN {sql.text(name)} THEN {result[part]}" for name, result in pooled.metrics.items())
+        for part in (0, 1)
+    )
+    return f"""
+        SELECT CAST(day AS timestamp_ntz), segment_column, segment_value, upper(metric_name), column_name,
+               double(CASE upper(metric_name) {value} END), CASE upper(metric_name) {count} END
+        FROM ({pooled.statement})
+        WHERE {condition} AND {_one_of("metric_name", pooled.metrics)} AND lower(segment_column) = lower({_SEGMENT})"""
+
+
+def _spelled(argument: str, names: Iterable[str]) -> str:
+    """The name that an argument gives in any letter case, or null."""
+    branches = (f"WHEN {sql.text(name.lower())} THEN {sql.text(name)}" for name in names)
+    return f"CASE lower({argument}) {' '.join(branches)} END"
 
 
 def _one_of(argument: str, names: Iterable[str]) -> str:
-    return f"lower({argument}) IN ({', '.join(sql.text(name.lower()) for name in names)})"
+    listed = ", ".join(sql.text(name.lower()) for name in names)
+    return f"lower({argument}) IN ({listed})" if listed else "false"
 
 
 def _refuse(condition: str, message: str) -> str:
     """A branch without rows that fails the call when the condition holds."""
-    nothing = "CAST(NULL AS timestamp_ntz), string(NULL), string(NULL), double(NULL), bigint(NULL)"
+    nothing = ", ".join(f"CAST(NULL AS {data_type})" for data_type in _RESULT.values())
     return f"SELECT {nothing} WHERE if({condition}, raise_error({sql.text(message)}), false)"

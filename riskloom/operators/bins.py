@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.operators.columns import aggregate_columns, long_form, name_columns
 from riskloom.operators.ordered import in_slices, running_totals
-from riskloom.session import local_frame, reusable
+from riskloom.session import local_frame
 
 MAX_DISTINCT_VALUES = 10
 MAX_BINS = MAX_DISTINCT_VALUES + 1
 PROFILE_SCHEMA = "column_name string, bin_no int, bin_kind string, upper_edge double, n bigint, share double"
 _EDGES = [f"edge_{position}" for position in range(MAX_BINS - 1)]
-
-
-def _position_sql(edges: Sequence[str], is_range: str, rest: str) -> str:
-    """The bin of ``value``, from 0, or -1 for null. The arguments are columns or literals."""
-    branches = (f"WHEN value <= {e} THEN if({is_range} OR value = {e}, {i}, {rest})" for i, e in enumerate(edges))
-    return f"CASE WHEN value IS NULL THEN -1 {' '.join(branches)} ELSE {rest} END"
+_BRANCHES = (f"WHEN value <= {edge} THEN if(is_range OR value = {edge}, {n}, rest)" for n, edge in enumerate(_EDGES))
+_BIN = f"CASE WHEN value IS NULL THEN -1 {' '.join(_BRANCHES)} ELSE rest END"
 
 
 @dataclass(frozen=True)
@@ -37,9 +33,6 @@ class ColumnBins:
     edges: tuple[float, ...] = ()
     counts: tuple[int, ...] = (0,)
 
-    def position_sql(self) -> str:
-        return _position_sql([sql.number(edge) for edge in self.edges], str(self.kind == "range"), str(len(self.edges)))
-
     def histogram_sql(self) -> str:
         padded = (*self.counts, *[0] * MAX_BINS)[:MAX_BINS]
         return f"array({', '.join(f'{n}L' for n in padded)})"
@@ -55,8 +48,8 @@ class BaselineProfile:
     def fit(cls, baseline: DataFrame, values: Mapping[str, str]) -> "BaselineProfile":
         """Find exact bins in one scan. ``values`` maps each column to the expression of its usable values."""
         usable = long_form(baseline, values).where("value IS NOT NULL")
-        counts = reusable(usable.groupBy("column_no", "value").agg(*sql.named(n="count(*)", distinct_values="1L")))
-        sliced = in_slices(counts, counts, ["column_no"], "value")
+        counts = usable.groupBy("column_no", "value").agg(*sql.named(n="count(*)", distinct_values="1L"))
+        sliced = in_slices(counts, ["column_no"], "value")
         reaches_decile = "least(9, 10 * n_running div n_total) > 10 * (n_running - n) div n_total"
         is_edge = f"distinct_values_total <= {MAX_DISTINCT_VALUES} OR {reaches_decile}"
         totals = running_totals(sliced, ["column_no"], "value", ["n", "distinct_values"])
@@ -98,14 +91,17 @@ class BaselineProfile:
 
     def histograms(self, rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
         """Each group's and column's ``bins``: an array of counts, padded with zeros to one length."""
-        position = sql.named(bin=_position_sql(_EDGES, "is_range", "rest"))
         counts = ", ".join(f"sum(if(bin = {i}, count, 0))" for i in range(MAX_BINS))
         group = [*sql.quoted(by), "column_no"]
-        # The edges are joined on, one row for each column. As literals they make code too long for the JIT.
-        edges = F.broadcast(self._edges(rows.sparkSession, list(values)))
-        by_bin = long_form(rows, values, by).join(edges, "column_no").groupBy(*group, *position).count()
+        by_bin = self.with_bins(long_form(rows, values, by), list(values)).groupBy(*group, "bin").count()
         return name_columns(by_bin.groupBy(*group).agg(*sql.named(bins=f"array({counts})")), values)
 
+    def with_bins(self, long: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add the ``bin`` of each ``value``, from 0, or -1 for null. ``column_no`` is a place in ``names``."""
+        # The edges are joined on, one row for each column. As literals they make code too long for the JIT.
+        edges = F.broadcast(self._edges(long.sparkSession, names))
+        return long.join(edges, "column_no").selectExpr(*sql.quoted(long.columns), f"{_BIN} AS bin")
+
     def _edges(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         records = (
             dict(zip(_EDGES, bins.edges), column_no=number, is_range=bins.kind == "range", rest=len(bins.edges))

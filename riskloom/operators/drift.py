@@ -13,7 +13,7 @@ from riskloom.functions import sql
 from riskloom.operators.bins import BaselineProfile
 from riskloom.operators.columns import aggregate_columns, long_form, name_columns
 from riskloom.operators.records import join_groups
-from riskloom.session import reusable
+from riskloom.session import materialize
 
 # PSI takes the logarithm of a ratio of shares, so an empty bin is given this share (Yurdakul 2018).
 SMALLEST_SHARE = 1e-6
@@ -86,6 +86,35 @@ def mean_drift(
     return means.selectExpr("*", "mean - baseline_mean AS mean_difference")
 
 
+def category_drift_sql(ours: Sequence[str], theirs: Sequence[str], by: Sequence[str], shared: Sequence[str]) -> str:
+    """The statement behind ``category_drift``. A side is two relations: ``n`` by ``value``, and each ``total``.
+
+    There may be millions of values, so no grid of groups and values is built. A group starts from the
+    sum that it would have if all its bins were empty, and each value that it holds corrects one term.
+    """
+    group = [*by, *shared]
+
+    def shares(counts: str, totals: str, keys: Sequence[str], total: str, share: str) -> str:
+        return f"""(SELECT counts.*, total AS {total}, try_divide(n, total) AS {share}
+                    FROM {counts} counts JOIN {totals} totals ON {sql.same_group("counts", "totals", keys)})"""
+
+    baseline = f"(SELECT * EXCEPT (n) FROM {shares(*theirs, shared, 'baseline_count', 'b')} WHERE n > 0)"
+    keys, unseen = ", ".join(f"ours.{name}" for name in sql.quoted(group)), "n_unseen / count_used"
+    return f"""
+        SELECT {keys},
+               if({_COMPARABLE}, greatest(0, empty_psi + corrections + {_psi_term(unseen, "0")}), NULL) AS psi,
+               if({_COMPARABLE}, sqrt(least(1, greatest(0, 1 + divergence + {unseen}) / 2)), NULL) AS js_distance,
+               count_used, coalesce(baseline_count, 0) AS baseline_count, n_unseen
+        FROM (SELECT {keys}, count_used, sum(if(b IS NULL, n, 0)) AS n_unseen,
+                     sum(if(b IS NULL, 0, {_psi_term("w", "b")} - {_psi_term("0", "b")})) AS corrections,
+                     sum(if(b IS NULL, 0, {_DIVERGENCE} - b)) AS divergence
+              FROM {shares(*ours, group, "count_used", "w")} ours
+                   LEFT JOIN {baseline} theirs ON {sql.same_group("ours", "theirs", [*shared, "value"])}
+              GROUP BY ALL) ours
+        LEFT JOIN (SELECT {sql.listed(shared)}, baseline_count, sum({_psi_term("0", "b")}) AS empty_psi
+                   FROM {baseline} GROUP BY ALL) theirs ON {sql.same_group("ours", "theirs", shared)}"""
+
+
 def category_drift(
     rows: DataFrame,
     baseline: DataFrame,
@@ -93,41 +122,14 @@ def category_drift(
     by: Sequence[str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """``psi`` and ``js_distance`` of text columns, with a bin for every baseline value and one for the rest.
-
-    There may be millions of values, so no grid of groups and values is built. A group starts from the
-    sum that it would have if all its bins were empty, and each value that it holds corrects one term.
-    """
+    """``psi`` and ``js_distance`` of text columns, with a bin for every baseline value and one for the rest."""
     values = {name: f"string({sql.quote(name)})" for name in columns}
     shared = [*within, "column_no"]
-    group = [*by, *shared]
-
-    def shares(side: DataFrame, keys: list[str], total: str, share: str) -> DataFrame:
+    tables = {}
+    for name, side, keys in (("our", rows, [*by, *shared]), ("their", baseline, shared)):
         by_value = long_form(side, values, keys[:-1]).groupBy(*sql.quoted(keys), "value")
-        counts = reusable(by_value.agg(*sql.named(n="count(value)")))
+        counts = tables[f"{name}_counts"] = materialize(by_value.agg(*sql.named(n="count(value)")))
         # Stored totals have a known size, so Spark broadcasts them if it can and leaves the values in place.
-        totals = reusable(counts.groupBy(*sql.quoted(keys)).agg(*sql.named(**{total: "sum(n)"})))
-        return join_groups(counts, totals, keys).selectExpr("*", f"try_divide(n, {total}) AS {share}")
-
-    theirs = shares(baseline, shared, "baseline_count", "b").where("n > 0").drop("n")
-    all_empty = theirs.groupBy(*sql.quoted(shared)).agg(
-        *sql.named(empty_psi=f"sum({_psi_term('0', 'b')})", baseline_count="max(baseline_count)")
-    )
-    matched = join_groups(shares(rows, group, "count_used", "w"), theirs, [*shared, "value"])
-    corrections = matched.groupBy(*sql.quoted(group), "count_used").agg(
-        *sql.named(
-            psi=f"sum(if(b IS NULL, 0, {_psi_term('w', 'b')} - {_psi_term('0', 'b')}))",
-            divergence=f"sum(if(b IS NULL, 0, {_DIVERGENCE} - b))",
-            n_unseen="sum(if(b IS NULL, n, 0))",
-        )
-    )
-    unseen = "n_unseen / count_used"
-    distances = join_groups(corrections, all_empty, shared).selectExpr(
-        *sql.quoted(group),
-        f"if({_COMPARABLE}, greatest(0, empty_psi + psi + {_psi_term(unseen, '0')}), NULL) AS psi",
-        f"if({_COMPARABLE}, sqrt(least(1, greatest(0, 1 + divergence + {unseen}) / 2)), NULL) AS js_distance",
-        "count_used",
-        "coalesce(baseline_count, 0) AS baseline_count",
-        "n_unseen",
-    )
-    return name_columns(distances, columns)
+        tables[f"{name}_totals"] = materialize(counts.groupBy(*sql.quoted(keys)).agg(*sql.named(total="sum(n)")))
+    statement = category_drift_sql(["{our_counts}", "{our_totals}"], ["{their_counts}", "{their_totals}"], by, shared)
+    return name_columns(rows.sparkSession.sql(statement, **tables), columns)

@@ -8,55 +8,67 @@ slice, starting from the total of the slices before it.
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.skew import find_large_groups
+from riskloom.operators.skew import rows_per_task
+from riskloom.session import materialize
 
 SLICE = "_slice"
-MAX_SLICES = 100_000
 SAMPLED_PER_SLICE = 50
 
 
+def _group_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({sql.listed(by) or 0})"
+
+
 class Cuts(NamedTuple):
-    """The values at which large groups are cut, and the SQL condition that those groups' rows meet."""
+    """A stored ``table`` with the ascending ``_cuts`` of every large ``_group``, and the ``most`` that one has.
+
+    Being stored, it is broadcast by Spark if it is small, and otherwise joined with the hot groups split.
+    """
 
-    cuts: np.ndarray
-    condition: str
+    table: DataFrame
+    most: int
 
 
-def find_cuts(rows: DataFrame, by: Sequence[str], value: str) -> Cuts | None:
-    """Quantiles of the large groups' values, which keep slices even however closely the values crowd.
+def sample_counts(counts: DataFrame) -> DataFrame:
+    """A few of each task's worth of counts, chosen by hash."""
+    return counts.where(f"pmod(xxhash64(*), {rows_per_task(counts.sparkSession)}) < {SAMPLED_PER_SLICE}")
 
-    Returns None if no group is large. ``rows`` is scanned up to twice, so it should be cheap to read.
-    """
-    present = rows.where(f"{sql.quote(value)} IS NOT NULL")
-    large = find_large_groups(present, by)
-    if large is None:
-        return None
-    n_slices = min(MAX_SLICES, math.ceil(large.n_tasks))
-    rate = min(1.0, n_slices * SAMPLED_PER_SLICE / large.n_rows)
-    sample = present.sample(rate, seed=0).where(large.condition).select(sql.quote(value)).toArrow()[0]
-    return Cuts(np.unique(np.quantile(sample, np.arange(1, n_slices) / n_slices, method="lower")), large.condition)
+
+def find_cuts(sample: DataFrame, by: Sequence[str], value: str) -> Cuts | None:
+    """Each large group's own quantiles, a task's worth of counts apart, or None if no group is large."""
+    stride = min(rows_per_task(sample.sparkSession), SAMPLED_PER_SLICE)
+    ordered = f"sort_array(collect_list({sql.quote(value)}))"
+    picked = sql.named(_cuts=f"array_distinct(filter({ordered}, (cut, place) -> place > 0 AND place % {stride} = 0))")
+    cuts = sample.groupBy(*sql.named(_group=_group_hash(by))).agg(*picked).where("size(_cuts) > 0")
+    most = cuts.selectExpr("max(size(_cuts))").first()[0]
+    return most and Cuts(materialize(cuts), most)
 
 
-def in_slices(counts: DataFrame, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add each count's slice: 0 in a group that stays whole, and in a large group from 1 up with the value.
+def sliced_sql(counts: str, cuts: str, by: Sequence[str], value: str, most_cuts: int) -> str:
+    """A statement that adds each count's slice: 0 in a group without cuts, else from 1 up with the value.
 
-    ``rows`` is what was counted, or the stored counts themselves.
+    The search, four ways at each level, is written out so that it stays in generated code and copies no cuts.
     """
-    found = find_cuts(rows, by, value)
-    if found is None:
-        return counts.withColumn(SLICE, F.lit(0))
-    splits = [-math.inf, *found.cuts.tolist(), math.inf]
-    slicer = Bucketizer(splits=splits, inputCol=value, outputCol=SLICE, handleInvalid="keep")
-    number = F.expr(f"if({found.condition}, 1 + coalesce(int({SLICE}), 0), 0)")
-    return slicer.transform(counts).withColumn(SLICE, number).withMetadata(SLICE, {"cut": True})
+    found = f"SELECT counts.*, _cuts, 0 AS _below FROM {counts} counts LEFT JOIN {cuts} ON _group = {_group_hash(by)}"
+    for level in reversed(range(math.ceil(most_cuts.bit_length() / 2))):
+        passed = (f"get(_cuts, _below + {part * 4**level - 1}) <= {sql.quote(value)}" for part in (1, 2, 3))
+        found = f"SELECT * EXCEPT (_below), _below + {4**level} * {sql.count_true(passed)} AS _below FROM ({found})"
+    return f"SELECT * EXCEPT (_cuts, _below), nvl2(_cuts, _below + 1, 0) AS {SLICE} FROM ({found})"
+
+
+def in_slices(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Store the counts, and add each one's slice."""
+    stored = materialize(counts)
+    cuts = find_cuts(sample_counts(stored), by, value)
+    if cuts is None:
+        return stored.withColumn(SLICE, F.lit(0))
+    statement = sliced_sql("{counts}", "{cuts}", by, value, cuts.most)
+    return counts.sparkSession.sql(statement, counts=stored, cuts=cuts.table).withMetadata(SLICE, {"cut": True})
 
 
 def running_totals(

@@ -24,12 +24,9 @@ def usable_scores(rows: DataFrame, score: str, label: str, by: Sequence[str] = (
 
 
 def score_counts(scores: DataFrame, by: Sequence[str] = (), **sums: str) -> DataFrame:
-    """The defaults (``pos``) and other rows (``neg``) at each distinct ``score``, sliced for ranking.
-
-    Slicing reads ``scores`` again, so make them ``reusable`` if they come from a model or a join.
-    """
+    """The defaults (``pos``) and other rows (``neg``) at each distinct ``score``, sliced for ranking."""
     counts = sql.named(pos="count_if(label = 1)", neg="count_if(label = 0)", **sums)
-    return in_slices(scores.groupBy(*sql.quoted(by), "score").agg(*counts), scores, by, "score")
+    return in_slices(scores.groupBy(*sql.quoted(by), "score").agg(*counts), by, "score")
 
 
 def _roc_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -136,6 +133,6 @@ def pool_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Estimate ``auc`` and ``ks_statistic`` of the rows behind any set of summaries, pooled by group."""
     points = summaries.selectExpr(*sql.quoted(by), "label", "n", "explode(quantiles) AS score")
     counts = points.groupBy(*sql.quoted(by), "score").agg(*sql.named(pos="sum(n * label)", neg="sum(n * (1 - label))"))
-    return summarize_ranking(in_slices(counts, points, by, "score"), by).selectExpr(
+    return summarize_ranking(in_slices(counts, by, "score"), by).selectExpr(
         *sql.quoted(by), f"(n_pos + n_neg) div {SUMMARY_POINTS} AS count_used", "auc", "ks_statistic"
     )

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.skew import find_large_groups
+from riskloom.operators.skew import find_hot_keys, shuffle_partitions
+
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast for any number of keys.
+FILTER_WORDS = 1 << 22
 
 
 def latest_per_key(
@@ -32,18 +35,40 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = find_large_groups(rows, [key])
+    hot = find_hot_keys(rows, key)
     if hot is None:
         return rows.join(per_key, key, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"if({hot.condition}, spark_partition_id() % {salts}, 0) AS _salt")
-    matches = per_key.selectExpr("*", f"explode(sequence(0, if({hot.condition}, {salts - 1}, 0))) AS _salt")
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.selectExpr("*", f"if({hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    matches = per_key.selectExpr("*", f"explode(sequence(0, if({hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(matches, [key, "_salt"], how).drop("_salt")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``, and a few others, by a Bloom filter. ``rows`` is not shuffled.
+
+    Up to 20 million keys, under one in a hundred other rows pass.
+    """
+    hashed = f"xxhash64({sql.quote(key)})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (32, 38, 44))
+    bloom = keys.groupBy(*sql.named(_word=word)).agg(*sql.named(_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ~_bits & ({bits}) = 0"), "left_semi")
+
+
+def relevant_to(history: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The little of a long history that can share a key with a delivery, found without shuffling the history.
+
+    The range of the delivery's keys reaches the scan, which skips the files that lie outside it.
+    """
+    low, high = delivery.agg(F.min(key), F.max(key)).first()
+    return probably_among(history.where(F.col(key).between(low, high)), delivery, key)
+
+
 def not_yet_in(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """Of rows with one row for each key, those whose key is not null and does not occur in ``seen``."""
-    return rows.where(F.col(key).isNotNull()).join(seen.select(key).distinct(), key, "left_anti")
+    """Of a delivery with one row for each key, those whose key is not null and does not occur in ``seen``."""
+    known = relevant_to(seen.select(key), rows, key).distinct()
+    return rows.where(F.col(key).isNotNull()).join(known, key, "left_anti")
 
 
 def first_deliveries(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from riskloom.functions import sql
+from riskloom.operators.skew import shuffle_partitions
 from riskloom.session import materialize
 
 COPIES_PER_TASK = 100_000
@@ -21,8 +22,8 @@ def labelled(rows: DataFrame, label: str) -> DataFrame:
 
 
 def snapshot(rows: DataFrame, share: float = 0.3, seed: int = 42, without: Sequence[str] = ()) -> DataFrame:
-    """Keep each row with the given chance, and leave out some columns. Nothing is shuffled."""
-    return rows.drop(*without).sample(fraction=share, seed=seed)
+    """Keep each row with the given chance, and leave out some columns. The rows and the seed alone decide."""
+    return with_draws(rows, seed).where(f"_draw / pow(2, {DRAW_BITS}) < {sql.number(share)}").drop("_draw", *without)
 
 
 def stratified_split(rows: DataFrame, label: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:
@@ -32,14 +33,14 @@ def stratified_split(rows: DataFrame, label: str, test_share: float = 0.3, seed:
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie within 0 to 1")
-    drawn = materialize(_with_draws(labelled(rows, label), seed))
+    drawn = materialize(with_draws(labelled(rows, label), seed))
     cuts = _highest_test_draws(drawn, label, Fraction(str(test_share)))
     in_test = " OR ".join(f"{sql.quote(label)} = {value} AND _draw <= {cut}L" for value, cut in cuts.items())
     data_split = f"if({in_test or 'false'}, 'test', 'train') AS data_split"
     return drawn.selectExpr(*sql.quoted(rows.columns), data_split)
 
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     """Give every row its own ``_draw``, hashed from its values and its number among its copies.
 
     Copies are counted before the shuffle and written out again after it, a large group by many tasks.
@@ -50,7 +51,7 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     large = groups.where(f"_copies > {COPIES_PER_TASK}").selectExpr(
         "*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK})) AS _first"
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     copies = usual.union(large.repartition(tasks, "_first", *columns)).selectExpr(
         *columns, f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_TASK - 1}))) AS _copy"
     )

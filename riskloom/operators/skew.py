@@ -1,43 +1,33 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the join keys that are too frequent for one task."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
-from riskloom.session import is_small
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.groupRowsPerTask"
 ROWS_PER_TASK = 250_000
-# Only this many of the largest groups are split. Any other then holds under 1/20,000 of the rows.
-MAX_LARGE_GROUPS = 20_000
-# A group of just the limit shows this often in the sample, so one of twice the limit is never missed.
+# A key of just the limit shows this often in the sample, so one of twice the limit is never missed.
 SAMPLED_PER_TASK = 100
 
 
-class LargeGroups(NamedTuple):
-    """A SQL ``condition`` that their rows meet, about how many such rows there are, and the tasks to fill."""
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
 
-    condition: str
-    n_rows: float
-    n_tasks: float
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_large_groups(rows: DataFrame, by: Sequence[str]) -> LargeGroups | None:
-    """Estimate group sizes in one scan of the grouping columns. Returns None if no group is large.
+def find_hot_keys(rows: DataFrame, key: str) -> str | None:
+    """A SQL condition that the rows of hot keys meet, from one scan of the key column, or None without any.
 
-    The answer only decides how work is spread, so neither the sampling nor a collision of the groups'
-    hashes can change a result.
+    A key can only slow a shuffle if it outweighs an average partition, and there are fewer such keys than
+    partitions. The answer just decides how work is spread, so neither sampling nor hashing changes a result.
     """
-    if is_small(rows):
-        return None
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    limit = rows_per_task(rows.sparkSession)
     rate = min(1.0, SAMPLED_PER_TASK / limit)
-    group = f"xxhash64({sql.listed(by) or 0})"
-    sizes = rows.selectExpr(f"{group} AS hash").sample(rate, seed=0).groupBy("hash").count()
-    largest = sizes.where(f"count > {limit * rate}").orderBy("count", ascending=False).take(MAX_LARGE_GROUPS)
-    if not largest:
-        return None
-    n_rows = sum(n for _, n in largest) / rate
-    return LargeGroups(f"{group} IN ({', '.join(f'{row.hash}L' for row in largest)})", n_rows, n_rows / limit)
+    hashed = f"xxhash64({sql.quote(key)})"
+    sizes = rows.selectExpr(f"{hashed} AS hash").sample(rate, seed=0).groupBy("hash").count()
+    frequent = sizes.where(f"count > {limit * rate}").orderBy("count", ascending=False)
+    hashes = [f"{row.hash}L" for row in frequent.take(shuffle_partitions(rows.sparkSession))]
+    return f"{hashed} IN ({', '.join(hashes)})" if hashes else None

@@ -9,6 +9,7 @@ follows from the integral of the baseline's distribution at both ends, and where
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.operators.columns import long_form, name_columns
 from riskloom.operators.ordered import SLICE, in_slices
-from riskloom.session import reusable
 
 # Cells are this share of a baseline deviation wide, plus this share of their distance from the mean.
 # Moving values to their cell's mean changes the area by under 0.81% of a deviation plus 0.21% of itself.
@@ -24,71 +24,97 @@ CELL_WIDTH = 0.004
 _SLICE_AREAS = "riskloom_slice_areas"
 
 
-def _slice_areas(day: pa.Array, value: pa.Array, n: pa.Array, total: pa.Array, high: pa.Array) -> list:
-    """Each period's count and area in one slice. Baseline rows have no day.
+def _slice_areas(slices: pa.Array) -> pa.Array:
+    """For every slice of a batch at once, each period's count and area. Baseline rows have no day.
 
     A slice of a large group has an opening row for the baseline and for every period. It has no value,
     and carries the count before the slice, the ``total`` count and where the next slice begins.
     """
+    dates, *numbers = slices.flatten().flatten()
     day, value, n, total, high = (
-        column.cast(pa.float64()).to_numpy(zero_copy_only=False)
-        for column in (day.cast(pa.int32()), value, n, total, high)
+        column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in (dates.cast(pa.int32()), *numbers)
     )
-    low, high = np.fmin.reduce(value), np.fmax(np.fmax.reduce(value), np.fmax.reduce(high))
-    value = np.where(np.isnan(value), low, value)
-    # Sorted by day and then value, the periods come one after another and the baseline comes last.
-    ours, theirs = np.split(np.lexsort((value, day)), [np.count_nonzero(~np.isnan(day))])
-    if not len(ours):
-        return []
-    days, firsts = np.unique(day[ours], return_index=True)
-    # Without opening rows the slice is the whole group, and its own counts are the totals.
+    owner = np.repeat(np.arange(len(slices)), slices.value_lengths())
+
+    def in_each_slice(extreme: np.ufunc, values: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        found = np.full(len(slices), np.nan)
+        extreme.at(found, owner[rows], values[rows])
+        return np.nan_to_num(found)
+
+    low, high = in_each_slice(np.fmin, value), in_each_slice(np.fmax, np.fmax(value, high))
+    value = np.where(np.isnan(value), low[owner], value)
+    order = np.lexsort((value, day, owner))
+    ours, theirs = order[~np.isnan(day[order])], order[np.isnan(day[order])]
+    firsts = np.flatnonzero((np.diff(owner[ours], prepend=-1) != 0) | (np.diff(day[ours], prepend=0) != 0))
+    home = owner[ours][firsts]
+    # Without opening rows a slice is its whole group, and its own counts are the totals.
     counts = np.fmax(np.add.reduceat(n[ours], firsts), np.fmax.reduceat(total[ours], firsts))
-    baseline_count = np.fmax.reduce(total[theirs], initial=n[theirs].sum())
-    areas = np.full(len(days), np.nan)
-    if baseline_count:
-        periods, *steps = _steps(value[ours], n[ours], firsts, counts, low, high)
-        areas = np.bincount(periods, _step_areas(*steps, value[theirs], np.cumsum(n[theirs]) / baseline_count))
-    return [
-        {"day": int(each), "n": int(count), "area": area if count and not np.isnan(area) else None}
-        for each, count, area in zip(days, counts, areas)
-    ]
+    baseline = np.fmax(np.bincount(owner[theirs], n[theirs], len(slices)), in_each_slice(np.fmax, total, theirs))
+
+    # Every slice's baseline begins with a knot of no weight at the lowest value.
+    openings = np.searchsorted(owner[theirs], np.arange(len(slices)))
+    knot_home = np.insert(owner[theirs], openings, np.arange(len(slices)))
+    shares = _running(np.insert(n[theirs], openings, 0), knot_home) / np.maximum(baseline, 1)[knot_home]
+    periods, *steps = _steps(value[ours], n[ours], firsts, counts, low[home], high[home])
+    step_areas = _step_areas(home[periods], *steps, knot_home, np.insert(value[theirs], openings, low), shares)
+    areas = np.bincount(periods, step_areas, len(firsts)).astype(np.float64)
+    columns = {
+        "day": pa.array(day[ours][firsts].astype(np.int32)),
+        "n": pa.array(counts.astype(np.int64)),
+        "area": pa.array(areas, mask=(counts == 0) | (baseline[home] == 0) | np.isnan(areas)),
+    }
+    offsets = np.searchsorted(home, np.arange(len(slices) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns.values(), columns))
+
+
+def _running(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Running sums that start afresh in each group, so that one's outliers cost no other its precision."""
+    return pd.Series(values).groupby(groups).cumsum().to_numpy()
 
 
 def _steps(
-    values: np.ndarray, n: np.ndarray, firsts: np.ndarray, counts: np.ndarray, low: float, high: float
+    values: np.ndarray, n: np.ndarray, firsts: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """The period, start, end and level of every flat step. Each period begins with one at level 0."""
-    sizes = np.diff(firsts, append=len(values)) + 1
-    periods = np.repeat(np.arange(len(firsts)), sizes)
-    starts, running = np.insert(values, firsts, low), np.cumsum(np.insert(n, firsts, 0))
-    ends = np.where(periods == np.append(periods[1:], -1), np.append(starts[1:], high), high)
-    before_period = running[np.cumsum(sizes) - sizes]
-    return periods, starts, ends, (running - before_period[periods]) / np.maximum(counts, 1)[periods]
+    periods = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(values)) + 1)
+    starts = np.insert(values, firsts, low)
+    ends = np.where(np.diff(periods, append=-1) == 0, np.roll(starts, -1), high[periods])
+    return periods, starts, ends, _running(np.insert(n, firsts, 0), periods) / np.maximum(counts, 1)[periods]
 
 
 def _step_areas(
-    starts: np.ndarray, ends: np.ndarray, levels: np.ndarray, knots: np.ndarray, shares: np.ndarray
+    home: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    levels: np.ndarray,
+    knot_home: np.ndarray,
+    knots: np.ndarray,
+    shares: np.ndarray,
 ) -> np.ndarray:
-    """The area between each flat step and the distribution that rises to ``shares`` at ``knots``."""
-    integrals = np.concatenate([[0], np.cumsum(shares[:-1] * np.diff(knots))])
-
-    def excess(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The area between each flat step and the distribution of its slice, which rises to ``shares`` at ``knots``."""
+    inside = np.diff(knot_home, prepend=-1) == 0
+    integrals = _running(np.where(inside, np.roll(shares, 1) * np.diff(knots, prepend=0), 0), knot_home)
+    # Complex numbers sort by their real part first, so one search serves all slices.
+    places, heights = knot_home + 1j * knots, knot_home + 1j * shares
+    reached = np.searchsorted(heights, home + 1j * levels)
+    crossings = np.where(np.append(knot_home, -1)[reached] == home, np.append(knots, np.inf)[reached], np.inf)
+    points = starts, np.clip(crossings, starts, ends), ends
+    start, crossing, end = ((point, np.searchsorted(places, home + 1j * point, "right") - 1) for point in points)
+
+    def excess(left: np.ndarray, first: np.ndarray, right: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The integral of the distribution less the level. End pieces are kept apart, as outliers lie there."""
-        first, last = (np.searchsorted(knots, side, side="right") for side in (left, right))
-        before, after = (np.where(knot > 0, shares[knot - 1], 0) - levels for knot in (first, last))
-        first_knot = np.minimum(first, len(knots) - 1)
-        inner = integrals[last - 1] - integrals[first_knot] - levels * (knots[last - 1] - knots[first_knot])
-        across = before * (knots[first_knot] - left) + inner + after * (right - knots[last - 1])
+        before, after, second = shares[first] - levels, shares[last] - levels, np.minimum(first + 1, last)
+        inner = integrals[last] - integrals[second] - levels * (knots[last] - knots[second])
+        across = before * (knots[second] - left) + inner + after * (right - knots[last])
         return np.where(first == last, before * (right - left), across)
 
-    crossings = np.clip(np.append(knots, np.inf)[np.searchsorted(shares, levels)], starts, ends)
-    return np.abs(excess(starts, crossings)) + np.abs(excess(crossings, ends))
+    return np.abs(excess(*start, *crossing)) + np.abs(excess(*crossing, *end))
 
 
 def wasserstein_sql(spark: SparkSession, sliced: str, by: Sequence[str]) -> str:
     """The statement behind ``wasserstein``, over a relation of sliced counts ``n`` by ``day`` and ``value``.
 
-    It uses an aggregate function that this call registers. Slicing bounds what that function gets at once.
+    It uses a function that this call registers, which gets each slice as one list of bounded length.
     """
     spark.udf.register(_SLICE_AREAS, F.arrow_udf(_slice_areas, "array<struct<day int, n bigint, area double>>"))
     keys, group = sql.listed(by), sql.partition_by(by)
@@ -108,7 +134,7 @@ def wasserstein_sql(spark: SparkSession, sliced: str, by: Sequence[str]) -> str:
         LATERAL VIEW explode(sequence(first_slice, last_slice)) AS opened"""
     return f"""
         SELECT date_from_unix_date(day) AS day, {keys}, sum(area) AS wasserstein, max(n) AS count_used
-        FROM (SELECT {keys}, {_SLICE_AREAS}(day, value, n, total, high) AS areas
+        FROM (SELECT {keys}, {_SLICE_AREAS}(collect_list(struct(day, value, n, total, high))) AS areas
               FROM (SELECT {keys}, {SLICE}, day, value, n, NULL AS total, NULL AS high FROM {sliced}
                     UNION ALL {openings})
               GROUP BY {SLICE}, {keys})
@@ -125,8 +151,8 @@ def both_sides(
 
 
 def _distances(counts: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    spark, by, stored = counts.sparkSession, [*within, "column_no"], reusable(counts)
-    areas = spark.sql(wasserstein_sql(spark, "{counts}", by), counts=in_slices(stored, stored, by, "value"))
+    spark, by = counts.sparkSession, [*within, "column_no"]
+    areas = spark.sql(wasserstein_sql(spark, "{counts}", by), counts=in_slices(counts, by, "value"))
     return name_columns(areas, names)
 
 

@@ -51,9 +51,9 @@ def drift_feature_psi(spark: SparkSession, data_dir: str, today: datetime.date =
 
 
 def monitor_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily PSI on every feature that the monitor discovers in its source."""
+    """Daily PSI on every feature that the monitor discovers in its source, numeric or text."""
     monitor = drift_monitor(spark, data_dir)
-    return monitor.histogram_drift(monitor.numeric(monitor.features)).select(*DAILY_PSI)
+    return monitor.binned_drift(monitor.features).select(*DAILY_PSI)
 
 
 def drift_prediction_psi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ from riskloom.sources.tables import read_table
 # The date as of which the queries report: the morning after the last full day of scoring.
 REPORT_DATE = datetime.date(2024, 2, 10)
 FEATURES_AND_SCORE = (*FEATURES, "prob_default")
-# A replayed job is started this many times, and each time takes in the deliveries that have landed since.
-REPLAY_RUNS = 3
 
 
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:

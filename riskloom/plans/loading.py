@@ -1,15 +1,25 @@
 """Loading the bureau's CSV extracts. Each query first lays the stored lines out as files in a stage."""
 
+import datetime
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.inputs import REPLAY_RUNS
+from riskloom.functions import sql
+from riskloom.operators.records import lookup
 from riskloom.schema import BUREAU_EXTRACT
-from riskloom.session import shared_folder
-from riskloom.sources.csv_files import CsvTable, stage_lines
+from riskloom.session import materialize, shared_folder
+from riskloom.sources.csv_files import CsvTable, stage_lines, staged_files
 from riskloom.sources.tables import read_table
 from riskloom.streaming.ingest import CsvIngest
 from riskloom.streaming.replay import Replay
 
+SECOND_LOAD_FROM = datetime.date(2024, 1, 21)
+
+
+class _RehearsedFailure(Exception):
+    """Stops a load on purpose, just before its commit."""
+
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all well-formed lines, with fields bound by position."""
@@ -23,20 +33,48 @@ def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all files that have a header, with fields bound by its names."""
-    lines = read_table(spark, data_dir, "bureau_extract_lines")
-    with_header = lines.join(lines.where("line_no = 1"), "file_name", "left_semi")
-    return _load(with_header, by_name=True).rows.read()
+    return _load(read_table(spark, data_dir, "bureau_extract_lines"), by_name=True).rows.read()
 
 
-def csv_auto_ingest(spark: SparkSession, data_dir: str, runs: int | None = REPLAY_RUNS) -> DataFrame:
+def csv_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file brought, once all have landed and been ingested from the stream."""
     replay, path = Replay(spark), shared_folder(spark, "ingest")
     landing = replay.add_files("extracts", read_table(spark, data_dir, "bureau_extract_lines"))
     table = CsvTable(spark, f"{path}/bureau_extract", BUREAU_EXTRACT)
-    replay.play(CsvIngest(spark, path, landing, table).drain, runs)
+    replay.play(CsvIngest(spark, path, landing, table).drain)
     return table.report("applicant_id").withColumnRenamed("n_ids", "n_applicants")
 
 
+def csv_load_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rehearsal of clearing the stage: what each file brought, and whether it is still staged.
+
+    The early files are loaded and purged. A purging load of the others is stopped before its commit, which
+    must cost no file and store no line, and is then repeated without purging.
+    """
+    lines, path = read_table(spark, data_dir, "bureau_extract_lines"), shared_folder(spark, "csv")
+    stage, archive = f"{path}/stage", f"{path}/archive"
+    is_early = sql.named(early=f"min(landed_at) < {sql.date(SECOND_LOAD_FROM)}")
+    files = materialize(lines.groupBy("file_name").agg(*is_early))
+    dated = lookup(lines, files, "file_name", "inner")
+    table = CsvTable(spark, f"{path}/bureau_extract", BUREAU_EXTRACT)
+
+    stage_lines(dated.where("early"), f"{stage}/early")
+    table.load(stage, archive=archive)
+    stage_lines(dated.where("NOT early"), f"{stage}/late")
+    with suppress(_RehearsedFailure):
+        table.load(stage, archive=archive, check=_fail)
+    table.load(stage)
+
+    left = staged_files(spark, stage).selectExpr("file_name", "true AS in_stage")
+    report = files.join(table.report("applicant_id"), "file_name", "left").join(left, "file_name", "left")
+    absent = {"rows_loaded": 0, "rows_rejected": 0, "in_stage": False}
+    return report.fillna(absent).select("file_name", *absent)
+
+
+def _fail(parsed: DataFrame) -> None:
+    raise _RehearsedFailure
+
+
 def _load(lines: DataFrame, by_name: bool) -> CsvTable:
     path = shared_folder(lines.sparkSession, "csv")
     stage_lines(lines, f"{path}/stage")

@@ -39,3 +39,8 @@ CSV_AUTO_INGEST = f"""
     SELECT file_name, count(*) - count(reason) AS rows_loaded, count(reason) AS rows_rejected,
            count(DISTINCT applicant_id) FILTER (reason IS NULL) AS n_applicants
     FROM {_parsed(by_name=False)} GROUP BY ALL"""
+
+CSV_LOAD_AND_PURGE = f"""
+    SELECT file_name, coalesce(rows_loaded, 0) AS rows_loaded, coalesce(rows_rejected, 0) AS rows_rejected, in_stage
+    FROM (SELECT file_name, min(landed_at) >= DATE '2024-01-21' AS in_stage FROM bureau_extract_lines GROUP BY ALL)
+    LEFT JOIN ({CSV_AUTO_INGEST}) USING (file_name)"""

@@ -5,21 +5,24 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs import scoring
+from riskloom.jobs.monitoring import set_up_monitor
 from riskloom.models.backtest import versions_by_group
 from riskloom.models.registry import ModelTables
 from riskloom.monitoring import health, reports
 from riskloom.monitoring.monitor import FORECAST_METRICS, OVERALL, SEGMENT, Monitor, one_row_per_metric
-from riskloom.monitoring.spec import CREDIT_MONITOR, Windows
+from riskloom.monitoring.spec import CREDIT_MONITOR, MonitorSpec, Windows
 from riskloom.monitoring.sql_functions import register_metric_functions
 from riskloom.monitoring.store import StoredMonitor
 from riskloom.operators import outcomes
 from riskloom.operators.performance import CLASS_METRICS
-from riskloom.plans.inputs import REPORT_DATE, drift_monitor, source_monitor, stored_version
+from riskloom.plans.inputs import REPORT_DATE, source_monitor, stored_version
 from riskloom.session import shared_folder
 from riskloom.sources.tables import read_table, table_path
 
+FIRST_TWELVE_DAYS = Windows(start=datetime.date(2024, 1, 1), end=datetime.date(2024, 1, 13))
 LOSS_MONITOR = replace(
     CREDIT_MONITOR, predicted_value="predicted_loss", actual_value="actual_loss", ignored=("load_date",)
 )
@@ -29,8 +32,8 @@ def build_monitor_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table for a trial monitor: every application scored, classed and dated within the last 40 days."""
     table = shared_folder(spark, "monitor-source")
     applications, version = read_table(spark, data_dir, "loan_applications"), stored_version(spark, data_dir)
-    scored_at = scoring.spread_over_days(REPORT_DATE - datetime.timedelta(days=1))
-    source, faults = scoring.build_monitor_source(applications, version, table, scored_at)
+    dated = scoring.spread_over_days(applications, REPORT_DATE - datetime.timedelta(days=1))
+    source, faults = scoring.build_monitor_source(dated, version, table, F.col("scored_at"))
     logging.getLogger(__name__).info("Checked the monitor source: %s", faults.asDict())
     return source.drop(CREDIT_MONITOR.partition)
 
@@ -122,7 +125,7 @@ def monitor_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_metric_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard's SQL: one metric of each family, by day and by week."""
-    register_metric_functions(spark, {"credit": drift_monitor(spark, data_dir)}, ["fico_score", "prob_default"])
+    _serve_monitor(spark, data_dir, CREDIT_MONITOR)
     calls = (
         "monitor_performance_metric('credit', 'ROC_AUC', {})",
         "monitor_drift_metric('credit', 'DIFFERENCE_OF_MEANS', 'FICO_SCORE', {})",
@@ -137,8 +140,56 @@ def sql_metric_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(selects))
 
 
+def monitor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weekly dashboard, overall and by product: ROC area, and the volume and drift of the text ``channel``."""
+    _serve_monitor(spark, data_dir, replace(CREDIT_MONITOR, segments=("product_type",)), "product_type")
+    calls = (
+        "monitor_performance_metric('credit', 'ROC_AUC', {})",
+        "monitor_stat_metric('credit', 'COUNT', 'channel', {})",
+        "monitor_drift_metric('credit', 'POPULATION_STABILITY_INDEX', 'channel', {})",
+        "monitor_drift_metric('credit', 'JENSEN_SHANNON', 'channel', {})",
+    )
+    weeks = f"'7 DAY', DATE '2024-01-01', DATE '{REPORT_DATE}'"
+    selects = (f"SELECT * FROM {call.format(rest)}" for rest in (weeks, f"{weeks}, 'product_type'") for call in calls)
+    return spark.sql(" UNION ALL ".join(selects))
+
+
+def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole setup in one run: traffic scored anew and monitored, with its figures by day and product from SQL."""
+    traffic = read_table(spark, data_dir, "scored_applications").where("scored_at IS NOT NULL")
+    version, path = stored_version(spark, data_dir), shared_folder(spark, "monitoring")
+    monitor = set_up_monitor(traffic, version, path, FIRST_TWELVE_DAYS, ["product_type"])
+    register_metric_functions(spark, {"credit": monitor})
+    calls = (
+        "monitor_stat_metric('credit', 'COUNT_NULL', 'fico_score', {})",
+        "monitor_performance_metric('credit', 'ROC_AUC', {})",
+        "monitor_performance_metric('credit', 'CLASSIFICATION_ACCURACY', {})",
+        "monitor_drift_metric('credit', 'DIFFERENCE_OF_MEANS', 'prob_default', {})",
+    )
+    selects = (f"SELECT * FROM {call}".format("'1 DAY', NULL, NULL, 'product_type'") for call in calls)
+    return spark.sql(
+        f"""SELECT date(event_timestamp) AS day, segment_value AS product_type,
+                   max(count_used) FILTER (WHERE metric = 'COUNT_NULL') AS n_rows,
+                   bigint(max(metric_value) FILTER (WHERE metric = 'COUNT_NULL')) AS null_fico,
+                   max(count_used) FILTER (WHERE metric = 'ROC_AUC') AS n_labelled,
+                   max(metric_value) FILTER (WHERE metric = 'ROC_AUC') AS roc_auc,
+                   max(metric_value) FILTER (WHERE metric = 'CLASSIFICATION_ACCURACY') AS accuracy,
+                   max(metric_value) FILTER (WHERE metric = 'DIFFERENCE_OF_MEANS') AS score_shift
+            FROM ({" UNION ALL ".join(selects)}) GROUP BY ALL"""
+    )
+
+
 def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored row with its applicant's latest reported outcome, and where its label comes from."""
     scored, reported = (read_table(spark, data_dir, name) for name in ("scored_applications", "loan_outcomes"))
     labelled = outcomes.attach_actuals(scored, reported)
     return labelled.select("applicant_id", "scored_at", "prob_default", "outcome_id", "actual_default", "label_source")
+
+
+def _serve_monitor(spark: SparkSession, data_dir: str, spec: MonitorSpec, *stored_segments: str) -> None:
+    """Declare and refresh a monitor on the scored table, and let SQL call it ``credit``."""
+    monitor = StoredMonitor(spark, shared_folder(spark, "monitor"))
+    baseline = read_table(spark, data_dir, "monitor_baseline")
+    monitor.declare(table_path(data_dir, "scored_applications"), spec, baseline, stored_segments=stored_segments)
+    monitor.refresh(tabulate=False)
+    register_metric_functions(spark, {"credit": monitor})

@@ -14,6 +14,7 @@ from riskloom.plans.inputs_sql import (
     probability,
     ranking,
     rounded,
+    same_group,
     scored,
     statistics,
     with_outcomes,
@@ -142,6 +143,53 @@ MONITOR_BY_VERSION = f"""
 
 SQL_METRIC_FUNCTIONS = f"{_dashboard(1)} UNION ALL {_dashboard(7)}"
 
+_BY_PRODUCT = "(FROM {} WHERE segment_column IN ('overall', 'product_type'))"
+_WEEKS = f"""(
+    SELECT *, (day - (day - DATE '2024-01-01')::INT % 7)::TIMESTAMP AS event_timestamp
+    FROM {_BY_PRODUCT.format(in_segments(DATED, overall=True))} WHERE day BETWEEN '2024-01-01' AND '2024-02-09')"""
+_WEEK = f"event_timestamp, {SEGMENT}"
+
+MONITOR_DASHBOARD = f"""
+    WITH bins AS (SELECT channel FROM monitor_baseline UNION SELECT NULL),
+    totals AS (SELECT {_WEEK}, count(channel) AS count_used FROM {_WEEKS} GROUP BY ALL),
+    ours AS (SELECT {_WEEK}, bins.channel, count(weeks.channel) AS n
+             FROM {_WEEKS} weeks LEFT JOIN bins ON weeks.channel = bins.channel GROUP BY ALL),
+    theirs AS (SELECT {SEGMENT}, channel, count(channel) AS n
+               FROM {_BY_PRODUCT.format(in_segments("monitor_baseline", overall=True))} GROUP BY ALL),
+    shares AS (
+        SELECT grid.*, coalesce(ours.n, 0) / nullif(count_used, 0) AS w,
+               coalesce(theirs.n, 0) / nullif(sum(theirs.n) OVER (
+                   PARTITION BY grid.event_timestamp, grid.segment_column, grid.segment_value), 0) AS b
+        FROM (FROM totals, bins) grid LEFT JOIN ours ON {same_group("grid", "ours", f"{_WEEK}, channel")}
+             LEFT JOIN theirs ON {same_group("grid", "theirs", f"{SEGMENT}, channel")}),
+    drift AS (
+        SELECT {_WEEK}, count_used,
+               sum((greatest(w, 1e-6) - greatest(b, 1e-6)) * ln(greatest(w, 1e-6) / greatest(b, 1e-6)))
+                   FILTER (w + b IS NOT NULL) AS psi,
+               sqrt(abs(sum(if(w > 0, w * log2(2 * w / (w + b)), 0) + if(b > 0, b * log2(2 * b / (w + b)), 0))
+                   FILTER (w + b IS NOT NULL)) / 2) AS js_distance
+        FROM shares GROUP BY ALL)
+    SELECT drift.event_timestamp, drift.segment_column, drift.segment_value,
+           unnest(['ROC_AUC', 'COUNT', 'POPULATION_STABILITY_INDEX', 'JENSEN_SHANNON']) AS metric,
+           unnest([NULL, 'channel', 'channel', 'channel']) AS column_name,
+           unnest([auc, drift.count_used, psi, js_distance]) AS metric_value,
+           unnest([coalesce(n_pos + n_neg, 0), drift.count_used, drift.count_used, drift.count_used]) AS count_used
+    FROM drift LEFT JOIN {ranking(_WEEKS, probability("prob_default"), "actual_default", _WEEK)} areas
+         ON {same_group("drift", "areas", _WEEK)}"""
+
+SCORE_AND_MONITOR = f"""
+    WITH traffic AS MATERIALIZED (
+        SELECT day, product_type, fico_score, actual_default, p AS prob_default, (p > 0.35)::INT AS predicted_default
+        FROM {scored(DATED)})
+    SELECT daily.day, daily.product_type, n_rows, null_fico, class_rows AS n_labelled, roc_auc, accuracy,
+           avg_prob - usual AS score_shift
+    FROM {performance("traffic", "day, product_type")} daily
+    JOIN (SELECT day, product_type, count(*) - count(fico_score) AS null_fico FROM traffic GROUP BY ALL) gaps
+         ON {same_group("daily", "gaps", "day, product_type")}
+    LEFT JOIN (SELECT product_type, avg(prob_default) AS usual FROM traffic
+               WHERE day BETWEEN '2024-01-01' AND '2024-01-12' GROUP BY ALL) baseline
+         ON {same_group("daily", "baseline", "product_type")}"""
+
 ATTACH_ACTUALS = f"""
     SELECT applicant_id, scored_at, prob_default, outcome_id, actual_default,
            CASE WHEN outcome_id IS NOT NULL THEN 'reported' WHEN actual_default IS NOT NULL THEN 'original'

@@ -1,18 +1,21 @@
 """Calling the stored model versions, moving among them and explaining their scores."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
 from riskloom.functions.policy import decision, predicted_class
 from riskloom.models import explain
-from riskloom.models.custom import screened_model
+from riskloom.models.backtest import with_evidence
+from riskloom.models.catalog import ModelCatalog
+from riskloom.models.custom import CustomModel, RangeGuard, guarded_model, screened_model
 from riskloom.models.registry import DEFAULT_ALIAS, PRODUCTION_ALIAS, ModelRegistry, ModelTables
-from riskloom.models.scoring import MODEL_NAME, count_filled, probability, score_in_sql, score_with_each
+from riskloom.models.scoring import MODEL_NAME, count_filled, probability, score_in_sql, score_with_each, versioned_name
 from riskloom.models.signature import deliver_conforming, signature_report
 from riskloom.plans.inputs import stored_version, submissions
-from riskloom.session import shared_folder
+from riskloom.schema import LABEL
+from riskloom.session import in_parallel, shared_folder
 from riskloom.sources.tables import read_table
 
 
@@ -29,7 +32,7 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_in_sql(submissions(spark, data_dir), version).select(
         "submission_id",
         "applicant_id",
-        *sql.named(model_class=f"{MODEL_NAME}_predict({sql.listed(version.features)})"),
+        *sql.named(model_class=f"{versioned_name(MODEL_NAME, version.name)}_predict({sql.listed(version.features)})"),
         predicted_class("prob_default").alias("policy_class"),
     )
 
@@ -72,6 +75,48 @@ def alias_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions scored by two named models of one catalog, after the user-written one was rolled back.
+
+    ``plain`` holds two stored versions. ``guarded`` first clears (v1) or clamps (v2) values that are out of range.
+    """
+    v1, v2, v3 = ModelTables.read(spark, data_dir).load_all(["v1", "v2", "v3"])
+    guarded = guarded_model(RangeGuard(), v1), guarded_model(RangeGuard(clamp=True), v3)
+    path = shared_folder(spark, "catalog")
+    for model_name, versions in {"plain": (v1, v2), "guarded": guarded}.items():
+        registry = ModelCatalog(spark, path).model(model_name)
+        in_parallel(spark, *(partial(registry.register, *named) for named in zip(versions, ("v1", "v2"))))
+        registry.set_alias(PRODUCTION_ALIAS, "v2")
+    ModelCatalog(spark, path).model("guarded").set_alias(PRODUCTION_ALIAS, "v1")
+
+    reopened, rows, results = ModelCatalog(spark, path), submissions(spark, data_dir), []
+    for model_name in reopened.model_names():
+        tables = reopened.model(model_name).tables()
+        for version in tables.load_all():
+            if isinstance(version, CustomModel):
+                scored = version.apply(rows)
+            else:
+                scored = rows.select("*", probability(version).alias("prob_default"), *sql.named(n_changed="int(NULL)"))
+            names = sql.named(model_name=sql.text(model_name), version_name=sql.text(version.name))
+            in_use = sql.named(is_production=str(version.name == tables.resolve(PRODUCTION_ALIAS)))
+            results.append(scored.select("submission_id", *names, "prob_default", "n_changed", *in_use))
+    return reduce(DataFrame.union, results)
+
+
+def registry_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing of a catalog in which every stored version has its metrics on the training table, and its lineage."""
+    stored, table, path = ModelTables.read(spark, data_dir), "loan_applications", shared_folder(spark, "catalog")
+    registry = ModelCatalog(spark, path).model("loan_default")
+    registry.add_all(stored, with_evidence(read_table(spark, data_dir, table), table, stored.load_all(), LABEL))
+    reopened = ModelCatalog(spark, path)
+    reopened.register_functions()
+    return reopened.listing().selectExpr(
+        *("model_name", "version_name", "function_name", "array_join(aliases, ',') AS aliases", "source_table"),
+        *(f"array_join({name}, ',') AS {name}" for name in ("source_columns", "input_types")),
+        *("bigint(metrics.n_rows) AS n_rows", "metrics.auc", "metrics.ks_statistic"),
+    )
+
+
 def conform_to_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of three tables fit the inputs of ``v1``, input by input. Those that do are stored conformed."""
     inputs = ModelTables.read(spark, data_dir).signature("v1")

@@ -1,7 +1,7 @@
 """The results of ``scoring`` in DuckDB SQL. Shapley values are tested by brute force instead."""
 
-from riskloom.plans.inputs_sql import SUBMISSIONS, long_form, rounded, scored
-from riskloom.schema import BUREAU_SCORES, FEATURES
+from riskloom.plans.inputs_sql import SUBMISSIONS, TRAINING, long_form, ranking, rounded, scored
+from riskloom.schema import BUREAU_SCORES, FEATURE_DEFINITIONS, FEATURES
 
 _N_MISSING = " + ".join(f"if({name} IS NULL OR isnan({name}::DOUBLE), 1, 0)" for name in FEATURES)
 _TABLE_FEATURES = {"loan_applications": FEATURES, "new_applications": FEATURES, "bureau_feed": BUREAU_SCORES}
@@ -35,6 +35,35 @@ ALIAS_ROLLBACK = f"""
     FROM {scored(SUBMISSIONS, "production")} earlier JOIN {scored(SUBMISSIONS, "v1")} later USING (submission_id)
     GROUP BY ALL"""
 
+
+def _guarded(version: str, rule: str) -> str:
+    """Submissions scored after ``rule`` has replaced every value outside its range, with ``n_changed``."""
+    outside = "coalesce({name} NOT BETWEEN {low} AND {high} AND NOT isnan({name}::DOUBLE), false)"
+    features = [feature._asdict() for feature in FEATURE_DEFINITIONS]
+    values = map(f"if({outside}, {rule}, {{name}}) AS {{name}}".format_map, features)
+    n_changed = " + ".join(map(f"{outside}::INT".format_map, features))
+    return scored(f"(SELECT submission_id, {n_changed} AS n_changed, {', '.join(values)} FROM {SUBMISSIONS})", version)
+
+
+CUSTOM_MODEL_VERSIONS = f"""
+    SELECT submission_id, 'guarded' AS model_name, 'v1' AS version_name, p AS prob_default, n_changed,
+           true AS is_production
+    FROM {_guarded("v1", "NULL")}
+    UNION ALL SELECT submission_id, 'guarded', 'v2', p, n_changed, false
+    FROM {_guarded("v3", "greatest({low}, least({high}, {name}))")}
+    UNION ALL SELECT submission_id, 'plain', 'v1', p, NULL, false FROM {scored(SUBMISSIONS, "v1")}
+    UNION ALL SELECT submission_id, 'plain', 'v2', p, NULL, true FROM {scored(SUBMISSIONS, "v2")}"""
+
+REGISTRY_CATALOG = f"""
+    SELECT 'loan_default' AS model_name, version_name, unnest(['PREDICT', 'PREDICT_PROBA']) AS function_name,
+           coalesce(array_to_string(list_sort([lower(name) FOR name IN aliases]), ','), '') AS aliases,
+           'loan_applications' AS source_table,
+           array_to_string([entry.feature FOR entry IN inputs], ',') AS source_columns,
+           array_to_string([entry.data_type FOR entry IN inputs], ',') AS input_types,
+           coalesce(n_pos + n_neg, 0) AS n_rows, auc, ks_statistic
+    FROM model_versions
+    LEFT JOIN {ranking(scored(TRAINING, None), "p", "default_18m", "version_name")} USING (version_name)"""
+
 CONFORM_TO_SIGNATURE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, feature, arg_position::INT AS arg_position, data_type,

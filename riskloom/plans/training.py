@@ -14,7 +14,7 @@ from riskloom.models.registry import ModelTables
 from riskloom.models.scoring import count_filled, probability, score_in_sql
 from riskloom.models.training import BoostingParams, train
 from riskloom.operators import sampling
-from riskloom.plans.inputs import REPLAY_RUNS, REPORT_DATE, submissions
+from riskloom.plans.inputs import REPORT_DATE, submissions
 from riskloom.schema import FEATURES, LABEL
 from riskloom.session import shared_folder
 from riskloom.sources.tables import read_table, table_path
@@ -93,10 +93,8 @@ def model_lifecycle(spark: SparkSession, data_dir: str, params: BoostingParams =
     return lifecycle.run(table_path(data_dir, "loan_applications"), table_path(data_dir, "new_applications"))
 
 
-def continuous_retraining(
-    spark: SparkSession, data_dir: str, policy: RetrainPolicy = RetrainPolicy(), runs: int | None = REPLAY_RUNS
-) -> DataFrame:
-    """The history of the unattended loop over all applications and outcomes, one row for each cycle."""
+def continuous_retraining(spark: SparkSession, data_dir: str, policy: RetrainPolicy = RetrainPolicy()) -> DataFrame:
+    """The history of the unattended loop over all applications and outcomes, one row for each delivery date."""
     project = _new_project(spark)
     project.registry.add_all(ModelTables.read(spark, data_dir))
     replay = Replay(spark)
@@ -105,8 +103,8 @@ def continuous_retraining(
         outcomes=read_table(spark, data_dir, "loan_outcomes"),
     )
     loop = RetrainingLoop(project, *landings, read_table(spark, data_dir, "monitor_baseline"), policy)
-    replay.play(loop.drain, runs)
-    return loop.cycles.read().orderBy("cycle")
+    replay.play(loop.drain)
+    return loop.history()
 
 
 def _new_project(spark: SparkSession) -> ModelProject:

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SMALL_INPUT_SETTING = "spark.riskloom.smallInputRows"
-SMALL_INPUT_ROWS = 400_000
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,28 +59,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is too little to be worth spreading. This runs no job and changes no result.
-
-    Rows are estimated from the inputs' sizes at one byte for each value, which only values that repeat
-    a lot undercut. An input of unknown size is not small.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    inputs = map(leaves.apply, range(leaves.size()))
-    return sum(int(each.stats().sizeInBytes()) / max(1, each.output().size()) for each in inputs) < limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read again: stored, unless they come from so little that it does not pay."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small table, which is read by one task or two, before a step that costs much for each row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
-
-
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A frame of a few records, such as fitted statistics, that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

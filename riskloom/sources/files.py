@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_uri = spark._jvm.java.net.URI
         self._system = self._make_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -42,23 +44,32 @@ class Folder:
         if not self._system.rename(self._make_path(finished), self._child(name)):
             raise OSError(f"Could not move {finished} to {self.path}/{name}")
 
+    def take(self, uris: Iterable[str], origin: "Folder") -> None:
+        """Move in those of the files that still exist, each under its path relative to ``origin``."""
+        root = f"{origin.absolute_path()}/"
+        for file in (self._make_path(self._make_uri(uri)) for uri in uris):
+            if self._system.exists(file):
+                name = file.toUri().getPath().removeprefix(root)
+                self._system.mkdirs(self._child(name).getParent())
+                self.publish(file.toString(), name)
+
     def draft(self) -> str:
         """A hidden path in this folder, to write to before publishing."""
         return f"{self.path}/_draft-{uuid.uuid4().hex}"
 
-    def write_text(self, name: str, content: str) -> None:
+    def write(self, name: str, content: bytes) -> None:
         draft = self.draft()
         stream = self._system.create(self._make_path(draft), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -74,12 +85,12 @@ class Journal:
 
     def add(self, record: dict[str, Any]) -> None:
         name = f"{len(self._folder.names()):09d}.json"
-        self._folder.write_text(name, json.dumps(record, default=str))
+        self._folder.write(name, json.dumps(record, default=str).encode())
 
     def records(self, last: int | None = None) -> list[dict[str, Any]]:
         """All records, or the ``last`` few, oldest first."""
         names = self._folder.names()
-        return [json.loads(self._folder.read_text(name)) for name in (names[-last:] if last else names)]
+        return [json.loads(self._folder.read(name)) for name in (names[-last:] if last else names)]
 
     def latest(self) -> dict[str, Any] | None:
         return next(iter(self.records(last=1)), None)

@@ -4,16 +4,16 @@ Each table has one writer at a time. A table that has not been written yet reads
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
-from riskloom.operators.records import latest_per_key
-from riskloom.session import is_small, local_frame
-from riskloom.sources.files import Folder
+from riskloom.operators.records import latest_per_key, relevant_to
+from riskloom.session import local_frame
+from riskloom.sources.files import Folder, Journal
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,7 +38,8 @@ def replace_table(
     A catalog table's namespace is created if absent: at ``namespace_path``, or else in the warehouse.
     """
     spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partitions)
+    writer = (rows.hint("rebalance", *partitions) if partitions else rows).write
+    writer = writer.mode("overwrite").format("parquet").partitionBy(*partitions)
     if "/" in location:
         _require_replaceable(rows, Folder(spark, location), partitions)
         writer.save(location)
@@ -64,11 +65,19 @@ def _require_replaceable(rows: DataFrame, target: Folder, partitions: Sequence[s
 
 
 class _DeclaredTable:
-    """A Parquet folder with a declared schema."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partitions: Sequence[str] = ()):
+    """A Parquet folder with a declared schema. Inside a partition, files are sorted by ``order``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partitions: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.partitions = list(partitions)
+        self.order = list(order)
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -86,11 +95,7 @@ class _DeclaredTable:
         declared = rows.selectExpr(*sql.quoted(self.schema.names)).to(self.schema.toNullable())
         if not self.partitions:
             return declared.write
-        # Rebalancing gives a large partition many tasks, but would leave all of a small table's files to one.
-        if is_small(declared):
-            spread = declared.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
-        else:
-            spread = declared.hint("rebalance", *self.partitions)
+        spread = declared.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, *self.order)
         return spread.write.partitionBy(*self.partitions)
 
 
@@ -100,6 +105,30 @@ class AppendLog(_DeclaredTable):
     Parquet files that the folder held before its first entry belong to the table as well.
     """
 
+    def read(self) -> DataFrame:
+        compacted = self._compactions().latest()
+        if compacted is None:
+            return super().read()
+        snapshot = _DeclaredTable(self.spark, self._snapshot_path(compacted["snapshot"]), self.schema, self.partitions)
+        later = [f"{self.folder.path}/{name}" for name in sorted(set(self.folder.names()) - set(compacted["covers"]))]
+        return snapshot.read().union(self._read(*later)) if later else snapshot.read()
+
+    def compact(self, order: Sequence[str], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite all entries so far as few files in ``order``, so that a read by that key can skip most of them.
+
+        Readers switch to the new files in one step. The entries stay, as the record of what each run added.
+        """
+        covers, snapshot = self.folder.names(), uuid.uuid4().hex
+        ordered = reduce(self.read()).orderBy(*self.partitions, *order)
+        ordered.write.partitionBy(*self.partitions).parquet(self._snapshot_path(snapshot))
+        self._compactions().add({"snapshot": snapshot, "covers": covers})
+
+    def _compactions(self) -> Journal:
+        return Journal(self.spark, f"{self.folder.path}/_compacted/journal")
+
+    def _snapshot_path(self, snapshot: str) -> str:
+        return f"{self.folder.path}/_compacted/{snapshot}"
+
     def has(self, entry: str) -> bool:
         return self.folder.has(f"entry={entry}")
 
@@ -151,9 +180,13 @@ class KeyedTable:
         """The current rows, or only those of the given keys."""
         rows = self.history.read()
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            rows = relevant_to(rows, keys, self.key[0]).join(keys, self.key, "left_semi")
         return latest_per_key(rows, self.key, self.order)
 
+    def compact(self) -> None:
+        """Leave readers only the current rows, in the order of their keys."""
+        self.history.compact(self.key, lambda rows: latest_per_key(rows, self.key, self.order))
+
 
 class PartitionedTable(_DeclaredTable):
     """A table, typically of daily metrics, that is refreshed one whole partition at a time."""

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.csv_files import CsvTable, with_origin
+from riskloom.sources.csv_files import CsvTable, archive_files, with_origin
 from riskloom.streaming.feeds import ArrivalJob
 
 
 class CsvIngest(ArrivalJob):
     """Loads each file under ``landing`` once into ``table``.
 
-    With ``archive``, the stage is purged: Spark moves a file there some time after its load has been
-    committed, and never before.
+    With ``archive``, the stage is purged: a run's files move there as soon as its load is committed.
     """
 
     def __init__(
@@ -23,11 +22,13 @@ class CsvIngest(ArrivalJob):
         archive: str | None = None,
     ):
         reader = spark.readStream.schema("value string").option("recursiveFileLookup", "true")
-        if archive:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
         super().__init__(spark, path, with_origin(reader.text(landing)))
+        self.landing = landing
         self.table = table
         self.by_name = by_name
+        self.archive = archive
 
     def process(self, batch: DataFrame, entry: str) -> None:
-        self.table.load_lines(batch, self.by_name, entry)
+        files = self.table.load_lines(batch, self.by_name, entry)
+        if self.archive:
+            archive_files(self.spark, files, self.landing, f"{self.archive}/{entry}")

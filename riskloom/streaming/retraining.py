@@ -3,19 +3,19 @@
 import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.jobs.retraining import CONTEST, RetrainPolicy, hold_contest, score_shift
+from riskloom.functions.policy import predicted_class
+from riskloom.jobs.retraining import CONTEST, RetrainPolicy, hold_contest
 from riskloom.jobs.training import ModelProject
 from riskloom.models.registry import PRODUCTION_ALIAS
-from riskloom.models.scoring import decide, probability
-from riskloom.models.version import ModelVersion
+from riskloom.models.scoring import probability
 from riskloom.monitoring.spec import Windows
 from riskloom.operators.outcomes import attach_actuals, usable_outcomes
 from riskloom.schema import OUTCOMES, SCORED_APPLICATIONS
-from riskloom.session import in_parallel, local_frame, materialize
+from riskloom.session import local_frame, materialize
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog
 from riskloom.streaming.feeds import ArrivalJob, read_feed, rows_of, side_by_side
@@ -25,15 +25,28 @@ _CYCLE = (
     "cycle int, as_of date, scored_with string, n_scored bigint, n_outcomes bigint, score_shift double, "
     f"signal boolean, {CONTEST}, production string"
 )
+# What one cycle hands to the next, as it stands before the first.
+_FRESH = {
+    "cycle": 0,
+    "entry": None,
+    "signal": False,
+    "promoted": False,
+    "last_scoring_date": None,
+    "usual_scores": {},
+    "n_labels": 0,
+    "n_labels_tried": 0,
+}
 
 
 class RetrainingLoop(ArrivalJob):
-    """Runs one cycle whenever applications or outcomes arrive, and records it in ``cycles``.
-
-    A cycle scores its applications with the production version and compares the recent scores with
-    that version's scores on its baseline. A shift raises the signal, and a challenger is trained on
-    the labels known so far. If it loses, the signal stays open and new outcomes bring another attempt.
-    A promoted version takes over from the next cycle, with the rows that it won on as its baseline.
+    """Runs one cycle for each ``load_date`` on which applications or outcomes arrive.
+
+    A cycle takes in only its own date's rows, so catching up on many dates gives the same cycles as running
+    after each, and no fit ever sees a later outcome. It scores its applications with the production version
+    and compares the recent scores with that version's usual ones. A shift raises the signal, and a challenger
+    is trained on the labels known so far. If it loses, the signal stays open, and another is trained once the
+    labels have grown by the policy's share. A promoted version takes over from the next cycle, and its scores
+    on the recent rows become its usual ones.
     """
 
     def __init__(
@@ -49,74 +62,99 @@ class RetrainingLoop(ArrivalJob):
             application=read_feed(spark, applications, SCORED_APPLICATIONS),
             outcome=usable_outcomes(read_feed(spark, outcomes, OUTCOMES)),
         )
-        super().__init__(spark, path, feeds)
+        as_of = "coalesce(application.load_date, outcome.load_date, raise_error('A row lacks its load_date')) AS as_of"
+        super().__init__(spark, path, feeds.selectExpr("*", as_of))
         self.project = project
-        self.first_baseline = baseline
+        self.baseline = baseline
         self.policy = policy
         self.scored = AppendLog(spark, f"{path}/scored", f"{SCORED_APPLICATIONS}, version_name string")
         self.labels = label_table(spark, f"{path}/labels")
-        self.baselines = AppendLog(spark, f"{path}/baselines", "prob_default double")
-        self.cycles = AppendLog(spark, f"{path}/cycles", _CYCLE)
+        self.cycles = Journal(spark, f"{path}/cycles")
         self._starts = Journal(spark, f"{path}/starts")
+        self._scores: dict[str, Column] = {}
 
-    def process(self, batch: DataFrame, entry: str) -> None:
-        if self.cycles.has(entry):
-            return
-        start = self._start_cycle(entry)
-        incumbent = self.project.registry.load(start["scored_with"])
-        arrived = self._take_in(batch, entry, incumbent)
-        today = self.scored.read().selectExpr("max(load_date)").first()[0] or arrived["as_of"] or datetime.date.today()
-        shift = score_shift(self._recent(today, incumbent), self._baseline(incumbent)) if arrived["n_scored"] else None
-        signal = self.policy.signals(shift) if arrived["n_scored"] else self._signal_is_open()
-
-        contest = {"retrained": False, "promoted": False}
-        challenger = f"retrained_{start['cycle']}"
-        if signal and (arrived["n_scored"] or arrived["n_outcomes"]):
-            contest = hold_contest(self.project, self._known_rows(incumbent), today, self.policy, challenger)
-        if contest["promoted"]:
-            self.baselines.append(self._recent(today, self.project.registry.load(challenger)), challenger)
-        production = challenger if contest["promoted"] else incumbent.name
-        record = {**start, **arrived, "score_shift": shift, "signal": signal, **contest, "production": production}
-        self.cycles.append(local_frame(self.spark, [record], _CYCLE), entry)
-
-    def _start_cycle(self, entry: str) -> dict[str, Any]:
-        """Pin the cycle's number and incumbent, which a repeat must not take from an alias that it moved."""
-        start = self._starts.latest() or {"entry": None, "cycle": 0}
-        if start["entry"] != entry:
-            incumbent = self.project.registry.tables().resolve(PRODUCTION_ALIAS)
-            start = {"entry": entry, "cycle": start["cycle"] + 1, "scored_with": incumbent}
-            self._starts.add(start)
-        return start
+    def history(self) -> DataFrame:
+        """One row for each finished cycle, oldest first."""
+        dated = ({**cycle, "as_of": datetime.date.fromisoformat(cycle["as_of"])} for cycle in self.cycles.records())
+        return local_frame(self.spark, dated, _CYCLE)
 
-    def _take_in(self, batch: DataFrame, entry: str, incumbent: ModelVersion) -> dict[str, Any]:
-        taken = {"predicted_default": F.expr("int(decision = 'DECLINE')"), "version_name": F.lit(incumbent.name)}
+    def process(self, batch: DataFrame, entry: str) -> None:
         counts = sql.named(
-            as_of="max(coalesce(application.load_date, outcome.load_date))",
             n_scored="count(application)",
             n_outcomes="count(outcome)",
+            n_new_labels="count_if(coalesce(application.actual_default, outcome.actual_default) IN (0, 1))",
         )
-        arrived, *_ = in_parallel(
-            self.spark,
-            batch.agg(*counts).first,
-            lambda: self.scored.append(decide(rows_of(batch, "application"), incumbent).withColumns(taken), entry),
-            lambda: self.labels.upsert(rows_of(batch, "outcome"), entry),
-        )
-        return arrived.asDict()
-
-    def _recent(self, today: datetime.date, version: ModelVersion) -> DataFrame:
-        rows = Windows.last_days(self.policy.signal_days, today).assign(self.scored.read(), "scored_at")
-        return rows.withColumn("prob_default", probability(version))
-
-    def _baseline(self, version: ModelVersion) -> DataFrame:
-        if not self.baselines.has(version.name):
-            self.baselines.append(self.first_baseline.withColumn("prob_default", probability(version)), version.name)
-        return self.baselines.read_entries(version.name)
-
-    def _known_rows(self, incumbent: ModelVersion) -> DataFrame:
-        """All applications that have a label by now, scored by the incumbent."""
+        for delivery in sorted(batch.groupBy("as_of").agg(*counts).collect()):
+            last = self.cycles.latest() or _FRESH
+            if last["entry"] != entry or last["as_of"] < delivery.as_of.isoformat():
+                cycle = {**delivery.asDict(), "entry": entry, "cycle": last["cycle"] + 1}
+                self.cycles.add(self._run_cycle(batch.where(f"as_of = {sql.date(delivery.as_of)}"), cycle, last))
+
+    def _run_cycle(self, rows: DataFrame, cycle: dict[str, Any], last: dict[str, Any]) -> dict[str, Any]:
+        incumbent, challenger = self._incumbent(cycle["cycle"]), f"retrained_{cycle['cycle']}"
+        self._take_in(rows, cycle, incumbent)
+        scoring_date = max(last["last_scoring_date"] or "", cycle["as_of"].isoformat() if cycle["n_scored"] else "")
+        today = datetime.date.fromisoformat(scoring_date) if scoring_date else None
+        usual_scores, still_open = dict(last["usual_scores"]), last["signal"] and not last["promoted"]
+        shift, signal = None, still_open
+        if cycle["n_scored"]:
+            if incumbent not in usual_scores:
+                usual_scores[incumbent] = self._mean_score(self.baseline, incumbent)
+            recent = self._mean_score(self._recent(today), incumbent)
+            shift = None if None in (recent, usual_scores[incumbent]) else recent - usual_scores[incumbent]
+            signal = self.policy.signals(shift)
+
+        n_labels, n_labels_tried = last["n_labels"] + cycle["n_new_labels"], last["n_labels_tried"]
+        contest = {"retrained": False, "promoted": False}
+        if signal and (not still_open or n_labels > n_labels_tried * (1 + self.policy.retry_label_growth)):
+            contest = hold_contest(self.project, *self._known_rows(today, incumbent), self.policy, challenger)
+            n_labels_tried = n_labels if contest["retrained"] else 0
+        if contest["promoted"]:
+            usual_scores[challenger] = self._mean_score(self._recent(today), challenger)
+        return {
+            **cycle,
+            **contest,
+            "scored_with": incumbent,
+            "score_shift": shift,
+            "signal": signal,
+            "production": challenger if contest["promoted"] else incumbent,
+            "last_scoring_date": today,
+            "usual_scores": usual_scores,
+            "n_labels": n_labels,
+            "n_labels_tried": n_labels_tried,
+        }
+
+    def _incumbent(self, cycle: int) -> str:
+        """Pin the cycle's version, which a repeat must not take from an alias that the first attempt moved."""
+        start = self._starts.latest() or {"cycle": 0}
+        if start["cycle"] != cycle:
+            start = {"cycle": cycle, "scored_with": self.project.registry.target_of(PRODUCTION_ALIAS)}
+            self._starts.add(start)
+        return start["scored_with"]
+
+    def _score(self, version_name: str) -> Column:
+        if version_name not in self._scores:
+            self._scores[version_name] = probability(self.project.registry.load(version_name))
+        return self._scores[version_name]
+
+    def _take_in(self, rows: DataFrame, cycle: dict[str, Any], incumbent: str) -> None:
+        entry = f"cycle-{cycle['cycle']:09d}"
+        if cycle["n_scored"]:
+            scored = rows_of(rows, "application").withColumn("prob_default", self._score(incumbent))
+            taken = {"predicted_default": predicted_class("prob_default"), "version_name": F.lit(incumbent)}
+            self.scored.append(scored.withColumns(taken), entry)
+        if cycle["n_outcomes"]:
+            self.labels.upsert(rows_of(rows, "outcome"), entry)
+
+    def _recent(self, today: datetime.date) -> DataFrame:
+        return Windows.last_days(self.policy.signal_days, today).assign(self.scored.read(), "scored_at")
+
+    def _mean_score(self, rows: DataFrame, version_name: str) -> float | None:
+        return rows.select(self._score(version_name).alias("score")).agg(F.avg("score")).first()[0]
+
+    def _known_rows(self, today: datetime.date, incumbent: str) -> tuple[DataFrame, DataFrame]:
+        """The applications that have a label by now: those to train on, and the holdout with the incumbent's scores."""
         rows = self.scored.read().selectExpr("applicant_id", "scored_at", "actual_default", *self.policy.features)
         known = attach_actuals(rows, self.labels.history.read()).where("actual_default IS NOT NULL")
-        return materialize(known.withColumn("prob_default", probability(incumbent)))
-
-    def _signal_is_open(self) -> bool:
-        return bool(self.cycles.read().selectExpr("max_by(signal AND NOT promoted, cycle)").first()[0])
+        training, holdout = self.policy.split(materialize(known), today)
+        return training, holdout.withColumn("prob_default", self._score(incumbent))

@@ -11,9 +11,9 @@ from riskloom.functions import sql
 from riskloom.models.scoring import decide
 from riskloom.models.version import ModelVersion
 from riskloom.monitoring.spec import on_days
-from riskloom.operators.records import first_deliveries, latest_per_key, lookup, not_yet_in
+from riskloom.operators.records import first_deliveries, latest_per_key, lookup, not_yet_in, relevant_to
 from riskloom.schema import BUREAU_PULLS, BUREAU_SCORES, PULL_ORDER, SUBMISSION_ORDER, SUBMISSIONS
-from riskloom.session import in_parallel
+from riskloom.session import in_parallel, materialize
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog, KeyedTable
 from riskloom.streaming.feeds import ArrivalJob, read_feed, rows_of, side_by_side
@@ -106,7 +106,7 @@ class ScoreWhenBothArrive(_TwoFeedJob):
 
     def __init__(self, spark: SparkSession, path: str, applications: str, bureau: str, version: ModelVersion):
         super().__init__(spark, path, applications, bureau, version)
-        self.submissions = AppendLog(spark, f"{path}/submissions", SUBMISSIONS)
+        self.submissions = AppendLog(spark, f"{path}/submissions", SUBMISSIONS, ["load_date"])
         self.pulls = AppendLog(spark, f"{path}/pulls", BUREAU_PULLS)
         self.decisions = AppendLog(spark, f"{path}/decisions", _DECISION.format("run_date date, pull_id bigint"))
         self.ledger = Journal(spark, f"{path}/ledger")
@@ -136,10 +136,10 @@ class ScoreWhenBothArrive(_TwoFeedJob):
 
     def _score(self, due: list[datetime.date], runs: list[datetime.date]) -> DataFrame:
         next_run = f"get(filter(array({', '.join(map(sql.date, runs))}), run -> run >= load_date), 0) AS run_date"
-        delivered = on_days(self.submissions.read(), "load_date", due)
+        waiting = on_days(self.submissions.read(), "load_date", due)
+        delivered = materialize(first_deliveries(waiting, self.decisions.read(), "submission_id"))
         known = self.pulls.read().where(f"load_date <= {sql.date(runs[-1])}")
-        applicants = delivered.select("applicant_id").distinct()
-        pulls = lookup(known, applicants, "applicant_id", "left_semi").selectExpr("*", next_run)
+        pulls = relevant_to(known, delivered, "applicant_id").selectExpr("*", next_run)
         # An applicant keeps one bureau row for each of these runs at most, however often they were pulled.
         candidate = f"struct({sql.listed([*PULL_ORDER, *BUREAU_SCORES])}, run_date)"
         histories = (
@@ -150,4 +150,4 @@ class ScoreWhenBothArrive(_TwoFeedJob):
         matched = lookup(delivered.selectExpr("*", next_run), histories, "applicant_id").selectExpr(
             "* EXCEPT (pulls)", "array_max(filter(pulls, pull -> pull.run_date <= run_date)) AS pull"
         )
-        return self._decide(first_deliveries(matched, self.decisions.read(), "submission_id"))
+        return self._decide(matched)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from riskloom.operators.skew import ROWS_PER_TASK_SETTING
-from riskloom.session import SMALL_INPUT_SETTING, build_session
+from riskloom.session import build_session
 from tests.helpers import connect, settings
 
 
@@ -31,6 +31,20 @@ def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def few_deliveries_dir(tiny_dir, tmp_path_factory):
+    """The smallest tables, with their scored rows delivered in four batches and their outcomes in two."""
+    folder, tables = tmp_path_factory.mktemp("deliveries"), connect(tiny_dir)
+    dates = {
+        "scored_applications": "least(time_bucket(INTERVAL 12 DAY, load_date, DATE '2024-01-01') + 11, '2024-02-10')",
+        "loan_outcomes": "if(load_date < '2025-09-01', DATE '2025-09-01', DATE '2025-12-01')",
+    }
+    for name in (*dates, "monitor_baseline", "model_versions", "model_trees"):
+        columns = f"* REPLACE ({dates[name]} AS load_date)" if name in dates else "*"
+        tables.sql(f"COPY (SELECT {columns} FROM {name}) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return connect(data_dir)
@@ -38,9 +52,8 @@ def duck(data_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths of a large table: cut into slices, salted and never broadcast."""
+    """Make a few rows count as too many for a task or a broadcast, so that groups are sliced and keys salted."""
     large = {
-        SMALL_INPUT_SETTING: "0",
         ROWS_PER_TASK_SETTING: "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

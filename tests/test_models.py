@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from riskloom.models import explain
+from riskloom.models.catalog import ModelCatalog
 from riskloom.models.custom import CustomModel
 from riskloom.models.predictor import Predictor
 from riskloom.models.registry import ModelRegistry, NameTakenError, UnknownVersionError, register_all_functions
@@ -220,3 +221,50 @@ def test_logging_a_run_again_leaves_one_record(spark, tmp_path):
     log.log("study", Run("a", {"depth": 5}, {"auc": 0.7}))
     records = log.read().select("run_name", "params", "metrics")
     assert_rows(records, [("a", {"depth": "5"}, {"auc": 0.7}), ("b", {}, {})])
+
+
+def test_scoring_with_one_version_leaves_the_models_bare_name_alone(spark):
+    register_functions(spark, stump(threshold=600.0), "kept")
+    score_in_sql(frame(spark, "fico_score bigint", [(650,)]), stump("2024:Q1", threshold=700.0), "kept").collect()
+    assert list(spark.sql("SELECT kept_predict(650), kept_2024_3a_q1_predict(650)").first()) == [0, 1]
+
+
+def test_conforming_never_changes_a_value_silently(spark):
+    inputs = (Input("a", "bigint"), Input("b", "double"))
+    exact = frame(spark, "a double, b double", [(699.0, NAN), (NAN, 1.0)])
+    assert_rows(conform(exact, inputs), [(699, NAN), (None, 1.0)])
+    with pytest.raises(PySparkException, match="a must be bigint, but holds 699.9"):
+        conform(frame(spark, "a double, b double", [(699.9, 0.0)]), inputs).collect()
+
+
+def test_a_custom_model_is_stored_with_its_helpers_listed_and_rolled_back(spark, tmp_path):
+    def predict(batch, artifacts):
+        import stored_fees
+
+        return batch.assign(fee=stored_fees.BASE * artifacts["factor"])[["fee"]]
+
+    helper, path = tmp_path / "stored_fees.py", str(tmp_path / "catalog")
+    helper.write_text("BASE = 10.0")
+    fees, plain = (ModelCatalog(spark, path).model(name) for name in ("Fees", "plain"))
+    for factor in (1, 2):
+        fees.register(CustomModel(predict, ["x"], "fee double", {"factor": factor}, [str(helper)]))
+    helper.write_text("BASE = -1.0")
+    plain.set_alias("production", plain.register(stump(), "v2").name)
+    with pytest.raises(NameTakenError):
+        fees.register(stump(), "V2")
+    for version_name in ("v2", "v1"):
+        fees.set_alias("production", version_name)
+
+    reopened = ModelCatalog(spark, path)
+    assert_rows(reopened.model("FEES").load("Production").apply(frame(spark, "x int", [(1,)])), [(1, 10.0)])
+    reopened.register_functions()
+    listing = reopened.listing().select("model_name", "aliases", "sql_name").collect()
+    assert_rows(
+        [(*row, spark.sql(f"SELECT string({row.sql_name}(700))").first()[0][:4]) for row in listing],
+        [
+            ("fees", ["default", "production"], "fees_v1_predict", "{10."),
+            ("fees", [], "fees_v2_predict", "{20."),
+            ("plain", ["default", "production"], "plain_v2_predict", "0"),
+            ("plain", ["default", "production"], "plain_v2_predict_proba", "{0.8"),
+        ],
+    )

@@ -10,8 +10,9 @@ from riskloom.monitoring.monitor import OVERALL, BaselineNotSetError, Monitor
 from riskloom.monitoring.spec import MonitorSpec, Windows
 from riskloom.monitoring.sql_functions import register_metric_functions
 from riskloom.monitoring.store import StoredMonitor
+from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.sources.tables import open_table, replace_table
-from tests.helpers import INF, NAN, assert_rows, at, day, frame
+from tests.helpers import INF, NAN, assert_rows, at, day, frame, settings
 
 SCHEMA = (
     "id string, time timestamp_ntz, x double, p double, taken int, actual int, shop string, guess double, loss double"
@@ -29,7 +30,7 @@ def scored_rows(seed, days):
     return [row(number) for number in days for _ in range(20)]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def monitor(spark):
     baseline = frame(spark, SCHEMA, scored_rows(1, [1, 2])).drop("time")
     return Monitor(frame(spark, SCHEMA, scored_rows(2, [1, 2, 3, 5, 9]) + [{"p": 0.5}]), SPEC, baseline)
@@ -95,34 +96,52 @@ def test_one_metric_by_name(monitor):
             monitor.metric(name)
 
 
-def test_sql_functions_give_the_monitors_metrics(spark, monitor, any_size):
-    register_metric_functions(spark, {"shop": monitor, "bare": Monitor(monitor.source, SPEC)})
+@pytest.fixture(scope="module")
+def served(spark, monitor, tmp_path_factory):
+    """A monitor with a text feature, stored with all its groups sliced, and another without a baseline."""
+    path, region = tmp_path_factory.mktemp("served"), "string(nullif(int(p * {}), 1)) AS region".format
+    source = replace_table(monitor.source.selectExpr("*", region(5)), f"{path}/source")
+    baseline = monitor.baseline.selectExpr("*", region(4))
+    shop, bare = StoredMonitor(spark, f"{path}/shop"), StoredMonitor(spark, f"{path}/bare")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "20"}):
+        shop.declare(f"{path}/source", SPEC, baseline, stored_segments=["shop"])
+        for file in path.glob("shop/baseline-*/rows/*.parquet"):
+            file.write_bytes(b"made unreadable, as no refresh may need it")
+        shop.refresh(tabulate=False)
+        bare.declare(f"{path}/source", SPEC)
+        register_metric_functions(spark, {"shop": shop, "bare": bare})
+    return Monitor(source, SPEC, baseline)
+
+
+@pytest.mark.parametrize(("column", "segments", "n_metrics"), [("x", ["shop"], 19), ("region", [], 17)])
+def test_sql_functions_pool_stored_days_like_the_rows_themselves(spark, served, column, segments, n_metrics):
     windows = Windows("3 DAY", day(1), day(9))
-    expected = monitor.accuracy_metrics(windows).union(monitor.column_metrics(["x"], windows)).collect()
-    assert len({row.metric for row in expected}) == 19
-    calls = {"performance": "performance_metric('SHOP', '{}'", "drift": "drift_metric('shop', '{}', 'X'"}
+    live = served.accuracy_metrics(windows, segments).collect()
+    live += served.column_metrics([column], windows, segments).collect()
+    assert len({row.metric for row in live}) == n_metrics
+    calls = {"performance": "performance_metric('SHOP', '{}'", "drift": "drift_metric('shop', '{}', '{}'"}
     selects = {
-        "SELECT date(event_timestamp), metric, column_name, metric_value, count_used FROM monitor_"
-        + calls.get(row.family, "stat_metric('shop', '{}', 'X'").format(row.metric.lower())
-        + ", '3 DAY', DATE '2024-01-01', DATE '2024-01-09')"
-        for row in expected
+        "SELECT date(event_timestamp), * EXCEPT (event_timestamp) FROM monitor_"
+        + calls.get(row.family, "stat_metric('shop', '{}', '{}'").format(row.metric.lower(), column.upper())
+        + f", '3 DAY', DATE '2024-01-01', DATE '2024-01-09'{", 'Shop'" if segments else ''})"
+        for row in live
     }
-    results = spark.sql(" UNION ALL ".join(selects))
-    assert_rows(results, [(row.day, row.metric, row.column_name, row.metric_value, row.count_used) for row in expected])
+    assert_rows(spark.sql(" UNION ALL ".join(selects)), [(*row[:3], *row[4:]) for row in live])
 
 
-def test_sql_functions_explain_bad_calls(spark, monitor):
-    register_metric_functions(spark, {"shop": monitor, "bare": Monitor(monitor.source, SPEC)})
+def test_sql_functions_explain_bad_calls(spark, served):
     bad_calls = {
-        "'bare', 'WASSERSTEIN', 'x', '1 DAY'": "needs a baseline",
-        "'other', 'WASSERSTEIN', 'x', '1 DAY'": "Known monitors",
-        "'shop', 'ROC_AUC', 'x', '1 DAY'": "Known drift metrics",
-        "'shop', 'JENSEN_SHANNON', 'y', '1 DAY'": "offers this for",
-        "'shop', 'JENSEN_SHANNON', 'x', '1 HOUR'": "whole days",
+        "'bare', 'WASSERSTEIN', 'x', '1 DAY', NULL, NULL": "needs a baseline",
+        "'other', 'WASSERSTEIN', 'x', '1 DAY', NULL, NULL": "Known monitors",
+        "'shop', 'ROC_AUC', 'x', '1 DAY', NULL, NULL": "Known drift metrics",
+        "'shop', 'JENSEN_SHANNON', 'y', '1 DAY', NULL, NULL": "offers this for",
+        "'shop', 'WASSERSTEIN', 'region', '1 DAY', NULL, NULL": "Drift on text",
+        "'shop', 'JENSEN_SHANNON', 'x', '1 HOUR', NULL, current_date()": "whole days",
+        "'shop', 'JENSEN_SHANNON', 'x', '1 DAY', NULL, NULL, 'region'": "stores the segments",
     }
     for arguments, message in bad_calls.items():
         with pytest.raises(PySparkException, match=message):
-            spark.sql(f"SELECT * FROM monitor_drift_metric({arguments}, NULL, current_date())").collect()
+            spark.sql(f"SELECT * FROM monitor_drift_metric({arguments})").collect()
 
 
 def test_a_stored_monitor_from_declaration_to_a_late_baseline(spark, monitor, tmp_path):

@@ -4,10 +4,12 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.jobs.scoring import build_monitor_source, spread_over_days
 from riskloom.monitoring.monitor import Monitor
 from riskloom.monitoring.spec import CREDIT_MONITOR, Windows
+from riskloom.operators import ordered
 from riskloom.plans import all_queries
 from riskloom.sources.tables import read_table
 from tests.helpers import day, final_plan, settings, stump
@@ -24,14 +26,21 @@ def plan_of(spark, tiny_dir):
     return lambda name: final_plan(all_queries()[name](spark, tiny_dir))
 
 
+@pytest.fixture
+def source_scans(plan_of, monkeypatch):
+    """The scans of the scored table in a query's own plan and in those of the counts that it stores."""
+    plans, store = [], ordered.materialize
+    monkeypatch.setattr(ordered, "materialize", lambda rows: plans.append(final_plan(rows)) or store(rows))
+    return lambda name: re.findall("FileScan.*scored_applications.*", "\n".join([plan_of(name), *plans]))
+
+
 @pytest.mark.parametrize(
     "name, function, calls",
     [
-        ("decision_report", "credit_default_model_predict_proba", 1),
+        ("decision_report", "credit_default_model_v1_predict_proba", 1),
         ("batch_kpis", "default_probability", 1),
         ("alias_rollback", "default_probability", 2),
         ("custom_model", "custom_predict", 1),
-        ("compare_versions", "default_probabilities", 1),
         ("shap_values", "shapley_values", 1),
         ("decline_reasons", "default_probability", 1),
         ("decline_reasons", "shapley_values", 1),
@@ -48,36 +57,34 @@ def test_scoring_shuffles_nothing(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-def test_a_report_scans_once_and_only_its_columns_and_days(plan_of):
-    (scan,) = re.findall("FileScan.*", plan_of("performance_report"))
+def test_a_report_scans_once_and_only_its_columns_and_days(source_scans):
+    (scan,) = source_scans("performance_report")
     assert "GreaterThanOrEqual(scored_at,2024-02-03" in scan and "fico_score" not in scan
 
 
 def test_a_range_of_days_reads_only_its_partitions_of_the_monitor_source(spark, tiny_dir, tmp_path):
-    applications = read_table(spark, tiny_dir, "loan_applications")
+    applications = spread_over_days(read_table(spark, tiny_dir, "loan_applications"), day(3), days=3)
     for _ in range(2):
-        source, _ = build_monitor_source(applications, stump(), str(tmp_path), spread_over_days(day(3), days=3))
-    yesterday = Monitor(source, replace(CREDIT_MONITOR, segments=())).performance(Windows.last_days(1, day(4)))
+        source, _ = build_monitor_source(applications, stump(), str(tmp_path), F.col("scored_at"))
+    monitor = Monitor(source, replace(CREDIT_MONITOR, segments=()))
+    yesterday = monitor.statistics(["prob_default"], Windows.last_days(1, day(4)))
     assert re.search(r"PartitionFilters: [^]]*scored_on#\d+ >= 2024-01-03", final_plan(yesterday))
     assert [row.day for row in yesterday.collect()] == [day(3)]
 
 
 @pytest.mark.parametrize("name", ["monitor_all_features", "window_column_stats", "performance_by_segment"])
-def test_all_columns_and_segments_share_one_scan(plan_of, name):
-    assert plan_of(name).count("FileScan") == 1
+def test_all_columns_and_segments_share_one_scan(source_scans, name):
+    assert len(source_scans(name)) == 1
 
 
-@pytest.mark.parametrize("name", ["sql_metric_functions", "drift_text_columns", "drift_report", "attach_actuals"])
+@pytest.mark.parametrize("name", ["drift_text_columns", "drift_report", "attach_actuals"])
 def test_no_join_pairs_all_rows(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 
 
-def test_each_sql_metric_call_reads_only_its_own_columns_and_days(plan_of):
-    scans = [scan for scan in re.findall("FileScan.*", plan_of("sql_metric_functions")) if "scored_at" in scan]
-    assert scans and all("LessThan(scored_at,2024-02-10" in scan for scan in scans)
-    assert not any("fico_score" in scan and "prob_default" in scan for scan in scans)
-
-
-def test_slices_and_their_openings_share_one_aggregation(plan_of, as_if_large):
-    plan = plan_of("ks_statistic")
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+def test_sql_metric_calls_read_only_the_aggregates_of_their_own_column_and_days(plan_of):
+    plan = plan_of("monitor_dashboard")
+    assert not re.search(r"scored_applications|monitor_baseline\.parquet|/rows|CartesianProduct|NestedLoopJoin", plan)
+    scans = re.findall("FileScan.*/daily.*", plan)
+    assert scans and all(re.search(r"PartitionFilters: [^]]*day#\d+ < 2024-02-10", scan) for scan in scans)
+    assert all(re.search(r"EqualTo\((kind,performance|column_name,channel)\)", scan) for scan in scans)

@@ -1,26 +1,35 @@
-"""Every query that SQL can state is compared with DuckDB, on the paths for small and for large tables."""
+"""Every query that SQL can state is compared with DuckDB."""
 
 import importlib
 
 import pytest
 
+from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.plans import all_queries
-from tests.helpers import assert_matches_sql, connect
+from tests.helpers import assert_matches_sql, connect, settings
 
 
 def _statement(query):
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if _statement(query)]
+STATED = {name: query for name, query in all_queries().items() if _statement(query)}
+# One query for each way in which groups are sliced or keys salted. The slow tests try all the others too.
+SPLITTING = ("roc_curve", "roc_auc", "baseline_profile", "drift_wasserstein", "attach_actuals")
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_query_matches_sql(spark, data_dir, duck, query):
-    assert_matches_sql(query(spark, data_dir), duck, _statement(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(spark, data_dir, duck, name):
+    assert_matches_sql(STATED[name](spark, data_dir), duck, _statement(STATED[name]))
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("query", STATED)
-def test_query_matches_sql_when_sliced_and_salted(spark, tiny_dir, as_if_large, query):
-    assert_matches_sql(query(spark, tiny_dir), connect(tiny_dir), _statement(query))
+@pytest.mark.parametrize("name", [pytest.param(n, marks=() if n in SPLITTING else pytest.mark.slow) for n in STATED])
+def test_query_matches_sql_when_sliced_and_salted(spark, tiny_dir, name):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(STATED[name](spark, tiny_dir), connect(tiny_dir), _statement(STATED[name]))
+
+
+@pytest.mark.parametrize("name", ["window_roc_auc", "drift_feature_psi"])
+def test_time_series_come_newest_first(spark, tiny_dir, name):
+    days = [row.day for row in STATED[name](spark, tiny_dir).collect()]
+    assert len(days) > 1 and days == sorted(days, reverse=True)

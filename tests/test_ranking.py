@@ -81,7 +81,7 @@ def test_no_rows_give_null_metrics(spark, any_size):
 def test_a_hot_group_of_crowded_values_is_cut_evenly_and_small_groups_stay_whole(spark, as_if_large):
     counts = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS g", "0.5D + id * 1e-12 AS v", "1L AS n")
     with settings(spark, {ROWS_PER_TASK_SETTING: "2000"}):
-        sliced = in_slices(counts, counts, ["g"], "v")
+        sliced = in_slices(counts, ["g"], "v")
     sizes = sliced.groupBy("g", SLICE).count().collect()
     assert max(row["count"] for row in sizes) < 3_000
     assert {row[SLICE] for row in sizes if row.g >= 0} == {0}
@@ -89,6 +89,13 @@ def test_a_hot_group_of_crowded_values_is_cut_evenly_and_small_groups_stay_whole
     assert [(row.n_running, row.n_total) for row in hot] == [(n, 20_000) for n in range(1, 20_001)]
 
 
+@pytest.mark.parametrize("n_groups", [10, 40])
+def test_slices_grow_in_proportion_to_the_large_groups(spark, n_groups):
+    counts = spark.range(n_groups * 2_000).selectExpr(f"id % {n_groups} AS g", "double(id) AS v")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "500"}):
+        assert 4 * n_groups <= in_slices(counts, ["g"], "v").select("g", SLICE).distinct().count() <= 5 * n_groups
+
+
 def test_summaries_estimate_the_pooled_ranking_of_crowded_scores(spark):
     rows = spark.range(40_000).selectExpr("id % 4 AS day", "int(rand(1) < 0.4) AS label")
     rows = rows.selectExpr("*", "0.5D + (randn(2) + label + day) * 1e-9 AS score")

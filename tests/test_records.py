@@ -2,10 +2,10 @@ import pytest
 
 from riskloom.operators.decisions import review_queue
 from riskloom.operators.outcomes import attach_actuals
-from riskloom.operators.records import lookup, not_yet_in
+from riskloom.operators.records import lookup, not_yet_in, relevant_to
 from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.schema import OUTCOMES
-from tests.helpers import assert_rows, at, day, frame, settings
+from tests.helpers import assert_rows, at, day, final_plan, frame, settings
 
 
 @pytest.fixture
@@ -56,3 +56,15 @@ def test_the_latest_usable_report_labels_every_row_of_its_applicant(spark, any_s
 def test_the_review_queue_is_ordered_and_ties_share_a_rank(spark):
     queue = review_queue(frame(spark, "prob_default double", [(0.1,), (0.9004,), (0.5,), (0.8996,)]))
     assert [tuple(row) for row in queue.collect()] == [(0.9, 1), (0.9, 1), (0.5, 3), (0.1, 4)]
+
+
+def test_checking_a_delivery_prunes_the_log_and_filters_it_before_any_shuffle(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "log"))
+    log, delivery = spark.read.parquet(str(tmp_path / "log")), frame(spark, "id long", [(5_000,), (200_000,), (None,)])
+    assert relevant_to(log, delivery, "id").count() == 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = not_yet_in(delivery, log, "id")
+        above_log, scan = final_plan(new).split("FileScan")
+    assert "BroadcastHashJoin" in above_log.rpartition("Exchange hashpartitioning")[2]
+    assert "GreaterThanOrEqual(id,5000)" in scan
+    assert_rows(new, [(200_000,)])

@@ -2,10 +2,11 @@ import math
 
 import pytest
 
+from riskloom.jobs.scoring import spread_over_days
 from riskloom.operators import sampling
 from riskloom.plans import drift, training
 from riskloom.sources.tables import read_table
-from tests.helpers import NAN, assert_rows, frame
+from tests.helpers import NAN, assert_rows, day, frame
 
 SCHEMA = "id string, a double, b double, label int"
 
@@ -52,3 +53,15 @@ def test_snapshot_is_a_repeatable_sample_without_the_timestamp(spark, data_dir):
     assert snapshot.count() == pytest.approx(0.3 * source.count(), abs=3 * math.sqrt(source.count()))
     assert snapshot.exceptAll(source).isEmpty()
     assert_rows(drift.baseline_snapshot(spark, data_dir), snapshot)
+
+
+def test_draws_do_not_depend_on_how_rows_are_read_and_copies_get_their_own(spark):
+    def copies(n_partitions):
+        return spark.range(6_000, numPartitions=n_partitions).selectExpr("id % 2 AS day", "id % 6 AS value")
+
+    kept = [sampling.snapshot(copies(n)).groupBy("day", "value").count().collect() for n in (1, 7)]
+    assert_rows(*kept)
+    assert all(n == pytest.approx(300, abs=3 * math.sqrt(1_000)) for _, _, n in kept[0])
+    dated = [spread_over_days(copies(n), day(40)).groupBy("scored_at").count().collect() for n in (1, 7)]
+    assert_rows(*dated)
+    assert [n for _, n in dated[0]] == [pytest.approx(150, abs=math.sqrt(6_000))] * 40

@@ -7,9 +7,8 @@ from riskloom.jobs.scoring import decision_log
 from riskloom.plans import arrivals, arrivals_sql
 from riskloom.schema import BUREAU_PULLS, OUTCOMES, SCORED_APPLICATIONS, SUBMISSIONS
 from riskloom.sources.files import Journal
-from riskloom.sources.tables import PartitionedTable, read_table
+from riskloom.sources.tables import PartitionedTable
 from riskloom.streaming import metrics, scoring
-from riskloom.streaming.replay import Replay
 from tests.helpers import Feed, assert_matches_sql, assert_rows, at, connect, day, drain_with_a_stop, frame, stump
 
 
@@ -147,20 +146,18 @@ def test_a_delivery_in_pieces_has_the_drift_of_the_whole(spark, tmp_path, forms)
     assert_rows(job.drift.read().where("column_name = 'fico_score'"), [(day(1), "fico_score", 0.0, 2)])
 
 
-def test_the_metric_store_equals_one_batch_over_the_final_labels(spark, tmp_path, tiny_dir):
-    names = ("scored_applications", "loan_outcomes", "monitor_baseline")
-    source, outcomes, baseline = (read_table(spark, tiny_dir, name) for name in names)
-    replay = Replay(spark)
-    job = metrics.MetricStore(spark, str(tmp_path), *replay.add_tables(a=source, b=outcomes), baseline)
-    scoring_deliveries = source.select("load_date").distinct().count()
-    for count in (20, scoring_deliveries - 20, len(replay.pending())):
-        replay.land(count)
-        job.drain()
-    assert_matches_sql(job.monitor.metrics(), connect(tiny_dir), arrivals_sql.ALL_METRICS_BY_SEGMENT)
+def test_the_metric_store_equals_one_batch_over_the_final_labels(spark, few_deliveries_dir):
+    store = arrivals.monitor_metric_store(spark, few_deliveries_dir)
+    assert_matches_sql(store, connect(few_deliveries_dir), arrivals_sql.ALL_METRICS_BY_SEGMENT)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", ["score_when_all_sources_ready", "decide_once_on_arrival", "late_label_backfill"])
-def test_results_are_the_same_with_one_run_for_each_delivery(spark, tiny_dir, name):
-    result = getattr(arrivals, name)(spark, tiny_dir, runs=None)
-    assert_matches_sql(result, connect(tiny_dir), getattr(arrivals_sql, name.upper()))
+def test_the_metric_store_counts_corrections_and_early_outcomes_once_across_stops(spark, tmp_path):
+    rows, outcomes = Feed(spark, tmp_path / "scored", SCORED_APPLICATIONS), Feed(spark, tmp_path / "outcomes", OUTCOMES)
+    job = metrics.MetricStore(spark, str(tmp_path / "job"), rows.path, outcomes.path, None, segments=())
+    rows.deliver(scored("a", 1, 0.8, 0))
+    job.drain()
+    outcomes.deliver((1, "a", 1, at(600), day(600)), (2, "b", 1, at(600), day(600)))
+    rows.deliver(scored("b", 1, 0.4, None))
+    drain_with_a_stop(job)
+    actuals = job.metrics().where("column_name = 'actual_default'").select("metric", "metric_value")
+    assert dict(actuals.collect()) == {"COUNT": 2, "COUNT_NULL": 0, "MIN": 1, "MAX": 1, "AVG": 1, "SUM": 2}

@@ -86,3 +86,15 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert shared_folder(cluster_session("hdfs:///shared/"), "step").startswith("hdfs:///shared/riskloom/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None), "step")
+
+
+def test_a_compacted_table_reads_only_current_rows_and_later_entries(spark, tmp_path):
+    schema = "key int, version int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
+    for version in (1, 2):
+        table.upsert(frame(spark, schema, [(1, version), (2, version)]), f"run-{version}")
+    table.compact()
+    assert not table.upsert(frame(spark, schema, [(1, 9)]), "run-2")
+    table.upsert(frame(spark, schema, [(2, 3)]), "run-3")
+    assert_rows(table.history.read(), [(1, 2), (2, 2), (2, 3)])
+    assert_rows(table.read(frame(spark, "key int", [(2,)])), [(2, 3)])

@@ -21,7 +21,7 @@ from riskloom.plans.inputs import submissions
 from riskloom.schema import FEATURES, LABEL, OUTCOMES, SCORED_APPLICATIONS
 from riskloom.sources.tables import open_table, read_table, table_path
 from riskloom.streaming.retraining import RetrainingLoop
-from tests.helpers import INF, NAN, Feed, assert_rows, at, day, frame, stump
+from tests.helpers import INF, NAN, Feed, assert_rows, at, day, frame, settings, stump
 
 FEW_TREES = BoostingParams(n_estimators=8, max_depth=4)
 SETTINGS = [pytest.param(FEW_TREES, id="few"), pytest.param(BoostingParams(), id="house", marks=pytest.mark.slow)]
@@ -184,12 +184,12 @@ def test_the_loop_waits_for_labels_promotes_once_and_survives_a_stop(spark, tmp_
     arrivals.deliver(*applicants(range(1, 11), labelled=False))
     loop.drain()
     outcomes.deliver(*({**row, "outcome_id": 1, "load_date": day(12)} for row in applicants(range(1, 11))))
-    with patch.object(loop.cycles, "append", side_effect=OSError), pytest.raises(StreamingQueryException):
+    with patch.object(loop.cycles, "add", side_effect=OSError), pytest.raises(StreamingQueryException):
         loop.drain()
     arrivals.deliver(*applicants(range(12, 20), labelled=False))
     loop.drain()
     assert_rows(
-        loop.cycles.read().select("cycle", "scored_with", "n_scored", "signal", "retrained", "promoted", "production"),
+        loop.history().select("cycle", "scored_with", "n_scored", "signal", "retrained", "promoted", "production"),
         [
             (1, "v1", 100, True, False, False, "v1"),
             (2, "v1", 0, True, True, True, "retrained_2"),
@@ -206,6 +206,51 @@ def test_the_drifted_week_raises_the_signal(spark, data_dir):
     assert result.retrained and result.promoted == (result.challenger_auc > result.incumbent_auc)
     assert result.incumbent_auc == pytest.approx(auc(holdout, "prob_default", "actual_default"))
     assert result.challenger_auc >= credit_score_auc(holdout, "actual_default") - 0.05
-    cycles = training.continuous_retraining(spark, data_dir, policy).collect()
-    assert [cycle.retrained for cycle in cycles] == [False, False, True]
-    assert sum(cycle.n_scored for cycle in cycles) == read_table(spark, data_dir, "scored_applications").count()
+
+
+def test_catching_up_never_shows_a_fit_the_outcomes_of_a_later_date(spark, tmp_path, project):
+    project.registry.set_alias("production", project.registry.register(stump()).name)
+    arrivals, outcomes = Feed(spark, tmp_path / "a", SCORED_APPLICATIONS), Feed(spark, tmp_path / "o", OUTCOMES)
+    loop = RetrainingLoop(project, arrivals.path, outcomes.path, frame(spark, "fico_score bigint", [(700,)]), POLICY)
+    rows = applicants(range(1, 5)) + applicants(range(5, 11), labelled=False)
+    arrivals.deliver(*({**row, "load_date": day(11)} for row in rows))
+    outcomes.deliver({**applicants([10])[0], "outcome_id": 1, "load_date": day(300)})
+    outcomes.deliver(*({**row, "outcome_id": 2, "load_date": day(500)} for row in applicants(range(5, 11))))
+    loop.drain()
+    assert_rows(
+        loop.history().select("as_of", "signal", "retrained", "train_rows", "test_rows", "promoted"),
+        [
+            (day(11), True, True, 40, 0, False),
+            (day(300), True, False, None, None, False),
+            (day(500), True, True, 50, 50, True),
+        ],
+    )
+
+
+def test_the_loop_has_one_cycle_for_each_delivery_date(spark, few_deliveries_dir):
+    cycles = training.continuous_retraining(spark, few_deliveries_dir, POLICY).collect()
+    delivered = read_table(spark, few_deliveries_dir, "scored_applications").groupBy("load_date").count()
+    assert_rows([(cycle.as_of, cycle.n_scored) for cycle in cycles[:4]], delivered)
+    assert len(cycles) == 6 and cycles[3].signal and cycles[3].retrained
+
+
+def test_the_same_rows_give_the_same_trees_however_they_are_partitioned(spark):
+    rows = spark.range(12_000).selectExpr("id % 97 AS a", "id % 89 AS b", "int(id % 97 + id % 5 > 50) AS y")
+    params = BoostingParams(n_estimators=2, max_depth=2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        elsewhere = train(rows.repartition(5), ["a", "b"], "y", params)
+    assert train(rows, ["a", "b"], "y", params).trees[0] == elsewhere.trees[0]
+
+
+def test_the_best_of_a_sweep_beats_the_credit_score(spark, data_dir):
+    candidates = BoostingParams(5, 3), BoostingParams(15, 3)
+    best = training.tuning_sweep(spark, data_dir, candidates).where("is_best").first()
+    assert best.auc >= credit_score_auc(training.stratified_split(spark, data_dir).where("data_split = 'test'"), LABEL)
+
+
+def test_the_ready_made_training_runs_report_their_version_and_deliveries(spark, tiny_dir):
+    result = training.train_evaluate_register(spark, tiny_dir, POLICY.params).first()
+    assert (result.version_name, result.num_features) == ("v1", 17)
+    assert result.gini == pytest.approx(2 * result.auc - 1, abs=2e-4)
+    report = training.model_lifecycle(spark, tiny_dir, POLICY.params).select("load_date", "n_scored")
+    assert_rows(report, submissions(spark, tiny_dir).groupBy("load_date").count())
