@@ -99,10 +99,9 @@ def _on_curve(docs: DataFrame, dimensions: Sequence[str | Column], bits: int, **
 def _cut_into_runs(on_curve: DataFrame, n_shards: int) -> DataFrame:
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must lie within 1 to {MAX_SHARDS}")
-    keys = materialize(on_curve.select("doc_id", "curve_index", "weight"))
-    ordered = in_global_order(keys, ["curve_index", "doc_id"], F.col("weight"))
+    ordered = in_global_order(materialize(on_curve.drop("row")), ["curve_index", "doc_id"], F.col("weight"))
     shard = F.expr(f"int(CAST(weight_before AS decimal(19, 0)) * {n_shards} div weight_total)")
-    return materialize(ordered.select("doc_id", "curve_index", "rank", shard.alias("shard")))
+    return materialize(ordered.withColumn("shard", shard).drop("weight", "weight_before", "weight_total"))
 
 
 def _positive(weight: Column | None) -> Column:
@@ -110,18 +109,24 @@ def _positive(weight: Column | None) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str | Column], n_shards: int, weight: Column | None = None, bits: int = 8
+    docs: DataFrame,
+    dimensions: Sequence[str | Column],
+    n_shards: int,
+    weight: Column | None = None,
+    bits: int = 8,
+    keep: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``curve_index``, its ``shard`` and its ``slot`` there, gapless from 0.
+    """For each row: ``doc_id``, the columns to ``keep``, ``curve_index``, ``shard``, and ``slot``, gapless from 0.
 
     Shards differ by at most one row or, given a ``weight`` such as bytes, by at most one row's weight from
     the mean. A dimension is any orderable column, in which null is the least value; a weight counts as at
     least 1. Rows in one cell follow their ids, so a value that holds much of the corpus spans several shards.
     Repeated rows get slots of their own. With fewer rows than shards, some shards stay empty.
     """
-    runs = _cut_into_runs(_on_curve(docs, dimensions, bits, weight=_positive(weight)), n_shards)
+    on_curve = _on_curve(docs, dimensions, bits, weight=_positive(weight), kept=F.struct("doc_id", *keep))
+    runs = _cut_into_runs(on_curve, n_shards)
     firsts = runs.groupBy("shard").agg(F.min("rank").alias("first"))
-    return runs.join(F.broadcast(firsts), "shard").selectExpr("doc_id", "curve_index", "shard", "rank - first AS slot")
+    return runs.join(F.broadcast(firsts), "shard").selectExpr("kept.*", "curve_index", "shard", "rank - first AS slot")
 
 
 def write_shards(
