@@ -91,9 +91,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = F.octet_length(content).cast("long") + RECORD_OVERHEAD_BYTES
-    places = sharding.assign_shards(docs, ["lang", "source", "n_chars"], N_SHARDS)
-    facts = docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"))
-    return facts.join(places, "doc_id").selectExpr(
+    facts = size.alias("size"), F.crc32(content).alias("text_crc32")
+    return sharding.assign_shards(docs, ["lang", "source", "n_chars"], N_SHARDS, keep=facts).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 
