@@ -91,14 +91,23 @@ def category_drift_sql(ours: Sequence[str], theirs: Sequence[str], by: Sequence[
 
     There may be millions of values, so no grid of groups and values is built. A group starts from the
     sum that it would have if all its bins were empty, and each value that it holds corrects one term.
+    The last of ``shared`` names the column. All segments have the bins of that column's whole baseline.
     """
-    group = [*by, *shared]
+    group, bin_key = [*by, *shared], [shared[-1], "value"]
 
     def shares(counts: str, totals: str, keys: Sequence[str], total: str, share: str) -> str:
+        # A plain equality lets a filter on the column reach both scans.
+        same = f"counts.{keys[-1]} = totals.{keys[-1]} AND {sql.same_group('counts', 'totals', keys[:-1])}"
         return f"""(SELECT counts.*, total AS {total}, try_divide(n, total) AS {share}
-                    FROM {counts} counts JOIN {totals} totals ON {sql.same_group("counts", "totals", keys)})"""
+                    FROM {counts} counts JOIN {totals} totals ON {same})"""
 
     baseline = f"(SELECT * EXCEPT (n) FROM {shares(*theirs, shared, 'baseline_count', 'b')} WHERE n > 0)"
+    matched = f"""(
+        SELECT ours.*, coalesce(theirs.b, bins.b) AS b
+        FROM {shares(*ours, group, "count_used", "w")} ours
+        LEFT JOIN {baseline} theirs ON {sql.same_group("ours", "theirs", [*shared, "value"])}
+        LEFT JOIN (SELECT DISTINCT {sql.listed(bin_key)}, 0D AS b FROM {theirs[0]} WHERE n > 0) bins
+             ON {sql.same_group("ours", "bins", bin_key)})"""
     keys, unseen = ", ".join(f"ours.{name}" for name in sql.quoted(group)), "n_unseen / count_used"
     return f"""
         SELECT {keys},
@@ -108,9 +117,7 @@ def category_drift_sql(ours: Sequence[str], theirs: Sequence[str], by: Sequence[
         FROM (SELECT {keys}, count_used, sum(if(b IS NULL, n, 0)) AS n_unseen,
                      sum(if(b IS NULL, 0, {_psi_term("w", "b")} - {_psi_term("0", "b")})) AS corrections,
                      sum(if(b IS NULL, 0, {_DIVERGENCE} - b)) AS divergence
-              FROM {shares(*ours, group, "count_used", "w")} ours
-                   LEFT JOIN {baseline} theirs ON {sql.same_group("ours", "theirs", [*shared, "value"])}
-              GROUP BY ALL) ours
+              FROM {matched} ours GROUP BY ALL) ours
         LEFT JOIN (SELECT {sql.listed(shared)}, baseline_count, sum({_psi_term("0", "b")}) AS empty_psi
                    FROM {baseline} GROUP BY ALL) theirs ON {sql.same_group("ours", "theirs", shared)}"""
 

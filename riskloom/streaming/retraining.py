@@ -14,7 +14,7 @@ from riskloom.models.registry import PRODUCTION_ALIAS
 from riskloom.models.scoring import probability
 from riskloom.monitoring.spec import Windows
 from riskloom.operators.outcomes import attach_actuals, usable_outcomes
-from riskloom.schema import OUTCOMES, SCORED_APPLICATIONS
+from riskloom.schema import FEATURES, OUTCOMES, SCORED_APPLICATIONS
 from riskloom.session import local_frame, materialize
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog
@@ -154,7 +154,8 @@ class RetrainingLoop(ArrivalJob):
 
     def _known_rows(self, today: datetime.date, incumbent: str) -> tuple[DataFrame, DataFrame]:
         """The applications that have a label by now: those to train on, and the holdout with the incumbent's scores."""
-        rows = self.scored.read().selectExpr("applicant_id", "scored_at", "actual_default", *self.policy.features)
+        features = dict.fromkeys([*FEATURES, *self.policy.features])
+        rows = self.scored.read().selectExpr("applicant_id", "scored_at", "actual_default", *features)
         known = attach_actuals(rows, self.labels.history.read()).where("actual_default IS NOT NULL")
         training, holdout = self.policy.split(materialize(known), today)
         return training, holdout.withColumn("prob_default", self._score(incumbent))

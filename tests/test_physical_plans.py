@@ -87,4 +87,5 @@ def test_sql_metric_calls_read_only_the_aggregates_of_their_own_column_and_days(
     assert not re.search(r"scored_applications|monitor_baseline\.parquet|/rows|CartesianProduct|NestedLoopJoin", plan)
     scans = re.findall("FileScan.*/daily.*", plan)
     assert scans and all(re.search(r"PartitionFilters: [^]]*day#\d+ < 2024-02-10", scan) for scan in scans)
-    assert all(re.search(r"EqualTo\((kind,performance|column_name,channel)\)", scan) for scan in scans)
+    pushed = [scan.partition("PushedFilters")[2].partition("ReadSchema")[0] for scan in scans]
+    assert [each for each in pushed if not re.search(r"EqualTo\((kind,performance|column_name,channel)\)", each)] == []

@@ -145,7 +145,7 @@ def test_the_lifecycle_agrees_with_its_log_and_a_rerun_adds_nothing(spark, data_
     assert lifecycle.decisions.entries() == entries
 
 
-def applicants(days, score=None, labelled=True):
+def applicants(days, score=None, labelled=True, delivered=11):
     """Applicants of whom those with a credit score of 700 default, which ``stump`` gets backwards."""
     return [
         {
@@ -154,7 +154,7 @@ def applicants(days, score=None, labelled=True):
             "prob_default": score and score(fico),
             "actual_default": int(fico == 700) if labelled else None,
             "scored_at": at(number),
-            "load_date": day(number + 1),
+            "load_date": day(delivered),
         }
         for number in days
         for n, fico in enumerate([600, 700] * 5)
@@ -186,7 +186,7 @@ def test_the_loop_waits_for_labels_promotes_once_and_survives_a_stop(spark, tmp_
     outcomes.deliver(*({**row, "outcome_id": 1, "load_date": day(12)} for row in applicants(range(1, 11))))
     with patch.object(loop.cycles, "add", side_effect=OSError), pytest.raises(StreamingQueryException):
         loop.drain()
-    arrivals.deliver(*applicants(range(12, 20), labelled=False))
+    arrivals.deliver(*applicants(range(12, 20), labelled=False, delivered=20))
     loop.drain()
     assert_rows(
         loop.history().select("cycle", "scored_with", "n_scored", "signal", "retrained", "promoted", "production"),
@@ -212,8 +212,7 @@ def test_catching_up_never_shows_a_fit_the_outcomes_of_a_later_date(spark, tmp_p
     project.registry.set_alias("production", project.registry.register(stump()).name)
     arrivals, outcomes = Feed(spark, tmp_path / "a", SCORED_APPLICATIONS), Feed(spark, tmp_path / "o", OUTCOMES)
     loop = RetrainingLoop(project, arrivals.path, outcomes.path, frame(spark, "fico_score bigint", [(700,)]), POLICY)
-    rows = applicants(range(1, 5)) + applicants(range(5, 11), labelled=False)
-    arrivals.deliver(*({**row, "load_date": day(11)} for row in rows))
+    arrivals.deliver(*applicants(range(1, 5)), *applicants(range(5, 11), labelled=False))
     outcomes.deliver({**applicants([10])[0], "outcome_id": 1, "load_date": day(300)})
     outcomes.deliver(*({**row, "outcome_id": 2, "load_date": day(500)} for row in applicants(range(5, 11))))
     loop.drain()
