@@ -104,6 +104,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
             "worded": F.filter(lines, lambda line: line.rlike(WORD)),
         }
     )
+    passing = F.zip_with(lines, faults, lambda line, fault: F.when(fault.isNull(), line))
     measured = marked.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
@@ -113,7 +114,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "n_repeat_words",
         F.size(F.array_compact(faults)).cast("long").alias("n_removed_lines"),
         F.array_join(F.sort_array(F.array_distinct(faults)), ",").alias("line_faults"),
-        F.array_join(F.filter(lines, lambda _, index: faults[index].isNull()), "\n").alias("clean_text"),
+        F.array_join(passing, "\n").alias("clean_text"),
         F.length(text).alias("length"),
     )
     too_short = F.col("n_words") < rules.min_words

@@ -58,10 +58,11 @@ def test_failing_lines_go_and_then_documents_that_lose_too_much(spark):
         (4, prose(4, 40)),
         (5, prose(5, 30) + "\n" + prose(5, 30)),
         (6, None),
+        (7, prose(7, 90_000)),
     ]
     cleaned = clean_documents(corpus(spark, rows))
     assert cleaned.columns == ["doc_id", "text", *CLASHING]
-    assert_rows(cleaned, [(*row, *CLASHING) for row in (rows[0], rows[1], (None, prose(2) + "\n"))])
+    assert_rows(cleaned, [(*row, *CLASHING) for row in (rows[0], rows[1], rows[-1], (None, prose(2) + "\n"))])
     assert clean_documents(corpus(spark, [])).count() == 0
 
 
