@@ -119,8 +119,8 @@ class RangeGuard:
 
     def transform(self, batch: pd.DataFrame) -> tuple[pd.DataFrame, pd.Series]:
         """The guarded features, and how many of each row's values changed. Missing values pass unchanged."""
-        limits = pd.DataFrame(self.features, columns=Feature._fields).set_index("name")
-        values = batch[limits.index].astype("float64")
+        limits = pd.DataFrame(self.features, columns=Feature._fields).set_index("name").reindex(batch.columns)
+        values = batch.astype("float64")
         outside = values.lt(limits.low) | values.gt(limits.high)
         guarded = values.clip(limits.low, limits.high, axis=1) if self.clamp else values.mask(outside)
         return guarded, outside.sum(axis=1)
