@@ -65,7 +65,7 @@ def _require_replaceable(rows: DataFrame, target: Folder, partitions: Sequence[s
 
 
 class _DeclaredTable:
-    """A Parquet folder with a declared schema. Inside a partition, files are sorted by ``order``."""
+    """A Parquet folder with a declared schema. Each file is sorted by ``order``, so that reads can skip in it."""
 
     def __init__(
         self,
@@ -94,7 +94,7 @@ class _DeclaredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         declared = rows.selectExpr(*sql.quoted(self.schema.names)).to(self.schema.toNullable())
         if not self.partitions:
-            return declared.write
+            return (declared.sortWithinPartitions(*self.order) if self.order else declared).write
         spread = declared.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, *self.order)
         return spread.write.partitionBy(*self.partitions)
 
