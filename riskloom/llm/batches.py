@@ -123,15 +123,14 @@ class Memo:
     Frequent words turn up early, so the newest entries are the ones that make room.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]], limit: int):
-        self._compute = compute
+    def __init__(self, limit: int):
         self._limit = limit
         self._known = {}
 
-    def get(self, keys: list) -> list[bytes]:
+    def get(self, keys: list, compute: Callable[[list], Iterable[bytes]]) -> list[bytes]:
         known = self._known
         missing = list(set(keys).difference(known))
-        known.update(zip(missing, self._compute(missing), strict=True))
+        known.update(zip(missing, compute(missing), strict=True))
         values = list(map(known.__getitem__, keys))
         while len(known) > self._limit:
             known.popitem()

@@ -20,36 +20,48 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 300_000
 
 
-class TextEncoder:
-    """Splits texts into pieces and runs the pieces that it does not remember through the transducer."""
+class Codec:
+    """Splits texts into pieces, runs those that it does not remember through the transducer, and decodes ids."""
 
     def __init__(self, rank_file_content: bytes, pattern: str = SPLIT_PATTERN):
+        ranks = parse_ranks(rank_file_content)
         self._split = regex.compile(pattern).findall
-        self._transducer = MergeTransducer(parse_ranks(rank_file_content))
-        self._pieces = Memo(self._encode_pieces, REMEMBERED_PIECES)
+        self._to_ids = MergeTransducer(ranks)
+        self._to_text = TextTransducer(ranks)
+        self._pieces = Memo(REMEMBERED_PIECES)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(self._pieces.get(self._split(text))), np.int32)
+        return np.frombuffer(b"".join(self._pieces.get(self._split(text), self._encode_pieces)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._to_text.decode(ids)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        return (array("i", self._transducer.encode(piece.encode())).tobytes() for piece in pieces)
+        return (array("i", self._to_ids.encode(piece.encode())).tobytes() for piece in pieces)
 
 
-def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, without special tokens.
 
-    ``ids`` is an array or, if ``packed``, a binary of little-endian 32-bit integers. Rows are independent,
-    so repeated rows and null ids pass through. An empty text has no ids, and an empty corpus no rows.
+    ``ids`` is an array or, if ``packed``, a binary of little-endian 32-bit integers. ``round_trip`` adds the
+    ``text`` that the ids decode to, without the second Python worker that ``decode_documents`` would take.
+    Rows are independent, so repeated rows and null ids pass through. An empty text has no ids, and an empty
+    corpus no rows. Which characters are letters follows the Unicode version of the ``regex`` package.
     """
-    shared = PerWorker(docs.sparkSession, Path(rank_file).read_bytes(), partial(TextEncoder, pattern=pattern))
+    shared = PerWorker(docs.sparkSession, Path(rank_file).read_bytes(), partial(Codec, pattern=pattern))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        codec = shared.get()
         for row in rows_of(batches):
-            ids = shared.get().encode(row["text"])
-            yield row["doc_id"], len(ids), ids.astype("<u4").tobytes() if packed else ids
+            ids = codec.encode(row["text"])
+            encoded = row["doc_id"], len(ids), ids.astype("<u4").tobytes() if packed else ids
+            yield (*encoded, codec.decode(ids)) if round_trip else encoded
 
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_to_rows(texts, encode, f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    return map_to_rows(texts, encode, f"{schema}, text string" if round_trip else schema)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -57,12 +69,11 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     Null ids give a null text. Ids that cut a character apart give U+FFFD, and an unknown id fails the job.
     """
-    content = Path(rank_file).read_bytes()
-    shared = PerWorker(encoded.sparkSession, content, lambda ranks: TextTransducer(parse_ranks(ranks)))
+    shared = PerWorker(encoded.sparkSession, Path(rank_file).read_bytes(), Codec)
 
     def spell(ids: pa.Scalar) -> str:
         numbers = ids.values.to_numpy() if isinstance(ids, pa.ListScalar) else np.frombuffer(ids.as_buffer(), "<u4")
-        return shared.get().decode(numbers.tolist())
+        return shared.get().decode(numbers)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -125,7 +125,7 @@ def ngram_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
-    ranks = vocabulary_file(BYTE_RANKS)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks, packed=True)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode_documents(docs, vocabulary_file(BYTE_RANKS), packed=True, round_trip=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    return bpe.decode_documents(encoded, ranks).select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *digests)

@@ -37,7 +37,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._end = np.array(end_id, self.dtype).tobytes()
-        self._words = Memo(self._encode_words, REMEMBERED_WORDS) if by_word else None
+        self._words = Memo(REMEMBERED_WORDS) if by_word else None
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids, followed by the end id."""
@@ -48,7 +48,8 @@ class _Encoder:
             return
         words = Words(texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, stream = pa.array(self._words.get(distinct), pa.large_binary()).take(words.code).buffers()
+        packed = pa.array(self._words.get(distinct, self._encode_words), pa.large_binary())
+        _, offsets, stream = packed.take(words.code).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.r_[words.starts, len(words.code)]].tolist()
         for start, stop in zip(bounds, bounds[1:]):
             yield stream[start:stop].to_pybytes() + self._end

@@ -1,16 +1,22 @@
 """Two finite-state transducers whose states are built on first use: bytes to BPE tokens, and tokens to text.
 
-A state is a dictionary from an input symbol to the output and the next state. Text repeats itself, so
-nearly every step is soon a single lookup, and only the states that a corpus really visits ever exist.
+Text repeats itself, so nearly every step is soon a single lookup, and only the states that a corpus really
+visits ever exist.
 """
 
 import base64
+import marshal
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import takewhile
+from typing import Any
+
+import numpy as np
+
+Guesses = tuple[tuple[tuple[int, ...], bytes], ...]
 
 MAX_STATES = 250_000
+END_OF_PIECE = 256
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 # The first bytes of well-formed UTF-8 characters: their range, the character's length and the second byte's range.
 UTF8_LEADS = (
@@ -35,37 +41,51 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return ranks
 
 
-class _State(dict):
-    __slots__ = ("label", "machine")
-
-    def __missing__(self, symbol: int) -> tuple:
-        output, label = self.machine.step(self.label, symbol)
-        arc = self[symbol] = output, self.machine.state(label)
-        return arc
-
-
-class _LazyMachine:
-    """A deterministic transducer, given a function from a state's label and a symbol to an output and a label.
+class _LazyMachine(dict):
+    """The arcs of a deterministic transducer, each computed by ``_step`` when it is first taken.
 
-    Beyond ``max_states`` it forgets all states and builds them again, which costs time but changes no output.
+    A state is a multiple of the number of symbols, so that adding a symbol gives the key of an arc, which holds
+    an output and the next state. What a state stands for, its label, is kept packed. Beyond ``max_states``
+    everything is forgotten and built again, which costs time but changes no output. State 0 is ``START``.
     """
 
-    def __init__(self, step: Callable[[Hashable, int], tuple], max_states: int):
-        self.step = step
-        self.states = {}
-        self._max_states = max_states
+    START: Any
 
-    def state(self, label: Hashable) -> _State:
-        if label not in self.states:
-            if len(self.states) >= self._max_states:
-                while self.states:
-                    self.states.popitem()[1].clear()
-            new = self.states[label] = _State()
-            new.label, new.machine = label, self
-        return self.states[label]
+    def __init__(self, n_symbols: int, max_states: float):
+        self._n_symbols = n_symbols
+        self._max_states = max_states
+        self._forget()
+
+    def _step(self, label: Any, symbol: int) -> tuple[Any, Any]:
+        """The output, and the label of the next state."""
+        raise NotImplementedError
+
+    def _forget(self) -> None:
+        self.clear()
+        self._states, self._labels, self._outputs = {}, [], {}
+        self._state(self.START)
+
+    def _state(self, label: Any) -> int:
+        # Version 2 of the format packs equal values alike.
+        packed = marshal.dumps(label, 2)
+        if packed not in self._states:
+            self._states[packed] = len(self._labels) * self._n_symbols
+            self._labels.append(packed)
+        return self._states[packed]
+
+    def _label(self, state: int) -> Any:
+        return marshal.loads(self._labels[state // self._n_symbols])
+
+    def __missing__(self, key: int) -> tuple[Any, int]:
+        output, label = self._step(self._label(key), key % self._n_symbols)
+        if len(self._labels) >= self._max_states:
+            self._forget()
+            return output, self._state(label)
+        arc = self[key] = self._outputs.setdefault(output, output), self._state(label)
+        return arc
 
 
-class MergeTransducer:
+class MergeTransducer(_LazyMachine):
     """Encodes bytes in one left-to-right pass, with the same result as merging pairs by rank.
 
     A token sequence is a BPE encoding exactly if each two neighbours are the encoding of their own bytes
@@ -75,43 +95,45 @@ class MergeTransducer:
     agree on it. Wrong guesses die within a few tokens, a delay that depends on the vocabulary, not the input.
     """
 
-    _START = (((), b""),)
+    START: Guesses = (((), b""),)
 
     def __init__(self, ranks: Mapping[bytes, int], max_states: int = MAX_STATES):
+        super().__init__(END_OF_PIECE + 1, max_states)
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        # Mapping each proper prefix to itself lets all states share one copy of it.
-        prefixes = (token[:length] for token in ranks for length in range(1, len(token)))
-        self._unfinished = {prefix: prefix for prefix in set(prefixes)}
-        self._may_follow = lru_cache(max_states)(self._survive_merging)
-        self.machine = _LazyMachine(self._step, max_states)
+        self._unfinished = {token[:length] for token in ranks for length in range(1, len(token))}
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece of text. A piece that is a token itself is never split."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, state = self.feed(piece)
-        return ids + self.finish(state)
-
-    def feed(self, data: bytes, state: _State | None = None) -> tuple[list[int], _State]:
-        """Read more bytes. Returns the ids that no later byte can change, and the state to go on from."""
-        ids, state = [], self.machine.state(self._START) if state is None else state
-        for byte in data:
-            emitted, state = state[byte]
-            ids += emitted
-        return ids, state
+        return self._run(0, (*piece, END_OF_PIECE))[0]
+
+    def feed(self, data: bytes, guesses: Guesses = START) -> tuple[list[int], Guesses]:
+        """Read more bytes. Returns the ids that no later byte can change, and the guesses to go on from."""
+        ids, state = self._run(self._state(guesses), data)
+        return ids, self._label(state)
 
-    def finish(self, state: _State) -> list[int]:
+    def finish(self, guesses: Guesses) -> list[int]:
         """The ids still owed when the input ends: those of the last guess, in which a token has just ended."""
-        return list(state.label[-1][0])
+        return list(guesses[-1][0])
+
+    def _run(self, state: int, symbols: Iterable[int]) -> tuple[list[int], int]:
+        ids, known_arc = [], self.get
+        for symbol in symbols:
+            emitted, state = known_arc(state + symbol) or self[state + symbol]
+            ids += emitted
+        return ids, state
 
-    def _step(self, guesses: tuple, byte: int) -> tuple[tuple[int, ...], tuple]:
+    def _step(self, guesses: Guesses, byte: int) -> tuple[tuple[int, ...], Guesses]:
+        if byte == END_OF_PIECE:
+            return tuple(self.finish(guesses)), self.START
         alive, ended = [], None
         for closed, begun in guesses:
             begun += bytes([byte])
             if begun in self._unfinished:
-                alive.append((closed, self._unfinished[begun]))
-            if ended is None and begun in self._ranks and self._may_follow(*closed[-1:], self._ranks[begun]):
+                alive.append((closed, begun))
+            if ended is None and begun in self._ranks and self._survive_merging(*closed[-1:], self._ranks[begun]):
                 ended = (*closed, self._ranks[begun])
         alive.append((ended, b""))
         agreed = len(list(takewhile(lambda ids: len(set(ids)) == 1, zip(*(closed for closed, _ in alive)))))
@@ -130,32 +152,52 @@ class MergeTransducer:
         return parts == tokens
 
 
-class TextTransducer:
+class TextTransducer(_LazyMachine):
     """Decodes ids to text as they arrive. Its state is the start of a character that a token left unfinished.
 
     As Unicode recommends, each maximal run of bytes that can begin no character becomes one U+FFFD.
     """
 
+    START = b""
+
     def __init__(self, ranks: Mapping[bytes, int]):
+        # UTF-8 has under 18,000 unfinished characters, so no state ever needs to be forgotten.
+        super().__init__(max(ranks.values()) + 1, math.inf)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._leads = {byte: (length, second) for first, length, second in UTF8_LEADS for byte in first}
-        self._machine = _LazyMachine(self._step, MAX_STATES)
-
-    def decode(self, ids: Iterable[int]) -> str:
-        return "".join(self.stream(ids))
+        # The arcs from the start state back to itself, as arrays. The last place stands for all unknown ids.
+        self._whole, self._is_whole = np.empty(self._n_symbols + 1, object), np.zeros(self._n_symbols + 1, bool)
+        for token, rank in ranks.items():
+            if REPLACEMENT not in (characters := token.decode(errors="replace")):
+                self._whole[rank], self._is_whole[rank] = characters, True
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """All of ``stream`` at once. Only tokens that cut a character apart take the machine out of its start state."""
+        ids = np.asarray(ids, np.int64)
+        places = ids.clip(-1, self._n_symbols)
+        pieces, at, state = self._whole[places].tolist(), 0, 0
+        for cut in np.flatnonzero(~self._is_whole[places]).tolist():
+            at = max(at, cut)
+            while at == cut or (state and at < len(ids)):
+                pieces[at], state = self._arc(state, ids.item(at))
+                at += 1
+        return "".join(pieces) + (REPLACEMENT if state else "")
 
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Yield, for each id, the characters that it completes."""
-        state = self._machine.state(b"")
+        state = 0
         for token_id in ids:
-            characters, state = state[token_id]
+            characters, state = self._arc(state, token_id)
             yield characters
-        if state.label:
+        if state:
             yield REPLACEMENT
 
-    def _step(self, pending: bytes, token_id: int) -> tuple[str, bytes]:
+    def _arc(self, state: int, token_id: int) -> tuple[str, int]:
         if token_id not in self._tokens:
             raise ValueError(f"The vocabulary has no id {token_id}")
+        return self[state + token_id]
+
+    def _step(self, pending: bytes, token_id: int) -> tuple[str, bytes]:
         characters = []
         for byte in self._tokens[token_id]:
             if pending and byte not in (self._leads[pending[0]][1] if len(pending) == 1 else UTF8_CONTINUATION):

@@ -6,7 +6,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.bpe import SPLIT_PATTERN, TextEncoder, decode_documents, encode_documents
+from riskloom.llm.bpe import SPLIT_PATTERN, Codec, decode_documents, encode_documents
 from riskloom.llm.queries import BYTE_RANKS, vocabulary_file
 from riskloom.llm.transducers import MergeTransducer, TextTransducer, parse_ranks
 from tests.helpers import assert_rows, final_plan, frame
@@ -28,7 +28,7 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(Path(RANK_FILE).read_bytes())
+    return Codec(Path(RANK_FILE).read_bytes())
 
 
 @settings(deadline=None, max_examples=300)
@@ -51,7 +51,7 @@ def test_arbitrary_ranks_and_forgotten_states_change_nothing(seed):
 
 @pytest.mark.parametrize("piece", ["a" * 5_000, "".join(filter(str.isalpha, prose(1, 1_000)))], ids=["run", "letters"])
 def test_tokens_are_emitted_after_a_short_lookahead(ranks, library, piece):
-    transducer, state, ids, covered = MergeTransducer(ranks), None, [], 0
+    transducer, state, ids, covered = MergeTransducer(ranks), MergeTransducer.START, [], 0
     for n_read, byte in enumerate(piece.encode(), 1):
         emitted, state = transducer.feed(bytes([byte]), state)
         ids += emitted
@@ -62,7 +62,8 @@ def test_tokens_are_emitted_after_a_short_lookahead(ranks, library, piece):
 
 @given(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf1\xf4\xf5"), max_size=12))
 def test_broken_utf8_is_replaced_as_the_standard_recommends(ids):
-    assert TextTransducer(SINGLE_BYTES).decode(ids) == bytes(ids).decode(errors="replace")
+    transducer = TextTransducer(SINGLE_BYTES)
+    assert transducer.decode(ids) == "".join(transducer.stream(ids)) == bytes(ids).decode(errors="replace")
 
 
 def test_a_character_appears_with_the_token_that_completes_it():

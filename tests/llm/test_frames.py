@@ -30,7 +30,11 @@ def test_slices_cover_a_batch_in_bounded_runs(monkeypatch):
 
 
 def test_a_full_memo_still_answers_everything():
-    computed = []
-    memo = Memo(lambda keys: [computed.append(key) or key.encode() for key in keys], limit=1)
-    assert [memo.get(list(keys)) for keys in ("a", "bab", "ab")] == [[b"a"], [b"b", b"a", b"b"], [b"a", b"b"]]
+    memo, computed = Memo(limit=1), []
+
+    def compute(keys):
+        computed.extend(keys)
+        return map(str.encode, keys)
+
+    assert [memo.get(list(keys), compute) for keys in ("a", "bab", "ab")] == [[b"a"], [b"b", b"a", b"b"], [b"a", b"b"]]
     assert computed == ["a", "b", "b"]
