@@ -56,12 +56,15 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     states = corners * len(cells)
     steps = F.expr(f"array({', '.join(map(str, _curve_steps(len(cells))))})")
 
-    def descend(walked: Column, level: Column) -> Column:
-        corner = sum(F.getbit(cell, level).cast("int") * (1 << axis) for axis, cell in enumerate(cells))
-        return (walked - walked % states) * corners + steps[(walked % states * corners + corner).cast("int")]
+    def walk(point: Column) -> Column:
+        def descend(walked: Column, level: Column) -> Column:
+            corner = sum(F.getbit(point[axis], level).cast("int") * (1 << axis) for axis in range(len(cells)))
+            return (walked - walked % states) * corners + steps[(walked % states * corners + corner).cast("int")]
 
-    walked = F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), descend)
-    return F.call_function("div", walked, F.lit(states))
+        return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), descend)
+
+    # As a lambda's argument, the coordinates are computed once instead of at every level.
+    return F.call_function("div", F.transform(F.array(F.array(*cells)), walk)[0], F.lit(states))
 
 
 def _count_up_to(cuts: Sequence[Column], value: Column) -> Column:
