@@ -37,9 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``ids``, and the digest of the text that they decode to, by which they can be audited."""
-    ranks = vocabulary_file(BYTE_RANKS)
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode_documents(docs, vocabulary_file(BYTE_RANKS), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
