@@ -17,8 +17,9 @@ from riskloom.models.runs import Run, RunLog
 from riskloom.models.scoring import count_filled, probability, register_functions, score_in_sql
 from riskloom.models.signature import MissingInputsError, conform, deliver_conforming
 from riskloom.models.version import Input, ModelVersion, Node
-from riskloom.plans import scoring
+from riskloom.plans import drift, scoring
 from riskloom.plans.inputs import stored_version, submissions
+from riskloom.schema import FEATURES
 from tests.helpers import INF, NAN, assert_rows, frame, logistic, stump
 
 NAMES = ("a", "b", "c", "d")
@@ -268,3 +269,9 @@ def test_a_custom_model_is_stored_with_its_helpers_listed_and_rolled_back(spark,
             ("plain", ["default", "production"], "plain_v2_predict_proba", "{0.8"),
         ],
     )
+
+
+def test_last_weeks_higher_risk_is_traced_to_its_features(spark, tiny_dir):
+    shifts = drift.score_shift_by_feature(spark, tiny_dir).collect()
+    assert sorted(row.feature for row in shifts) == sorted(FEATURES)
+    assert sum(row.margin_shift for row in shifts) > 0
