@@ -29,6 +29,7 @@ from riskloom.llm.batches import Words, map_to_rows, sliced
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import releasing_shuffles, whole_text, with_group_totals
 from riskloom.llm.set_trie import OrderedSet, connect
+from riskloom.operators.records import probably_among
 from riskloom.session import materialize
 
 # The filter's prefixes are longer than needed by this share of a set, so that a common line is no reason to go on.
@@ -131,7 +132,7 @@ def _ordered_sets(texts: DataFrame, candidates: DataFrame, join: JaccardJoin) ->
     of exactly the same sets become one token, so a passage that two copies share costs a single one.
     """
     key = ["doc_id", "text_hash"]
-    chosen = texts.join(candidates, key, "left_semi").dropDuplicates(key)
+    chosen = probably_among(texts, candidates, "doc_id").join(candidates, key, "left_semi").dropDuplicates(key)
     whole = materialize(_shingled(chosen, join, only_prefix=False).selectExpr("doc_id AS set_id", "size", "shingles"))
     postings = whole.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counted = postings.groupBy("shingle").agg(*named(n_sets="count(*)", signature="bit_xor(xxhash64(set_id))"))
