@@ -1,6 +1,7 @@
 """Folders and small JSON records on whichever file system the cluster uses."""
 
 import json
+import time
 import uuid
 from collections.abc import Iterable
 from typing import Any
@@ -49,9 +50,19 @@ class Folder:
         root = f"{origin.absolute_path()}/"
         for file in (self._make_path(self._make_uri(uri)) for uri in uris):
             if self._system.exists(file):
-                name = file.toUri().getPath().removeprefix(root)
-                self._system.mkdirs(self._child(name).getParent())
-                self.publish(file.toString(), name)
+                self._publish_nested(file.toString(), file.toUri().getPath().removeprefix(root))
+
+    def replace(self, finished: str, name: str) -> None:
+        """Publish a finished folder under ``name``. Its predecessor is kept as ``_replaced/<name>/<time>``."""
+        if self.has(name):
+            self._publish_nested(f"{self.path}/{name}", f"_replaced/{name}/{time.time_ns()}")
+        self._publish_nested(finished, name)
+
+    def _publish_nested(self, finished: str, name: str) -> None:
+        parent = self._child(name).getParent()
+        if not self._system.exists(parent):
+            self._system.mkdirs(parent)
+        self.publish(finished, name)
 
     def draft(self) -> str:
         """A hidden path in this folder, to write to before publishing."""

@@ -1,10 +1,12 @@
 """Reading tables, and four ways to write plain Parquet that are safe to repeat after a failure.
 
-Each table has one writer at a time. A table that has not been written yet reads as empty.
+Each table has one writer at a time. A table that has not been written yet reads as empty. Nothing under a path
+is ever deleted: replaced tables and partitions are kept in a hidden ``_replaced`` folder, and can be restored.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,25 +37,30 @@ def replace_table(
 ) -> DataFrame:
     """Store ``rows`` in place of whatever the table held, and return the stored table.
 
+    A table at a path gives way only once its successor is complete, so a failed write leaves it as it was.
     A catalog table's namespace is created if absent: at ``namespace_path``, or else in the warehouse.
     """
     spark = rows.sparkSession
     writer = (rows.hint("rebalance", *partitions) if partitions else rows).write
-    writer = writer.mode("overwrite").format("parquet").partitionBy(*partitions)
+    writer = writer.format("parquet").partitionBy(*partitions)
     if "/" in location:
-        _require_replaceable(rows, Folder(spark, location), partitions)
-        writer.save(location)
+        target = Folder(spark, location)
+        _require_replaceable(rows, target, partitions)
+        parent = Folder(spark, f"{target.path}/..")
+        draft = parent.draft()
+        writer.save(draft)
+        parent.replace(draft, PurePosixPath(target.absolute_path()).name)
         return spark.read.schema(rows.schema).parquet(location)
     namespace = ".".join(sql.quoted(location.split(".")[:-1]))
     if namespace:
         place = f"LOCATION {sql.text(namespace_path)}" if namespace_path else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {place}")
-    writer.saveAsTable(location)
+    writer.mode("overwrite").saveAsTable(location)
     return spark.table(location)
 
 
 def _require_replaceable(rows: DataFrame, target: Folder, partitions: Sequence[str]) -> None:
-    """Spark clears a path before it writes, so a mistyped one must not cost a source or unrelated files."""
+    """A mistyped path must not displace a source or unrelated files."""
     if not target.has():
         return
     expected = ("part-", *(f"{column}=" for column in partitions))
@@ -193,4 +200,10 @@ class PartitionedTable(_DeclaredTable):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        draft = self.folder.draft()
+        self._writer(rows).parquet(draft)
+        written = [draft]
+        for _ in self.partitions:
+            written = [f"{path}/{name}" for path in written for name in Folder(self.spark, path).names()]
+        for partition in written:
+            self.folder.replace(partition, partition.removeprefix(f"{draft}/"))

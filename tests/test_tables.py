@@ -43,6 +43,26 @@ def test_replacing_spares_a_source_and_unrelated_files(spark, tmp_path):
     assert_rows(open_table(spark, path), [(0,)])
 
 
+def test_a_replaced_table_is_kept_and_a_failed_replacement_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    replace_table(spark.range(2), path)
+    replace_table(spark.range(5, 6), f"{path}/")
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"), path)
+    assert_rows(open_table(spark, path), [(5,)])
+    (earlier,) = (tmp_path / "_replaced" / "scores").iterdir()
+    assert_rows(open_table(spark, str(earlier)), [(0,), (1,)])
+
+
+def test_nested_partitions_with_odd_values_are_replaced_and_kept(spark, tmp_path):
+    schema = "segment string, day date, n int"
+    table = PartitionedTable(spark, str(tmp_path), schema, ["segment", "day"])
+    table.replace_partitions(frame(spark, schema, [("a/b: 5%", day(1), 1), ("a/b: 5%", day(2), 2), (None, None, 3)]))
+    table.replace_partitions(frame(spark, schema, [("a/b: 5%", day(2), 20), (None, None, 30)]))
+    assert_rows(table.read(), [("a/b: 5%", day(1), 1), ("a/b: 5%", day(2), 20), (None, None, 30)])
+    assert len(list((tmp_path / "_replaced").rglob("*.parquet"))) == 2
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     schema = "key string, time int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["time"])
