@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.models.custom import CustomModel
 from riskloom.models.scoring import MODEL_NAME, register_functions, versioned_name
-from riskloom.models.version import Input, ModelVersion, Node
+from riskloom.models.version import Input, ModelVersion, Node, require_size
 from riskloom.session import in_parallel, local_frame
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import AppendLog, table_path
@@ -90,9 +90,12 @@ class ModelTables:
         return self.load_all([requested])[0]
 
     def load_all(self, requested: Iterable[str] | None = None) -> list[AnyVersion]:
-        """The requested versions, or all of them, in one read of the trees."""
+        """The requested versions, or all of them. An oversized one is refused before any tree is fetched."""
         names = self.names if requested is None else [self.resolve(name) for name in requested]
-        stored = self.trees.where(F.col("version_name").isin(names)).toArrow().sort_by("tree_no")
+        wanted = self.trees.where(F.col("version_name").isin(names))
+        for name, n_nodes in wanted.groupBy("version_name").agg(F.sum(F.size("nodes"))).collect():
+            require_size(name, n_nodes)
+        stored = wanted.toArrow().sort_by("tree_no")
         trees = defaultdict(list)
         for name, nodes in zip(stored["version_name"].to_pylist(), stored["nodes"]):
             trees[name].append(tuple(map(Node, *(field.to_pylist() for field in nodes.values.flatten()))))

@@ -8,6 +8,11 @@ from typing import NamedTuple
 MAX_NODES = 1_000_000
 
 
+def require_size(version_name: str, n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"Version {version_name!r} has more than {MAX_NODES} nodes")
+
+
 class Input(NamedTuple):
     """One argument of a model. The trees see ``(value - center) / spread``, after filling."""
 
@@ -55,8 +60,7 @@ class ModelVersion:
     source_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if sum(map(len, self.trees)) > MAX_NODES:
-            raise ValueError(f"Version {self.name!r} has more than {MAX_NODES} nodes")
+        require_size(self.name, sum(map(len, self.trees)))
 
     @property
     def features(self) -> list[str]:
