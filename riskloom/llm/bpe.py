@@ -1,5 +1,6 @@
 """Byte-level BPE over a corpus: texts to token ids and back, without a shuffle."""
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -13,11 +14,25 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Memo, PerWorker, map_to_rows, rows_of
 from riskloom.llm.frames import whole_text
-from riskloom.llm.transducers import MergeTransducer, TextTransducer, parse_ranks
+from riskloom.llm.transducers import REPLACEMENT, MergeTransducer, TextTransducer, parse_ranks
 
 # The pieces that GPT-2 style vocabularies encode separately: contractions, words, numbers, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 300_000
+# The letters and numbers that Unicode assigned after version 16, by which tiktoken splits. They count as symbols.
+LATER_CHARACTERS = (
+    "՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# One wide range goes first, so that most characters of a text take a single comparison.
+_LATER_CHARACTER = re.compile(f"[{LATER_CHARACTERS[0]}-{LATER_CHARACTERS[-1]}](?<=[{LATER_CHARACTERS}])")
 
 
 class Codec:
@@ -25,7 +40,7 @@ class Codec:
 
     def __init__(self, rank_file_content: bytes, pattern: str = SPLIT_PATTERN):
         ranks = parse_ranks(rank_file_content)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._to_ids = MergeTransducer(ranks)
         self._to_text = TextTransducer(ranks)
         self._pieces = Memo(REMEMBERED_PIECES)
@@ -36,6 +51,12 @@ class Codec:
     def decode(self, ids: np.ndarray) -> str:
         return self._to_text.decode(ids)
 
+    def _split(self, text: str) -> list[str]:
+        masked = text if text.isascii() else _LATER_CHARACTER.sub(REPLACEMENT, text)
+        if masked == text:
+            return self._pattern.findall(text)
+        return [text[slice(*piece.span())] for piece in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         return (array("i", self._to_ids.encode(piece.encode())).tobytes() for piece in pieces)
 
@@ -48,7 +69,7 @@ def encode_documents(
     ``ids`` is an array or, if ``packed``, a binary of little-endian 32-bit integers. ``round_trip`` adds the
     ``text`` that the ids decode to, without the second Python worker that ``decode_documents`` would take.
     Rows are independent, so repeated rows and null ids pass through. An empty text has no ids, and an empty
-    corpus no rows. Which characters are letters follows the Unicode version of the ``regex`` package.
+    corpus no rows. Letters and numbers are those of Unicode 16.
     """
     shared = PerWorker(docs.sparkSession, Path(rank_file).read_bytes(), partial(Codec, pattern=pattern))
 

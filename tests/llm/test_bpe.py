@@ -1,3 +1,4 @@
+import base64
 import random
 from pathlib import Path
 
@@ -37,6 +38,20 @@ def test_any_text_is_encoded_as_by_merging(encoder, library, text):
     assert encoder.encode(text).tolist() == library.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for token, rank in SINGLE_BYTES.items())
+    library = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    assert Codec(rank_file, kind).encode(everything).tolist() == library.encode_ordinary(everything)
+
+
+def test_a_recently_assigned_letter_joins_the_symbols_beside_it(encoder, library):
+    text = "it꟎'s 1\U00011de0'd \U000323b0're"
+    assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+    assert encoder.decode(encoder.encode(text)) == text
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_arbitrary_ranks_and_forgotten_states_change_nothing(seed):
     draw = random.Random(seed)
