@@ -7,7 +7,7 @@ number in the item must be one in the document too. All of it runs in the JVM.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import boxed, whole_text
@@ -75,18 +75,35 @@ def _with_windows(rows: DataFrame) -> DataFrame:
     return windows.withColumn("window", F.xxhash64(F.slice("template", "at", "width")))
 
 
+def _slot_pattern() -> Column:
+    """For each slot, the place where its value first occurs in the text, and 0 for all other tokens."""
+
+    def first_place(kind: Column, word: Column) -> Column:
+        return F.when(kind.isin(NUMBER, NAME, UNIT), F.array_position("words", word)).otherwise(0)
+
+    return F.zip_with("template", "words", first_place)
+
+
 def _item_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """All windows of the benchmark. Names hide in a copy that is all in one case, so each item has three spellings."""
+    """All windows of the benchmark. Names hide in a copy that is all in one case, so each item has three spellings.
+
+    Items have the same ``form`` if their templates and slot patterns are equal from end to end.
+    """
     text = whole_text()
-    spellings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text"))
+    cases = F.array(text, F.lower(text), F.upper(text)).alias("cases")
+    templates = with_template(benchmark.select("item_id", text.alias("text"), cases))
+    forms = templates.withColumn("form", F.xxhash64("template", _slot_pattern()))
+    spellings = with_template(forms.select("item_id", "form", F.explode("cases").alias("text")))
     width = F.greatest(F.least(F.size("template"), F.lit(matching.window)), F.lit(matching.min_item_tokens))
-    windows = _with_windows(with_template(spellings).withColumn("width", width)).select(
+    windows = _with_windows(spellings.withColumns({"width": width, "pattern": _slot_pattern()})).select(
         "window",
         "item_id",
+        "form",
         "width",
         F.col("at").alias("item_at"),
-        F.slice("words", "at", "width").alias("item_words"),
+        F.slice("words", "at", "width").alias("words"),
         F.slice("template", "at", "width").alias("kinds"),
+        F.slice("pattern", "at", "width").alias("pattern"),
     )
     return materialize(windows.distinct())
 
@@ -110,9 +127,9 @@ def _is_consistent(slots: Column) -> Column:
     second replacement, or by giving two of its names the same one.
     """
     names = F.filter(slots, lambda slot: slot.kinds == NAME)
-    replacements = _n_distinct(slots, "item_words", "words")
-    split_values = replacements - _n_distinct(slots, "item_words")
-    merged_names = _n_distinct(names, "item_words", "words") - _n_distinct(names, "words")
+    replacements = _n_distinct(slots, "pattern", "words")
+    split_values = replacements - _n_distinct(slots, "pattern")
+    merged_names = _n_distinct(names, "pattern", "words") - _n_distinct(names, "words")
     return split_values + merged_names <= F.size(slots) - replacements
 
 
@@ -121,47 +138,61 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return boxed(docs, document=F.struct("doc_id", F.xxhash64("text").alias("text_hash")), text=whole_text())
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    """Each window of the corpus with every place of every form that has it. It is verbatim if ``same`` is set."""
     items = _item_windows(benchmark, matching)
-    # One item stands for all that share a window, so a window of the corpus never has more than one match.
-    origin = F.struct("item_id", "item_at", "item_words", "kinds")
-    by_template = materialize(items.groupBy("window").agg(F.min(origin).alias("similar")))
-    wordings = items.groupBy("window", F.col("item_words").alias("words"))
-    by_wording = materialize(wordings.agg(F.min(origin).alias("same")))
+    # The slot check cannot tell the items of one form apart, so however many they are, they make one match.
+    place = ["window", "form", "item_at"]
+    by_template = materialize(items.groupBy(*place).agg(F.min(F.struct("item_id", "kinds", "pattern")).alias("item")))
+    same = F.struct(F.count("*").alias("n_items"), F.min("item_id").alias("item_id"))
+    by_wording = materialize(items.groupBy(*place, "words").agg(same.alias("same")))
     suspects = _suspect_windows(_keyed(docs).drop("row"), items)
-    matches = (
-        materialize(suspects.join(by_template, "window"))
-        .join(by_wording, ["window", "words"], "left")
-        .select("document", "at", "words", F.coalesce("same", "similar").alias("origin"))
-        .select("document", "at", "words", "origin.*")
-    )
-    verbatim = F.col("words") == F.col("item_words")
+    matches = materialize(suspects.join(by_template, "window")).join(by_wording, [*place, "words"], "left")
+    return matches.select("document", "at", "words", *place, "same", "item.*")
+
+
+def _best_passages(leaks: DataFrame) -> DataFrame:
+    """The leaks that are the closest match for one of their ``windows`` at least. They cover all the others."""
+    passage = F.struct("item_id", "token_start", "token_end", "n_windows", "n_verbatim_windows").alias("passage")
+    ranked = F.struct(-F.col("n_verbatim_windows"), -F.col("n_windows"), passage).alias("ranked")
+    claims = leaks.select("document", ranked, F.explode("windows").alias("window"))
+    # A passage that is verbatim throughout does not give way to a longer one that is not.
+    wholly = F.col("ranked.passage.n_verbatim_windows") == F.col("ranked.passage.n_windows")
+    best = F.coalesce(F.min(F.when(wholly, F.col("ranked"))), F.min("ranked")).alias("best")
+    return claims.groupBy("document", "window").agg(best).select("document", "best.passage.*").distinct()
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    verbatim = F.col("same").isNotNull()
     n_literals = F.size(F.filter("kinds", lambda kind: ~kind.startswith("<")))
     places = F.sequence("at", F.col("at") + F.size("words") - 1).alias("place")
-    tokens = F.arrays_zip(places, "kinds", "item_words", "words")
+    tokens = F.arrays_zip(places, "kinds", "pattern", "words")
     slots = F.filter(tokens, lambda token: token.kinds.isin(NUMBER, NAME, UNIT))
-    # Windows of one item at one displacement make up a passage, which is thus no longer than the item.
+    # Windows of one form at one displacement make up a passage, which is thus no longer than the item.
     passages = (
-        matches.where(verbatim | (n_literals >= F.size("kinds") * matching.min_literal_share))
-        .groupBy("document", "item_id", F.col("at") - F.col("item_at"))
+        _matches(docs, benchmark, matching)
+        .where(verbatim | (n_literals >= F.size("kinds") * matching.min_literal_share))
+        .groupBy("document", "form", F.col("at") - F.col("item_at"))
         .agg(
+            F.when(F.bool_or(verbatim), F.min("same").item_id).otherwise(F.min("item_id")).alias("item_id"),
             (F.min("at") - 1).alias("token_start"),
             (F.max(F.col("at") + F.size("words")) - 1).alias("token_end"),
             F.count("*").alias("n_windows"),
             F.count_if(verbatim).alias("n_verbatim_windows"),
+            F.collect_list(F.struct("at", F.size("words").alias("width"))).alias("windows"),
             F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
         )
     )
-    leaks = passages.where((F.col("n_verbatim_windows") > 0) | _is_consistent(F.col("slots")))
-    return leaks.select("document", "item_id", "token_start", "token_end", "n_windows", "n_verbatim_windows")
+    return _best_passages(passages.where((F.col("n_verbatim_windows") > 0) | _is_consistent(F.col("slots"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
     """One row for each passage of a document that repeats an item of ``benchmark`` (``item_id``, ``text``).
 
     The passage covers the tokens from ``token_start`` up to ``token_end``. It counts if one of its windows is
-    verbatim, ignoring case and punctuation, or if its slots are consistent. Of items that share a window, the
-    least id is named, preferring one with the same wording. Empty texts on either side match nothing.
+    verbatim, ignoring case and punctuation, or if its slots are consistent with any item of that template. Of
+    several items that fit, the closest in wording is named, then the longest match, then the least id.
+    Passages may overlap. Empty texts on either side match nothing.
     """
     return _passages(docs, benchmark, matching).select("document.doc_id", "*").drop("document")
 
@@ -173,8 +204,10 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatc
     Repeated rows and null ids are judged like any other, and an empty benchmark leaves all rows clean.
     """
     wholly = F.bool_or(F.col("n_verbatim_windows") == F.col("n_windows"))
-    found = _passages(docs, benchmark, matching).groupBy("document").agg(
-        F.sum(F.col("token_end") - F.col("token_start")).alias("n_leaked_tokens"),
+    earlier = Window.partitionBy("document").orderBy("token_start").rowsBetween(Window.unboundedPreceding, -1)
+    n_new = F.col("token_end") - F.greatest("token_start", F.max("token_end").over(earlier))
+    found = _passages(docs, benchmark, matching).withColumn("n_new", n_new).groupBy("document").agg(
+        F.sum(F.greatest("n_new", F.lit(0))).alias("n_leaked_tokens"),
         F.when(wholly, "verbatim").otherwise("reparameterised").alias("leak_kind"),
     )
     flagged = _keyed(docs).join(found, "document", "left").fillna({"n_leaked_tokens": 0})

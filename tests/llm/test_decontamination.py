@@ -1,5 +1,6 @@
 import pytest
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import drop_contaminated, find_leaks, flag_documents, with_template
 from tests.helpers import assert_rows, final_plan, frame
 from tests.llm.corpus import CLASHING, corpus, is_native, odd_rows, prose, with_clashes
@@ -60,6 +61,44 @@ def test_a_passage_is_located_and_attributed(spark, benchmark):
     assert is_native(final_plan(leaks))
 
 
+def test_a_copy_is_checked_against_every_slot_pattern_of_its_template(spark):
+    # These questions are made up for the test. The letters differ only in names that no single window holds together.
+    walk = (
+        "{} walks {} miles to school and {} walks {} km. On the way home {} takes a detour of {} hours. "
+        "How much further than {} does {} walk?"
+    )
+    letter = "{} wrote to {} friends and then to {} cousins and then to {} aunts before {} came home"
+    items = [
+        (1, ORIGINAL),
+        (8, walk.format("Ann", 5, "Ben", 6, "Cal", 9, "Dee", "Eli")),
+        (10, letter.format("Ann", 1, 2, 3, "Ann")),
+        (11, letter.format("Ann", 1, 2, 3, "Ben")),
+    ]
+    texts = [
+        walk.format("Priya", 1, "Omar", 2, "Chen", 3, "Zoe", "Ivan"),
+        QUESTION.format("Priya", "Omar", "Priya", 1, 2, "metres"),
+        letter.format("Zoe", 4, 5, 6, "Ivan"),
+        letter.format("Zoe", 4, 5, 6, "Zoe"),
+        walk.format("Priya", 1, "Priya", 2, "Chen", 3, "Zoe", "Ivan"),
+    ]
+    leaks = find_leaks(corpus(spark, list(enumerate(texts))), frame(spark, "item_id long, text string", items))
+    assert_rows(leaks, [(0, 8, 0, 30, 18, 0), (1, 1, 0, 30, 18, 0), (2, 11, 0, 19, 7, 0), (3, 10, 0, 19, 7, 0)])
+
+
+def test_tokens_that_several_items_share_are_counted_once(spark):
+    drawn = prose("shared", 60).split()
+    parts = [(1, " ".join(drawn[:40])), (2, " ".join(drawn[20:])), (3, " ".join(drawn[10:19]))]
+    flagged = flag_documents(corpus(spark, [(0, " ".join(drawn))]), frame(spark, "item_id long, text string", parts))
+    assert_rows(flagged, [(0, True, 60, "verbatim")])
+
+
+def test_items_of_one_form_make_one_match(spark):
+    items = [(n, QUESTION.format("Ann", "Ben", "Ann", n, n + 1, "km")) for n in range(200)]
+    docs, many = corpus(spark, [(0, items[150][1])]), frame(spark, "item_id long, text string", items)
+    assert decontamination._matches(docs, many, decontamination.TemplateMatching()).count() == 18
+    assert_rows(find_leaks(docs, many), [(0, 150, 0, 30, 18, 18)])
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     clean = [row for row, kind in zip(ROWS, PASSAGES.values()) if kind is None] + [(None, None)]
     kept = drop_contaminated(corpus(spark, [*ROWS, (None, None), (None, ORIGINAL)]), benchmark)
