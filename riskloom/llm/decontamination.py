@@ -42,7 +42,9 @@ class TemplateMatching:
     """How long a shared passage must be.
 
     An item shorter than ``window`` tokens is matched whole, unless it has fewer than ``min_item_tokens``.
-    A window with less than ``min_literal_share`` of ordinary words says too little, and only counts verbatim.
+    A window with less than ``min_literal_share`` of ordinary words says too little by itself. It counts if it is
+    verbatim, or if its passage has in total the ordinary words that one window needs. A passage that covers a
+    whole item needs only as many as an item of ``min_item_tokens`` does.
     """
 
     window: int = 13
@@ -100,6 +102,7 @@ def _item_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame
         "item_id",
         "form",
         "width",
+        (F.size("template") - F.col("width") + 1).alias("n_item_windows"),
         F.col("at").alias("item_at"),
         F.slice("words", "at", "width").alias("words"),
         F.slice("template", "at", "width").alias("kinds"),
@@ -143,7 +146,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching)
     items = _item_windows(benchmark, matching)
     # The slot check cannot tell the items of one form apart, so however many they are, they make one match.
     place = ["window", "form", "item_at"]
-    by_template = materialize(items.groupBy(*place).agg(F.min(F.struct("item_id", "kinds", "pattern")).alias("item")))
+    item = F.min(F.struct("item_id", "kinds", "pattern", "n_item_windows"))
+    by_template = materialize(items.groupBy(*place).agg(item.alias("item")))
     same = F.struct(F.count("*").alias("n_items"), F.min("item_id").alias("item_id"))
     by_wording = materialize(items.groupBy(*place, "words").agg(same.alias("same")))
     suspects = _suspect_windows(_keyed(docs).drop("row"), items)
@@ -162,28 +166,40 @@ def _best_passages(leaks: DataFrame) -> DataFrame:
     return claims.groupBy("document", "window").agg(best).select("document", "best.passage.*").distinct()
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
-    verbatim = F.col("same").isNotNull()
-    n_literals = F.size(F.filter("kinds", lambda kind: ~kind.startswith("<")))
+def _tokens() -> Column:
     places = F.sequence("at", F.col("at") + F.size("words") - 1).alias("place")
-    tokens = F.arrays_zip(places, "kinds", "pattern", "words")
-    slots = F.filter(tokens, lambda token: token.kinds.isin(NUMBER, NAME, UNIT))
-    # Windows of one form at one displacement make up a passage, which is thus no longer than the item.
-    passages = (
-        _matches(docs, benchmark, matching)
-        .where(verbatim | (n_literals >= F.size("kinds") * matching.min_literal_share))
-        .groupBy("document", "form", F.col("at") - F.col("item_at"))
-        .agg(
-            F.when(F.bool_or(verbatim), F.min("same").item_id).otherwise(F.min("item_id")).alias("item_id"),
-            (F.min("at") - 1).alias("token_start"),
-            (F.max(F.col("at") + F.size("words")) - 1).alias("token_end"),
-            F.count("*").alias("n_windows"),
-            F.count_if(verbatim).alias("n_verbatim_windows"),
-            F.collect_list(F.struct("at", F.size("words").alias("width"))).alias("windows"),
-            F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
-        )
+    return F.arrays_zip(places, "kinds", "pattern", "words")
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
+def _leak(chosen: Column) -> Column:
+    """An aggregate of matches: the passage that the ``chosen`` ones make up if it is a leak, else null."""
+    n_windows, n_verbatim = F.count_if(chosen), F.count(F.when(chosen, F.col("same")))
+    slots = _union(F.when(chosen, F.filter(_tokens(), lambda token: token.kinds.isin(NUMBER, NAME, UNIT))))
+    passage = F.struct(
+        F.when(n_verbatim > 0, F.min("same").item_id).otherwise(F.min("item_id")).alias("item_id"),
+        (F.min(F.when(chosen, F.col("at"))) - 1).alias("token_start"),
+        (F.max(F.when(chosen, F.col("at") + F.size("words"))) - 1).alias("token_end"),
+        n_windows.alias("n_windows"),
+        n_verbatim.alias("n_verbatim_windows"),
+        F.collect_list(F.when(chosen, F.struct("at", F.size("words").alias("width")))).alias("windows"),
     )
-    return _best_passages(passages.where((F.col("n_verbatim_windows") > 0) | _is_consistent(F.col("slots"))))
+    return F.when((n_verbatim > 0) | ((n_windows > 0) & _is_consistent(slots)), passage)
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    literals = F.filter(_tokens(), lambda token: ~token.kinds.startswith("<")).place
+    telling = F.col("same").isNotNull() | (F.size("literals") >= F.size("kinds") * matching.min_literal_share)
+    matches = _matches(docs, benchmark, matching).withColumn("literals", literals).withColumn("telling", telling)
+    whole = F.count("*") >= F.min("n_item_windows")
+    needed = F.when(whole, matching.min_item_tokens).otherwise(matching.window) * matching.min_literal_share
+    leak = F.coalesce(F.when(F.size(_union(F.col("literals"))) >= needed, _leak(F.lit(True))), _leak(F.col("telling")))
+    # Windows of one form at one displacement make up a passage, which is thus no longer than the item.
+    passages = matches.groupBy("document", "form", F.col("at") - F.col("item_at")).agg(leak.alias("leak"))
+    return _best_passages(passages.where("leak IS NOT NULL").select("document", "leak.*"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:

@@ -99,6 +99,24 @@ def test_items_of_one_form_make_one_match(spark):
     assert_rows(find_leaks(docs, many), [(0, 150, 0, 30, 18, 18)])
 
 
+def test_an_item_dense_with_slots_is_found_by_its_ordinary_words_in_total(spark):
+    # These questions are made up for the test.
+    weights = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg has {}?"
+    mean = "Find the mean of {} km, {} km, {} km, {} km, {} km."
+    items = [(1, weights.format("Tom", 3, "Ann", 5, "Bob", 7, "Tom")), (2, mean.format(1, 2, 3, 4, 5)), (3, SERIES)]
+    n_leaked = {
+        weights.format("Raj", 4, "Mia", 6, "Leo", 9, "Raj"): 18,
+        weights.format("Raj", 4, "Mia", 6, "Leo", 9, "nobody"): 17,
+        mean.format(9, 8, 7, 6, 50): 14,
+        "Raj has 4 kg, Mia has 6 km and Leo has 9 cups. How many days has Zoe?": 0,
+        "Raj has 4 kg, Mia has 6 kg and Leo has 9 kg.": 0,
+        "Invoice 7 70 4 1 9 3 2 20 6 8 10 5 40": 0,
+    }
+    docs = corpus(spark, [(n, f"{prose(n)} {text} {prose(-n - 1)}") for n, text in enumerate(n_leaked)])
+    expected = [(n, size > 0, size, "reparameterised" if size else None) for n, size in enumerate(n_leaked.values())]
+    assert_rows(flag_documents(docs, frame(spark, "item_id long, text string", items)), expected)
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     clean = [row for row, kind in zip(ROWS, PASSAGES.values()) if kind is None] + [(None, None)]
     kept = drop_contaminated(corpus(spark, [*ROWS, (None, None), (None, ORIGINAL)]), benchmark)
