@@ -9,6 +9,8 @@
 
 Trees are built in tiles of bounded size and report only spanning links, never all pairs. Shingles are
 compared by 64-bit hashes. Every step is stored, so a lost executor costs no more than its own tasks.
+
+Counting each document's links is a pass of its own, over tiles in which any two sets of a component meet once.
 """
 
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ from riskloom.functions.sql import named
 from riskloom.llm.batches import Words, map_to_rows, sliced
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import releasing_shuffles, whole_text, with_group_totals
+from riskloom.llm.link_counts import count_in_tiles
 from riskloom.llm.set_trie import OrderedSet, connect
 from riskloom.operators.records import probably_among
 from riskloom.session import materialize
@@ -55,14 +58,17 @@ class JaccardJoin:
             raise ValueError("The width must be positive, and the percentage within 1 to 100")
 
 
-def similarity_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def similarity_components(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, and as ``component_id`` the smallest id that it reaches by links.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one
     shingle, and a text without words links with nothing. Rows without an id are left out. Rows that share an
     id are one document, which has the text with the greatest hash.
+
+    ``count_links`` adds ``n_links``, the exact number of other documents that one links with, exact copies included.
+    Its work grows with the square of the number of different texts in a group of near copies.
     """
-    return _components(docs, join).drop("text_hash")
+    return _components(docs, join, count_links).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -73,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
-def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _components(docs: DataFrame, join: JaccardJoin, count_links: bool = False) -> DataFrame:
     named_docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = named_docs.withColumn("text_hash", F.xxhash64("text"))
     with releasing_shuffles(docs.sparkSession):
@@ -83,8 +89,29 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         likely = connected_components(_link(_anchor_tiles(sets, join), sets, join))
         remaining = materialize(_link(_prefix_tiles(sets, likely, join), sets, join))
         roots = likely if remaining.isEmpty() else connected_components(likely.unionByName(remaining))
-    resolved = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return resolved.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, set_id) AS component_id", "text_hash")
+        resolved = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        columns = ["doc_id", "size AS n_shingles", "coalesce(root, set_id) AS component_id", "text_hash"]
+        if count_links:
+            resolved = materialize(resolved).join(_link_counts(members, sets, roots, join), "set_id", "left")
+            columns.append("coalesce(n_links, 0) AS n_links")
+    return resolved.selectExpr(*columns)
+
+
+def _link_counts(members: DataFrame, sets: DataFrame, roots: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``n_links`` of each document of a set, if it has any: the set's other copies and those of similar sets."""
+    copies = materialize(members.groupBy("set_id").agg(*named(copies="count(*)")))
+    firsts = roots.selectExpr("root AS node", "root").distinct()
+    connected = roots.unionByName(firsts).withColumnRenamed("node", "set_id")
+    placed = materialize(sets.select("set_id", "load").join(connected, "set_id").join(copies, "set_id"))
+    loads = materialize(placed.groupBy("root").agg(*named(total="sum(load)")))
+    sides = named(own=_block("total"), other="explode(sequence(0L, ceil(total) - 1))")
+    tile = "xxhash64(root, least(own, other), greatest(own, other)) AS tile"
+    blocks = placed.join(loads, "root").select("*", *sides)
+    tiles = blocks.selectExpr(tile, "set_id", "copies", "own <= other AS `left`", "own >= other AS `right`")
+    filled = tiles.join(sets.drop("load"), "set_id").repartition("tile").sortWithinPartitions("tile")
+    near = map_to_rows(filled, partial(count_in_tiles, percent=join.percent), "set_id long, n_links long")
+    exact = copies.where("copies > 1").selectExpr("set_id", "copies - 1 AS n_links")
+    return materialize(near.unionByName(exact).groupBy("set_id").agg(*named(n_links="sum(n_links)")))
 
 
 def _shingled(texts: DataFrame, join: JaccardJoin, only_prefix: bool) -> DataFrame:

@@ -119,8 +119,8 @@ def boosted_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: 5-word shingles, linked from a Jaccard similarity of 0.8."""
-    return jaccard_join.similarity_components(read_table(spark, data_dir, "documents"))
+    """Every document's group of near copies and number of links: 5-word shingles, from a Jaccard similarity of 0.8."""
+    return jaccard_join.similarity_components(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

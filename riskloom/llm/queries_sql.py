@@ -45,9 +45,10 @@ WITH RECURSIVE
      links AS MATERIALIZED (
          SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
          WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
+     degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links GROUP BY ALL),
      reached(doc_id, target) AS (
          SELECT doc_id, doc_id FROM documents
          UNION SELECT doc_id, other FROM reached JOIN links ON one = target)
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id
-FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(target) AS component_id, coalesce(degree, 0) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """

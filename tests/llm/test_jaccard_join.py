@@ -23,13 +23,18 @@ def smallest_reachable(sets, percent):
     return component
 
 
-def brute_force(rows, width=5, percent=80):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         starts = range(max(len(found) - width, 0) + 1) if found else ()
         sets[doc_id] = {tuple(found[at : at + width]) for at in starts}
     sets.pop(None, None)
+    return sets
+
+
+def brute_force(rows, width=5, percent=80):
+    sets = shingle_sets(rows, width)
     return [(doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_reachable(sets, percent).items()]
 
 
@@ -86,6 +91,20 @@ def test_the_exact_pass_alone_finds_every_link_across_small_tiles(spark, monkeyp
         assert_rows(found, brute_force(rows, 2, 88))
 
 
+def test_link_counts_match_comparing_all_pairs_across_small_tiles(spark):
+    draw = random.Random(3)
+    crowded = ((number, " ".join(draw.choices("abc", k=draw.randint(1, 12)))) for number in range(500, 600))
+    rows = [*families(draw), *crowded, (700, ""), (701, ""), (702, None)]
+    rows += [*((800 + number, rows[number % 7][1]) for number in range(20)), rows[0], (None, rows[0][1])]
+    sets = shingle_sets(rows, 2)
+    n_links = {
+        key: sum(100 * len(one & other) >= 80 * len(one | other) for other in sets.values()) - 1 if one else 0
+        for key, one in sets.items()
+    }
+    found = similarity_components(corpus(spark, rows), JaccardJoin(2, 80, tile_sets=8), count_links=True)
+    assert_rows(found, [(*row, n_links[row[0]]) for row in brute_force(rows, 2, 80)])
+
+
 def test_a_large_group_of_near_copies_costs_linear_work_in_bounded_tiles(spark, monkeypatch):
     link, sizes = jaccard_join._link, []
 
