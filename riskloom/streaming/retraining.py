@@ -100,7 +100,7 @@ class RetrainingLoop(ArrivalJob):
         if cycle["n_scored"]:
             if incumbent not in usual_scores:
                 usual_scores[incumbent] = self._mean_score(self.baseline, incumbent)
-            recent = self._mean_score(self._recent(today), incumbent)
+            recent = self._recent_score(today, incumbent)
             shift = None if None in (recent, usual_scores[incumbent]) else recent - usual_scores[incumbent]
             signal = self.policy.signals(shift)
 
@@ -110,7 +110,7 @@ class RetrainingLoop(ArrivalJob):
             contest = hold_contest(self.project, *self._known_rows(today, incumbent), self.policy, challenger)
             n_labels_tried = n_labels if contest["retrained"] else 0
         if contest["promoted"]:
-            usual_scores[challenger] = self._mean_score(self._recent(today), challenger)
+            usual_scores[challenger] = self._recent_score(today, challenger)
         return {
             **cycle,
             **contest,
@@ -146,8 +146,12 @@ class RetrainingLoop(ArrivalJob):
         if cycle["n_outcomes"]:
             self.labels.upsert(rows_of(rows, "outcome"), entry)
 
-    def _recent(self, today: datetime.date) -> DataFrame:
-        return Windows.last_days(self.policy.signal_days, today).assign(self.scored.read(), "scored_at")
+    def _recent_score(self, today: datetime.date, version_name: str) -> float | None:
+        """A version's mean score on the recent rows. Only those that another version took in are scored again."""
+        recent = Windows.last_days(self.policy.signal_days, today).assign(self.scored.read(), "scored_at")
+        is_own = F.col("version_name") == version_name
+        rescored = recent.where(~is_own).select(self._score(version_name))
+        return recent.where(is_own).select("prob_default").union(rescored).agg(F.avg("prob_default")).first()[0]
 
     def _mean_score(self, rows: DataFrame, version_name: str) -> float | None:
         return rows.select(self._score(version_name).alias("score")).agg(F.avg("score")).first()[0]

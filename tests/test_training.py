@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from riskloom.jobs.lifecycle import Lifecycle
 from riskloom.jobs.retraining import RetrainPolicy, retrain_if_drifted
@@ -253,3 +254,22 @@ def test_the_ready_made_training_runs_report_their_version_and_deliveries(spark,
     assert result.gini == pytest.approx(2 * result.auc - 1, abs=2e-4)
     report = training.model_lifecycle(spark, tiny_dir, POLICY.params).select("load_date", "n_scored")
     assert_rows(report, submissions(spark, tiny_dir).groupBy("load_date").count())
+
+
+def test_the_loop_scores_a_row_once_while_its_version_stays(spark, tmp_path, project):
+    project.registry.set_alias("production", project.registry.register(stump()).name)
+    arrivals, outcomes = Feed(spark, tmp_path / "a", SCORED_APPLICATIONS), Feed(spark, tmp_path / "o", OUTCOMES)
+    loop = RetrainingLoop(project, arrivals.path, outcomes.path, frame(spark, "fico_score bigint", [(640,)]), POLICY)
+    n_scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted_score(fico):
+        n_scored.add(1)
+        return fico / 1000
+
+    with patch("riskloom.streaming.retraining.probability", return_value=counted_score("fico_score")):
+        for number in (1, 2):
+            arrivals.deliver(*applicants([number], delivered=number + 1))
+            loop.drain()
+    assert_rows(loop.history().select("score_shift"), [(0.01,), (0.01,)])
+    assert n_scored.value == 1 + 20
