@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -98,6 +99,20 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark, action):
+    """Run an action, and return Spark's records of the stages that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    return [engine.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+
+
 def _sort_key(row):
     numbers = [value for value in row if isinstance(value, float) and not math.isnan(value)]
     exact = ["" if isinstance(value, float) and not math.isnan(value) else repr(value) for value in row]

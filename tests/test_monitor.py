@@ -12,7 +12,7 @@ from riskloom.monitoring.sql_functions import register_metric_functions
 from riskloom.monitoring.store import StoredMonitor
 from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.sources.tables import open_table, replace_table
-from tests.helpers import INF, NAN, assert_rows, at, day, frame, settings
+from tests.helpers import INF, NAN, assert_rows, at, day, frame, settings, stages_of
 
 SCHEMA = (
     "id string, time timestamp_ntz, x double, p double, taken int, actual int, shop string, guess double, loss double"
@@ -201,3 +201,33 @@ def test_a_gap_of_exactly_the_tolerance_is_normal(spark):
         alerts.approval_rate_alerts(monitor, "shop").select("day", "shop", "status"),
         [(day(1), None, "NORMAL"), (day(2), None, "HIGH"), (day(3), None, "LOW"), (day(3), "new", "NO_BASELINE")],
     )
+
+
+PLAIN_SPEC = MonitorSpec("time", ["id"], "p", "taken", "actual")
+
+
+def distinct_rows(spark, n_rows=4_000):
+    """One day's rows, in which no value of the score or the nine features comes twice."""
+    features = (f"sqrt(id + {number}) AS x{number}" for number in range(9))
+    classes = "int(id % 2) AS taken", "int(id % 3 = 0) AS actual"
+    keys = "string(id) AS id", "TIMESTAMP_NTZ '2024-01-01 12:00:00' AS time"
+    return spark.range(n_rows, numPartitions=2).selectExpr(*keys, f"id / {n_rows} AS p", *classes, *features)
+
+
+def test_added_counts_are_shuffled_once(spark, tmp_path):
+    stored, rows = StoredMonitor(spark, str(tmp_path)), distinct_rows(spark)
+    stored.declare(rows, PLAIN_SPEC)
+    stages = stages_of(spark, lambda: stored.add(rows, "first"))
+    n_counts = stored.aggregates().source.where("level = 'detail'").count()
+    assert n_counts == 11 * 4_000 + 4
+    assert n_counts <= sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * n_counts
+
+
+def test_values_that_repeat_across_deliveries_keep_their_distance(spark, monitor, tmp_path, any_size):
+    stored = StoredMonitor(spark, str(tmp_path))
+    stored.declare(monitor.source, SPEC, monitor.baseline)
+    for entry in ("first", "second"):
+        stored.add(monitor.source, entry)
+    whole = Monitor(monitor.source.union(monitor.source), SPEC, monitor.baseline)
+    derived = stored.derive_metrics().where("family = 'drift' AND metric = 'WASSERSTEIN' AND column_name = 'x'")
+    assert_rows(derived, whole.metric("WASSERSTEIN", "x"))
