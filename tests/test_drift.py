@@ -1,14 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from riskloom.functions import sql
 from riskloom.operators.bins import BaselineProfile, ColumnBins
 from riskloom.operators.drift import category_drift, histogram_drift, mean_drift
-from riskloom.operators.wasserstein import approximate_wasserstein, summarize_baseline, wasserstein
+from riskloom.operators.wasserstein import _slice_areas, approximate_wasserstein, summarize_baseline, wasserstein
 from riskloom.plans import drift, drift_sql
 from riskloom.plans.inputs_sql import FEATURE_VALUES, SCORE_VALUES, long_form
 from tests.helpers import INF, NAN, assert_rows, day, frame
@@ -150,3 +152,20 @@ def test_estimated_deciles_are_values_of_nearly_the_right_rank(spark, data_dir,
         slack = 0.001 + 1 / count
         assert count == len(values) and edge in values
         assert (values < edge).mean() - slack <= decile / 10 <= (values <= edge).mean() + slack
+
+
+def test_a_larger_batch_of_slices_needs_no_more_working_memory():
+    numbers = {"value": pa.float64(), "n": pa.int64(), "total": pa.int64(), "high": pa.float64()}
+    baseline = [{"value": float(n), "n": 1} for n in range(30_000)]
+    shifted = [{"day": day(1), "value": n + 2.0, "n": 1} for n in range(30_000)]
+    pair = pa.array([baseline + shifted, baseline * 2], pa.list_(pa.struct({"day": pa.date32(), **numbers})))
+    peaks = []
+    for copies in (1, 8):
+        batch = pa.concat_arrays([pair] * copies)
+        tracemalloc.start()
+        found = _slice_areas(batch).to_pylist()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        areas = [[(period["n"], period["area"]) for period in periods] for periods in found]
+        assert areas == [[(30_000, pytest.approx(2.0))], []] * copies
+    assert peaks[1] < 1.5 * peaks[0]
