@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
@@ -204,6 +205,7 @@ def test_a_gap_of_exactly_the_tolerance_is_normal(spark):
 
 
 PLAIN_SPEC = MonitorSpec("time", ["id"], "p", "taken", "actual")
+SMALL_TASKS = {ROWS_PER_TASK_SETTING: "5000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def distinct_rows(spark, n_rows=4_000):
@@ -231,3 +233,18 @@ def test_values_that_repeat_across_deliveries_keep_their_distance(spark, monitor
     whole = Monitor(monitor.source.union(monitor.source), SPEC, monitor.baseline)
     derived = stored.derive_metrics().where("family = 'drift' AND metric = 'WASSERSTEIN' AND column_name = 'x'")
     assert_rows(derived, whole.metric("WASSERSTEIN", "x"))
+
+
+def rows_by_file(folder, pattern):
+    return [pq.read_metadata(file).num_rows for file in folder.glob(pattern)]
+
+
+def test_no_task_sorts_all_counts_of_a_baseline(spark, tmp_path):
+    stored, rows = StoredMonitor(spark, str(tmp_path)), distinct_rows(spark)
+    stored.declare(rows, PLAIN_SPEC)
+    with settings(spark, SMALL_TASKS):
+        before = spark.conf.getAll
+        stored.set_baseline(rows)
+        assert spark.conf.getAll == before
+    sizes = rows_by_file(tmp_path, "baseline-*/aggregates/level=detail/*.parquet")
+    assert sum(sizes) == 10 * 4_000 + 4 and max(sizes) < 15_000
