@@ -248,3 +248,13 @@ def test_no_task_sorts_all_counts_of_a_baseline(spark, tmp_path):
         assert spark.conf.getAll == before
     sizes = rows_by_file(tmp_path, "baseline-*/aggregates/level=detail/*.parquet")
     assert sum(sizes) == 10 * 4_000 + 4 and max(sizes) < 15_000
+
+
+def test_no_task_of_a_refresh_sorts_all_counts_of_a_day(spark, tmp_path):
+    stored, source = StoredMonitor(spark, str(tmp_path / "monitor")), str(tmp_path / "source")
+    replace_table(distinct_rows(spark), source)
+    stored.declare(source, PLAIN_SPEC)
+    with settings(spark, SMALL_TASKS):
+        stored.refresh(tabulate=False)
+    sizes = rows_by_file(tmp_path, "monitor/results-*/daily/level=detail/day=*/*.parquet")
+    assert sum(sizes) == 11 * 4_000 + 4 and max(sizes) < 15_000
