@@ -4,12 +4,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.jobs.scoring import decision_log
+from riskloom.operators.skew import ROWS_PER_TASK_SETTING
 from riskloom.plans import arrivals, arrivals_sql
 from riskloom.schema import BUREAU_PULLS, OUTCOMES, SCORED_APPLICATIONS, SUBMISSIONS
 from riskloom.sources.files import Journal
 from riskloom.sources.tables import PartitionedTable
 from riskloom.streaming import metrics, scoring
-from tests.helpers import Feed, assert_matches_sql, assert_rows, at, connect, day, drain_with_a_stop, frame, stump
+from tests.helpers import (
+    Feed,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    connect,
+    day,
+    drain_with_a_stop,
+    frame,
+    settings,
+    stages_of,
+    stump,
+)
 
 
 @pytest.fixture
@@ -161,3 +174,15 @@ def test_the_metric_store_counts_corrections_and_early_outcomes_once_across_stop
     drain_with_a_stop(job)
     actuals = job.metrics().where("column_name = 'actual_default'").select("metric", "metric_value")
     assert dict(actuals.collect()) == {"COUNT": 2, "COUNT_NULL": 0, "MIN": 1, "MAX": 1, "AVG": 1, "SUM": 2}
+
+
+def test_restating_a_day_shuffles_its_counts_once_and_stores_no_copy(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "outcomes", OUTCOMES)
+    rows = frame(spark, SCORED_APPLICATIONS, [scored(str(n), 1, n / 1000, int(n >= 500)) for n in range(1000)])
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        job = metrics.BackfillLabels(spark, str(tmp_path / "job"), feed.path, rows)
+        delivery = frame(spark, OUTCOMES, [(1, "0", 1, at(600), day(600))])
+        stages = stages_of(spark, lambda: job.process(delivery, "first"))
+    assert_rows(job.metrics(), [(day(1), 1000, 1.0, 1000, 500 / 501, None)])
+    assert 1000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 1500
+    assert sum(stage.outputRecords() for stage in stages) < 100
