@@ -169,3 +169,11 @@ def test_a_larger_batch_of_slices_needs_no_more_working_memory():
         areas = [[(period["n"], period["area"]) for period in periods] for periods in found]
         assert areas == [[(30_000, pytest.approx(2.0))], []] * copies
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_the_search_for_a_slice_is_not_copied_into_a_filter(spark, as_if_large):
+    rows = frame(spark, "day date, x double", [(day(1), n + 2.0) for n in range(40)])
+    distances = wasserstein(rows, baseline_of(spark, map(float, range(40))), X)
+    plan = distances._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "_cuts" in step and ("Filter" in step or "Join" in step)]
+    assert_rows(distances.select("wasserstein"), [(2.0,)])
