@@ -14,7 +14,7 @@ from riskloom.models.explain import feature_importance
 from riskloom.models.registry import ModelRegistry, folder_name
 from riskloom.models.runs import HOLDOUT_METRICS, SPLIT_FACTS, Run, RunLog, evaluate_splits
 from riskloom.models.scoring import MODEL_NAME, probability, register_functions, score_with_each
-from riskloom.models.training import BoostingParams, train
+from riskloom.models.training import BoostingParams, TrainingSet, train
 from riskloom.models.version import ModelVersion
 from riskloom.operators.performance import classification_report
 from riskloom.operators.ranking import roc_curve
@@ -101,7 +101,8 @@ def sweep(
     project.registry.require_free(name)
     training, test = _sides(stratified_split(open_table(project.spark, table), label))
     longest = {replace(c, n_estimators=1): c for c in sorted(candidates, key=lambda c: c.n_estimators)}
-    fits = in_parallel(project.spark, *(partial(train, training, features, label, c) for c in longest.values()))
+    prepared = TrainingSet(training, features, label)
+    fits = in_parallel(project.spark, *(partial(prepared.train, c) for c in longest.values()))
     fit_of = dict(zip(longest, fits))
     settings = {f"{name}_candidate_{number}": params for number, params in enumerate(candidates, start=1)}
     trials = {}

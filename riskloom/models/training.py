@@ -54,26 +54,38 @@ def train(
     With ``fill_and_scale`` the version also learns mean filling and standard scaling from these rows,
     and applies both whenever it scores.
     """
-    training = labelled(rows, label)
-    inputs = _fit_inputs(training, features, fill_and_scale)
-    classifier = GBTClassifier(
-        maxIter=params.n_estimators,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(float(params.colsample)),
-        minInstancesPerNode=params.min_leaf_rows,
-        maxBins=params.max_bins,
-        seed=params.seed,
-    )
-    fitted = classifier.fit(_examples(training, inputs, label))
-    return ModelVersion(
-        name="",
-        inputs=inputs,
-        trees=_export_trees(rows.sparkSession, fitted, features),
-        infinite_is_missing=True,
-        source_columns=(*features, label),
-    )
+    return TrainingSet(rows, features, label, fill_and_scale).train(params)
+
+
+class TrainingSet:
+    """Labelled rows that are prepared and stored once, for any number of fits."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str, fill_and_scale: bool = False):
+        training = labelled(rows, label)
+        self.features = features
+        self.label = label
+        self.inputs = _fit_inputs(training, features, fill_and_scale)
+        self.examples = _examples(training, self.inputs, label)
+
+    def train(self, params: BoostingParams) -> ModelVersion:
+        classifier = GBTClassifier(
+            maxIter=params.n_estimators,
+            maxDepth=params.max_depth,
+            stepSize=params.learning_rate,
+            subsamplingRate=params.subsample,
+            featureSubsetStrategy=str(float(params.colsample)),
+            minInstancesPerNode=params.min_leaf_rows,
+            maxBins=params.max_bins,
+            seed=params.seed,
+        )
+        fitted = classifier.fit(self.examples)
+        return ModelVersion(
+            name="",
+            inputs=self.inputs,
+            trees=_export_trees(self.examples.sparkSession, fitted, self.features),
+            infinite_is_missing=True,
+            source_columns=(*self.features, self.label),
+        )
 
 
 def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bool) -> tuple[Input, ...]:

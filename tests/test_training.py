@@ -17,9 +17,11 @@ from riskloom.models.registry import NameTakenError
 from riskloom.models.scoring import probability
 from riskloom.models.training import BoostingParams, train
 from riskloom.operators.ranking import ranking_metrics
+from riskloom.operators.sampling import stratified_split
 from riskloom.plans import training
 from riskloom.plans.inputs import submissions
 from riskloom.schema import FEATURES, LABEL, OUTCOMES, SCORED_APPLICATIONS
+from riskloom.session import checkpoint
 from riskloom.sources.tables import open_table, read_table, table_path
 from riskloom.streaming.retraining import RetrainingLoop
 from tests.helpers import INF, NAN, Feed, assert_rows, at, day, frame, settings, stump
@@ -114,6 +116,17 @@ def test_a_sweep_logs_every_candidate_and_registers_the_best(spark, data_dir, pr
     assert auc(rescored, "p", LABEL) == pytest.approx(best.auc, abs=5e-5)
 
 
+def test_a_sweep_prepares_its_rows_once_and_gets_the_trees_of_a_separate_fit(spark, tmp_path, project):
+    table = str(tmp_path / "rows")
+    spark.range(600).selectExpr("id % 97 AS a", "id % 89 AS b", "int(id % 97 + id % 89 > 90) AS y").write.parquet(table)
+    candidates = [BoostingParams(2, depth) for depth in (1, 2, 3)]
+    with patch("riskloom.models.training.checkpoint", wraps=checkpoint) as stored:
+        best = sweep(project, table, candidates, ["a", "b"], "y").where("is_best").first()
+    assert stored.call_count == 1
+    rows = stratified_split(open_table(spark, table), "y").where("data_split = 'train'")
+    assert project.registry.load().trees == train(rows, ["a", "b"], "y", BoostingParams(2, best.max_depth)).trees
+
+
 @pytest.mark.parametrize("params", SETTINGS)
 def test_the_model_holds_up_in_another_period(spark, data_dir, params):
     predictions = training.train_boosted_trees(spark, data_dir, params)
