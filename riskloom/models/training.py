@@ -1,17 +1,17 @@
-"""Training gradient-boosted trees with Spark ML, and turning the fit into a model version."""
+"""Training gradient-boosted trees into a model version: with Spark ML, or on many rows from binned blocks."""
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
+from riskloom.models.boosting import BoostingParams, boost, suits_blocks
 from riskloom.models.preprocessing import FeatureStatistics
-from riskloom.models.version import MAX_NODES, Input, ModelVersion, Node, Tree
+from riskloom.models.version import Input, ModelVersion, Node, Tree
 from riskloom.operators.sampling import labelled, with_draws
 from riskloom.session import checkpoint, shared_folder
 
@@ -23,25 +23,6 @@ _ROWS_FOR_ONE_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-@dataclass(frozen=True)
-class BoostingParams:
-    """The defaults are the house settings of the default model."""
-
-    n_estimators: int = 200
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    subsample: float = 0.8
-    colsample: float = 0.8
-    seed: int = 42
-    # Spark's leaves carry no penalty term, so a least size is what keeps them from fitting noise.
-    min_leaf_rows: int = 20
-    max_bins: int = 64
-
-    def __post_init__(self) -> None:
-        if self.n_estimators * 2 ** (self.max_depth + 1) > MAX_NODES:
-            raise ValueError(f"These settings allow a model of more than {MAX_NODES} nodes")
-
-
 def train(
     rows: DataFrame,
     features: Sequence[str],
@@ -65,9 +46,23 @@ class TrainingSet:
         self.features = features
         self.label = label
         self.inputs = _fit_inputs(training, features, fill_and_scale)
-        self.examples = _examples(training, self.inputs, label)
+        self.n_rows = training.count()
+        self.examples = _examples(training, self.n_rows, self.inputs, label)
 
     def train(self, params: BoostingParams) -> ModelVersion:
+        if suits_blocks(self.n_rows, params):
+            trees = boost(self.examples, self.n_rows, self.features, params)
+        else:
+            trees = self._fit_classifier(params)
+        return ModelVersion(
+            name="",
+            inputs=self.inputs,
+            trees=trees,
+            infinite_is_missing=True,
+            source_columns=(*self.features, self.label),
+        )
+
+    def _fit_classifier(self, params: BoostingParams) -> tuple[Tree, ...]:
         classifier = GBTClassifier(
             maxIter=params.n_estimators,
             maxDepth=params.max_depth,
@@ -78,14 +73,7 @@ class TrainingSet:
             maxBins=params.max_bins,
             seed=params.seed,
         )
-        fitted = classifier.fit(self.examples)
-        return ModelVersion(
-            name="",
-            inputs=self.inputs,
-            trees=_export_trees(self.examples.sparkSession, fitted, self.features),
-            infinite_is_missing=True,
-            source_columns=(*self.features, self.label),
-        )
+        return _export_trees(self.examples.sparkSession, classifier.fit(self.examples), self.features)
 
 
 def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bool) -> tuple[Input, ...]:
@@ -99,13 +87,12 @@ def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bo
     )
 
 
-def _examples(training: DataFrame, inputs: Sequence[Input], label: str) -> DataFrame:
+def _examples(training: DataFrame, n_rows: int, inputs: Sequence[Input], label: str) -> DataFrame:
     """The prepared rows as vectors, in partitions that depend on the rows alone.
 
     Spark samples rows by their place in a partition, so the same rows and seed then give the same trees on
     any cluster. The checkpoint keeps those places when a partition is recomputed after an executor's loss.
     """
-    n_rows = training.count()
     if not n_rows:
         raise ValueError(f"No row has a {label} of 0 or 1 to learn from")
     tasks = math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
