@@ -67,8 +67,9 @@ def many_applicants_dir(spark, tmp_path_factory):
     )
     for name in ("loan_applications", "scored_applications"):
         rows.write.parquet(table_path(folder, name))
-    for name in ("monitor_baseline", "new_applications"):
-        rows.where("submission_id < 200").write.parquet(table_path(folder, name))
+    few = rows.where("submission_id < 200")
+    few.write.parquet(table_path(folder, "monitor_baseline"))
+    few.drop("prob_default").write.parquet(table_path(folder, "new_applications"))
     return folder
 
 
@@ -126,3 +127,7 @@ def test_settings_out_of_range_are_refused(name):
 
 def test_many_applicants_give_the_same_predictions_from_blocks(spark, many_applicants_dir):
     assert len(assert_same_result(training.train_boosted_trees, spark, many_applicants_dir, TWO_TREES)) == 200
+
+
+def test_many_filled_and_scaled_applicants_give_the_same_scores_from_blocks(spark, many_applicants_dir):
+    assert len(assert_same_result(training.train_with_preprocessing, spark, many_applicants_dir, TWO_TREES)) == 200
