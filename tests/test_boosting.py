@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from riskloom.jobs.retraining import RetrainPolicy
 from riskloom.models.training import BoostingParams, TrainingSet, train
 from riskloom.plans import training
 from riskloom.schema import FEATURE_DEFINITIONS, LABEL
@@ -131,3 +132,9 @@ def test_many_applicants_give_the_same_predictions_from_blocks(spark, many_appli
 
 def test_many_filled_and_scaled_applicants_give_the_same_scores_from_blocks(spark, many_applicants_dir):
     assert len(assert_same_result(training.train_with_preprocessing, spark, many_applicants_dir, TWO_TREES)) == 200
+
+
+def test_a_challenger_from_blocks_has_the_same_contest(spark, many_applicants_dir):
+    policy = RetrainPolicy(params=TWO_TREES)
+    (contest,) = assert_same_result(training.retrain_on_drift, spark, many_applicants_dir, policy)
+    assert (contest.retrained, contest.train_rows, contest.promoted) == (True, 108_000, True)
