@@ -138,3 +138,8 @@ def test_a_challenger_from_blocks_has_the_same_contest(spark, many_applicants_di
     policy = RetrainPolicy(params=TWO_TREES)
     (contest,) = assert_same_result(training.retrain_on_drift, spark, many_applicants_dir, policy)
     assert (contest.retrained, contest.train_rows, contest.promoted) == (True, 108_000, True)
+
+
+def test_a_lifecycle_from_blocks_reports_the_same_deliveries(spark, many_applicants_dir):
+    report = assert_same_result(training.model_lifecycle, spark, many_applicants_dir, TWO_TREES)
+    assert [delivery.n_scored for delivery in report] == [100, 100]
