@@ -35,6 +35,10 @@ _PIECES_PER_BLOCK = 10
 _MAX_RENEWALS = 5
 _MAX_ROWS_PER_TASK = 4_000_000
 _MAX_COLLECTED_SUMS = 256
+_DENSE_SHARE = 0.7
+# A joint table of several columns pays while it is tiny, or has far fewer cells than there are rows to add.
+_MIN_ROWS_PER_CELL = 4
+_FREE_CELLS = 256
 
 
 class BinnedRows:
@@ -47,7 +51,7 @@ class BinnedRows:
         spark = examples.sparkSession
         # Residuals lie within -4 to 4, so a block's sums are exact as doubles and those of all rows fit 64 bits.
         self.scale = 2.0 ** min(51 - (_ROWS_PER_PIECE * _PIECES_PER_BLOCK).bit_length(), 60 - n_rows.bit_length())
-        self._n_bins = max(1, *map(len, cuts)) + 1
+        self._widths = [*(len(bounds) + 1 for bounds in cuts), 2]
         cores = spark.sparkContext.defaultParallelism
         self._tasks = cores * math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
         flags = (
@@ -56,7 +60,7 @@ class BinnedRows:
         )
         values = vector_to_array("features").alias("values")
         rows = examples.select(values, "label", F.array(*map(F.expr, flags)).alias("flags"))
-        bin_type = np.min_scalar_type(self._n_bins)
+        bin_type = np.min_scalar_type(max(self._widths))
         packed = rows.mapInArrow(partial(_pack, cuts, bin_type), "n_rows int, bins binary, flags binary")
         # In one generated method, the draws of all trees are too long for the JVM to compile.
         with tuned(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
@@ -75,7 +79,7 @@ class BinnedRows:
         start = len(steps) - len(steps) % _TREES_PER_STAGE
         if start != self._stage_start:
             self._begin_stage(steps[:start])
-        sums = partial(_sum_block, steps[start:], not steps, splits, nodes, self._n_bins, self.scale)
+        sums = partial(_sum_block, steps[start:], not steps, splits, nodes, self._widths, self.scale)
         return self._stage.map(sums).treeReduce(add, depth=1 if self._tasks <= _MAX_COLLECTED_SUMS else 2)
 
     def close(self) -> None:
@@ -139,14 +143,19 @@ def _advance(margins: np.ndarray, bins: np.ndarray, steps: Sequence[Step]) -> np
 
 
 def _route(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
-    """The node that each row ends in. Arithmetic on whole byte columns is faster than picking out a node's rows."""
-    reached = np.zeros(bins.shape[1], np.uint8)
-    for number, (node, feature, last_bin) in enumerate(splits):
-        move = (bins[feature] > last_bin).view(np.uint8)
-        move += 2 * number + 1 - node
-        move *= (reached == node).view(np.uint8)
-        reached += move
-    return reached
+    """The node that each row ends in. Arithmetic on whole byte columns is faster than picking out a node's rows.
+
+    From the leaves up, each split chooses between where a row would end on its left and on its right.
+    """
+    ends: dict[int, np.ndarray] = {}
+    for number, (node, feature, last_bin) in reversed(list(enumerate(splits))):
+        left, right = 2 * number + 1, 2 * number + 2
+        end = (bins[feature] > last_bin).view(np.uint8)
+        if left in ends or right in ends:
+            end *= ends.pop(right, right) - ends.get(left, left)
+        end += ends.pop(left, left)
+        ends[node] = end
+    return ends[0] if splits else np.zeros(bins.shape[1], np.uint8)
 
 
 def _sum_block(
@@ -154,7 +163,7 @@ def _sum_block(
     first_tree: bool,
     splits: Sequence[Split],
     nodes: Sequence[int],
-    n_bins: int,
+    widths: Sequence[int],
     scale: float,
     block: Block,
 ) -> np.ndarray:
@@ -163,16 +172,51 @@ def _sum_block(
     places = np.zeros_like(reached)
     for place, node in enumerate(nodes, start=1):
         places += (reached == node).view(np.uint8) * place
-    rows = np.flatnonzero((places > 0) & (flags & 1 << len(recent) > 0))
-    bins = bins.take(rows, axis=1)
+    wanted = (places > 0) & (flags & 1 << len(recent) > 0)
+    # Where most rows are wanted, it is cheaper to let the others add nothing than to take them out.
+    if np.count_nonzero(wanted) < _DENSE_SHARE * len(wanted):
+        rows = np.flatnonzero(wanted)
+        bins, places, margins, wanted = bins.take(rows, axis=1), places.take(rows), margins.take(rows), True
     signs = 2.0 * bins[-1] - 1
     with np.errstate(over="ignore"):
-        residuals = signs if first_tree else 4 * signs / (1 + np.exp(signs * _advance(margins[rows], bins, recent)))
+        residuals = signs if first_tree else 4 * signs / (1 + np.exp(signs * _advance(margins.copy(), bins, recent)))
     # As complex numbers, a row's count and residual are added in one pass.
-    terms = 1 + 1j * np.rint(residuals * scale)
-    starts = (places[rows].astype(np.intp) - 1) * n_bins
-    cells = np.zeros((len(bins), len(nodes) * n_bins), complex)
-    for column, sums in zip(bins, cells):
-        np.add.at(sums, starts + column, terms)
-    totals = np.array([cells.real, cells.imag], np.int64)
-    return totals.reshape(2, len(bins), len(nodes), n_bins).transpose(2, 0, 1, 3)
+    terms = np.empty(len(signs), complex)
+    terms.real, terms.imag = wanted, np.rint(residuals * scale) * wanted
+    cells = _sum_by_bin(terms, places - (places > 0), len(nodes), bins, widths)
+    return np.stack([cells.real, cells.imag], axis=1).astype(np.int64)
+
+
+def _sum_by_bin(
+    terms: np.ndarray, places: np.ndarray, n_places: int, bins: np.ndarray, widths: Sequence[int]
+) -> np.ndarray:
+    """The terms' sums by place, column and bin. One pass fills the joint table of a whole group of columns."""
+    cells = np.zeros((n_places, len(bins), max(widths)), complex)
+    for group in _column_groups(widths, max(_FREE_CELLS, len(terms) // (_MIN_ROWS_PER_CELL * n_places))):
+        joint = np.zeros(n_places * math.prod(widths[column] for column in group), complex)
+        index = places.astype(np.min_scalar_type(joint.size))
+        for column in group:
+            index *= widths[column]
+            index += bins[column]
+        np.add.at(joint, index.astype(np.intp), terms)
+        for column in group:
+            joint = joint.reshape(n_places, widths[column], -1)
+            cells[:, column, : widths[column]] = joint.sum(axis=2)
+            joint = joint.sum(axis=1)
+    return cells
+
+
+def _column_groups(widths: Sequence[int], max_cells: int) -> list[list[int]]:
+    """Few groups of columns, none with more than ``max_cells`` combinations of bins unless it is a single column."""
+    groups: list[list[int]] = []
+    sizes: list[int] = []
+    for column in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        for number, size in enumerate(sizes):
+            if size * widths[column] <= max_cells:
+                groups[number].append(column)
+                sizes[number] *= widths[column]
+                break
+        else:
+            groups.append([column])
+            sizes.append(widths[column])
+    return groups

@@ -3,10 +3,12 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from riskloom.jobs.retraining import RetrainPolicy
+from riskloom.models import histograms
 from riskloom.models.training import BoostingParams, TrainingSet, train
 from riskloom.plans import training
 from riskloom.schema import FEATURE_DEFINITIONS, LABEL
@@ -118,6 +120,29 @@ def test_the_layout_of_blocks_changes_no_tree_and_none_stays_cached(spark, odd_r
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+@pytest.mark.parametrize(
+    ("splits", "nodes"),
+    [([], [0]), ([(0, 1, 57)], [1]), ([(0, 1, 30), (2, 0, 200), (1, 2, 4), (3, 3, 2)], [4, 5, 8]), ([(0, 5, 0)], [2])],
+)
+@pytest.mark.parametrize("widest", [64, 256, 257])
+def test_a_block_is_summed_exactly_with_several_columns_in_a_pass(splits, nodes, widest):
+    random, widths, n_rows = np.random.default_rng(0), [widest, 64, 9, 5, 3, 1, 2], 20_000
+    bins = np.array([random.integers(width, size=n_rows) for width in widths], np.min_scalar_type(widest))
+    flags, margins = (random.random(n_rows) < 0.9).astype(np.uint8), random.normal(size=n_rows)
+    reached, signs = np.zeros(n_rows, int), 2.0 * bins[-1] - 1
+    for number, (node, feature, last_bin) in enumerate(splits):
+        reached = np.where(reached == node, 2 * number + 1 + (bins[feature] > last_bin), reached)
+    residuals = np.rint(4 * signs / (1 + np.exp(signs * margins)) * 2**30)
+    expected = [
+        [[np.bincount(column, term * flags * (reached == node), widest) for column in bins] for term in (1, residuals)]
+        for node in nodes
+    ]
+    with patch.object(np, "add", wraps=np.add) as add:
+        actual = histograms._sum_block([], False, splits, nodes, widths, 2.0**30, (bins, flags, margins))
+    assert np.array_equal(actual, expected)
+    assert add.at.call_count <= 3
+
+
 @pytest.mark.parametrize(
     "name", ["n_estimators", "max_depth", "learning_rate", "subsample", "colsample", "min_leaf_rows", "max_bins"]
 )
