@@ -10,7 +10,6 @@ from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.histograms import MAX_DEPTH, BinnedRows, Split, Step
@@ -106,8 +105,7 @@ def boost(examples: DataFrame, n_rows: int, features: Sequence[str], params: Boo
 def _find_cuts(examples: DataFrame, n_rows: int, params: BoostingParams, draws: _Draws) -> list[np.ndarray]:
     """Each feature's bin bounds, from a sample whose size does not grow with the rows."""
     share = min(1.0, max(params.max_bins**2, _ROWS_FOR_CUTS) / n_rows)
-    sample = draws.sample(examples, share, params.seed).select(vector_to_array("features")).collect()
-    columns = np.array([values for (values,) in sample]).T
+    columns = np.array(draws.sample(examples, share, params.seed).drop("label").collect()).T
     return [_even_cuts(column, share * n_rows, min(params.max_bins, n_rows)) for column in columns]
 
 

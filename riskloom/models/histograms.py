@@ -12,7 +12,6 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -58,7 +57,7 @@ class BinnedRows:
             " | ".join(f"if(rand({seed}L) < {sql.number(share)}, {1 << bit}, 0)" for bit, seed in enumerate(stage))
             for stage in batched(seeds, _TREES_PER_STAGE)
         )
-        values = vector_to_array("features").alias("values")
+        values = F.array(*examples.columns[:-1]).alias("values")
         rows = examples.select(values, "label", F.array(*map(F.expr, flags)).alias("flags"))
         bin_type = np.min_scalar_type(max(self._widths))
         packed = rows.mapInArrow(partial(_pack, cuts, bin_type), "n_rows int, bins binary, flags binary")
@@ -109,6 +108,8 @@ def _pack(
     pieces = (batch.slice(at, _ROWS_PER_PIECE) for batch in batches for at in range(0, len(batch), _ROWS_PER_PIECE))
     for piece in pieces:
         values, flags = (piece[name].flatten().to_numpy().reshape(len(piece), -1).T for name in ("values", "flags"))
+        if np.isnan(values).any():
+            raise ValueError("A feature's values are too large to be scaled")
         bins = np.array([*map(np.searchsorted, cuts, values), piece["label"].to_numpy()], dtype=bin_type)
         yield pa.record_batch(
             {

@@ -73,7 +73,9 @@ class TrainingSet:
             maxBins=params.max_bins,
             seed=params.seed,
         )
-        return _export_trees(self.examples.sparkSession, classifier.fit(self.examples), self.features)
+        assembler = VectorAssembler(inputCols=self.examples.columns[:-1], outputCol="features")
+        vectors = assembler.transform(self.examples).select("features", "label")
+        return _export_trees(vectors.sparkSession, classifier.fit(vectors), self.features)
 
 
 def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bool) -> tuple[Input, ...]:
@@ -88,7 +90,7 @@ def _fit_inputs(training: DataFrame, features: Sequence[str], fill_and_scale: bo
 
 
 def _examples(training: DataFrame, n_rows: int, inputs: Sequence[Input], label: str) -> DataFrame:
-    """The prepared rows as vectors, in partitions that depend on the rows alone.
+    """The prepared features and then the label, as doubles, in partitions that depend on the rows alone.
 
     Spark samples rows by their place in a partition, so the same rows and seed then give the same trees on
     any cluster. The checkpoint keeps those places when a partition is recomputed after an executor's loss.
@@ -103,8 +105,7 @@ def _examples(training: DataFrame, n_rows: int, inputs: Sequence[Input], label:
         prepared[f"x{position}"] = f"greatest({scaled}, {sql.number(_MISSING)})"
     table = training.select(*sql.named(**prepared, label=f"double({sql.quote(label)})"))
     ordered = with_draws(table, seed=0).repartition(tasks, "_draw").sortWithinPartitions("_draw")
-    vectors = VectorAssembler(inputCols=list(prepared), outputCol="features").transform(ordered)
-    return checkpoint(vectors.select("features", "label"))
+    return checkpoint(ordered.drop("_draw"))
 
 
 def _export_trees(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> tuple[Tree, ...]:

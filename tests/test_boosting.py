@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from riskloom.jobs.retraining import RetrainPolicy
 from riskloom.models import histograms
@@ -165,6 +166,12 @@ def test_a_challenger_from_blocks_has_the_same_contest(spark, many_applicants_di
     assert (contest.retrained, contest.train_rows, contest.promoted) == (True, 108_000, True)
 
 
+def test_a_large_challenger_builds_no_vector_for_a_row(spark, many_applicants_dir):
+    with patch.object(VectorAssembler, "transform", side_effect=AssertionError("Blocks need no vectors")):
+        contest = training.retrain_on_drift(spark, many_applicants_dir, RetrainPolicy(params=TWO_TREES)).first()
+    assert (contest.retrained, contest.train_rows, contest.promoted) == (True, 108_000, True)
+
+
 def test_a_lifecycle_from_blocks_reports_the_same_deliveries(spark, many_applicants_dir):
     report = assert_same_result(training.model_lifecycle, spark, many_applicants_dir, TWO_TREES)
     assert [delivery.n_scored for delivery in report] == [100, 100]
