@@ -8,7 +8,7 @@ from riskloom.functions import sql
 from riskloom.functions.policy import decision
 from riskloom.jobs.training import EXPERIMENT, ModelProject
 from riskloom.models.runs import Run
-from riskloom.models.scoring import probability, score_in_sql
+from riskloom.models.scoring import probability, sql_scorer
 from riskloom.models.training import BoostingParams, train
 from riskloom.monitoring.spec import distinct_days
 from riskloom.operators.performance import classifier_metrics
@@ -62,8 +62,9 @@ class Lifecycle:
         path = shared_folder(self.spark, "backlog")
         unscored.write.partitionBy("load_date").parquet(path)
         backlog = self.spark.read.schema(unscored.schema).parquet(path)
+        score = sql_scorer(self.spark, version, PACKAGED_MODEL)
         for day in distinct_days(backlog, "load_date"):
-            scored = score_in_sql(backlog.where(f"load_date = {sql.date(day)}"), version, PACKAGED_MODEL)
+            scored = score(backlog.where(f"load_date = {sql.date(day)}"))
             self.decisions.append(scored.withColumn("decision", decision("prob_default")))
 
     def _monitor(self) -> DataFrame:

@@ -5,7 +5,7 @@ a Python function again for a filter on its result, so store scores before filte
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +132,11 @@ def register_functions(spark: SparkSession, version: ModelVersion, name: str = M
 
 def score_in_sql(rows: DataFrame, version: ModelVersion, name: str = MODEL_NAME) -> DataFrame:
     """Add ``prob_default`` as an analyst would: with a SQL call. The model's bare name keeps its meaning."""
-    predict_proba, _ = register_functions(rows.sparkSession, version, versioned_name(name, version.name))
+    return sql_scorer(rows.sparkSession, version, name)(rows)
+
+
+def sql_scorer(spark: SparkSession, version: ModelVersion, name: str = MODEL_NAME) -> Callable[[DataFrame], DataFrame]:
+    """``score_in_sql`` for any number of frames, with the version compiled and registered once."""
+    predict_proba, _ = register_functions(spark, version, versioned_name(name, version.name))
     call = f"{predict_proba}({sql.listed(version.features)}).{CLASS_FIELDS[1]}"
-    return rows.sparkSession.sql(f"SELECT *, {call} AS prob_default FROM {{rows}}", rows=rows)
+    return lambda rows: spark.sql(f"SELECT *, {call} AS prob_default FROM {{rows}}", rows=rows)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            # Past this many stages Spark forgets skipped ones first, even those that ``stages_of`` is about to read.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskloom.jobs.retraining import RetrainPolicy
-from riskloom.models import histograms
+from riskloom.models import histograms, scoring
 from riskloom.models.training import BoostingParams, TrainingSet, train
 from riskloom.plans import training
 from riskloom.schema import FEATURE_DEFINITIONS, LABEL
@@ -175,3 +175,10 @@ def test_a_large_challenger_builds_no_vector_for_a_row(spark, many_applicants_di
 def test_a_lifecycle_from_blocks_reports_the_same_deliveries(spark, many_applicants_dir):
     report = assert_same_result(training.model_lifecycle, spark, many_applicants_dir, TWO_TREES)
     assert [delivery.n_scored for delivery in report] == [100, 100]
+
+
+def test_a_lifecycle_compiles_its_sql_model_once_for_all_deliveries(spark, many_applicants_dir):
+    with patch.object(scoring, "register_functions", wraps=scoring.register_functions) as register:
+        report = training.model_lifecycle(spark, many_applicants_dir, TWO_TREES).collect()
+    assert [delivery.n_scored for delivery in report] == [100, 100]
+    assert register.call_count == 1
